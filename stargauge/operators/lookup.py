@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.session import shuffle_partitions
@@ -12,7 +12,7 @@ from stargauge.sources.tables import small_table
 # The share of rows that is counted to find hot keys. It affects the plan, never the result.
 _CENSUS_FRACTION = 0.01
 # A hot key is cut into pieces no larger than this part of an average shuffle partition.
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_PARTITION = 8
 # Fewer sightings than this are chance, not evidence of a hot key.
 _MIN_SIGHTINGS = 16
 
@@ -94,13 +94,14 @@ def _salted(
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     count = F.coalesce("_salts", F.lit(1))
 
-    def with_salt(side: DataFrame, salt) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot, key_hash == F.col("_hot"), "left")
         return marked.withColumn("_salt", salt).drop("_hot", "_salts")
 
-    # The input partition, unlike a hash of the row, also spreads exact copies, and unlike a
-    # random number it is the same when a lost task runs again.
+    # A second id spreads the rows of a key, and the input partition spreads exact copies. Unlike
+    # a random number, both are the same when a lost task runs again.
+    other_ids = [name for name, kind in rows.dtypes if kind == "bigint" and name not in keys]
     return (
-        with_salt(rows, F.spark_partition_id() % count),
+        with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), count)),
         with_salt(table, F.explode(F.sequence(F.lit(0), count - 1))),
     )
