@@ -1 +1 @@
-"""Judging predictors: tuning, error analysis, outside runs and stored results."""
+"""Evaluating predictors: tuning, error analysis, outside runs and stored results."""

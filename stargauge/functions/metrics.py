@@ -12,10 +12,10 @@ SCORE_TOLERANCE = 1e-10
 
 def finite(value: str) -> Column:
     """The value, with NaN and the infinities turned into null."""
-    return F.when(F.abs(value) < float("inf"), F.col(value))
+    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
 
 
 def rmse(prediction: Column | str = "prediction") -> Column:
     """Aggregate: root mean squared error against ``rating``, over the rows that have both."""
-    predicted = F.col(prediction) if isinstance(prediction, str) else prediction
-    return F.sqrt(F.avg(F.pow(F.col("rating") - predicted, 2)))
+    predicted = F.expr(prediction) if isinstance(prediction, str) else prediction
+    return F.sqrt(F.avg((F.expr("rating") - predicted) ** 2))

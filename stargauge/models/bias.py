@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.ratings import is_complete
-from stargauge.operators.lookup import KeyCensus, lookup
+from stargauge.operators.lookup import KeyCensus, RepeatedLookups, lookup
 from stargauge.sources.scratch import Scratch, materialize
 from stargauge.sources.tables import read_tables, write_tables
 
@@ -146,20 +146,16 @@ def alternate_effects(train: DataFrame, passes: int = 10, lam: float = 1.0) -> D
         raise ValueError(f"passes must be at least 1, not {passes}")
     deviation = F.col("rating") - F.lit(MeanModel.fit(train).mu)
     rows = train.where(is_complete()).select("user_id", "item_id", deviation.alias("deviation"))
-    census = KeyCensus(rows)
     effect = F.expr(f"sum(deviation - effect) / (count(*) + {float(lam)}D) AS effect")
 
-    def refit(key: str, other: DataFrame | None) -> DataFrame:
-        if other is None:
-            adjusted = rows.withColumn("effect", F.lit(0.0))
-        else:
-            adjusted = lookup(rows, other.drop("n"), other.columns[0], census=census)
+    def refit(adjusted: DataFrame, key: str) -> DataFrame:
         return adjusted.groupBy(key).agg(F.count("*").alias("n"), effect)
 
-    with Scratch(train.sparkSession) as scratch:
-        users = None
+    with Scratch(train.sparkSession) as scratch, RepeatedLookups(rows) as ratings:
+        with_users = rows.withColumn("effect", F.lit(0.0))
         for remaining in reversed(range(passes)):
             keep = scratch.keep if remaining else materialize
-            items = keep(refit("item_id", users))
-            users = keep(refit("user_id", items))
+            items = keep(refit(with_users, "item_id"))
+            users = keep(refit(ratings.join(items.drop("n"), "item_id"), "user_id"))
+            with_users = ratings.join(users.drop("n"), "user_id")
     return by_kind(items, users)

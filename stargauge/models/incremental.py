@@ -11,6 +11,10 @@ from stargauge.operators.lookup import lookup
 from stargauge.sources.scratch import Scratch
 from stargauge.sources.versioned import VersionedTable
 
+_LEDGER = "event_id bigint, user_id bigint, item_id bigint, rating double, version int"
+# An item's mean is that of its ratings, a user's that of their ratings less the items' means.
+_MEANS = "kind string, id bigint, n bigint, mean double"
+
 
 class StoredBiasModel:
     """Item and user effects in a folder, with the ledger of the ratings behind them.
@@ -22,8 +26,8 @@ class StoredBiasModel:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._ledger = VersionedTable(spark, join(folder, "ledger"))
-        self._means = VersionedTable(spark, join(folder, "means"), key=["kind", "id"])
+        self._ledger = VersionedTable(spark, join(folder, "ledger"), _LEDGER)
+        self._means = VersionedTable(spark, join(folder, "means"), _MEANS, key=["kind", "id"])
 
     def initialize(self, history: DataFrame) -> None:
         """Store the model of ``history``, unless the folder holds a model already."""

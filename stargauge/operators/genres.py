@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.genres import each_genre, genre_list
 from stargauge.functions.ratings import has_ids, is_complete, star_fraction
+from stargauge.functions.vectors import weighted_sum
 from stargauge.operators.catalog import count_by
 from stargauge.operators.lookup import KeyCensus, lookup
 from stargauge.operators.ordering import number_rows
-from stargauge.sources.tables import write_table
 
 
 def item_genres(movies: DataFrame) -> DataFrame:
@@ -84,24 +84,16 @@ class Vocabulary:
         table = numbered.rows.selectExpr("genre", "int(position + 1) AS position", "n AS n_items")
         return cls(table, numbered.size)
 
-    def save(self, path: str) -> "Vocabulary":
-        """Write the table, which readers of a wide table need, and return it as stored."""
-        return Vocabulary(write_table(self.table, path), self.size)
-
     @property
     def column_names(self) -> list[str]:
         """The column name of each genre, in vocabulary order."""
         return [f"g{position:02d}" for position in range(1, self.size + 1)]
 
-    def with_position(self, rows: DataFrame) -> DataFrame:
-        """Add the ``position`` of each row's ``genre``; null outside the vocabulary."""
-        return lookup(rows, self.table.select("genre", "position"), "genre")
-
     def to_vectors(self, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         """Turn ``(*keys, genre, value)`` rows into one ``vector`` per key, 0 for absent genres."""
         entry = F.when(F.col("position").isNotNull(), F.struct("position", value))
         return (
-            self.with_position(rows)
+            lookup(rows, self.table.select("genre", "position"), "genre")
             .groupBy(*keys)
             .agg(F.map_from_entries(F.collect_list(entry)).alias("entries"))
             .selectExpr(
@@ -118,21 +110,20 @@ class Vocabulary:
             "item_id", "vector AS flags", "size(array_remove(vector, 0)) AS n_genres"
         )
 
-    def flag_columns(self, encoded: DataFrame) -> DataFrame:
-        """Spread the result of :meth:`multi_hot` over one column per genre."""
-        columns = (f"flags[{index}] AS {name}" for index, name in enumerate(self.column_names))
-        return encoded.selectExpr("item_id", *columns)
+    def to_columns(self, rows: DataFrame, key: str, vector: str) -> DataFrame:
+        """Spread a vector in vocabulary order over one column per genre."""
+        columns = (f"{vector}[{index}] AS {name}" for index, name in enumerate(self.column_names))
+        return rows.selectExpr(key, *columns)
 
-    def to_wide(self, counts: DataFrame, key: str = "user_id") -> DataFrame:
-        """Turn ``(key, genre, n)`` rows into one row per key with a count column per genre."""
-        if not self.size:
-            return counts.select(key).distinct()
-        cells = self.with_position(counts).groupBy(key)
-        wide = cells.pivot("position", list(range(1, self.size + 1))).sum("n")
-        return wide.toDF(key, *self.column_names).fillna(0, self.column_names)
+    def count_wide(self, ratings: DataFrame, encoded: DataFrame) -> DataFrame:
+        """One row per user with a count column per genre: the sum of their items' flags."""
+        pairs = ratings.where(has_ids()).select("user_id", "item_id")
+        flagged = lookup(pairs, encoded.select("item_id", "flags"), "item_id").groupBy("user_id")
+        counts = flagged.agg(weighted_sum("flags", self.size).alias("counts"))
+        return self.to_columns(counts, "user_id", "counts")
 
     def to_long(self, wide: DataFrame, key: str = "user_id") -> DataFrame:
-        """Undo :meth:`to_wide`: one ``(key, genre, n)`` row per non-zero cell."""
+        """Turn a wide table of counts into one ``(key, genre, n)`` row per non-zero cell."""
         counts = F.array(*self.column_names).cast("array<bigint>")
         cells = wide.select(key, F.posexplode(counts).alias("index", "n")).where("n != 0")
         numbered = cells.selectExpr(key, "index + 1 AS position", "n")

@@ -1,10 +1,11 @@
 """Joins from a large, skewed table to a keyed table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stargauge.session import shuffle_partitions
 from stargauge.sources.tables import small_table
@@ -77,9 +78,49 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     salts = {} if is_small(table) else (census or KeyCensus(rows)).salts(keys)
-    if salts:
-        rows, table = _salted(rows, table, keys, salts)
-        keys.append("_salt")
+    if not salts:
+        return _join(rows, table, keys, how, null_safe)
+    salted = _salt_rows(rows, keys, salts), _salt_table(table, rows.select(keys).schema, salts)
+    return _join(*salted, [*keys, "_salt"], how, null_safe)
+
+
+class RepeatedLookups:
+    """Rows that an iteration joins to one table after another. Use it as a context manager.
+
+    The first table that is too large to broadcast has the rows salted, partitioned and sorted by
+    its key. That layout is cached, so later lookups on the key shuffle only the table. A lost
+    part of the cache is computed again from the rows.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._census = KeyCensus(rows)
+        self._layouts: dict[str, DataFrame] = {}
+
+    def join(self, table: DataFrame, key: str) -> DataFrame:
+        """The same as ``lookup(rows, table, key)``."""
+        if is_small(table):
+            return lookup(self._rows, table, key)
+        keys, salts = [key, "_salt"], self._census.salts([key])
+        if key not in self._layouts:
+            partitions = shuffle_partitions(table.sparkSession)
+            layout = _salt_rows(self._rows, [key], salts).repartition(partitions, *keys)
+            self._layouts[key] = layout.sortWithinPartitions(keys).persist()
+            self._layouts[key].count()
+        table = _salt_table(table, self._rows.select(key).schema, salts)
+        return _join(self._layouts[key], table, keys, "left", null_safe=False)
+
+    def __enter__(self) -> "RepeatedLookups":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for layout in self._layouts.values():
+            layout.unpersist()
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
+) -> DataFrame:
     table_keys = {key: f"_table_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"`{key}` {equals} `{other}`" for key, other in table_keys.items())
@@ -87,21 +128,26 @@ def lookup(
     return joined.drop("_salt", *table_keys.values())
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: dict[int, int]
-) -> tuple[DataFrame, DataFrame]:
-    hot = F.broadcast(small_table(rows.sparkSession, salts.items(), "_hot bigint, _salts int"))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    count = F.coalesce("_salts", F.lit(1))
+def _salt_rows(rows: DataFrame, keys: Sequence[str], salts: Mapping[int, int]) -> DataFrame:
+    """Give each row one of its key's salts.
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, key_hash == F.col("_hot"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
-
-    # A second id spreads the rows of a key, and the input partition spreads exact copies. Unlike
-    # a random number, both are the same when a lost task runs again.
+    A second id spreads the rows of a key, and the input partition spreads exact copies. Unlike a
+    random number, both are the same when a lost task runs again.
+    """
     other_ids = [name for name, kind in rows.dtypes if kind == "bigint" and name not in keys]
-    return (
-        with_salt(rows, F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), count)),
-        with_salt(table, F.explode(F.sequence(F.lit(0), count - 1))),
-    )
+    salt = F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), "_salts")
+    return _with_salt(rows, rows.select(*keys).schema, salts, salt)
+
+
+def _salt_table(table: DataFrame, keys: StructType, salts: Mapping[int, int]) -> DataFrame:
+    """Repeat each table row once per salt of its key."""
+    return _with_salt(table, keys, salts, F.expr("explode(sequence(0, _salts - 1))"))
+
+
+def _with_salt(
+    side: DataFrame, keys: StructType, salts: Mapping[int, int], salt: Column
+) -> DataFrame:
+    hot = F.broadcast(small_table(side.sparkSession, salts.items(), "_hot bigint, _salts int"))
+    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys))
+    marked = side.join(hot, key_hash == F.col("_hot"), "left").fillna(1, ["_salts"])
+    return marked.withColumn("_salt", salt).drop("_hot", "_salts")

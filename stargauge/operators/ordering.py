@@ -8,9 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.operators.lookup import lookup
+from stargauge.operators.lookup import is_small, lookup
 from stargauge.sources.scratch import materialize
-from stargauge.sources.tables import small_table
 
 # Up to this many distinct values, quantiles come from the value counts instead of a sort.
 _MAX_COUNTED_VALUES = 10_000
@@ -36,13 +35,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "pos
         )
     )
     ranges = stored.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
-    shifts, size = [], 0
+    shifts, size = {}, 0
     for index, first_serial, count in sorted(ranges):
-        shifts.append((index, size - first_serial))
+        shifts[index] = size - first_serial
         size += count
-    per_range = small_table(rows.sparkSession, shifts, "_range int, _shift bigint")
-    numbered = stored.join(F.broadcast(per_range), "_range")
-    return Numbered(numbered.select(*rows.columns, F.expr("_serial + _shift").alias(name)), size)
+    # One value per partition. Spark folds the text into a constant array, however long it is.
+    listing = ",".join(str(shifts.get(index, 0)) for index in range(max(shifts, default=0) + 1))
+    number = F.expr(f"_serial + CAST(split('{listing}', ',') AS array<bigint>)[_range]")
+    return Numbered(stored.select(*rows.columns, number.alias(name)), size)
 
 
 def exact_quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[float]:
@@ -91,4 +91,6 @@ def top_with_ties(rows: DataFrame, weight: str, k: int, within: Sequence[str] =
     rank = F.sum("_ties").over(heaviest_first) - F.col("_ties") + 1
     ranks = levels.select(*within, weight, rank.alias("rank")).where(F.col("rank") <= k)
     ranks = ranks.withColumn("rank", F.col("rank").cast("int"))
-    return lookup(rows, materialize(ranks), [*within, weight], "inner", null_safe=True)
+    if not is_small(ranks):
+        ranks = materialize(ranks)
+    return lookup(rows, ranks, [*within, weight], "inner", null_safe=True)

@@ -1,4 +1,4 @@
-"""Fitting, using and judging the mean, item and user effects."""
+"""Fitting, using and scoring the mean, item and user effects."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

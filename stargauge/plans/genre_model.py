@@ -1,4 +1,4 @@
-"""Fitting, using and judging each user's taste for genres."""
+"""Fitting, using and scoring each user's taste for genres."""
 
 from posixpath import join
 

@@ -10,7 +10,6 @@ from stargauge.operators import catalog
 from stargauge.operators.genres import (
     Vocabulary,
     count_user_combinations,
-    count_user_genres,
     item_genres,
     summarize_genres,
 )
@@ -18,7 +17,7 @@ from stargauge.operators.lookup import lookup
 from stargauge.operators.ordering import top_with_ties
 from stargauge.plans.profile import item_catalog
 from stargauge.sources.scratch import fresh_folder, materialize
-from stargauge.sources.tables import Tables, write_table
+from stargauge.sources.tables import Tables, write_table, write_tables
 
 
 def items_per_combination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +63,11 @@ def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_multi_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode each rated item's genres as 0/1 flags.
 
-    Also writes them as ``flag_columns``, one column per genre, and their ``vocabulary``.
+    Also writes them as a ``wide`` table with one column per genre, and its ``vocabulary``.
     """
     output_dir = output_dir or fresh_folder(spark, "genre_multi_hot")
-    items = materialize(item_genres(item_catalog(spark, data_dir)))
-    vocabulary = Vocabulary.of(items).save(join(output_dir, "vocabulary"))
-    encoded = write_table(vocabulary.multi_hot(items), join(output_dir, "flags"))
-    write_table(vocabulary.flag_columns(encoded), join(output_dir, "flag_columns"))
+    vocabulary, encoded = _encode_items(spark, data_dir, output_dir)
+    write_table(vocabulary.to_columns(encoded, "item_id", "flags"), join(output_dir, "wide"))
     return encoded
 
 
@@ -81,10 +78,8 @@ def user_genre_counts(spark: SparkSession, data_dir: str, output_dir: str | None
     table's non-zero cells as long rows.
     """
     output_dir = output_dir or fresh_folder(spark, "user_genre_counts")
-    tables = Tables(spark, data_dir)
-    items = item_genres(item_catalog(spark, data_dir))
-    vocabulary = Vocabulary.of(items).save(join(output_dir, "vocabulary"))
-    wide = vocabulary.to_wide(count_user_genres(tables["ratings"], tables["movies"]))
+    vocabulary, encoded = _encode_items(spark, data_dir, output_dir)
+    wide = vocabulary.count_wide(Tables(spark, data_dir)["ratings"], encoded)
     return vocabulary.to_long(write_table(wide, join(output_dir, "wide")))
 
 
@@ -98,3 +93,14 @@ def most_rated_per_genre(spark: SparkSession, data_dir: str, *, k: int = 5) -> D
     """List the most rated items of every genre, keeping ties."""
     items = materialize(item_catalog(spark, data_dir)).select(each_genre(), "item_id", "title", "n")
     return top_with_ties(items, "n", k, ["genre"]).select("genre", "item_id", "rank", "title", "n")
+
+
+def _encode_items(
+    spark: SparkSession, data_dir: str, output_dir: str
+) -> tuple[Vocabulary, DataFrame]:
+    items = materialize(item_genres(item_catalog(spark, data_dir)))
+    vocabulary = Vocabulary.of(items)
+    _, flags = write_tables(
+        output_dir, vocabulary=vocabulary.table, flags=vocabulary.multi_hot(items)
+    )
+    return vocabulary, flags

@@ -1,7 +1,6 @@
 """Getting to know a ratings table before modelling. Repeats and rows with nulls count."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stargauge.operators import catalog, profiling
 from stargauge.operators.components import rating_components

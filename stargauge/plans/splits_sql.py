@@ -43,7 +43,7 @@ COLD_START_COVERAGE = f"""
 WITH train AS (FROM ratings WHERE {COMPLETE}),
 users AS (SELECT user_id FROM train),
 items AS (SELECT item_id FROM train),
-judged AS (
+classified AS (
     SELECT subset,
            CASE WHEN NOT ({COMPLETE}) THEN 'incomplete'
                 WHEN user_id IN (FROM users) AND item_id IN (FROM items) THEN 'known'
@@ -57,7 +57,7 @@ cells AS (
     SELECT subset, unnest(['known', 'new_user', 'new_item', 'new_both', 'incomplete']) AS status
     FROM (VALUES ('test'), ('validation')) AS subsets(subset)
 )
-SELECT subset, status, count(judged.status) AS n,
+SELECT subset, status, count(classified.status) AS n,
        n / nullif(sum(n) OVER (PARTITION BY subset), 0) AS share
-FROM cells LEFT JOIN judged USING (subset, status) GROUP BY subset, status
+FROM cells LEFT JOIN classified USING (subset, status) GROUP BY subset, status
 """

@@ -7,8 +7,6 @@ from posixpath import join
 from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
-# Restarts rely on the marker file, so writers ask for it even where the cluster turns it off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -34,6 +32,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, _MARKER))
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Leave the marker that Spark's own writers leave, unless the cluster has turned that off."""
+    file_system, marker = hadoop_path(spark, join(folder, _MARKER))
+    file_system.createNewFile(marker)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents."""
     file_system, location = hadoop_path(spark, folder)
@@ -58,7 +62,6 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -
         folder = f"{path}.retry-{attempt}" if attempt else path
         if not exists(spark, folder):
             write(folder)
-            file_system, marker = hadoop_path(spark, join(folder, _MARKER))
-            file_system.createNewFile(marker)
+            mark_finished(spark, folder)
         if is_finished(spark, folder):
             return folder

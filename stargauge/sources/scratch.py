@@ -15,6 +15,9 @@ from stargauge.session import is_local
 from stargauge.sources.folders import hadoop_path
 from stargauge.sources.tables import write_table
 
+# Only Spark reads these files, so they can use the delta encodings that shrink sorted ids.
+_SCRATCH_FORMAT = {"parquet.writer.version": "v2"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a default."""
@@ -44,7 +47,7 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as a scan of the written table."""
-        return write_table(rows, join(self._folder, uuid4().hex))
+        return write_table(rows, join(self._folder, uuid4().hex), options=_SCRATCH_FORMAT)
 
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""

@@ -8,8 +8,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stargauge.sources.folders import MARK_SUCCESS, is_finished, list_names
+from stargauge.sources.folders import is_finished, list_names, mark_finished
+from stargauge.sources.tables import small_table
 
 _FOLDER_NAME = re.compile(r"(\d+)-(snapshot|delta)-[0-9a-f]+")
 
@@ -28,13 +30,22 @@ class VersionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_deltas: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        max_deltas: int = 32,
     ):
-        """``key`` names non-null columns that identify a row; without it, deltas only add rows."""
+        """``key`` names non-null columns that identify a row; without it, deltas only add rows.
+
+        After ``max_deltas`` deltas, the next upsert of a keyed table writes a new snapshot.
+        """
         self._spark = spark
         self._path = path
         self._key = list(key)
         self._max_deltas = max_deltas
+        self._schema = schema
 
     @property
     def version(self) -> int:
@@ -43,11 +54,9 @@ class VersionedTable:
         return live[-1].version if live else 0
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows; none before the first write."""
         live = self._live_commits()
-        if not live:
-            raise FileNotFoundError(f"no finished table at {self._path}")
-        return self._read(live)
+        return self._read(live) if live else small_table(self._spark, [], self._schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -76,11 +85,11 @@ class VersionedTable:
         return live[::-1]
 
     def _read(self, live: list[_Commit]) -> DataFrame:
-        snapshot = self._spark.read.parquet(live[0].folder)
+        snapshot = self._spark.read.schema(self._schema).parquet(live[0].folder)
         folders = [commit.folder for commit in live[1:]]
         if not folders:
             return snapshot
-        deltas = self._spark.read.schema(snapshot.schema).parquet(*folders)
+        deltas = self._spark.read.schema(self._schema).parquet(*folders)
         if not self._key:
             return snapshot.unionByName(deltas)
         if len(folders) > 1:
@@ -95,4 +104,5 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = join(self._path, f"{version:010d}-{kind}-{uuid4().hex[:8]}")
-        rows.write.options(**MARK_SUCCESS).parquet(folder)
+        rows.to(StructType.fromDDL(self._schema)).write.parquet(folder)
+        mark_finished(self._spark, folder)

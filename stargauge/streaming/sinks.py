@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stargauge.session import is_local
-from stargauge.sources.tables import small_table
 from stargauge.sources.versioned import VersionedTable
 
 # State grows with the feed, so it belongs on disk, and a batch should upload only its changes.
@@ -73,11 +72,10 @@ class UpsertSink(TableSink):
 
     def __init__(self, stream: DataFrame, folder: str, key: Sequence[str]):
         super().__init__(stream, folder)
-        self._table = VersionedTable(self._spark, self._table_path, key)
+        schema = stream.schema.toNullable().toDDL()
+        self._table = VersionedTable(self._spark, self._table_path, schema, key)
 
     def read(self) -> DataFrame:
-        if not self._table.version:
-            return small_table(self._spark, [], self._stream.schema.toDDL())
         return self._table.read()
 
     def _writer(self) -> DataStreamWriter:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.ratings import is_complete
-from stargauge.sources.tables import RATING_COLUMNS
+from stargauge.sources.tables import RATING_COLUMNS, SCHEMAS
 from stargauge.sources.versioned import VersionedTable
 
+_SCHEMA = f"{SCHEMAS['ratings']}, event_id bigint"
 _PAIR = ["user_id", "item_id"]
 
 
@@ -19,7 +20,7 @@ class CurrentRatings:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, key=_PAIR)
+        self._table = VersionedTable(spark, path, _SCHEMA, key=_PAIR)
 
     def initialize(self, history: DataFrame) -> None:
         """Store the current ratings of ``history``, unless the table exists."""

@@ -14,9 +14,11 @@ from stargauge.sources.versioned import VersionedTable
 from tests import samples
 from tests.helpers import assert_rows, table
 
+PAIR_SCHEMA = "key int, value string"
+
 
 def pairs(spark, *rows):
-    return small_table(spark, rows, "key int, value string")
+    return small_table(spark, rows, PAIR_SCHEMA)
 
 
 def test_plain_files_keep_their_names_and_blank_lines(spark, tmp_path):
@@ -74,7 +76,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
 
 @pytest.mark.parametrize("max_deltas", [0, 2, 32])
 def test_the_last_upsert_of_a_key_wins(spark, tmp_path, max_deltas):
-    stored = VersionedTable(spark, str(tmp_path), ["key"], max_deltas)
+    stored = VersionedTable(spark, str(tmp_path), PAIR_SCHEMA, ["key"], max_deltas)
     expected = {}
     for step in range(5):
         changes = {0: f"step {step}", step % 3 + 1: None, step + 10: "new"}
@@ -87,9 +89,8 @@ def test_the_last_upsert_of_a_key_wins(spark, tmp_path, max_deltas):
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), ["key"])
-    with pytest.raises(FileNotFoundError):
-        stored.read()
+    stored = VersionedTable(spark, str(tmp_path), PAIR_SCHEMA, ["key"])
+    assert (stored.version, stored.read().collect()) == (0, [])
     stored.replace(pairs(spark, (1, "a")))
     failing = spark.range(4).selectExpr("int(id) AS key", "if(id < 3, 'b', raise_error('stop')) value")
     with pytest.raises(Exception, match="stop"):
