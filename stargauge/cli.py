@@ -1,6 +1,7 @@
 """The command line: list the jobs, run one, load raw files, or run the whole study."""
 
 import json
+import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from inspect import getdoc, signature
@@ -29,6 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if unknown:
             parser.error(f"{options.job} takes no {', '.join(sorted(unknown))}")
 
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("stargauge").setLevel(logging.INFO)
     result = options.action(build_session(options.master), options)
     if options.result:
         result = write_table(result, options.result)

@@ -16,7 +16,7 @@ ERROR_TOLERANCE = 1e-9
 
 
 def score(predictions: DataFrame) -> DataFrame:
-    """One row: ``n_rows`` with a rating, ``n_missing`` of them without a finite prediction, ``rmse``.
+    """One row: ``n_rows`` with a rating, ``n_missing`` without a finite prediction, ``rmse``.
 
     The RMSE is null if any prediction is missing, so that skipping hard rows never pays.
     """

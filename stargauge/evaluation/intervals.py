@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.ordering import number_rows
+from stargauge.session import shuffle_partitions
 
 # A block of errors this small stays in the processor's cache while it is resampled.
 _MAX_BLOCK = 100_000
@@ -26,11 +27,13 @@ def rmse_interval(
     numbered = number_rows(squares, ["square"])
     size = numbered.size
     block_size = max(1, min(_MAX_BLOCK, ceil(size / _MIN_BLOCKS)))
+    resample = _resampler(size, block_size, resamples, seed)
+    # Blocks are small but slow, so the number of tasks must not shrink to fit their bytes.
     sums = (
         numbered.rows.withColumn("block", F.expr(f"position DIV {block_size}"))
-        .repartition(max(1, ceil(size / block_size)), "block")
+        .repartition(shuffle_partitions(predictions.sparkSession), "block")
         .groupBy("block")
-        .applyInArrow(_resampler(size, block_size, resamples, seed), "resample bigint, total double")
+        .applyInArrow(resample, "resample bigint, total double")
     )
     scores = sums.groupBy("resample").agg(F.sqrt(F.sum("total") / max(size, 1)).alias("score"))
     return scores.agg(
@@ -57,7 +60,10 @@ def _resampler(size: int, block_size: int, resamples: int, seed: int):
             rows = min(high * block_size, size) - low * block_size
             generator = np.random.default_rng([seed, low, high])
             left = generator.binomial(draws, (middle - low) * block_size / rows)
-            draws, low, high = (left, low, middle) if block < middle else (draws - left, middle, high)
+            if block < middle:
+                draws, high = left, middle
+            else:
+                draws, low = draws - left, middle
         return draws
 
     def resample(rows: pa.Table) -> pa.Table:

@@ -100,7 +100,7 @@ class GenreModel:
         )
 
     def attach(self, rows: DataFrame, census: KeyCensus | None = None) -> DataFrame:
-        """Add the item's and the user's columns, and the user's ``evidence`` on the item's genres."""
+        """Add the columns of item and user, and the user's ``evidence`` on the item's genres."""
         census = census or KeyCensus(rows)
         rows = lookup(rows, self.items, "item_id", census=census)
         rows = lookup(rows, self.users, "user_id", census=census)

@@ -41,9 +41,9 @@ class StoredBiasModel:
     def add(self, events: DataFrame) -> None:
         """Learn from the events that were not seen before, each ``event_id`` once."""
         self._catch_up()
-        seen = self._ledger.read().where("version > 1")
+        seen = self._ledger.read().where("version > 1").select("event_id")
         entries = _entries(events, self._ledger.version + 1).dropDuplicates(["event_id"])
-        self._ledger.upsert(entries.join(seen, "event_id", "left_anti"))
+        self._ledger.upsert(lookup(entries, seen, "event_id", "left_anti"))
         self._catch_up()
 
     def model(self) -> BiasModel:
@@ -56,7 +56,9 @@ class StoredBiasModel:
     def effects(self) -> DataFrame:
         """The current model as ``kind, id, n, mu, effect``."""
         means = self.model().item_model.with_mu(self._means.read())
-        return means.selectExpr("kind", "id", "n", "mu", "mean - if(kind = 'item', mu, 0) AS effect")
+        return means.selectExpr(
+            "kind", "id", "n", "mu", "mean - if(kind = 'item', mu, 0) AS effect"
+        )
 
     def _catch_up(self) -> None:
         for version in range(self._means.version + 1, self._ledger.version + 1):
@@ -88,7 +90,7 @@ def _entries(ratings: DataFrame, version: int) -> DataFrame:
 
 def _moved(means: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Update ``(key, n, mean)`` rows by ``added`` rows and a ``gain`` in their sum."""
-    known = changes.join(means.toDF(key, "old_n", "old_mean"), key, "left")
+    known = lookup(changes, means.toDF(key, "old_n", "old_mean"), key)
     return known.fillna(0, ["old_n", "old_mean"]).selectExpr(
         key,
         "old_n + added AS n",

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.genres import each_genre
+from stargauge.functions.genres import genre_list
 from stargauge.functions.ratings import has_ids
 from stargauge.operators.catalog import count_by, item_counts
 from stargauge.operators.genres import count_user_combinations
@@ -50,7 +50,8 @@ def activity_counts(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFram
     items = item_counts(rows, movies)
     user_combinations = count_user_combinations(rows, movies)
     total = F.sum("n").alias("n")
-    user_genres = user_combinations.select("user_id", each_genre(), "n")
+    # A plain explode would push a filter into the scan, and then not share its shuffle.
+    user_genres = user_combinations.withColumn("genre", F.explode_outer(genre_list())).dropna()
     return {
         "item": items,
         "user": user_combinations.groupBy("user_id").agg(total),

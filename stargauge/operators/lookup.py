@@ -69,15 +69,22 @@ def lookup(
 ) -> DataFrame:
     """Join ``table`` to ``rows`` without sending all rows of a hot key to one task.
 
-    A table within the broadcast threshold is left for Spark to broadcast. Otherwise the rows of
-    each hot key are salted, and only the table rows of those keys are repeated per salt. The
-    result has the columns of ``rows``, then the other columns of ``table``. With ``null_safe``,
-    a null key matches a null key.
+    A table within the broadcast threshold is left for Spark to broadcast. If the rows are that
+    small instead, their keys filter the table as it is scanned. Otherwise the rows of each hot key
+    are salted, and only the table rows of those keys are repeated per salt.
+
+    The result has the columns of ``rows``, then the other columns of ``table``. With
+    ``null_safe``, a null key matches a null key.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    salts = {} if is_small(table) else (census or KeyCensus(rows)).salts(keys)
+    if is_small(table):
+        return _join(rows, table, keys, how, null_safe)
+    if not rows.isStreaming and is_small(rows):
+        wanted = _join(table, rows.select(keys).distinct(), keys, "left_semi", null_safe)
+        return _join(rows, wanted, keys, how, null_safe)
+    salts = (census or KeyCensus(rows)).salts(keys)
     if not salts:
         return _join(rows, table, keys, how, null_safe)
     salted = _salt_rows(rows, keys, salts), _salt_table(table, rows.select(keys).schema, salts)

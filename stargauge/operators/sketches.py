@@ -12,6 +12,7 @@ from stargauge.operators.genres import per_genre
 
 # 2**14 registers: 8 KB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
+_TASK_GROUPS = 256
 # The rank of a quantile is off by at most one in this many values.
 _QUANTILE_ACCURACY = 10_000
 
@@ -27,6 +28,11 @@ def _sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.when(present, F.xxhash64(*columns)), _REGISTER_BITS)
 
 
+def _task_group() -> Column:
+    """A grouping key that merges the tasks' sketches in two steps, not all in one place."""
+    return (F.spark_partition_id() % _TASK_GROUPS).alias("task_group")
+
+
 def _estimate(sketch: str) -> Column:
     """A merged sketch estimates from its registers alone, so the order of rows cannot matter."""
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
@@ -34,25 +40,25 @@ def _estimate(sketch: str) -> Column:
 
 def estimate_distinct_values(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Estimate the distinct users, items, user-item pairs, titles and combinations."""
+
+    def sketch_all(rows: DataFrame, **subjects: Sequence[str]) -> DataFrame:
+        partial = rows.groupBy(_task_group()).agg(
+            *(_sketch(*columns).alias(name) for name, columns in subjects.items())
+        )
+        merged = partial.agg(*(F.hll_union_agg(name).alias(name) for name in subjects))
+        return merged.unpivot([], None, "subject", "sketch")
+
     rated_movies = movies.join(ratings.select("item_id").distinct(), "item_id")
-    summaries = [
-        ratings.agg(
-            _sketch("user_id").alias("users"),
-            _sketch("item_id").alias("items"),
-            _sketch("user_id", "item_id").alias("pairs"),
-        ),
-        rated_movies.agg(_sketch("title").alias("titles"), _sketch("genres").alias("combinations")),
-    ]
-    sketches = reduce(
-        DataFrame.unionByName, (row.unpivot([], None, "subject", "sketch") for row in summaries)
-    )
-    return sketches.select("subject", _estimate("sketch").alias("estimate"))
+    ids = sketch_all(ratings, users=["user_id"], items=["item_id"], pairs=["user_id", "item_id"])
+    texts = sketch_all(rated_movies, titles=["title"], combinations=["genres"])
+    return ids.union(texts).select("subject", _estimate("sketch").alias("estimate"))
 
 
 def summarize_audiences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One mergeable summary per genre: its exact row count and a sketch of its ``raters``."""
     rows = per_genre(ratings.where(has_ids()).select("user_id", "item_id"), movies)
-    return rows.groupBy("genre").agg(F.count("*").alias("n"), _sketch("user_id").alias("raters"))
+    parts = rows.groupBy("genre", _task_group())
+    return merge_audiences(parts.agg(F.count("*").alias("n"), _sketch("user_id").alias("raters")))
 
 
 def merge_audiences(*summaries: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 COMPLETE = "user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL"
 
-ENRICHED = "enriched AS (SELECT ratings.*, title, genres FROM ratings LEFT JOIN movies USING (item_id))"
+ENRICHED = """enriched AS (
+    SELECT ratings.*, title, genres FROM ratings LEFT JOIN movies USING (item_id)
+)"""
 
 RATED_ITEMS = f"""{ENRICHED},
 rated_items AS (

@@ -90,8 +90,9 @@ def worst_error_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the development ratings of the user whom the final model underestimates most."""
     tables = Tables(spark, data_dir)
     _, predictions = _validation_predictions(spark, data_dir)
-    worst = materialize(errors.most_underestimated(predictions).select("user_id", "row_id", "error"))
-    history = lookup(tables.development().where(is_complete()), worst, "user_id", "inner")
+    worst = errors.most_underestimated(predictions).select("user_id", "row_id", "error")
+    fitted = tables.development().where(is_complete())
+    history = lookup(fitted, materialize(worst), "user_id", "inner")
     return enrich(materialize(history.select("row_id", "error", *RATING_COLUMNS)), tables["movies"])
 
 

@@ -71,7 +71,9 @@ def genre_multi_hot(spark: SparkSession, data_dir: str, output_dir: str | None =
     return encoded
 
 
-def user_genre_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_genre_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count each user's ratings per genre.
 
     Writes the ``wide`` table with one column per genre and its ``vocabulary``, and returns the

@@ -45,7 +45,8 @@ def convert_rating_lines(
 ) -> DataFrame:
     """Rewrite the rating files with tabs, for tools that need a one-character delimiter."""
     path = join(output_dir or fresh_folder(spark, "convert_rating_lines"), "tab_separated")
-    write_lines(Tables(spark, data_dir)["rating_lines"].withColumn("line", replace_delimiter()), path)
+    lines = Tables(spark, data_dir)["rating_lines"]
+    write_lines(lines.withColumn("line", replace_delimiter()), path)
     return read_lines(spark, path)
 
 

@@ -48,8 +48,8 @@ def activity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and the columns of the enriched ratings."""
-    width = len(profiling.ENRICHED_COLUMNS)
-    return Tables(spark, data_dir)["ratings"].selectExpr("count(*) AS n_rows", f"{width} AS n_columns")
+    ratings, width = Tables(spark, data_dir)["ratings"], len(profiling.ENRICHED_COLUMNS)
+    return ratings.selectExpr("count(*) AS n_rows", f"{width} AS n_columns")
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,8 @@ def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_rating_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five commonest rating values, commonest first and keeping ties."""
-    return top_with_ties(materialize(_frequencies(spark, data_dir)), "n", 5).orderBy("rank", "rating")
+    frequencies = materialize(_frequencies(spark, data_dir))
+    return top_with_ties(frequencies, "n", 5).orderBy("rank", "rating")
 
 
 def rating_fraction_counts(spark: SparkSession, data_dir: str) -> DataFrame:

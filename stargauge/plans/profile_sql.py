@@ -83,8 +83,8 @@ counts AS (
     UNION ALL SELECT 'user', count(*) FROM pairs GROUP BY user_id
     UNION ALL SELECT 'combination', count(DISTINCT item_id) FROM pairs GROUP BY genres
     UNION ALL SELECT 'user_combination', count(*) FROM pairs GROUP BY user_id, genres
-    UNION ALL
-    SELECT 'user_genre', count(*) FROM pairs JOIN item_genres USING (item_id) GROUP BY user_id, genre
+    UNION ALL SELECT 'user_genre', count(*)
+    FROM pairs JOIN item_genres USING (item_id) GROUP BY user_id, genre
 ),
 binned AS (
     SELECT chart, min(n) OVER (PARTITION BY chart) AS lo, max(n) OVER (PARTITION BY chart) AS hi,

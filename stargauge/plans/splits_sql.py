@@ -4,7 +4,9 @@ from stargauge.plans.common_sql import COMPLETE
 
 RATING_STRATA = f"""
 WITH train AS (FROM ratings WHERE {COMPLETE}),
-breaks AS (SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS edge FROM train),
+breaks AS (
+    SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS edge FROM train
+),
 strata AS (
     SELECT (row_number() OVER (ORDER BY edge) - 1)::INT AS stratum, edge AS lower,
            lead(edge, 1, edge) OVER (ORDER BY edge) AS upper
@@ -34,7 +36,8 @@ FROM marked WHERE NOT (user_known AND item_known)
 
 REPAIR_SPLIT = f"""
 WITH {_MARKED}
-SELECT if(user_known AND item_known, 'test', 'train') AS subset, row_id, user_id, item_id, rating, ts
+SELECT if(user_known AND item_known, 'test', 'train') AS subset,
+       row_id, user_id, item_id, rating, ts
 FROM marked
 UNION ALL SELECT 'train', NULL, user_id, item_id, rating, ts FROM ratings
 """

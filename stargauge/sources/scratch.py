@@ -4,6 +4,7 @@ A written table survives the loss of any executor, cuts the lineage, and has a k
 lets Spark decide on a broadcast before it shuffles the other side of a join.
 """
 
+import logging
 import tempfile
 import threading
 from posixpath import join
@@ -15,6 +16,8 @@ from stargauge.session import is_local
 from stargauge.sources.folders import hadoop_path
 from stargauge.sources.tables import write_table
 
+_log = logging.getLogger(__name__)
+
 # Only Spark reads these files, so they can use the delta encodings that shrink sorted ids.
 _SCRATCH_FORMAT = {"parquet.writer.version": "v2"}
 
@@ -33,7 +36,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
+    """A new place in the shared folder for the output of a job that was given none. It is kept."""
+    folder = _unused_path(spark, label)
+    _log.info("%s writes to %s", label, folder)
+    return folder
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
     return join(shared_folder(spark), f"stargauge-{label}-{uuid4().hex}")
 
 
@@ -41,7 +50,7 @@ class Scratch:
     """A new folder of intermediate tables. As a context manager it removes itself at the end."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = fresh_folder(spark, "scratch")
+        self._folder = _unused_path(spark, "scratch")
         self._file_system, self._location = hadoop_path(spark, self._folder)
         self._file_system.mkdirs(self._location)
 

@@ -39,7 +39,7 @@ class VersionedTable:
     ):
         """``key`` names non-null columns that identify a row; without it, deltas only add rows.
 
-        After ``max_deltas`` deltas, the next upsert of a keyed table writes a new snapshot.
+        After ``max_deltas`` deltas, the next upsert writes a new snapshot.
         """
         self._spark = spark
         self._path = path
@@ -67,7 +67,7 @@ class VersionedTable:
         live = self._live_commits()
         if not live:
             self._write(rows, 1, "snapshot")
-        elif self._key and len(live) > self._max_deltas:
+        elif len(live) > self._max_deltas:
             self._write(self._overlay(self._read(live), rows), live[-1].version + 1, "snapshot")
         else:
             self._write(rows, live[-1].version + 1, "delta")
@@ -90,17 +90,16 @@ class VersionedTable:
         if not folders:
             return snapshot
         deltas = self._spark.read.schema(self._schema).parquet(*folders)
-        if not self._key:
-            return snapshot.unionByName(deltas)
-        if len(folders) > 1:
+        if self._key and len(folders) > 1:
             # Folder names start with the padded version, so the greatest path is the newest.
             newest = F.max_by(F.struct(*snapshot.columns), "_metadata.file_path")
             deltas = deltas.groupBy(self._key).agg(newest.alias("_row")).select("_row.*")
         return self._overlay(snapshot, deltas)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        kept = older.join(newer.select(self._key), self._key, "left_anti")
-        return kept.select(older.columns).unionByName(newer)
+        if self._key:
+            older = older.join(newer, self._key, "left_anti").select(older.columns)
+        return older.unionByName(newer)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = join(self._path, f"{version:010d}-{kind}-{uuid4().hex[:8]}")

@@ -40,7 +40,8 @@ def genre_scores(train: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
     """The genre model's prediction at ``lam = 1``, users by items."""
     mu, b_i, b_u = fit_bias(train)
     flags = movies.set_index("item_id").genres.fillna("").astype(object).str.get_dummies("|")
-    flags = flags.drop(columns="(no genres listed)", errors="ignore").reindex(b_i.index, fill_value=0)
+    flags = flags.drop(columns="(no genres listed)", errors="ignore")
+    flags = flags.reindex(b_i.index, fill_value=0)
     per_row = flags.loc[train.item_id].set_axis(train.index)
     sums = per_row.mul(residuals(train), axis=0).groupby(train.user_id).sum()
     effects = sums / (per_row.groupby(train.user_id).sum() + 1)

@@ -61,10 +61,10 @@ INVALID_RATING_LINES = [
     "1::2::.5::4",
     "1::2::NaN::4",
     "1::2::-1::4",
-    "1::2::４::4",
+    "1::2::\N{FULLWIDTH DIGIT FOUR}::4",
     " 1::2::3::4",
     "1::2::3::4 ",
-    "1::2::3::4 ",
+    "1::2::3::4\N{LINE SEPARATOR}",
     '"1::2::3::4',
     "1234567890123456789::2::3::4",
 ]
@@ -79,14 +79,14 @@ _COMBINATIONS = [
     "War",
     "Warrior|Techno-Thriller",
     "Thriller",
-    "Épopée|Ａ|\U0001f39e",
+    "Épopée|\uff21|\U0001f39e",
     "(no genres listed)",
     "(no genres listed)|War",
     "a.b|`c`",
     "",
     None,
 ]
-_TITLES = ["Twin", "Twin", "twin", "Twin ", "Café", "Café", "", "", None, 'A "B", C\\']
+_TITLES = ["Twin", "Twin", "twin", "Twin ", "Café", "Cafe\u0301", "", "", None, 'A "B", C\\']
 
 
 def write_rows(path: Path, name: str, rows: Sequence[tuple]) -> None:
@@ -127,8 +127,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         (7 * number, *rating([200, 201]), NEW_YEAR + timedelta(seconds=rng.choice([0, 0.9, 1])))
         for number in range(200)
     ]
+    spellings = ["1", "2.5", "3.0", "4", "9"]
     lines = [
-        f"{rng.randrange(25):03d}::{rng.randrange(15)}::{rng.choice(['1', '2.5', '3.0', '4', '9'])}::7"
+        f"{rng.randrange(25):03d}::{rng.randrange(15)}::{rng.choice(spellings)}::7"
         for _ in range(400)
     ]
     runs = [

@@ -27,7 +27,9 @@ def test_a_missing_prediction_voids_the_score(spark, missing):
 
 
 def test_equal_scores_choose_the_smallest_shrinkage(spark):
-    without_genres = GenreModel.fit(table(spark, "ratings", samples.TRAIN), table(spark, "movies", []))
+    without_genres = GenreModel.fit(
+        table(spark, "ratings", samples.TRAIN), table(spark, "movies", [])
+    )
     curve = genre_curve(without_genres, table(spark, "test_ratings", samples.TEST), [2, 0.5, 1])
     assert best_lambda(curve) == 0.5
 
@@ -82,7 +84,8 @@ def test_blend_is_the_least_squares_fit(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
     runs = brute_force.read(data_dir, "model_runs").sort_values(["finished_at", "run_id"])
     latest = runs.drop_duplicates("method", keep="last")
-    given = brute_force.read(data_dir, "run_predictions").astype({"prediction": float}).merge(latest)
+    given = brute_force.read(data_dir, "run_predictions").astype({"prediction": float})
+    given = given.merge(latest)
     wide = given[np.isfinite(given.prediction)].pivot_table("prediction", "row_id", "method")
     stars = brute_force.read(data_dir, "test_ratings").set_index("row_id").rating.astype(float)
     wide = wide.join(stars).dropna()
@@ -99,14 +102,17 @@ def test_blend_is_the_least_squares_fit(spark, request, tmp_path, folder):
 
 def test_recording_a_method_again_replaces_only_that_method(spark, tmp_path):
     board = Scoreboard(spark, str(tmp_path))
-    board.record({"a": predictions(spark, (4.0, 4.0), (1.0, 1.0)), "A": predictions(spark, (4.0, 3.0))})
+    board.record(
+        {"a": predictions(spark, (4.0, 4.0), (1.0, 1.0)), "A": predictions(spark, (4.0, 3.0))}
+    )
     untouched = board.predictions.get("A").inputFiles()
     board.record({"a": predictions(spark, (4.0, 2.0))}, lams={"a": 0.5})
 
     reopened = Scoreboard(spark, str(tmp_path))
     results = reopened.results.read().select("method", "lam", "n_rows", "rmse")
     assert_rows(results, [("a", 0.5, 1, 2.0), ("A", None, 1, 1.0)])
-    assert_rows(reopened.predictions.read().select("method", "prediction"), [("a", 2.0), ("A", 3.0)])
+    stored = reopened.predictions.read().select("method", "prediction")
+    assert_rows(stored, [("a", 2.0), ("A", 3.0)])
     assert reopened.predictions.get("A").inputFiles() == untouched
 
 

@@ -35,7 +35,9 @@ def test_ties_can_give_more_than_k_rows(spark):
 
 
 def test_ties_push_later_rows_out_within_their_group_only(spark):
-    rows = small_table(spark, [("x", 9)] * 3 + [("x", 8), (None, 2), (None, 1)], "side string, n int")
+    rows = small_table(
+        spark, [("x", 9)] * 3 + [("x", 8), (None, 2), (None, 1)], "side string, n int"
+    )
     expected = [("x", 9, 1)] * 3 + [(None, 2, 1), (None, 1, 2)]
     assert_rows(top_with_ties(rows, "n", 3, ["side"]), expected)
 

@@ -92,7 +92,9 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), PAIR_SCHEMA, ["key"])
     assert (stored.version, stored.read().collect()) == (0, [])
     stored.replace(pairs(spark, (1, "a")))
-    failing = spark.range(4).selectExpr("int(id) AS key", "if(id < 3, 'b', raise_error('stop')) value")
+    failing = spark.range(4).selectExpr(
+        "int(id) AS key", "if(id < 3, 'b', raise_error('stop')) value"
+    )
     with pytest.raises(Exception, match="stop"):
         stored.upsert(failing)
     assert stored.version == 1

@@ -2,13 +2,15 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from stargauge.cli import main
 from stargauge.evaluation.factor_search import FactorSearch
 from stargauge.evaluation.shrinkage import best_lambda
 from stargauge.functions.metrics import rmse
-from stargauge.plans import ingest, ingest_sql
+from stargauge.plans import ingest
+from stargauge.plans.ingest_sql import READ_MOVIES, READ_RATINGS
 from stargauge.sources.tables import Tables
 from stargauge.sources.text import restore_files
 from stargauge.workflows import leaderboard
@@ -33,7 +35,7 @@ def files_in(folder: Path) -> dict[Path, int]:
 def test_load_joins_every_valid_line_and_splits_it(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     loaded = ingest.load_dataset(spark, data_dir)
-    joined = f"FROM ({ingest_sql.READ_RATINGS}) LEFT JOIN ({ingest_sql.READ_MOVIES}) USING (item_id)"
+    joined = f"FROM ({READ_RATINGS}) LEFT JOIN ({READ_MOVIES}) USING (item_id)"
     columns, expected = run_sql(data_dir, joined)
     assert_rows(loaded.select(columns), expected)
     assert_valid_split(loaded.collect(), "validation")
@@ -74,28 +76,32 @@ def test_study_resumes_and_reports_its_stored_predictions(spark, small_dir, tmp_
     run_study(spark, *paths, str(output), QUICK)
     assert files_in(output) == finished
 
+    names = ("dev", "validation", "train", "test")
+    tables = {name: pd.read_parquet(f"{study.folder}/{name}") for name in names}
     results = {(row.stage, row.method): row for row in study.summary().collect()}
     assert len(results) == 8
     for (stage, method), row in results.items():
         stored = getattr(study, stage).predictions.get(method)
-        assert row.n_scored == stored.count() == spark.read.parquet(f"{study.folder}/{stage}").count()
+        assert row.n_scored == stored.count() == len(tables[stage])
         assert row.rmse == pytest.approx(stored.agg(rmse()).first()[0])
     assert {key: row.lam for key, row in results.items() if row.lam is not None} == {
         ("test", leaderboard.REGULARIZED_ITEM): best_lambda(study.item_curve),
         ("test", leaderboard.REGULARIZED_GENRE): best_lambda(study.genre_curve),
         ("validation", leaderboard.REGULARIZED_GENRE): best_lambda(study.genre_curve),
     }
-    tuned, plain = (results["test", name] for name in (leaderboard.REGULARIZED_GENRE, leaderboard.GENRE))
-    assert tuned.rmse <= plain.rmse
+    errors = {method: row.rmse for (stage, method), row in results.items() if stage == "test"}
+    assert errors[leaderboard.REGULARIZED_GENRE] <= errors[leaderboard.GENRE]
 
-    train, test = (spark.read.parquet(f"{study.folder}/{name}").toPandas() for name in ("train", "test"))
-    assert len(train) + len(test) == spark.read.parquet(f"{study.folder}/dev").count()
-    errors = test.rating - brute_force.predict_bias(train, test)
-    assert results["test", leaderboard.ITEM_AND_USER].rmse == pytest.approx((errors**2).mean() ** 0.5)
+    train, test = tables["train"], tables["test"]
+    assert len(train) + len(test) == len(tables["dev"])
+    squares = (test.rating - brute_force.predict_bias(train, test)) ** 2
+    assert errors[leaderboard.ITEM_AND_USER] == pytest.approx(squares.mean() ** 0.5)
 
 
 def test_command_line_runs_a_job_with_settings(spark, small_dir, tmp_path, capsys):
-    main(["run", "rating_strata", small_dir, "--set", "fraction=1", "--result", f"{tmp_path}/result"])
+    main(
+        ["run", "rating_strata", small_dir, "--set", "fraction=1", "--result", f"{tmp_path}/result"]
+    )
     assert "n_holdout" in capsys.readouterr().out
     strata = spark.read.parquet(f"{tmp_path}/result").collect()
     assert strata and all(row.n == row.n_holdout for row in strata)
