@@ -7,7 +7,7 @@ predicting then need no pass for ``mu``.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.functions.ratings import is_complete
@@ -66,9 +66,19 @@ class ItemModel:
         return cls(materialize(item_means(train)))
 
     @cached_property
+    def _totals(self) -> Row:
+        mean = "sum(n_i * item_mean) / sum(n_i) AS mu"
+        return self.items.selectExpr("coalesce(sum(n_i), 0) AS n", mean).first()
+
+    @property
     def mu(self) -> float | None:
         """The mean of the training ratings."""
-        return self.items.selectExpr("sum(n_i * item_mean) / sum(n_i)").first()[0]
+        return self._totals["mu"]
+
+    @property
+    def n_ratings(self) -> int:
+        """The number of training ratings."""
+        return self._totals["n"]
 
     def with_mu(self, rows: DataFrame) -> DataFrame:
         """Add ``mu`` as a column."""

@@ -10,6 +10,7 @@ from stargauge.functions.genres import genre_list
 from stargauge.functions.ratings import has_ids
 from stargauge.operators.catalog import count_by, item_counts
 from stargauge.operators.genres import count_user_combinations
+from stargauge.sources.scratch import materialize
 
 # Keeps a count that lies exactly on an edge out of the bin below it.
 _EDGE_TOLERANCE = 1e-9
@@ -47,7 +48,7 @@ def log_histograms(charts: Mapping[str, DataFrame], bins: int = 30) -> DataFrame
 def activity_counts(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
     """The five collections of counts that show how much evidence each kind of effect has."""
     rows = ratings.where(has_ids())
-    items = item_counts(rows, movies)
+    items = materialize(item_counts(rows, movies).select("genres", "n"))
     user_combinations = count_user_combinations(rows, movies)
     total = F.sum("n").alias("n")
     # A plain explode would push a filter into the scan, and then not share its shuffle.

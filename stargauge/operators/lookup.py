@@ -1,7 +1,6 @@
 """Joins from a large, skewed table to a keyed table."""
 
 from collections.abc import Mapping, Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,14 +47,10 @@ class KeyCensus:
     def _measure(self, keys: Sequence[str]) -> dict[int, int]:
         pieces = _PIECES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
         sightings = self._rows.select(F.xxhash64(*keys).alias("key")).sample(_CENSUS_FRACTION, 0)
-        commonest = sightings.rollup("key").count().orderBy(F.desc("count")).limit(pieces + 1)
-        counts = dict(commonest.collect())
-        total = counts.pop(None, 0)
-        return {
-            key: ceil(count * pieces / total)
-            for key, count in counts.items()
-            if count >= _MIN_SIGHTINGS and count * pieces > total
-        }
+        counts = sightings.groupBy("key").count()
+        salts = F.ceil(F.col("count") * pieces / counts.agg(F.sum("count")).scalar())
+        hot = counts.where(F.col("count") >= _MIN_SIGHTINGS).select("key", salts.alias("salts"))
+        return dict(hot.where("salts > 1").collect())
 
 
 def lookup(

@@ -48,7 +48,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "pos
 def exact_quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[float]:
     """Linearly interpolated quantiles of the non-null values; none if there are no values."""
     values = rows.select(column).dropna()
-    counts = values.groupBy(column).count().orderBy(column).take(_MAX_COUNTED_VALUES + 1)
+    counts = sorted(values.groupBy(column).count().take(_MAX_COUNTED_VALUES + 1))
     if not counts:
         return []
     if len(counts) <= _MAX_COUNTED_VALUES:

@@ -14,7 +14,7 @@ from stargauge.operators.catalog import enrich
 from stargauge.operators.splitting import Split
 from stargauge.sources.scratch import fresh_folder
 from stargauge.sources.tables import Tables, write_table
-from stargauge.sources.text import read_lines, restore_files, write_lines
+from stargauge.sources.text import read_lines, restore_files, restore_inputs, write_lines
 from stargauge.workflows.loading import load_files
 
 
@@ -60,7 +60,6 @@ def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load and join the raw files, and write a development and a 10% validation table."""
     output_dir = output_dir or fresh_folder(spark, "load_dataset")
-    tables = Tables(spark, data_dir)
-    paths = [restore_files(tables, name, output_dir) for name in ("rating_lines", "movie_lines")]
+    paths = restore_inputs(Tables(spark, data_dir), output_dir)
     loaded = load_files(spark, *paths, output_dir)
     return Split(loaded.dev, loaded.validation).labelled("dev", "validation")

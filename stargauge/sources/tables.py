@@ -1,6 +1,6 @@
 """The Parquet tables of a rating service, and plain table output."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from posixpath import join
@@ -52,14 +52,9 @@ class Tables:
         return self["ratings"].unionByName(self["test_ratings"].drop("row_id"))
 
 
-def write_table(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
-    rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

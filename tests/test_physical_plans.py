@@ -42,9 +42,9 @@ def test_the_catalog_joins_counts_in_their_own_partitioning(
     assert plan.index("Join") < plan.index("partial_count")
 
 
-def test_five_histograms_scan_the_ratings_twice(tables, executed_plan):
+def test_the_three_user_histograms_share_one_scan(tables, executed_plan):
     plan = executed_plan(log_histograms(activity_counts(tables["ratings"], tables["movies"])))
-    assert len(re.findall(r"FileScan parquet \[user_id", plan)) == 2
+    assert len(re.findall(r"FileScan parquet \[user_id", plan)) == 1
 
 
 def test_few_rows_filter_a_large_table_before_it_is_shuffled(spark, executed_plan):

@@ -12,7 +12,7 @@ from stargauge.functions.metrics import rmse
 from stargauge.plans import ingest
 from stargauge.plans.ingest_sql import READ_MOVIES, READ_RATINGS
 from stargauge.sources.tables import Tables
-from stargauge.sources.text import restore_files
+from stargauge.sources.text import restore_inputs
 from stargauge.workflows import leaderboard
 from stargauge.workflows.loading import load_files
 from stargauge.workflows.study import StudySettings, run_study
@@ -23,8 +23,7 @@ QUICK = StudySettings(factor_search=FactorSearch(n_factors=(2,), folds=2, passes
 
 
 def raw_paths(spark, data_dir: str, folder: Path) -> list[str]:
-    tables = Tables(spark, data_dir)
-    return [restore_files(tables, name, str(folder)) for name in ("rating_lines", "movie_lines")]
+    return restore_inputs(Tables(spark, data_dir), str(folder))
 
 
 def files_in(folder: Path) -> dict[Path, int]:
