@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations come back to more distinct stages than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

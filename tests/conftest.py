@@ -15,7 +15,9 @@ def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny queries never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
