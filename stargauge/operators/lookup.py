@@ -11,7 +11,7 @@ from stargauge.sources.tables import small_table
 
 # The share of rows that is counted to find hot keys. It affects the plan, never the result.
 _CENSUS_FRACTION = 0.01
-# A hot key is cut into pieces no larger than this part of an average shuffle partition.
+# A hot key is cut so finely that this many of its pieces fill an average shuffle partition.
 _PIECES_PER_PARTITION = 8
 # Fewer sightings than this are chance, not evidence of a hot key.
 _MIN_SIGHTINGS = 16

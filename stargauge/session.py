@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,10 +46,14 @@ def concurrently(
 ) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    The actions inherit the caller's job group and tags, so cancelling the caller cancels them.
+    The actions inherit the caller's scratch scope, job group and tags, so cancelling the caller
+    cancels them.
     """
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         try:
             return [future.result() for future in futures]
         finally:

@@ -33,7 +33,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Leave the marker that Spark's own writers leave, unless the cluster has turned that off."""
+    """Mark a write as complete, also on clusters where Spark's own writers leave no marker."""
     file_system, marker = hadoop_path(spark, join(folder, _MARKER))
     file_system.createNewFile(marker)
 

@@ -7,6 +7,9 @@ lets Spark decide on a broadcast before it shuffles the other side of a join.
 import logging
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from posixpath import join
 from uuid import uuid4
 
@@ -67,15 +70,34 @@ class Scratch:
 
 
 _application_scratch: dict[str, Scratch] = {}
+_scoped_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 _lock = threading.Lock()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them until the application ends."""
-    spark = rows.sparkSession
+    """Compute ``rows`` once, and keep them until the :func:`scratch_scope` or application ends."""
+    return (_scoped_scratch.get() or _scratch_of(rows.sparkSession)).keep(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the space of all that is materialized inside the block when the block ends.
+
+    Write whatever must last before then: models and results that rest on scratch tables cannot
+    be read afterwards.
+    """
+    with Scratch(spark) as scratch:
+        outer = _scoped_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _scoped_scratch.reset(outer)
+
+
+def _scratch_of(spark: SparkSession) -> Scratch:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_scratch:
             _application_scratch[application] = Scratch(spark)
             _application_scratch[application].remove_on_exit()
-    return _application_scratch[application].keep(rows)
+        return _application_scratch[application]

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stargauge.operators import parsing
+from stargauge.session import concurrently
 from stargauge.sources.folders import write_once
-from stargauge.sources.scratch import Scratch, materialize, shared_folder
+from stargauge.sources.scratch import materialize, scratch_scope, shared_folder
 from stargauge.sources.tables import small_table, write_table
 from stargauge.sources.text import read_lines, write_lines
 from stargauge.sources.versioned import VersionedTable
@@ -67,8 +68,9 @@ def test_a_stopped_write_is_retried_beside_its_leftovers(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     lasting = materialize(pairs(spark, (1, "a")))
-    with Scratch(spark) as scratch:
-        file = Path(scratch.keep(lasting).inputFiles()[0].removeprefix("file://"))
+    with scratch_scope(spark):
+        (passing,) = concurrently(spark, [lambda: materialize(lasting)])
+        file = Path(passing.inputFiles()[0].removeprefix("file://"))
         assert file.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not file.exists()
     assert_rows(lasting, [(1, "a")])
