@@ -22,8 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:32}{getdoc(job).splitlines()[0]}")
+        purposes = {name: getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+        print("".join(f"{name:32}{purpose}\n" for name, purpose in purposes.items()), end="")
         return
     if options.command == "run":
         unknown = set(_job_arguments(options)) - set(signature(all_jobs()[options.job]).parameters)

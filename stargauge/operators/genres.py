@@ -1,6 +1,5 @@
 """Counts and encodings by genre, for a vocabulary of any size."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -89,27 +88,21 @@ class Vocabulary:
         """The column name of each genre, in vocabulary order."""
         return [f"g{position:02d}" for position in range(1, self.size + 1)]
 
-    def to_vectors(self, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-        """Turn ``(*keys, genre, value)`` rows into one ``vector`` per key, 0 for absent genres."""
-        entry = F.when(F.col("position").isNotNull(), F.struct("position", value))
+    def multi_hot(self, items: DataFrame) -> DataFrame:
+        """Per item, 0/1 ``flags`` in vocabulary order and their sum ``n_genres``."""
+        genres = items.selectExpr("item_id", "explode_outer(genre_list) AS genre")
+        flag = "int(array_contains(positions, index + 1))"
         return (
-            lookup(rows, self.table.select("genre", "position"), "genre")
-            .groupBy(*keys)
-            .agg(F.map_from_entries(F.collect_list(entry)).alias("entries"))
+            lookup(genres, self.table, "genre")
+            .groupBy("item_id")
+            .agg(F.collect_list("position").alias("positions"))
             .selectExpr(
-                *keys,
-                f"transform(array_repeat(0, {self.size}),"
-                " (zero, index) -> coalesce(entries[index + 1], zero)) AS vector",
+                "item_id",
+                f"transform(array_repeat(0, {self.size}), (zero, index) -> {flag}) AS flags",
+                "size(positions) AS n_genres",
             )
         )
 
-    def multi_hot(self, items: DataFrame) -> DataFrame:
-        """Per item, 0/1 ``flags`` in vocabulary order and their sum ``n_genres``."""
-        ones = items.selectExpr("item_id", "explode_outer(genre_list) AS genre", "1 AS flag")
-        return self.to_vectors(ones, ["item_id"], "flag").selectExpr(
-            "item_id", "vector AS flags", "size(array_remove(vector, 0)) AS n_genres"
-        )
-
     def to_columns(self, rows: DataFrame, key: str, vector: str) -> DataFrame:
         """Spread a vector in vocabulary order over one column per genre."""
         columns = (f"{vector}[{index}] AS {name}" for index, name in enumerate(self.column_names))

@@ -14,8 +14,8 @@ from stargauge.session import shuffle_partitions
 # Tasks receive these helpers with their closures, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most cells of a product that a task computes at once: 8 MB of doubles.
-_CELLS_AT_ONCE = 1 << 20
+# The most cells of a product that a task computes at once: 2 MB of doubles.
+_CELLS_AT_ONCE = 1 << 18
 # How many partial factors are merged in one place.
 _FAN_IN = 64
 
