@@ -51,7 +51,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where the job keeps its tables, models and checkpoints")
-    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=NUMBER")
+    run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     run.set_defaults(action=_run_job)
 
     for name, action, purpose in (
@@ -67,12 +67,14 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _setting(text: str) -> tuple[str, float]:
-    name, _, value = text.partition("=")
+def _setting(text: str) -> tuple[str, float | str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
-        raise ArgumentTypeError(f"expected NAME=NUMBER, not {text!r}") from None
+        return name, value
 
 
 def _job_arguments(options: Namespace) -> dict:

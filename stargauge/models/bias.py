@@ -84,6 +84,16 @@ class ItemModel:
         """Add ``mu`` as a column."""
         return rows.withColumn("mu", F.lit(self.mu).cast("double"))
 
+    def effects(self, lam: float) -> DataFrame:
+        """``item_id``, its rows ``n``, ``mu``, and its effect: ``b_i`` and ``b_i_shrunk``."""
+        return self.with_mu(self.items).select(
+            "item_id",
+            F.col("n_i").alias("n"),
+            "mu",
+            F.expr("item_mean - mu AS b_i"),
+            shrunk_item_effect(lam).alias("b_i_shrunk"),
+        )
+
     def scores(self, lam: float) -> DataFrame:
         """``item_id``, its rows ``n`` and its shrunken mean rating as ``score``."""
         score = shrunk_item_mean(lam).alias("score")

@@ -101,8 +101,8 @@ class RepeatedLookups:
 
     def join(self, table: DataFrame, key: str) -> DataFrame:
         """The same as ``lookup(rows, table, key)``."""
-        if is_small(table):
-            return lookup(self._rows, table, key)
+        if is_small(table) or is_small(self._rows):
+            return _join(self._rows, table, [key], "left", null_safe=False)
         keys, salts = [key, "_salt"], self._census.salts([key])
         if key not in self._layouts:
             partitions = shuffle_partitions(table.sparkSession)

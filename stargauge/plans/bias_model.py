@@ -1,19 +1,12 @@
 """Fitting, using and scoring the mean, item and user effects."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stargauge.evaluation import errors, shrinkage
 from stargauge.evaluation.intervals import rmse_interval
 from stargauge.functions.ratings import is_complete
 from stargauge.models import recommend
-from stargauge.models.bias import (
-    BiasModel,
-    ItemModel,
-    MeanModel,
-    alternate_effects,
-    shrunk_item_effect,
-)
+from stargauge.models.bias import BiasModel, ItemModel, MeanModel, alternate_effects
 from stargauge.operators.ordering import top_with_ties
 from stargauge.sources.tables import Tables
 
@@ -26,14 +19,7 @@ def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_effects(spark: SparkSession, data_dir: str, *, lam: float = 1.0) -> DataFrame:
     """Fit each item's effect on ratings, plain and shrunk toward zero."""
-    model = ItemModel.fit(Tables(spark, data_dir)["ratings"])
-    return model.with_mu(model.items).select(
-        "item_id",
-        F.col("n_i").alias("n"),
-        "mu",
-        shrunk_item_effect(0).alias("b_i"),
-        shrunk_item_effect(lam).alias("b_i_shrunk"),
-    )
+    return ItemModel.fit(Tables(spark, data_dir)["ratings"]).effects(lam)
 
 
 def user_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading raw files and the whole study, including reruns and stops."""
 
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -110,3 +111,10 @@ def test_command_line_names_an_unknown_setting(capsys):
     with pytest.raises(SystemExit):
         main(["run", "item_catalog", "anywhere", "--set", "k=3"])
     assert "item_catalog takes no k" in capsys.readouterr().err
+
+
+def test_every_job_is_listed_and_documented(capsys):
+    main(["list"])
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(listed)
