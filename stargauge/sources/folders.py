@@ -11,7 +11,7 @@ _MARKER = "_SUCCESS"
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and ``path`` as a Hadoop ``Path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
