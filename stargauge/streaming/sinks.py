@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from posixpath import join
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +19,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 class Sink(ABC):
@@ -32,7 +34,7 @@ class Sink(ABC):
         """Poll at an interval such as ``"1 minute"``; without one, stop when nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", self._checkpoint_path)
-        with _state_defaults(self._spark):
+        with _starting, _state_defaults(self._spark):
             return writer.trigger(**trigger).start()
 
     @abstractmethod
