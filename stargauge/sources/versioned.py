@@ -72,6 +72,13 @@ class VersionedTable:
         else:
             self._write(rows, live[-1].version + 1, "delta")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders before the current snapshot. They can go once no reader still uses them."""
+        live = self._live_commits()
+        names = filter(_FOLDER_NAME.fullmatch, list_names(self._spark, self._path))
+        folders = (join(self._path, name) for name in names)
+        return [folder for folder in folders if live and folder < live[0].folder]
+
     def _live_commits(self) -> list[_Commit]:
         """The newest finished snapshot and the finished deltas after it, oldest first."""
         live = []

@@ -41,6 +41,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return samples.write_folder(tmp_path_factory.mktemp("awkward"), samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory) -> str:
+    return samples.write_folder(tmp_path_factory.mktemp("skewed"), samples.skewed_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return samples.write_folder(tmp_path_factory.mktemp("empty"), {})

@@ -32,13 +32,15 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9, note: str = ""
+) -> None:
     """The same rows, as often, in any order; numbers may differ by ``tolerance``."""
     found, wanted = rows_of(actual), in_order(expected)
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), note
     for row, other in zip(found, wanted):
         if row != other:
-            assert list(row) == [pytest.approx(value, abs=tolerance) for value in other]
+            assert list(row) == [pytest.approx(value, abs=tolerance) for value in other], note
 
 
 def assert_valid_split(rows: list[Row], holdout_name: str) -> None:

@@ -170,6 +170,19 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     }
 
 
+def skewed_tables() -> dict[str, list[tuple]]:
+    """The awkward tables, dwarfed by one user, one item, one group of copies and missing ids."""
+    hot = [(5, 6, 4.0, 0)] * 3000 + [(None, None, 3.0, 0)] * 3000
+    hot += [(5, number % 50, 1.0 + number % 4, number) for number in range(3000)]
+    hot += [(number % 500, 6, 2.0 + number % 3, number) for number in range(3000)]
+    numbered = [(10_000 + number, *row) for number, row in enumerate(hot)]
+    tables = awkward_tables()
+    tables["ratings"] += hot
+    tables["test_ratings"] += numbered
+    tables["rating_events"] += [(*row, NEW_YEAR) for row in numbered]
+    return tables
+
+
 def planted_ratings(n_users: int = 150, n_items: int = 60, seed: int = 0) -> list[tuple]:
     """Every user's rating of every item, from two hidden tastes and a little noise, shuffled."""
     rng = np.random.default_rng(seed)

@@ -86,8 +86,9 @@ def test_the_last_upsert_of_a_key_wins(spark, tmp_path, max_deltas):
         expected |= changes
     assert stored.version == 5
     assert_rows(stored.read(), expected.items())
-    folders = {Path(file).parent for file in stored.read().inputFiles()}
+    folders = {Path(file.removeprefix("file://")).parent for file in stored.read().inputFiles()}
     assert len(folders) <= max_deltas + 1
+    assert set(map(Path, stored.superseded_folders())) == set(tmp_path.iterdir()) - folders
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):

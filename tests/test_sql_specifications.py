@@ -1,11 +1,15 @@
 """Every job that has a SQL specification returns exactly what the SQL returns."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
+from stargauge.operators.lookup import KeyCensus
 from stargauge.plans.registry import all_jobs
+from stargauge.session import concurrently
+from stargauge.sources.tables import Tables
 from tests.helpers import assert_rows, run_sql
 
 JOBS = all_jobs()
@@ -16,14 +20,15 @@ def specification(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if specification(name)])
-def test_job_matches_its_specification(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    columns, expected = run_sql(data_dir, specification(name))
-    result = JOBS[name](spark, data_dir)
-    assert result.columns == columns
-    assert_rows(result, expected)
+def test_job_matches_its_specification(spark, small_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        columns, expected = run_sql(data_dir, specification(name))
+        result = JOBS[name](spark, data_dir)
+        assert result.columns == columns
+        assert_rows(result, expected, note=data_dir)
+
+    concurrently(spark, [partial(compare, path) for path in (small_dir, awkward_dir, empty_dir)])
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not specification(name)])
@@ -37,3 +42,19 @@ def test_job_without_specification_copes_with_empty_tables(spark, empty_dir, nam
         "approx_distinct_counts": 5,
     }
     assert len(JOBS[name](spark, empty_dir).collect()) == fixed_sizes.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "enrich_ratings",
+        "bias_residuals",
+        "repair_split",
+        "predict_regularized_genre_bias",
+        "refresh_bias_effects",
+        "stream_user_genre_effects",
+    ],
+)
+def test_salted_joins_match_the_specification(spark, skewed_dir, without_broadcast, name):
+    assert KeyCensus(Tables(spark, skewed_dir)["ratings"]).salts(["user_id"])
+    assert_rows(JOBS[name](spark, skewed_dir), run_sql(skewed_dir, specification(name))[1])
