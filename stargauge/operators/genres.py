@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.genres import each_genre, genre_list
 from stargauge.functions.ratings import has_ids, is_complete, star_fraction
-from stargauge.functions.vectors import weighted_sum
 from stargauge.operators.catalog import count_by
 from stargauge.operators.lookup import KeyCensus, lookup
 from stargauge.operators.ordering import number_rows
+from stargauge.session import shuffle_partitions
 
 
 def item_genres(movies: DataFrame) -> DataFrame:
@@ -32,9 +32,10 @@ def count_user_combinations(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def count_user_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings ``n`` per user and single genre, without zeros."""
+    """Ratings ``n`` per user and single genre, which is null for items without genres."""
     pairs = ratings.where(has_ids()).select("user_id", "item_id")
-    return count_by(per_genre(pairs, movies), "user_id", "genre")
+    listed = lookup(pairs, item_genres(movies), "item_id")
+    return count_by(listed.withColumn("genre", F.explode_outer("genre_list")), "user_id", "genre")
 
 
 def summarize_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -90,30 +91,24 @@ class Vocabulary:
 
     def multi_hot(self, items: DataFrame) -> DataFrame:
         """Per item, 0/1 ``flags`` in vocabulary order and their sum ``n_genres``."""
-        genres = items.selectExpr("item_id", "explode_outer(genre_list) AS genre")
-        flag = "int(array_contains(positions, index + 1))"
-        return (
-            lookup(genres, self.table, "genre")
-            .groupBy("item_id")
-            .agg(F.collect_list("position").alias("positions"))
-            .selectExpr(
-                "item_id",
-                f"transform(array_repeat(0, {self.size}), (zero, index) -> {flag}) AS flags",
-                "size(positions) AS n_genres",
-            )
+        ones = items.selectExpr("item_id", "explode_outer(genre_list) AS genre", "1 AS n")
+        flag = "coalesce(cells[index + 1], zero)"
+        return self._sparse_rows(ones, "item_id").selectExpr(
+            "item_id",
+            f"transform(array_repeat(0, {self.size}), (zero, index) -> {flag}) AS flags",
+            "size(cells) AS n_genres",
         )
 
-    def to_columns(self, rows: DataFrame, key: str, vector: str) -> DataFrame:
-        """Spread a vector in vocabulary order over one column per genre."""
-        columns = (f"{vector}[{index}] AS {name}" for index, name in enumerate(self.column_names))
-        return rows.selectExpr(key, *columns)
+    def flag_columns(self, encoded: DataFrame) -> DataFrame:
+        """Spread the result of :meth:`multi_hot` over one column per genre."""
+        columns = (f"flags[{index}] AS {name}" for index, name in enumerate(self.column_names))
+        return encoded.selectExpr("item_id", *columns)
 
-    def count_wide(self, ratings: DataFrame, encoded: DataFrame) -> DataFrame:
-        """One row per user with a count column per genre: the sum of their items' flags."""
-        pairs = ratings.where(has_ids()).select("user_id", "item_id")
-        flagged = lookup(pairs, encoded.select("item_id", "flags"), "item_id").groupBy("user_id")
-        counts = flagged.agg(weighted_sum("flags", self.size).alias("counts"))
-        return self.to_columns(counts, "user_id", "counts")
+    def to_wide(self, counts: DataFrame, key: str = "user_id") -> DataFrame:
+        """Turn ``(key, genre, n)`` rows into one row per key with a count column per genre."""
+        names = enumerate(self.column_names, start=1)
+        columns = (f"coalesce(cells[{position}], 0) AS {name}" for position, name in names)
+        return self._sparse_rows(counts, key).selectExpr(key, *columns)
 
     def to_long(self, wide: DataFrame, key: str = "user_id") -> DataFrame:
         """Turn a wide table of counts into one ``(key, genre, n)`` row per non-zero cell."""
@@ -121,3 +116,14 @@ class Vocabulary:
         cells = wide.select(key, F.posexplode(counts).alias("index", "n")).where("n != 0")
         numbered = cells.selectExpr(key, "index + 1 AS position", "n")
         return lookup(numbered, self.table, "position").select(key, "genre", "n")
+
+    def _sparse_rows(self, counts: DataFrame, key: str) -> DataFrame:
+        """Per key, ``cells`` that map the positions of its genres to their ``n``."""
+        entries = "collect_list((position, n)) FILTER (WHERE position IS NOT NULL)"
+        # These rows grow when they are filled with zeros, so their tasks must not be merged.
+        return (
+            lookup(counts, self.table, "genre")
+            .repartition(shuffle_partitions(counts.sparkSession), key)
+            .groupBy(key)
+            .agg(F.expr(f"map_from_entries({entries}) AS cells"))
+        )

@@ -10,6 +10,7 @@ from stargauge.operators import catalog
 from stargauge.operators.genres import (
     Vocabulary,
     count_user_combinations,
+    count_user_genres,
     item_genres,
     summarize_genres,
 )
@@ -66,8 +67,12 @@ def genre_multi_hot(spark: SparkSession, data_dir: str, output_dir: str | None =
     Also writes them as a ``wide`` table with one column per genre, and its ``vocabulary``.
     """
     output_dir = output_dir or fresh_folder(spark, "genre_multi_hot")
-    vocabulary, encoded = _encode_items(spark, data_dir, output_dir)
-    write_table(vocabulary.to_columns(encoded, "item_id", "flags"), join(output_dir, "wide"))
+    items = materialize(item_genres(item_catalog(spark, data_dir)))
+    vocabulary = Vocabulary.of(items)
+    _, encoded = write_tables(
+        output_dir, vocabulary=vocabulary.table, flags=vocabulary.multi_hot(items)
+    )
+    write_table(vocabulary.flag_columns(encoded), join(output_dir, "wide"))
     return encoded
 
 
@@ -80,9 +85,11 @@ def user_genre_counts(
     table's non-zero cells as long rows.
     """
     output_dir = output_dir or fresh_folder(spark, "user_genre_counts")
-    vocabulary, encoded = _encode_items(spark, data_dir, output_dir)
-    wide = vocabulary.count_wide(Tables(spark, data_dir)["ratings"], encoded)
-    return vocabulary.to_long(write_table(wide, join(output_dir, "wide")))
+    tables = Tables(spark, data_dir)
+    vocabulary = Vocabulary.of(item_genres(item_catalog(spark, data_dir)))
+    counts = count_user_genres(tables["ratings"], tables["movies"])
+    _, wide = write_tables(output_dir, vocabulary=vocabulary.table, wide=vocabulary.to_wide(counts))
+    return vocabulary.to_long(wide)
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +102,3 @@ def most_rated_per_genre(spark: SparkSession, data_dir: str, *, k: int = 5) -> D
     """List the most rated items of every genre, keeping ties."""
     items = materialize(item_catalog(spark, data_dir)).select(each_genre(), "item_id", "title", "n")
     return top_with_ties(items, "n", k, ["genre"]).select("genre", "item_id", "rank", "title", "n")
-
-
-def _encode_items(
-    spark: SparkSession, data_dir: str, output_dir: str
-) -> tuple[Vocabulary, DataFrame]:
-    items = materialize(item_genres(item_catalog(spark, data_dir)))
-    vocabulary = Vocabulary.of(items)
-    _, flags = write_tables(
-        output_dir, vocabulary=vocabulary.table, flags=vocabulary.multi_hot(items)
-    )
-    return vocabulary, flags

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.histograms import log_histograms
 from stargauge.operators.ordering import exact_quantiles, number_rows, top_with_ties
+from stargauge.plans.genres import top_combinations
 from stargauge.sources.tables import small_table
 from tests.helpers import assert_rows, settings
 
@@ -42,6 +43,11 @@ def test_ties_push_later_rows_out_within_their_group_only(spark):
     assert_rows(top_with_ties(rows, "n", 3, ["side"]), expected)
 
 
+def test_top_combinations_come_largest_first(spark, small_dir):
+    sizes = [row.n for row in top_combinations(spark, small_dir).collect()]
+    assert len(set(sizes)) > 1 and sizes == sorted(sizes, reverse=True)
+
+
 def test_histogram_edges_are_in_count_units(spark):
     def counts(*values):
         return small_table(spark, [(value,) for value in values], "n bigint")
