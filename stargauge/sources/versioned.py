@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stargauge.sources.folders import is_finished, list_names, mark_finished
+from stargauge.sources.scratch import Scratch
 from stargauge.sources.tables import small_table
 
 _FOLDER_NAME = re.compile(r"(\d+)-(snapshot|delta)-[0-9a-f]+")
@@ -45,7 +46,7 @@ class VersionedTable:
         self._path = path
         self._key = list(key)
         self._max_deltas = max_deltas
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
 
     @property
     def version(self) -> int:
@@ -56,7 +57,7 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         live = self._live_commits()
-        return self._read(live) if live else small_table(self._spark, [], self._schema)
+        return self._read(live) if live else small_table(self._spark, [], self._schema.toDDL())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -67,10 +68,13 @@ class VersionedTable:
         live = self._live_commits()
         if not live:
             self._write(rows, 1, "snapshot")
-        elif len(live) > self._max_deltas:
-            self._write(self._overlay(self._read(live), rows), live[-1].version + 1, "snapshot")
-        else:
+        elif len(live) <= self._max_deltas:
             self._write(rows, live[-1].version + 1, "delta")
+        else:
+            # The overlay reads the new rows twice, but a stream's batch must run only once.
+            with Scratch(self._spark) as scratch:
+                merged = self._overlay(self._read(live), scratch.keep(rows.to(self._schema)))
+                self._write(merged, live[-1].version + 1, "snapshot")
 
     def superseded_folders(self) -> list[str]:
         """The folders before the current snapshot. They can go once no reader still uses them."""
@@ -110,5 +114,5 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = join(self._path, f"{version:010d}-{kind}-{uuid4().hex[:8]}")
-        rows.to(StructType.fromDDL(self._schema)).write.parquet(folder)
+        rows.to(self._schema).write.parquet(folder)
         mark_finished(self._spark, folder)

@@ -72,10 +72,10 @@ class AppendSink(TableSink):
 class UpsertSink(TableSink):
     """Upserts the changed rows of an aggregation. A batch that runs twice writes the same rows."""
 
-    def __init__(self, stream: DataFrame, folder: str, key: Sequence[str]):
+    def __init__(self, stream: DataFrame, folder: str, key: Sequence[str], max_deltas: int = 32):
         super().__init__(stream, folder)
         schema = stream.schema.toNullable().toDDL()
-        self._table = VersionedTable(self._spark, self._table_path, schema, key)
+        self._table = VersionedTable(self._spark, self._table_path, schema, key, max_deltas)
 
     def read(self) -> DataFrame:
         return self._table.read()
