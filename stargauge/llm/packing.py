@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stargauge.llm.arrays import offsets_of, owners
 from stargauge.llm.frames import unwrap, wrap
@@ -83,6 +84,8 @@ def pack_pieces(
     groups = max(1, ceil(pieces.count() / group_size))
     lot = F.xxhash64("doc_id", "piece", "length")
     dealt = wrap(pieces, "length", lot.alias("lot"), F.pmod(lot, F.lit(groups)).alias("group"))
+    schema = dealt.selectExpr("row", "lot AS sequence_id", "lot AS offset").schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
@@ -91,10 +94,8 @@ def pack_pieces(
             sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
             ids = rows["group"].to_numpy() * _SEQUENCES_PER_GROUP + used + sequences
             used += sequences.max() + 1
-            placed = pa.table({"row": rows["row"], "sequence_id": ids, "offset": offsets})
-            yield from placed.to_batches()
+            yield from pa.table([rows["row"], ids, offsets], schema=arrow_schema).to_batches()
 
-    schema = dealt.selectExpr("row", "lot AS sequence_id", "lot AS offset").schema.toNullable()
     return unwrap(dealt.groupBy("group").applyInArrow(pack, schema), "sequence_id", "offset")
 
 
