@@ -3,12 +3,14 @@
 import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.models.least_squares import FactorSettings
 from stargauge.operators.splitting import Split
 from stargauge.plans.registry import all_jobs
 from stargauge.session import build_session
@@ -26,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print("".join(f"{name:32}{purpose}\n" for name, purpose in purposes.items()), end="")
         return
     if options.command == "run":
-        unknown = set(_job_arguments(options)) - set(signature(all_jobs()[options.job]).parameters)
+        unknown = set(_job_arguments(options)) - _accepted(all_jobs()[options.job])
         if unknown:
             parser.error(f"{options.job} takes no {', '.join(sorted(unknown))}")
 
@@ -77,6 +79,13 @@ def _setting(text: str) -> tuple[str, float | str]:
         return name, value
 
 
+def _accepted(job: Callable) -> set[str]:
+    names = set(signature(job).parameters)
+    if "settings" in names:
+        names |= {field.name for field in fields(FactorSettings)}
+    return names - {"settings"}
+
+
 def _job_arguments(options: Namespace) -> dict:
     output = {"output_dir": options.output_dir} if options.output_dir else {}
     return dict(options.set) | output

@@ -36,15 +36,24 @@ def residuals(train: pd.DataFrame) -> pd.Series:
     return train.rating - predict_bias(train, train)
 
 
-def genre_scores(train: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
-    """The genre model's prediction at ``lam = 1``, users by items."""
+def best_vectors(rows: pd.DataFrame, key: str, partners: pd.DataFrame, penalty: float):
+    """Per id, the ridge regression of its rows' ``residual`` on their ``partners`` vectors."""
+    solved, matrix, targets = {}, partners.to_numpy(), rows.residual.to_numpy()
+    for owner, own in rows.groupby(key).indices.items():
+        gram = matrix[own].T @ matrix[own] + penalty * len(own) * np.eye(matrix.shape[1])
+        solved[owner] = np.linalg.solve(gram, matrix[own].T @ targets[own])
+    return pd.DataFrame.from_dict(solved, "index").sort_index()
+
+
+def genre_scores(train: pd.DataFrame, movies: pd.DataFrame, lam: float = 1) -> pd.DataFrame:
+    """The genre model's prediction, users by items."""
     mu, b_i, b_u = fit_bias(train)
     flags = movies.set_index("item_id").genres.fillna("").astype(object).str.get_dummies("|")
     flags = flags.drop(columns="(no genres listed)", errors="ignore")
     flags = flags.reindex(b_i.index, fill_value=0)
     per_row = flags.loc[train.item_id].set_axis(train.index)
     sums = per_row.mul(residuals(train), axis=0).groupby(train.user_id).sum()
-    effects = sums / (per_row.groupby(train.user_id).sum() + 1)
+    effects = (sums / (per_row.groupby(train.user_id).sum() + lam)).fillna(0)
     b_g = effects @ flags.div(flags.sum(axis=1).clip(lower=1), axis=0).T
     return b_g.add(b_u, axis=0).add(b_i, axis=1) + mu
 
