@@ -1,4 +1,5 @@
 """Structured Streaming jobs on rating files and on the at-least-once rating feed.
 
-Results do not depend on arrival order, batch sizes or restarts.
+Tables do not depend on arrival order, batch sizes or restarts. The online factor model counts every
+event once too, but its vectors depend on how the events fall into batches.
 """

@@ -86,14 +86,23 @@ class UpsertSink(TableSink):
 
 
 class BatchSink(Sink):
-    """Hands each batch and its number to a function, which must ignore a number it has seen."""
+    """Hands each batch, its number and the stream's id to a function, which must ignore repeats.
 
-    def __init__(self, stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]):
+    The id lasts as long as the checkpoint. A new checkpoint is a new stream, counting from 0.
+    """
+
+    def __init__(
+        self, stream: DataFrame, folder: str, apply: Callable[[DataFrame, int, str], None]
+    ):
         super().__init__(stream, folder)
         self._apply = apply
 
     def _writer(self) -> DataStreamWriter:
-        return self._stream.writeStream.foreachBatch(self._apply)
+        def apply(batch: DataFrame, number: int) -> None:
+            metadata = self._spark.read.json(join(self._checkpoint_path, "metadata"), "id string")
+            self._apply(batch, number, metadata.first()["id"])
+
+        return self._stream.writeStream.foreachBatch(apply)
 
 
 def catch_up(*sinks: Sink) -> None:
