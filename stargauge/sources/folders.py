@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under ``folder``."""
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write into ``folder`` ran to its end."""
     return exists(spark, join(folder, _MARKER))

@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stargauge.sources.folders import is_finished, list_names, mark_finished
+from stargauge.sources.folders import folder_size, is_finished, list_names, mark_finished
 from stargauge.sources.scratch import Scratch
 from stargauge.sources.tables import small_table
 
-_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|delta)-[0-9a-f]+")
+# The version, the kind, the first version that a folded delta stands for, and a random tag.
+_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|delta)(?:-(\d+))?-[0-9a-f]+")
+# A folder is rewritten only together with newer ones of at least this share of its size.
+_REWRITE_SHARE = 0.5
 
 
 class _Commit(NamedTuple):
     version: int
     folder: str
+    first_version: int
 
 
 class VersionedTable:
@@ -27,7 +31,8 @@ class VersionedTable:
 
     A folder counts only once its write has finished, so a stopped writer leaves the previous
     version intact and readers never see half an update. An update costs as much as the rows it
-    brings. Nothing is overwritten or deleted. There may be one writer at a time.
+    brings, times the logarithm of the table's size for later folding. Nothing is overwritten or
+    deleted. There may be one writer at a time.
     """
 
     def __init__(
@@ -37,15 +42,19 @@ class VersionedTable:
         schema: str,
         key: Sequence[str] = (),
         max_deltas: int = 32,
+        precedence: Sequence[str] = (),
     ):
         """``key`` names non-null columns that identify a row; without it, deltas only add rows.
 
-        After ``max_deltas`` deltas, the next upsert writes a new snapshot.
+        Of the rows of a key, the one greatest in the ``precedence`` columns counts, or without any,
+        the one written last. After ``max_deltas`` deltas, the next upsert folds the newest into
+        one, and into a new snapshot only once they are a real share of the table.
         """
         self._spark = spark
         self._path = path
         self._key = list(key)
         self._max_deltas = max_deltas
+        self._precedence = list(precedence)
         self._schema = StructType.fromDDL(schema)
 
     @property
@@ -64,53 +73,71 @@ class VersionedTable:
         self._write(rows, self.version + 1, "snapshot")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, at most one per key, in place of any stored rows with their keys."""
+        """Insert ``rows``, at most one per key, over any stored rows with their keys."""
         live = self._live_commits()
         if not live:
             self._write(rows, 1, "snapshot")
         elif len(live) <= self._max_deltas:
             self._write(rows, live[-1].version + 1, "delta")
         else:
+            folded = self._worth_folding(live)
+            kind = "snapshot" if folded == live else f"delta-{folded[0].first_version}"
             # The overlay reads the new rows twice, but a stream's batch must run only once.
             with Scratch(self._spark) as scratch:
-                merged = self._overlay(self._read(live), scratch.keep(rows.to(self._schema)))
-                self._write(merged, live[-1].version + 1, "snapshot")
+                merged = self._overlay(self._read(folded), scratch.keep(rows.to(self._schema)))
+                self._write(merged, live[-1].version + 1, kind)
 
     def superseded_folders(self) -> list[str]:
-        """The folders before the current snapshot. They can go once no reader still uses them."""
-        live = self._live_commits()
+        """The folders that later ones replace. They can go once no reader still uses them."""
+        live = [commit.folder for commit in self._live_commits()]
         names = filter(_FOLDER_NAME.fullmatch, list_names(self._spark, self._path))
         folders = (join(self._path, name) for name in names)
-        return [folder for folder in folders if live and folder < live[0].folder]
+        return [folder for folder in folders if live and folder < live[-1] and folder not in live]
 
     def _live_commits(self) -> list[_Commit]:
-        """The newest finished snapshot and the finished deltas after it, oldest first."""
+        """The newest finished snapshot and the unfolded deltas after it, oldest first."""
         live = []
-        for name in reversed(list_names(self._spark, self._path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            folder = join(self._path, name)
-            if match and is_finished(self._spark, folder):
-                live.append(_Commit(int(match[1]), folder))
+        names = reversed(list_names(self._spark, self._path))
+        for match in filter(None, map(_FOLDER_NAME.fullmatch, names)):
+            version, folder = int(match[1]), join(self._path, match[0])
+            is_folded = live and version >= live[-1].first_version
+            if not is_folded and is_finished(self._spark, folder):
+                live.append(_Commit(version, folder, int(match[3] or version)))
                 if match[2] == "snapshot":
                     break
         return live[::-1]
 
-    def _read(self, live: list[_Commit]) -> DataFrame:
-        snapshot = self._spark.read.schema(self._schema).parquet(live[0].folder)
-        folders = [commit.folder for commit in live[1:]]
+    def _worth_folding(self, live: list[_Commit]) -> list[_Commit]:
+        """The oldest commit that the newer ones rival in size, and all after it."""
+        sizes = [folder_size(self._spark, commit.folder) for commit in live]
+        for index, size in enumerate(sizes):
+            if sum(sizes[index + 1 :]) >= _REWRITE_SHARE * size:
+                return live[index:]
+        return live[-1:]
+
+    def _read(self, commits: list[_Commit]) -> DataFrame:
+        oldest = self._spark.read.schema(self._schema).parquet(commits[0].folder)
+        folders = [commit.folder for commit in commits[1:]]
         if not folders:
-            return snapshot
+            return oldest
         deltas = self._spark.read.schema(self._schema).parquet(*folders)
         if self._key and len(folders) > 1:
             # Folder names start with the padded version, so the greatest path is the newest.
-            newest = F.max_by(F.struct(*snapshot.columns), "_metadata.file_path")
-            deltas = deltas.groupBy(self._key).agg(newest.alias("_row")).select("_row.*")
-        return self._overlay(snapshot, deltas)
+            deltas = self._winners(deltas, self._precedence or ["_metadata.file_path"])
+        return self._overlay(oldest, deltas)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        if self._key:
-            older = older.join(newer, self._key, "left_anti").select(older.columns)
-        return older.unionByName(newer)
+        if not self._key:
+            return older.unionByName(newer)
+        untouched = older.join(newer, self._key, "left_anti").select(older.columns)
+        if self._precedence:
+            rivals = older.join(newer, self._key, "left_semi")
+            newer = self._winners(newer.unionByName(rivals), self._precedence)
+        return untouched.unionByName(newer)
+
+    def _winners(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        winner = F.max_by(F.struct(*self._schema.names), F.struct(*order))
+        return rows.groupBy(self._key).agg(winner.alias("_row")).select("_row.*")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = join(self._path, f"{version:010d}-{kind}-{uuid4().hex[:8]}")

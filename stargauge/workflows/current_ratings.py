@@ -9,6 +9,7 @@ from stargauge.sources.versioned import VersionedTable
 
 _SCHEMA = f"{SCHEMAS['ratings']}, event_id bigint"
 _PAIR = ["user_id", "item_id"]
+_PRECEDENCE = ["ts", "event_id", "rating"]
 
 
 class CurrentRatings:
@@ -20,7 +21,7 @@ class CurrentRatings:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _SCHEMA, key=_PAIR)
+        self._table = VersionedTable(spark, path, _SCHEMA, key=_PAIR, precedence=_PRECEDENCE)
 
     def initialize(self, history: DataFrame) -> None:
         """Store the current ratings of ``history``, unless the table exists."""
@@ -28,10 +29,8 @@ class CurrentRatings:
             self._table.replace(_newest(history.withColumn("event_id", F.lit(None).cast("bigint"))))
 
     def merge(self, events: DataFrame) -> None:
-        """Upsert the pairs that ``events`` name. Other pairs are not rewritten."""
-        incoming = _newest(events)
-        stored = self._table.read().join(incoming, _PAIR, "left_semi")
-        self._table.upsert(_newest(stored.unionByName(incoming)))
+        """Store the newest event of each pair. It meets older rows only when the table is read."""
+        self._table.upsert(_newest(events))
 
     def read(self) -> DataFrame:
         """The current ratings."""
@@ -39,6 +38,6 @@ class CurrentRatings:
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("ts", "event_id", "rating")).alias("newest")
+    newest = F.max(F.struct(*_PRECEDENCE)).alias("newest")
     pairs = rows.where(is_complete()).groupBy(_PAIR).agg(newest)
     return pairs.select(*_PAIR, "newest.*").select(*RATING_COLUMNS, "event_id")
