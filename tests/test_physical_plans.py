@@ -8,8 +8,9 @@ from stargauge.models.bias import item_means
 from stargauge.operators.catalog import item_counts
 from stargauge.operators.histograms import activity_counts, log_histograms
 from stargauge.operators.lookup import RepeatedLookups, lookup
-from stargauge.sources.scratch import materialize
+from stargauge.sources.scratch import Scratch, materialize
 from stargauge.sources.tables import Tables
+from stargauge.workflows.loading import split_joined
 from tests.helpers import rows_of, settings
 
 
@@ -64,3 +65,16 @@ def test_repeated_lookups_shuffle_only_the_table(tables, without_broadcast, exec
         shuffled = re.findall(r"Exchange hashpartitioning\((\w+).*ENSURE_REQ", executed_plan(again))
         assert shuffled == ["_table_item_id"]
         assert rows_of(again) == rows_of(lookup(ratings, means, "item_id"))
+
+
+def test_titles_join_the_ratings_only_after_the_split(tables, monkeypatch):
+    stored, keep = [], Scratch.keep
+
+    def record(scratch, rows):
+        stored.append(set(rows.columns))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", record)
+    assert "title" in split_joined(tables["ratings"], tables["movies"], 0.1, 1).test.columns
+    with_ratings = [columns for columns in stored if "rating" in columns]
+    assert with_ratings and not any(columns & {"title", "genres"} for columns in with_ratings)
