@@ -6,6 +6,7 @@ as 0, and an item without genres has ``b_g = 0``. The model keeps the sums and c
 not depend on ``lam``, so one fit serves every shrinkage.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -35,6 +36,39 @@ def genre_prediction(lam: float) -> Column:
     return F.expr(f"item_mean + b_u + {_genre_effect(lam)}")
 
 
+def fit_users(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n_u``, ``b_u`` and ``tastes`` per key, from ``rating``, ``item_mean`` and ``genre_list``.
+
+    A genre's residual sum is its sum of ``rating - item_mean`` less ``n * b_u``, so the user
+    effects never have to be joined back to the ratings.
+    """
+    # The null genre stands for all of the user's rows.
+    shares = rows.selectExpr(
+        *keys,
+        "explode_outer(array_append(genre_list, string(NULL))) AS genre",
+        "rating - item_mean AS deviation",
+    )
+    totals = shares.groupBy(*keys, "genre").agg(
+        F.count("*").alias("n"), F.sum("deviation").alias("total")
+    )
+    users = totals.groupBy(*keys).agg(
+        F.expr("sum(n) FILTER (WHERE genre IS NULL) AS n_u"),
+        F.expr("sum(total / n) FILTER (WHERE genre IS NULL) AS b_u"),
+        F.expr("collect_list((genre, (n, total))) FILTER (WHERE genre IS NOT NULL) AS sums"),
+    )
+    tastes = F.expr(
+        "transform_values(map_from_entries(sums),"
+        " (genre, s) -> named_struct('n', s.n, 'residual_sum', s.total - s.n * b_u))"
+    )
+    return users.withColumn("tastes", tastes).drop("sums")
+
+
+def with_evidence(rows: DataFrame) -> DataFrame:
+    """Narrow each row's ``tastes`` down to the ``evidence`` on the genres of its item."""
+    evidence = F.expr("array_compact(transform(genre_list, genre -> tastes[genre]))")
+    return rows.withColumn("evidence", evidence).drop("tastes")
+
+
 @dataclass(frozen=True)
 class GenreModel:
     """Predicts ``mu + b_i + b_u + b_g`` with one lookup per side.
@@ -49,32 +83,11 @@ class GenreModel:
 
     @classmethod
     def fit(cls, train: DataFrame, movies: DataFrame) -> "GenreModel":
-        """Fit in two scans of ``train``.
-
-        A genre's residual sum is its sum of ``rating - item_mean`` less ``n * b_u``, so the user
-        effects never have to be joined back to the ratings.
-        """
+        """Fit in two scans of ``train``."""
         items = materialize(item_means(train).join(item_genres(movies), "item_id", "full"))
         rows = train.where(is_complete()).select("user_id", "item_id", "rating")
-        # The null genre stands for all of the user's rows.
-        shares = lookup(rows, items.drop("n_i"), "item_id").selectExpr(
-            "user_id",
-            "explode_outer(array_append(genre_list, string(NULL))) AS genre",
-            "rating - item_mean AS deviation",
-        )
-        totals = shares.groupBy("user_id", "genre").agg(
-            F.count("*").alias("n"), F.sum("deviation").alias("total")
-        )
-        users = totals.groupBy("user_id").agg(
-            F.expr("sum(n) FILTER (WHERE genre IS NULL) AS n_u"),
-            F.expr("sum(total / n) FILTER (WHERE genre IS NULL) AS b_u"),
-            F.expr("collect_list((genre, (n, total))) FILTER (WHERE genre IS NOT NULL) AS sums"),
-        )
-        tastes = F.expr(
-            "transform_values(map_from_entries(sums),"
-            " (genre, s) -> named_struct('n', s.n, 'residual_sum', s.total - s.n * b_u))"
-        )
-        return cls(items, materialize(users.withColumn("tastes", tastes).drop("sums")))
+        users = fit_users(lookup(rows, items.drop("n_i"), "item_id"), ["user_id"])
+        return cls(items, materialize(users))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "GenreModel":
@@ -103,9 +116,7 @@ class GenreModel:
         """Add the columns of item and user, and the user's ``evidence`` on the item's genres."""
         census = census or KeyCensus(rows)
         rows = lookup(rows, self.items, "item_id", census=census)
-        rows = lookup(rows, self.users, "user_id", census=census)
-        evidence = F.expr("array_compact(transform(genre_list, genre -> tastes[genre]))")
-        return rows.withColumn("evidence", evidence).drop("tastes")
+        return with_evidence(lookup(rows, self.users, "user_id", census=census))
 
     def attach_scorable(self, rows: DataFrame) -> DataFrame:
         """:meth:`attach` for the rows that have a rating and a fitted user and item."""
