@@ -1,5 +1,7 @@
 """Scores, tuning curves, cross-validation, intervals, blends and stored results."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from stargauge.evaluation.scoreboard import Scoreboard
 from stargauge.evaluation.shrinkage import LAMBDA_GRID, best_lambda, genre_curve
 from stargauge.models.genre import GenreModel
 from stargauge.plans import bias_model, comparison, splits
+from stargauge.session import concurrently
 from stargauge.sources.tables import small_table
 from stargauge.workflows.leaderboard import compare_predictors
 from tests import brute_force, samples
@@ -100,6 +103,21 @@ def test_blend_is_the_least_squares_fit(spark, request, tmp_path, folder):
     np.testing.assert_allclose(design @ stored, expected, atol=1e-9)
 
 
+def test_the_number_of_methods_has_no_limit(spark, tmp_path):
+    runs = range(1001)
+    tables = {
+        "model_runs": [(run, f"method {run:04}", None, samples.NEW_YEAR) for run in runs],
+        "run_predictions": [(run, row, run + row / 2) for run in runs for row in (0, 1)],
+        "test_ratings": samples.TEST[:2],
+    }
+    data_dir = samples.write_folder(tmp_path, tables)
+    jobs = comparison.prediction_store, comparison.compare_methods_paired, comparison.blend_methods
+    store, pairs, blend = concurrently(spark, [partial(job, spark, data_dir) for job in jobs])
+    assert store.where("prediction = run_id + row_id / 2").count() == 2 * len(runs)
+    assert pairs.where("n = 2").count() == len(runs) * (len(runs) - 1) // 2
+    assert_rows(blend, [(0, 4.0, 4.0), (1, 2.5, 2.5)], tolerance=1e-6)
+
+
 def test_recording_a_method_again_replaces_only_that_method(spark, tmp_path):
     board = Scoreboard(spark, str(tmp_path))
     board.record(

@@ -1,8 +1,10 @@
 """Loading raw files and the whole study, including reruns and stops."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -10,7 +12,7 @@ from stargauge.cli import main
 from stargauge.evaluation.factor_search import FactorSearch
 from stargauge.evaluation.shrinkage import best_lambda
 from stargauge.functions.metrics import rmse
-from stargauge.plans import ingest
+from stargauge.plans import comparison, ingest
 from stargauge.plans.ingest_sql import READ_MOVIES, READ_RATINGS
 from stargauge.sources.tables import Tables
 from stargauge.sources.text import restore_inputs
@@ -98,6 +100,36 @@ def test_study_resumes_and_reports_its_stored_predictions(spark, small_dir, tmp_
     assert errors[leaderboard.ITEM_AND_USER] == pytest.approx(squares.mean() ** 0.5)
 
 
+def test_full_study_and_its_blend_on_real_rows(spark, medium_dir, tmp_path):
+    summary = comparison.run_full_study(spark, medium_dir, str(tmp_path)).toPandas()
+    rows = comparison.blend_study_predictions(spark, medium_dir, str(tmp_path)).toPandas()
+    (run,) = tmp_path.glob("run-*")
+    errors = ((rows.rating - rows.prediction) ** 2).groupby([rows.stage, rows.method]).mean() ** 0.5
+    for scores in (summary, pd.read_parquet(run / "blend" / "scores")):
+        stored = scores.set_index(["stage", "method"]).rmse
+        np.testing.assert_allclose(stored, errors[stored.index])
+    ratios = errors.unstack().div(errors[:, leaderboard.ITEM_AND_USER], axis=0)
+    assert (ratios[["Blend", leaderboard.FACTORIZATION]] < 0.92).all(axis=None)
+
+    wide = rows.pivot(index=["stage", "row_id", "rating"], columns="method", values="prediction")
+    assert wide.shape == (rows.row_id.nunique(), 8) and wide.notna().all(axis=None)
+    terms = wide.drop(columns="Blend").assign(intercept=1.0)
+    weights = np.linalg.lstsq(terms.loc["test"], terms.loc["test"].reset_index().rating)[0]
+    np.testing.assert_allclose(wide.Blend, terms @ weights, atol=1e-7)
+    assert set(pd.read_parquet(run / "blend" / "pairs").n) == {len(wide.loc["test"])}
+
+
+def test_study_unites_the_genres_of_an_item_and_records_drawn_seeds(spark, tmp_path):
+    lines = [("r", f"{u}::{i}::{1 + u * i % 5}::0") for u in range(9) for i in range(5)]
+    movies = [("m", "1::One::War|Drama"), ("m", "1::Uno::Comedy|War")]
+    data_dir = samples.write_folder(tmp_path, {"rating_lines": lines, "movie_lines": movies})
+    settings = replace(QUICK, test_seed=None)
+    study = run_study(spark, *raw_paths(spark, data_dir, tmp_path), f"{tmp_path}/out", settings)
+    assert_rows(study.movies, [(1, "Comedy|Drama|War")])
+    seeds = dict(spark.read.parquet(f"{study.folder}/seeds").collect())
+    assert seeds["validation_seed"] == 1 and seeds["test_seed"] > 7
+
+
 def test_command_line_runs_a_job_with_settings(spark, small_dir, tmp_path, capsys):
     main(
         ["run", "rating_strata", small_dir, "--set", "fraction=1", "--result", f"{tmp_path}/result"]
