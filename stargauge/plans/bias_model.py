@@ -1,9 +1,11 @@
 """Fitting, using and scoring the mean, item and user effects."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stargauge.evaluation import errors, shrinkage
 from stargauge.evaluation.intervals import rmse_interval
+from stargauge.functions.metrics import rmse
 from stargauge.functions.ratings import is_complete
 from stargauge.models import recommend
 from stargauge.models.bias import BiasModel, ItemModel, MeanModel, alternate_effects
@@ -85,7 +87,7 @@ def recommend_by_bias(
     return recommend.by_item_score(ItemModel.fit(ratings), ratings, k, lam)
 
 
-def tune_item_lambda(spark: SparkSession, data_dir: str, *, seed: int = 7) -> DataFrame:
+def tune_item_lambda(spark: SparkSession, data_dir: str, *, seed: int | None = 7) -> DataFrame:
     """Choose the shrinkage of item effects by mean RMSE over ten bootstrap pairs."""
     return shrinkage.bootstrap_item_curve(Tables(spark, data_dir)["ratings"], seed=seed)
 
@@ -96,7 +98,7 @@ def leave_one_out_item_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_bias_model(
-    spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int = 7
+    spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int | None = 7
 ) -> DataFrame:
     """Give every rating an out-of-fold prediction from the item and user bias model."""
     return errors.out_of_fold_predictions(Tables(spark, data_dir)["ratings"], folds, seed)
@@ -109,8 +111,12 @@ def error_by_support(spark: SparkSession, data_dir: str, *, lam: float = 1.0) ->
 
 
 def bias_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the item and user bias model on the test rows whose user and item it knows."""
-    return errors.score(_test_predictions(spark, data_dir).where("prediction IS NOT NULL"))
+    """Score the item and user bias model on the rated test rows it knows, and count the others."""
+    return _test_predictions(spark, data_dir).agg(
+        F.expr("count(rating - prediction) AS n_rows"),
+        F.expr("count(rating) - count(rating - prediction) AS n_skipped"),
+        rmse().alias("rmse"),
+    )
 
 
 def bootstrap_rmse_interval(

@@ -86,5 +86,7 @@ FROM scored GROUP BY ALL
 
 BIAS_MODEL_RMSE = f"""
 WITH {_FIT}, {_SCORED}
-SELECT count(*) AS n_rows, 0::BIGINT AS n_missing, {rmse("mu + b_i + b_u")} AS rmse FROM scored
+SELECT count(*) AS n_rows, (SELECT count(rating) FROM test_ratings) - count(*) AS n_skipped,
+       {rmse("mu + b_i + b_u")} AS rmse
+FROM scored
 """
