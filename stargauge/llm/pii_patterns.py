@@ -33,7 +33,8 @@ def base_spans(text: str) -> list[Span]:
         ("card", _CARD, _is_card),
         ("phone", _PHONE, _is_phone),
     ):
-        spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0])]
+        matches = pattern.finditer(text)
+        spans += [Span(kind, *found.span()) for found in matches if is_valid(found[0])]
     return in_order(spans)
 
 
