@@ -1,7 +1,5 @@
 """Replaying the history year by year, each year predicted from the earlier ones alone."""
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,9 +72,9 @@ def _with_yearly_means(items: DataFrame, years: list[int]) -> DataFrame:
         "aggregate(filter(past, p -> p.year < y), (0L AS n, 0D AS total),"
         " (sum, p) -> (sum.n + p.n AS n, sum.total + p.total AS total))"
     )
-    return items.withColumn("years", F.lit(years).cast("array<int>")).selectExpr(
-        "item_id", "genre_list", f"map_from_arrays(years, transform(years, y -> {before})) AS before"
-    )
+    by_year = f"map_from_arrays(years, transform(years, y -> {before})) AS before"
+    dated = items.withColumn("years", F.lit(years).cast("array<int>"))
+    return dated.selectExpr("item_id", "genre_list", by_year)
 
 
 def _as_of_year(rows: DataFrame) -> DataFrame:
