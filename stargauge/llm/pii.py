@@ -27,13 +27,14 @@ _SPAN_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end"
 
 
 def fit_span_model(
-    examples: DataFrame, epochs: int = 3, max_features: int = 8000, shard_examples: int = 1000
+    examples: DataFrame, epochs: int = 3, max_features: int = 30_000, shard_examples: int = 1500
 ) -> SemiMarkovCrf:
     """Maximise the likelihood of ``text, spans`` rows by parameter mixing (McDonald et al., 2010).
 
     Examples should be short, such as sentences. In each epoch, every shard of about
     ``shard_examples`` improves the model by AdaGrad, and the results are averaged. The model
-    lists the ``max_features`` commonest features, which bounds its size. Blank texts are skipped.
+    lists the ``max_features`` commonest features of true segments. That bounds its size, and lets
+    it learn to distrust all others at once. Blank texts are skipped.
     """
     with Scratch(examples.sparkSession) as scratch:
         examples = examples.where(F.col("text").rlike(r"\w")).select("text", "spans")
@@ -131,11 +132,14 @@ def _commonest_features(examples: DataFrame, limit: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in portions(batch["text"], _LATTICE_BYTES):
-                lattice = candidates(batch["text"][some].to_pylist()).lattice
-                yield pa.record_batch(list(np.unique_counts(lattice.features)), ["feature", "n"])
+                lattice, truth = _labelled_lattice(batch[some])
+                true_last = np.full(lattice.offsets[-1], -1)
+                true_last[truth.first] = truth.last
+                features = lattice.features[true_last[lattice.first] == lattice.last]
+                yield pa.record_batch(list(np.unique_counts(features)), ["feature", "n"])
 
     counts = examples.mapInArrow(count, "feature bigint, n bigint")
-    totals = counts.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 2")
+    totals = counts.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1")
     return np.sort(totals.orderBy(F.desc("n"), "feature").limit(limit).toArrow()["feature"])
 
 

@@ -2,7 +2,7 @@
 
 import re
 from random import Random
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,8 +63,11 @@ DECOYS = [
     "({word}=##|{word} = {word}|{word}: {Word}|{word}#|@{word}|{word} @ ##)",
     "(https://|www.|){word}.(com|org|net)(|/{word}|/####)",
     "({Word} {Word}|{Word} {Word} {Word}|{WORD} {WORD}|{WORD}{WORD}{WORD}{WORD}|## {Word} {Word})",
+    "(Copyright|(c)|in) (19|20)## {Word}(| {Word})",
     "(the|a|your|my) (name|password|token|secret|key|dot)(| is| of|,|. {Word})",
 ]
+# The pieces of code, tables and other text that is not prose.
+CLUTTER = "({word}|{word}|{Word}|{WORD}|{word}_{word}|#|##|###|####|##{word}|{sign}|{sign}|{sign})"
 _COMMON_WORDS = (
     "the of and to in a is that it was for on are as with at be this from or by we you please"
     " contact me here more today write see about our new"
@@ -72,7 +75,7 @@ _COMMON_WORDS = (
 
 
 def invent_examples(
-    docs: DataFrame, n_examples: int = 4000, sample_docs: int = 200, seed: int = 0
+    docs: DataFrame, n_examples: int = 6000, sample_docs: int = 200, seed: int = 0
 ) -> DataFrame:
     """``text, spans`` rows, each with a few invented entities and decoys among plain words.
 
@@ -95,6 +98,7 @@ class _Writer:
             "word": self._word,
             "Word": lambda: self._word().capitalize(),
             "WORD": lambda: self._word().upper(),
+            "sign": lambda: random.choice(punctuation + '()()..,"\n') * random.choice([1, 1, 1, 3]),
             "octet": lambda: str(random.randrange(256)),
             "hex4": lambda: self._characters(digits + "abcdef", 4),
             "hex": lambda: self._characters(digits + "abcdef", random.randint(12, 48)),
@@ -114,6 +118,8 @@ class _Writer:
                 spans.append(Span(kind, len(text) + start, len(text) + end))
             ending = self._random.choice([" ", " ", " ", ", ", ". ", ".\n", "\n"])
             text += re.sub("[«»]", "", phrase) + ending + self._prose(kind == "name")
+        if self._random.random() < 0.4:
+            text += self._fill(f"{CLUTTER}( |{{sign}}|{{sign}} )" * self._random.randint(1, 10))
         return text, spans
 
     def _fill(self, form: str) -> str:

@@ -69,7 +69,9 @@ def candidates(texts: Sequence[str]) -> Candidates:
 
     last, extent = np.divmod(np.arange(len(starts) * MAX_ENTITY_TOKENS), MAX_ENTITY_TOKENS)
     first = last - extent
-    possible = (first >= offsets[text_of[last]]) & ((extent == 0) | (is_word[last] == 1))
+    may_open = (is_word == 1) | np.isin(word, [crc32(b"+"), crc32(b"(")])
+    is_whole = may_open.take(first, mode="clip") & (is_word[last] == 1)
+    possible = (first >= offsets[text_of[last]]) & ((extent == 0) | is_whole)
     first, last = first[possible], last[possible]
 
     def total(values: np.ndarray) -> np.ndarray:

@@ -80,6 +80,18 @@ def test_clean_documents_of_another_corpus_are_left_alone(spark, model, medium_d
     assert len(clean) > 800 and found.where("size(spans) > 0").isEmpty()
 
 
+def test_code_tables_and_symbols_are_left_alone(spark, model):
+    texts = [
+        'rows.where(col("day") < "1996-03-01").groupBy("key").agg(sum(x * (1 - y)).alias("n"))',
+        "| scale | rows |\n| --- | --- |\n| 0.01 | ~60,000 |\n## movies (10,000 rows)",
+        "@decorator(size=20)\ndef scale(s: pd.Series) -> pd.Series: return s[0:3]",
+        "Copyright (c) 2022 Example Labs, (ii) ownership of fifty percent (50%) or more",
+        "buy@@@ now### cheap*** deals&&& here!!! 100%%% free",
+    ]
+    found = find_personal_data(documents(spark, enumerate(texts)), model)
+    assert found.where("size(spans) > 0").collect() == []
+
+
 def test_masking_in_short_and_very_long_texts(spark, model):
     pairs = [
         ("ask Dr. Ida Quill about it", "ask Dr. <name> about it"),
