@@ -15,8 +15,9 @@ from stargauge.llm.frames import doc_key, text_or_empty, unwrap, workspace, wrap
 from stargauge.operators.lookup import lookup
 from stargauge.sources.scratch import materialize
 
-# Letters and digits of ASCII, and every character beyond it.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Letters and digits of ASCII, and every character beyond it. Java tests characters that are listed
+# one by one with a single lookup, and ranges with a slow chain of calls.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 # What a word costs in a Spark row beyond its own bytes, at most.
 _WORD_OVERHEAD = 24
 
