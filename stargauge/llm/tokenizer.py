@@ -2,21 +2,28 @@
 
 import json
 import os
-from array import array
+from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from stargauge.llm.texts import binary_runs, flat_bytes
+from stargauge.llm.arrays import offsets_of
+from stargauge.llm.texts import as_bytes, binary_runs, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_BYTES = 40
+_MAX_REMEMBERED_BYTES = 32 << 20
+# One word to any byte-level tokenizer: all Unicode versions agree that these are letters.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+_WORDS_PER_CALL = 32
+# The zero byte, and how a byte-level vocabulary spells it.
+_SEPARATOR, _SEPARATOR_TOKEN = "\0", "\u0100"
 
 # What a byte says about the character that it begins. The four excluded lead bytes may begin
 # white space beyond ASCII.
@@ -30,9 +37,6 @@ _KINDS = np.array(
     ],
     np.uint8,
 )
-# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
-_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -55,28 +59,27 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
         settings = json.loads(definition)
         splitter = settings.get("pre_tokenizer") or {}
+        separated = [token for token in settings["model"]["vocab"] if _SEPARATOR_TOKEN in token]
         self._splits_words = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not settings.get("normalizer")
+            and separated == [_SEPARATOR_TOKEN]
         )
         self._special_tokens = [token["content"] for token in settings.get("added_tokens", [])]
-        self._remembered: dict[bytes, bytes] = {}
+        self._unsplit = Tokenizer(self._tokenizer.model)
+        self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts."""
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
         pieces = binary_runs(data, cuts).dictionary_encode()
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        known = self._remembered.get
-        encoded = [known(piece) or self._learn(piece) for piece in pieces.dictionary.to_pylist()]
-        ids, ends = flat_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        ids, ends = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         ends = ends[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
         ids = np.insert(ids.view(np.uint32), ends[1:], end_id).astype(ID_TYPE, copy=False)
         return ids, ends + np.arange(len(ends))
@@ -99,15 +102,40 @@ class Encoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _learn(self, piece: bytes) -> bytes:
-        text = piece.decode(errors="replace")
-        # All Unicode versions agree on the letters up to Cyrillic, so such a word is not split.
-        if self._splits_words and text.removeprefix(" ").isalpha() and max(text) < "\u0500":
-            spelled = piece.decode("latin-1").translate(_SPELLING)
-            ids = [token.id for token in self._model.tokenize(spelled)]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        encoded = array("I", ids).tobytes()
-        if len(piece) <= _MAX_REMEMBERED_BYTES:
-            self._remembered[piece] = encoded
-        return encoded
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, each as a binary value."""
+        if self._pieces.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._pieces, self._ids = self._pieces[:0], self._ids[:0]
+        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        texts = pieces.take(new).view(pa.large_string())
+        is_word = pc.and_(pc.match_substring_regex(texts, _PLAIN_WORD), self._splits_words)
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        ids = self._encode_words(texts.filter(is_word)), self._encode_whole(texts.filter(~is_word))
+        new = np.append(new[is_word], new[~is_word])
+        places[new] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *ids])
+        return self._ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Skip the splitting, and keep the words apart by a byte that merges with nothing."""
+        words = words.to_pylist()
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        lines = [_SEPARATOR.join(words[i : i + _WORDS_PER_CALL]) + _SEPARATOR for i in starts]
+        ids = np.fromiter(chain.from_iterable(_encoded(self._unsplit, lines)), np.uint32)
+        is_end = ids == self._unsplit.token_to_id(_SEPARATOR_TOKEN)
+        ends = np.flatnonzero(is_end) - np.arange(len(words))
+        return binary_runs(ids[~is_end], np.append(0, ends))
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        decoded = [text.decode(errors="replace") for text in as_bytes(texts)]
+        lists = list(_encoded(self._tokenizer, decoded))
+        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+        return binary_runs(ids, offsets_of([len(each) for each in lists]))
+
+
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
+    """One text at a time, which keeps the library to the task's one core."""
+    for text in texts:
+        yield tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
