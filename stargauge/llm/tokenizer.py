@@ -60,15 +60,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
-        splitter = settings.get("pre_tokenizer") or {}
-        separated = [token for token in settings["model"]["vocab"] if _SEPARATOR_TOKEN in token]
-        self._splits_words = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not settings.get("normalizer")
-            and separated == [_SEPARATOR_TOKEN]
-        )
+        self._splits_words = _is_plain_byte_level(settings)
         self._special_tokens = [token["content"] for token in settings.get("added_tokens", [])]
         self._unsplit = Tokenizer(self._tokenizer.model)
         self._unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -135,6 +127,19 @@ class Encoder:
         return binary_runs(ids, offsets_of([len(each) for each in lists]))
 
 
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    return (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not settings.get("normalizer")
+        and not any(map(model.get, options))
+        and [token for token in model["vocab"] if _SEPARATOR_TOKEN in token] == [_SEPARATOR_TOKEN]
+    )
+
+
 def _encoded(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
     """One text at a time, which keeps the library to the task's one core."""
     for text in texts:
