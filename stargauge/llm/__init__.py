@@ -1,8 +1,11 @@
 """Preparing text corpora for language-model training.
 
-Operators take ``docs`` with a ``doc_id`` and a ``text``. Unless they say otherwise, a null text
-counts as empty, every input row gives its own result even if it is repeated or has no id, other
-columns pass through, and a result column replaces an input column of the same name.
+Operators take ``docs`` with a ``doc_id`` and a ``text``. Unless they say otherwise:
+
+- a null text counts as empty, and a text of any length is processed whole;
+- every input row gives its own result, even if it is repeated or has no id;
+- an empty table gives an empty result with the usual columns;
+- other columns pass through whatever their names, but a result column replaces its namesake.
 """
 
 import sys

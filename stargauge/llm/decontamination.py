@@ -51,6 +51,9 @@ def flag_contamination(
     non-ASCII characters, with A-Z in lower case. Null and empty texts have no words on either
     side. Rows that share an ``item_id`` are one item, and an item without an id hits words but
     is not listed. Every document row gets the result of its own text, whatever its id.
+
+    Texts of any length are taken whole, and an empty table gives an empty one. Other columns pass
+    through, unless a result has their name.
     """
     found = find_occurrences(docs, benchmark, matching)
     words = F.explode(F.expr("sequence(start, start + size(window) - 1)")).alias("word")

@@ -49,6 +49,9 @@ def drop_recurring_lines(
     many copies does not vanish from the corpus. Lines end at a line feed, and those without a
     token always stay. A null text stays null and has no lines. Repeated rows lose the same lines
     and count as one document. Rows without an id lose lines, but count as no document.
+
+    Texts of any length are taken whole, and an empty table gives an empty one. Other columns pass
+    through, unless a result has their name.
     """
     recurring = recurring_lines(docs, tree)
     if keep_first:

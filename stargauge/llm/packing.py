@@ -80,6 +80,8 @@ def pack_pieces(
     about ``group_size``, which mixes lengths and spreads copies of a text, and each group is
     packed by itself. Repeated rows are all placed; if they swell a group, it is packed in parts.
     A piece that fits no empty sequence is an error.
+
+    An empty table gives an empty one. Other columns pass through, unless a result has their name.
     """
     groups = max(1, ceil(pieces.count() / group_size))
     lot = F.xxhash64("doc_id", "piece", "length")

@@ -63,6 +63,9 @@ def find_personal_data(
     regular expression, and the model decodes the surroundings of every one. It adds only spans
     that overlap no base span. Null and empty texts have no spans. Every row is judged alone, so
     ids and repeated rows do not matter, and nothing shuffles.
+
+    Texts of any length are taken whole, and an empty table gives an empty one. Other columns pass
+    through, unless a result has their name.
     """
 
     @F.arrow_udf(f"base_spans {LABELLED_SPANS}, spans {LABELLED_SPANS}")

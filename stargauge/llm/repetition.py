@@ -51,6 +51,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A null or empty text measures 0 and fails for its length. Every row is judged alone, so ids
     and repeated rows do not matter. Memory grows linearly with the longest text.
+
+    Texts of any length are taken whole, and an empty table gives an empty one. Other columns pass
+    through, unless a result has their name.
     """
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _MEASURES.items()))

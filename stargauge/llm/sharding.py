@@ -98,6 +98,8 @@ def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     Only the key decides, so texts may be null or of any length. Rows with equal keys, null
     included, share a shard and get consecutive slots. Slots come from a range-partitioned sort,
     so no shard passes through a single task.
+
+    An empty table gives an empty one. Other columns pass through, unless a result has their name.
     """
     placed = wrap(docs, tree.shard_of(key).alias("shard"), F.col(key).alias("key"))
     numbered = number_rows(placed, ["shard", "key"]).rows

@@ -45,6 +45,9 @@ def near_duplicate_groups(
     links connect. The leader is the ``doc_key`` with the smallest id; a null id leads only if the
     group has no other. Texts without words, null included, have the fingerprint 0 and link like
     any other. Copies are merged before the join, and ``max_pair_rows`` only shapes its tasks.
+
+    Texts of any length are taken whole, and an empty table gives an empty one. Repeated rows get
+    equal results, and other columns are ignored.
     """
 
     @F.arrow_udf("bigint")

@@ -70,6 +70,9 @@ def remove_repeated_passages(
     A null text stays null, and a text shorter than a window stays whole. Rows that share an id
     are each judged against smaller ids only, so repeated rows get equal results. A row without an
     id neither loses words nor takes any from others.
+
+    Texts of any length are taken whole, and an empty table gives an empty one. Other columns pass
+    through, unless a result has their name.
     """
     rows = _with_variants(docs)
     with workspace(docs.sparkSession) as scratch:

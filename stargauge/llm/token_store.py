@@ -49,7 +49,7 @@ def write_token_store(
 
     A shard holds about ``shard_tokens`` ids, or more if a document is that long. A null or empty
     text is the end id alone. Null ids come last, rows that share an id are all stored, ordered by
-    a hash of their text, and other columns are ignored.
+    a hash of their text, and other columns are ignored. An empty table gives an empty store.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(_SHARDS))

@@ -31,7 +31,8 @@ def archive_pages(
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     id is a response and the others revisit it. Rows that tie for that id, such as repeated rows,
     are all responses, and a null id counts as the largest. A null html or url is empty. Line
-    breaks in a url are percent-encoded. Other columns are ignored.
+    breaks in a url are percent-encoded. Other columns are ignored, a payload of any length is
+    stored whole, and an empty table gives an empty archive.
     """
     payload = text_or_empty("html").cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), _address(payload))
