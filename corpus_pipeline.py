@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stored table per stage.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
-Each treats nulls, repeated rows and extra columns as its operator says.
+Every stage takes texts of any length whole and turns an empty table into an empty one. All but the
+last return exactly the columns that they were given, whatever their names and however many nulls.
 """
 
 from posixpath import join
@@ -20,12 +21,19 @@ from stargauge.sources.scratch import fresh_folder, materialize, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, as null and empty ones are, or too repetitive."""
+    """Drop the documents that are too short, as null and empty ones are, or too repetitive.
+
+    Each row is judged by its text alone, so repeated rows and rows without an id can stay.
+    """
     return unwrap(assess_quality(wrap(docs, "text")).where("kept"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and the documents that had no others. ``n_chars`` follows the text."""
+    """Drop recurring lines, and the documents that had no others. ``n_chars`` follows the text.
+
+    The smallest id with a line keeps it. Null and empty texts stay as they are, and repeated rows
+    are all kept or all dropped.
+    """
     stripped = drop_recurring_lines(wrap(docs, "doc_id", "text"))
     kept = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     kept = kept.withColumn("n_chars", F.length("text").cast("long"))
@@ -33,17 +41,27 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and empty texts form one group. Of rows that tie for the id, a hash of the text picks one,
+    a repeated row stays once, and a row without an id stays only if its group has no other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of any benchmark item."""
+    """Drop the documents that hold a window of any benchmark item.
+
+    Null and empty texts stay. Each row is judged by its text alone, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece of every document with its token ids and its place in a sequence."""
+    """Return every piece of every document with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone. Repeated rows and rows without an id are all packed.
+    """
     placed = pack_pieces(materialize(cut_into_pieces(docs)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return placed.select(
