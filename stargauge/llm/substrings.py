@@ -11,6 +11,7 @@ however large the corpus is.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil, inf
@@ -75,8 +76,8 @@ def remove_repeated_passages(
     through, unless a result has their name.
     """
     rows = _with_variants(docs)
-    with workspace(docs.sparkSession) as scratch:
-        *_, (length, repeats, exchange) = _levels(rows, window_words, doubling, scratch)
+    with workspace(docs.sparkSession), ExitStack() as storage:
+        *_, (length, repeats, exchange) = _levels(rows, window_words, doubling, storage)
         spans = materialize(_spans(repeats, exchange, length, _SEEN_EARLIER))
 
     marked = lookup(rows, spans, ["doc_id", "variant"])
@@ -102,13 +103,12 @@ def repeats_by_length(docs: DataFrame, doubling: Doubling = Doubling()) -> DataF
     that occur again, in itself or elsewhere. Repeated rows count once, rows without an id not at
     all.
     """
-    with workspace(docs.sparkSession) as scratch:
-        levels = [
-            _spans(repeats, exchange, length, _REPEATED).withColumn("window_words", F.lit(length))
-            for length, repeats, exchange in _levels(_with_variants(docs), inf, doubling, scratch)
-        ]
-        found = reduce(DataFrame.unionByName, levels)
-        return materialize(found.select("doc_id", "window_words", "spans"))
+    found = []
+    with workspace(docs.sparkSession), ExitStack() as storage:
+        for length, repeats, exchange in _levels(_with_variants(docs), inf, doubling, storage):
+            spans = materialize(_spans(repeats, exchange, length, _REPEATED))
+            found.append(spans.select("doc_id", F.lit(length).alias("window_words"), "spans"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _with_variants(docs: DataFrame) -> DataFrame:
@@ -120,9 +120,12 @@ def _with_variants(docs: DataFrame) -> DataFrame:
 
 
 def _levels(
-    rows: DataFrame, max_words: float, doubling: Doubling, scratch: Scratch
+    rows: DataFrame, max_words: float, doubling: Doubling, storage: ExitStack
 ) -> Iterator[tuple[int, DataFrame, Exchange]]:
-    """Each length in turn, with its repeated windows on their way to their documents."""
+    """Each length in turn, with its repeated windows on their way to their documents.
+
+    ``storage`` holds the table of the latest level, which is freed once the next is written.
+    """
     if min(max_words, doubling.seed_words) < 1:
         raise ValueError("a window must have at least one word")
     texts = rows.select("doc_id", "variant", "row.text").dropna()
@@ -134,7 +137,9 @@ def _levels(
     texts = texts.where("variant = 0").unionByName(texts.where("variant != 0").distinct())
     candidates = _seeds(texts, exchange, length)
     while True:
-        repeats = scratch.keep(_repeated(candidates, exchange))
+        with storage.pop_all():
+            scratch = storage.enter_context(Scratch(rows.sparkSession))
+            repeats = scratch.keep(_repeated(candidates, exchange))
         yield length, repeats, exchange
         if length == max_words or repeats.isEmpty():
             return
