@@ -79,13 +79,15 @@ def invent_examples(
 ) -> DataFrame:
     """``text, spans`` rows, each with a few invented entities and decoys among plain words.
 
-    The plain words come from ``sample_docs`` documents that a hash picks, up to a hundred from
-    each, so that the model knows the corpus's own words as harmless. An empty corpus will do.
+    The plain words come from at most ``sample_docs`` documents that a hash picks, up to a hundred
+    from each, so that the model knows the corpus's own words as harmless. An empty corpus will do.
     """
-    texts = docs.select("text").dropna()
-    sample = texts.orderBy(F.xxhash64(F.lit(seed), "text")).limit(sample_docs)
+    lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(max(docs.count(), 1)))
     plain = F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{Ll}{1,30}(?!\S)"), 0)
-    words = [word for (some,) in sample.select(F.slice(plain, 1, 100)).collect() for word in some]
+    picked = docs.where(F.col("text").isNotNull() & (lot < sample_docs))
+    lists = picked.select(F.slice(plain, 1, 100).alias("words")).distinct()
+    sample = lists.orderBy(F.xxhash64("words")).take(sample_docs)
+    words = [word for row in sample for word in row.words]
     writer = _Writer(Random(seed), words + _COMMON_WORDS * (1 + len(words) // 200))
     examples = (writer.example() for _ in range(n_examples))
     return small_table(docs.sparkSession, examples, f"text string, spans {LABELLED_SPANS}")
