@@ -14,6 +14,7 @@ from pyspark.sql.group import GroupedData
 
 from stargauge.llm.arrays import run_offsets, stable_sort
 from stargauge.llm.texts import portions
+from stargauge.session import shuffle_partitions
 
 BLOCKS = "route bigint, names binary, details binary"
 
@@ -57,7 +58,10 @@ class Exchange:
             # In a fixed order, so that a task that runs again builds the same blocks.
             ordered = spread.sortWithinPartitions("route", content)
             blocks = ordered.mapInArrow(partial(_forward, wide=wide, narrow=narrow), BLOCKS)
-        return blocks.groupBy("route")
+        # The groups are equally large, so they are dealt out in turn rather than by a hash.
+        tasks = min(self.groups, shuffle_partitions(blocks.sparkSession))
+        dealt = blocks.withColumn("turn", (F.col("route") % tasks).cast("int"))
+        return dealt.repartitionById(tasks, "turn").groupBy("turn", "route")
 
     def _strides(self) -> list[int]:
         """For each shuffle, the number of groups that share a route."""
