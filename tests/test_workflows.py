@@ -105,7 +105,8 @@ def test_full_study_and_its_blend_on_real_rows(spark, medium_dir, tmp_path):
     rows = comparison.blend_study_predictions(spark, medium_dir, str(tmp_path)).toPandas()
     (run,) = tmp_path.glob("run-*")
     errors = ((rows.rating - rows.prediction) ** 2).groupby([rows.stage, rows.method]).mean() ** 0.5
-    for scores in (summary, pd.read_parquet(run / "blend" / "scores")):
+    # The study's own validation score is that of a refit on dev, which takes no part in the blend.
+    for scores in (summary[summary.stage == "test"], pd.read_parquet(run / "blend" / "scores")):
         stored = scores.set_index(["stage", "method"]).rmse
         np.testing.assert_allclose(stored, errors[stored.index])
     ratios = errors.unstack().div(errors[:, leaderboard.ITEM_AND_USER], axis=0)
