@@ -24,7 +24,9 @@ def text_or_empty(name: str = "text") -> Column:
 
 def doc_key() -> Column:
     """A join key that is never null and tells different texts under one ``doc_id`` apart."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_key")
+    # With the type that it has in a stored table, a join leaves rows partitioned by the key itself.
+    key = F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
+    return key.alias("doc_key")
 
 
 def wrap(docs: DataFrame, *columns: Column | str) -> DataFrame:

@@ -66,3 +66,8 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(3, text), (3, text), (3, text + " x"), (None, text), (9, text), (None, other)]
     kept = drop_near_duplicates(documents(spark, [*rows, (5, None), (4, "")]))
     assert tally(kept, "doc_id") == {(3,): 1, (4,): 1, (None,): 1}
+
+
+def test_dropping_shuffles_the_texts_once(spark, without_broadcast, capsys):
+    drop_near_duplicates(documents(spark, [(1, "a"), (2, "a")])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
