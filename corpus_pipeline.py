@@ -34,7 +34,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The smallest id with a line keeps it. Null and empty texts stay as they are, and repeated rows
     are all kept or all dropped.
     """
-    stripped = drop_recurring_lines(wrap(docs, "doc_id", "text"))
+    without_text = F.col("row").withField("text", F.lit(""))
+    stripped = drop_recurring_lines(wrap(docs, "doc_id", "text").withColumn("row", without_text))
     kept = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     kept = kept.withColumn("n_chars", F.length("text").cast("long"))
     return unwrap(kept, *(name for name in docs.columns if name in ("text", "n_chars")))
