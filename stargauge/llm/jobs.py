@@ -18,7 +18,7 @@ from stargauge.llm.sharding import ShardTree, assign_shards
 from stargauge.llm.simhash import near_duplicate_groups
 from stargauge.llm.substrings import remove_repeated_passages
 from stargauge.llm.token_store import read_documents, write_token_store
-from stargauge.sources.scratch import fresh_folder, materialize
+from stargauge.sources.scratch import fresh_folder
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every piece of every document in a training sequence of 2048 tokens."""
     pieces = cut_into_pieces(_documents(spark, data_dir))
-    return pack_pieces(materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def store_token_ids(

@@ -8,13 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from stargauge.llm.arrays import offsets_of, owners
 from stargauge.llm.frames import unwrap, wrap
 from stargauge.llm.texts import binary_runs, portions
 from stargauge.llm.tokenizer import Encoder, read_tokenizer
-
+from stargauge.sources.scratch import materialize
 _PORTION_BYTES = 4 << 20
 _SEQUENCES_PER_GROUP = 2**32
 
@@ -76,18 +75,16 @@ def pack_pieces(
 ) -> DataFrame:
     """Add the ``sequence_id`` of each ``doc_id, piece, length`` row and its ``offset`` there.
 
-    ``pieces`` is counted first, so pass a stored table. A hash deals the pieces into groups of
-    about ``group_size``, which mixes lengths and spreads copies of a text, and each group is
-    packed by itself. Repeated rows are all placed; if they swell a group, it is packed in parts.
-    A piece that fits no empty sequence is an error.
+    A hash deals the pieces into groups of about ``group_size``, which mixes lengths and spreads
+    copies of a text, and each group is packed from its lengths alone. Repeated rows are all placed;
+    if they swell a group, it is packed in parts. A piece that fits no empty sequence is an error.
 
     An empty table gives an empty one. Other columns pass through, unless a result has their name.
     """
-    groups = max(1, ceil(pieces.count() / group_size))
-    lot = F.xxhash64("doc_id", "piece", "length")
-    dealt = wrap(pieces, "length", lot.alias("lot"), F.pmod(lot, F.lit(groups)).alias("group"))
-    schema = dealt.selectExpr("row", "lot AS sequence_id", "lot AS offset").schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    lot = F.xxhash64("doc_id", "piece", "length").alias("lot")
+    stored = materialize(wrap(pieces, "length", lot, F.monotonically_increasing_id().alias("key")))
+    groups = max(1, ceil(stored.count() / group_size))
+    dealt = stored.drop("row").withColumn("group", F.pmod("lot", F.lit(groups)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
@@ -96,9 +93,12 @@ def pack_pieces(
             sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
             ids = rows["group"].to_numpy() * _SEQUENCES_PER_GROUP + used + sequences
             used += sequences.max() + 1
-            yield from pa.table([rows["row"], ids, offsets], schema=arrow_schema).to_batches()
+            placed = pa.table({"key": rows["key"], "sequence_id": ids, "offset": offsets})
+            yield from placed.to_batches()
 
-    return unwrap(dealt.groupBy("group").applyInArrow(pack, schema), "sequence_id", "offset")
+    schema = "key bigint, sequence_id bigint, offset bigint"
+    places = dealt.groupBy("group").applyInArrow(pack, schema)
+    return unwrap(stored.join(places, "key"), "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
