@@ -17,7 +17,7 @@ from stargauge.llm.packing import cut_into_pieces, pack_pieces
 from stargauge.llm.repetition import assess_quality
 from stargauge.llm.simhash import drop_near_duplicates
 from stargauge.sources.folders import write_once
-from stargauge.sources.scratch import fresh_folder, materialize, scratch_scope
+from stargauge.sources.scratch import fresh_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are all packed.
     """
-    placed = pack_pieces(materialize(cut_into_pieces(docs)))
+    placed = pack_pieces(cut_into_pieces(docs))
     checksum = F.crc32("ids").alias("ids_crc32")
     return placed.select(
         "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
