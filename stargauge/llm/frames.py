@@ -1,7 +1,7 @@
 """Reading the corpus tables, and carrying documents through an operator unharmed."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from posixpath import join
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,10 +49,20 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     Otherwise those files stay until the next garbage collection, and a job of several steps
     needs the disk space of all of them at once.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _setting(spark, _SHUFFLE_CLEANUP, "true"), Scratch(spark) as scratch:
+        yield scratch
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand Python a few megabytes at a time in a block. Each batch is held in several copies."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        with Scratch(spark) as scratch:
-            yield scratch
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)

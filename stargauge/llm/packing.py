@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import offsets_of, owners
-from stargauge.llm.frames import unwrap, wrap
+from stargauge.llm.frames import small_batches, unwrap, wrap
 from stargauge.llm.texts import binary_runs, portions
 from stargauge.llm.tokenizer import Encoder, read_tokenizer
 from stargauge.sources.scratch import materialize
@@ -82,7 +82,9 @@ def pack_pieces(
     An empty table gives an empty one. Other columns pass through, unless a result has their name.
     """
     lot = F.xxhash64("doc_id", "piece", "length").alias("lot")
-    stored = materialize(wrap(pieces, "length", lot, F.monotonically_increasing_id().alias("key")))
+    key = F.monotonically_increasing_id().alias("key")
+    with small_batches(pieces.sparkSession):
+        stored = materialize(wrap(pieces, "length", lot, key))
     groups = max(1, ceil(stored.count() / group_size))
     dealt = stored.drop("row").withColumn("group", F.pmod("lot", F.lit(groups)))
 
