@@ -1,12 +1,15 @@
-"""Comparing rows, and running DuckDB over a folder of tables."""
+"""Comparing rows, running DuckDB over a folder of tables, and disturbing a session."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
+from threading import Event
 
 import duckdb
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from stargauge.sources.tables import SCHEMAS, small_table
@@ -78,3 +81,34 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
+    """Forget one task's output of each finished shuffle, as Spark does when an executor is lost.
+
+    That task must run again and fit in with the outputs that stayed. Yields the shuffles hit.
+    """
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keySet().mkString(" ").split()))
+
+    def lose() -> None:
+        while not finished.wait(0.02):
+            for shuffle in shuffles() - earlier - hit:
+                # A shuffle may be cleaned up at any moment.
+                with suppress(Py4JJavaError):
+                    if tracker.findMissingPartitions(shuffle).get().isEmpty():
+                        tracker.unregisterMapOutput(shuffle, 0, executor)
+                        hit.add(shuffle)
+
+    earlier, hit, finished = shuffles(), set(), Event()
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield hit
+        finally:
+            finished.set()
+        losses.result()
