@@ -13,9 +13,13 @@ from stargauge.llm.arrays import offsets_of, owners
 from stargauge.llm.frames import small_batches, unwrap, wrap
 from stargauge.llm.texts import binary_runs, portions
 from stargauge.llm.tokenizer import Encoder, read_tokenizer
+from stargauge.operators.lookup import lookup
 from stargauge.sources.scratch import materialize
+
 _PORTION_BYTES = 4 << 20
 _SEQUENCES_PER_GROUP = 2**32
+# Up to this many pieces with the same id, number and length stay in one group.
+_MAX_ALIKE = 32
 
 
 @dataclass(frozen=True)
@@ -76,8 +80,9 @@ def pack_pieces(
     """Add the ``sequence_id`` of each ``doc_id, piece, length`` row and its ``offset`` there.
 
     A hash deals the pieces into groups of about ``group_size``, which mixes lengths and spreads
-    copies of a text, and each group is packed from its lengths alone. Repeated rows are all placed;
-    if they swell a group, it is packed in parts. A piece that fits no empty sequence is an error.
+    copies of a text, and each group is packed from its lengths alone. Repeated rows are all placed.
+    A flood of them, as under one id or none, is dealt by row number instead, so it swells no group.
+    A piece that fits no empty sequence is an error.
 
     An empty table gives an empty one. Other columns pass through, unless a result has their name.
     """
@@ -86,17 +91,15 @@ def pack_pieces(
     with small_batches(pieces.sparkSession):
         stored = materialize(wrap(pieces, "length", lot, key))
     groups = max(1, ceil(stored.count() / group_size))
-    dealt = stored.drop("row").withColumn("group", F.pmod("lot", F.lit(groups)))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used = 0
-        for rows in _in_parts(batches, 2 * group_size):
-            rows = rows.sort_by([("length", "descending"), ("lot", "ascending")])
-            sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
-            ids = rows["group"].to_numpy() * _SEQUENCES_PER_GROUP + used + sequences
-            used += sequences.max() + 1
-            placed = pa.table({"key": rows["key"], "sequence_id": ids, "offset": offsets})
-            yield from placed.to_batches()
+    floods = materialize(stored.groupBy("lot").count().where(F.col("count") > _MAX_ALIKE))
+    group = F.expr(f"pmod(if(count IS NULL, lot, xxhash64(key)), {groups})")
+    dealt = lookup(stored.drop("row"), floods, "lot").withColumn("group", group).drop("count")
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending"), ("lot", "ascending"), ("key", "ascending")])
+        sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
+        ids = rows["group"].to_numpy() * _SEQUENCES_PER_GROUP + sequences
+        return pa.table({"key": rows["key"], "sequence_id": ids, "offset": offsets})
 
     schema = "key bigint, sequence_id bigint, offset bigint"
     places = dealt.groupBy("group").applyInArrow(pack, schema)
@@ -141,14 +144,3 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         sequences[piece], offsets[piece] = chosen, limits[0] - room[0, chosen]
         room[:, chosen] -= demand[:, 0]
     return sequences, offsets
-
-
-def _in_parts(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.Table]:
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= min_rows:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)

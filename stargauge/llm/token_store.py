@@ -73,9 +73,10 @@ def write_token_store(
                     yield pa.RecordBatch.from_pylist([shard], schema)
                 written += len(ids)
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").orderBy(
-        F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    )
+    # The input partition breaks ties, so that a flood of one repeated row fills several tasks.
+    origin = F.spark_partition_id().alias("origin")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", origin)
+    ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin").drop("origin")
     with workspace(spark):
         writer = ordered.mapInArrow(to_shards, _SHARDS).write.options(**_FILE_OPTIONS)
         writer.parquet(join(folder, "shards"), compression="zstd")

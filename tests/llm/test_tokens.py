@@ -26,6 +26,7 @@ from stargauge.llm.packing import (
 from stargauge.llm.token_store import read_range, write_token_store
 from stargauge.llm.tokenizer import Encoder, read_tokenizer
 from stargauge.sources.tables import small_table
+from tests import helpers
 from tests.llm.samples import documents, prose, read_rows
 
 TOKENIZER = Tokenizer.from_str(read_tokenizer())
@@ -98,6 +99,14 @@ def test_groups_and_floods_of_one_row_share_no_sequence(spark):
     assert max(sizes) == 100 and sum(sizes) == sum(row[2] for row in rows) > 99 * len(sizes)
 
 
+def test_a_flood_of_one_row_is_mixed_with_the_other_pieces(spark):
+    rows = [(i, 0, 40) for i in range(4000)] + [(None, 0, 60)] * 4000
+    pieces = small_table(spark, rows, "doc_id bigint, piece int, length bigint")
+    placed = pack_pieces(pieces, Capacity(100), 1000).collect()
+    # In a group of its own, no piece of the flood would find a partner, which takes 5,750.
+    assert len(placed) == 8000 and len({row.sequence_id for row in placed}) < 4200
+
+
 def test_assembled_sequence_holds_the_ids_in_order(spark):
     pieces = cut_into_pieces(documents(spark, [(1, "a"), (2, "b c d")]))
     (sequence,) = assemble_sequences(pack_pieces(pieces)).collect()
@@ -132,6 +141,14 @@ def test_store_gives_every_document_back_in_order(spark, corpus):
     assert order == sorted(order)
 
 
+def test_a_flood_of_one_row_is_stored_by_several_tasks(spark, tmp_path):
+    flood = spark.range(0, 4000, numPartitions=8).selectExpr("7L AS doc_id", "'a b' AS text")
+    with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_store(flood, str(tmp_path), 2)
+    sizes = [part.n_tokens for part in spark.read.parquet(f"{tmp_path}/parts").collect()]
+    assert sum(sizes) == 4000 * 3 >= 4 * max(sizes)
+
+
 def test_ranges_are_read_across_shards(spark, tmp_path):
     rows, folder = [(i, prose(i % 7, 90)) for i in range(50)], str(tmp_path / "store")
     write_token_store(documents(spark, rows[::-1]), folder, 2, shard_tokens=3000)
