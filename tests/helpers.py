@@ -1,7 +1,7 @@
 """Comparing rows, running DuckDB over a folder of tables, and disturbing a session."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from threading import Event
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from stargauge.sources.tables import SCHEMAS, small_table
 
+SEVERAL_TASKS_PER_STAGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def table(spark: SparkSession, name: str, rows: Iterable) -> DataFrame:
     """Rows as a DataFrame with the schema of the named input table."""
@@ -83,6 +85,14 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+def assert_recovers(spark: SparkSession, job: Callable[[], DataFrame]) -> None:
+    """The job gives the same rows undisturbed, and with a part of its shuffles lost."""
+    expected = rows_of(job())
+    with settings(spark, SEVERAL_TASKS_PER_STAGE), losing_shuffle_output(spark) as losses:
+        assert_rows(job(), expected, tolerance=1e-6)
+    assert expected and losses
+
+
 @contextmanager
 def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
     """Forget one task's output of each finished shuffle, as Spark does when an executor is lost.
