@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from stargauge.llm import jobs
-from tests.helpers import losing_shuffle_output, rows_of, settings
+from tests.helpers import SEVERAL_TASKS_PER_STAGE, losing_shuffle_output, rows_of, settings
 
 # The quality report is missing because it shuffles nothing.
 JOBS = [
@@ -19,7 +19,6 @@ JOBS = [
     jobs.shard_documents,
     corpus_pipeline.run,
 ]
-SEVERAL_TASKS_PER_STAGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.mark.parametrize("job", JOBS)

@@ -103,7 +103,7 @@ def test_a_flood_of_one_row_is_mixed_with_the_other_pieces(spark):
     rows = [(i, 0, 40) for i in range(4000)] + [(None, 0, 60)] * 4000
     pieces = small_table(spark, rows, "doc_id bigint, piece int, length bigint")
     placed = pack_pieces(pieces, Capacity(100), 1000).collect()
-    # In a group of its own, no piece of the flood would find a partner, which takes 5,750.
+    # In a single group, few pieces of the flood would find a partner: about 5,750 sequences.
     assert len(placed) == 8000 and len({row.sequence_id for row in placed}) < 4200
 
 
@@ -143,7 +143,7 @@ def test_store_gives_every_document_back_in_order(spark, corpus):
 
 def test_a_flood_of_one_row_is_stored_by_several_tasks(spark, tmp_path):
     flood = spark.range(0, 4000, numPartitions=8).selectExpr("7L AS doc_id", "'a b' AS text")
-    with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with helpers.settings(spark, helpers.SEVERAL_TASKS_PER_STAGE):
         write_token_store(flood, str(tmp_path), 2)
     sizes = [part.n_tokens for part in spark.read.parquet(f"{tmp_path}/parts").collect()]
     assert sum(sizes) == 4000 * 3 >= 4 * max(sizes)
