@@ -38,9 +38,9 @@ FORMS = {
         "(|IBAN |IBAN: )«(DE|FR|ES)##(##################| #### #### #### #### ##)»",
     ],
     "secret": [
-        "(password|passwd|secret|token|api_key)(=|: | = )«({hex}|{key}|{Word}##)»",
-        '(password|secret|token|api_key)(=|: | = )"«({hex}|{key})»"',
-        "«(AKIA{upper16}|ghp_{key})»",
+        "(password|passwd|secret|token|api_key)(=|: | = )«({hex}|{key}|{letters}|{Word}##)»",
+        '(password|secret|token|api_key)(=|: | = )"«({hex}|{key}|{letters})»"',
+        "«(AKIA{upper16}|AKIA{upper16}|ghp_{key}|ghp_{letters})»",
     ],
     "name": [
         "(Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Dr|Herr|Frau|Mme|Sr.|Sra.) «{Word}(| {Word}| {Word})»",
@@ -64,6 +64,7 @@ DECOYS = [
     "(https://|www.|){word}.(com|org|net)(|/{word}|/####)",
     "({Word} {Word}|{Word} {Word} {Word}|{WORD} {WORD}|{WORD}{WORD}{WORD}{WORD}|## {Word} {Word})",
     "(Copyright|(c)|in) (19|20)## {Word}(| {Word})",
+    "{word} at (at|{word}|{word} at|{word} {word} at) {word}",
     "(the|a|your|my) (name|password|token|secret|key|dot)(| is| of|,|. {Word})",
 ]
 # The pieces of code, tables and other text that is not prose.
@@ -104,7 +105,8 @@ class _Writer:
             "octet": lambda: str(random.randrange(256)),
             "hex4": lambda: self._characters(digits + "abcdef", 4),
             "hex": lambda: self._characters(digits + "abcdef", random.randint(12, 48)),
-            "key": lambda: self._characters(digits + ascii_letters, random.randint(16, 40)),
+            "key": lambda: self._characters(digits + ascii_letters, random.randint(16, 64)),
+            "letters": lambda: self._characters(ascii_letters, random.randint(24, 80)),
             "upper16": lambda: self._characters(digits + ascii_uppercase * 2, 16),
             "card": lambda: self._card(0),
             "bad_card": lambda: self._card(random.randint(1, 9)),

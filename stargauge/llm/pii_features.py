@@ -14,11 +14,13 @@ from stargauge.llm.pii_patterns import luhn_remainder
 MAX_ENTITY_TOKENS = 16
 # Signs of personal data: a digit, a spelled or real @, a title, or a word that announces a value.
 TRIGGERS = (
-    r"[0-9@]+|\[at\]|\(at\)| dot |AKIA|Mr|Ms|Dr|Prof|Dear|Herr|Frau|Mme|Sr"
-    r"|[Nn]ame|[Pp]assw|[Ss]ecret|[Tt]oken|[Kk]ey"
+    r"[0-9@]+|\[at\]|\(at\)| dot |AKIA|ghp_|Mr|Ms|Dr|Prof|Dear|Herr|Frau|Mme|Sr"
+    r"|[Nn]ame|[Pp]assw|[Ss]ecret|[Tt]oken|[Kk]ey|NAME|PASSW|SECRET|TOKEN|KEY"
 )
 
 _TOKEN = re.compile(r"\w+|\S|\n")
+_REST_OF_WORD = re.compile(r"\w*")
+_AFTER_WORD_CHARACTER = re.compile(r"(?<=\w)")
 _MAX_ENTITY_GAPS = 6
 _CONTEXT_CHARS = 48
 _STRETCH_CHARS = 4000
@@ -43,18 +45,33 @@ class Candidates(NamedTuple):
 
 
 def stretches(text: str, triggers: str) -> Iterator[Stretch]:
-    """The surroundings of all triggers. Long ones are cut into pieces that overlap."""
+    """The surroundings of all triggers. Long ones are cut into pieces that overlap.
+
+    No cut falls inside a word, so a long secret is never judged, or masked, by a part of it.
+    """
     regions = []
     for trigger in re.finditer(triggers, text):
-        start = max(trigger.start() - _CONTEXT_CHARS, 0)
-        if regions and start <= regions[-1][1]:
-            start = regions.pop()[0]
-        regions.append((start, min(trigger.end() + _CONTEXT_CHARS, len(text))))
+        start, end = trigger.start() - _CONTEXT_CHARS, trigger.end() + _CONTEXT_CHARS
+        if not regions or start > regions[-1][1]:
+            regions.append([_word_start(text, max(start, 0)), _word_end(text, end)])
+        elif end > regions[-1][1]:
+            regions[-1][1] = _word_end(text, end)
     for start, end in regions:
-        for cut in range(start, end, _STRETCH_CHARS):
-            core = range(cut, cut + _STRETCH_CHARS)
-            first, stop = core.start - _OVERLAP_CHARS, core.stop + _OVERLAP_CHARS
-            yield Stretch(max(first, start), min(stop, end), core)
+        core = range(start, start)
+        while core.stop < end:
+            core = range(core.stop, _word_end(text, min(core.stop + _STRETCH_CHARS, end)))
+            first = _word_start(text, max(core.start - _OVERLAP_CHARS, start))
+            yield Stretch(first, _word_end(text, min(core.stop + _OVERLAP_CHARS, end)), core)
+
+
+def _word_start(text: str, place: int) -> int:
+    while _AFTER_WORD_CHARACTER.match(text, place):
+        place -= 1
+    return place
+
+
+def _word_end(text: str, place: int) -> int:
+    return _REST_OF_WORD.match(text, min(place, len(text))).end()
 
 
 def candidates(texts: Sequence[str]) -> Candidates:

@@ -14,6 +14,7 @@ from stargauge.llm import jobs
 from stargauge.llm.crf import Lattice, Segments, SemiMarkovCrf
 from stargauge.llm.pii import find_personal_data, fit_span_model, masked
 from stargauge.llm.pii_examples import invent_examples
+from stargauge.llm.pii_features import TRIGGERS, stretches
 from stargauge.llm.pii_patterns import base_spans
 from tests.llm.samples import documents, prose, read_rows
 
@@ -53,6 +54,37 @@ def test_linear_matching_equals_the_plain_patterns(text):
     assert base_spans(text) == plain_spans(text)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.sampled_from([" ", "7", "key", "é" * 45, "x" * 5000, "a1 " * 900, "-" * 60])))
+def test_stretches_cover_every_trigger_once_and_cut_no_word(parts):
+    text = "".join(parts)
+    found = list(stretches(text, TRIGGERS))
+    covered = [place for stretch in found for place in stretch.core]
+    assert covered == sorted(set(covered))
+    assert {trigger.start() for trigger in re.finditer(TRIGGERS, text)} <= set(covered)
+    for start, end, core in found:
+        assert start <= core.start < core.stop <= end
+        for edge in (start, core.start, core.stop, end):
+            assert not re.fullmatch(r"\w\w", text[max(edge - 1, 0) : edge + 1])
+
+
+def test_triggers_lose_no_entity_that_decoding_everything_finds(spark, model):
+    unseen = invent_examples(documents(spark, [(1, prose(9, 100))]), 500, seed=2)
+    padding = prose(3, 20) + " "
+    padded = unseen.selectExpr(f"concat('{padding}', text, ' {padding}') AS text", "spans AS truth")
+
+    def right_spans(triggers: str) -> set[tuple]:
+        return {
+            (row.text, start)
+            for row in find_personal_data(padded, model, triggers).collect()
+            for kind, start, end in row.truth
+            if (kind, start + len(padding), end + len(padding)) in row.spans
+        }
+
+    everywhere = right_spans("(?s).+")
+    assert len(everywhere) > 400 and everywhere <= right_spans(TRIGGERS)
+
+
 def test_report_keeps_all_base_spans(spark, corpus):
     expected = Counter()
     rows = jobs.personal_data_spans(spark, corpus).collect()
@@ -87,6 +119,7 @@ def test_code_tables_and_symbols_are_left_alone(spark, model):
         "@decorator(size=20)\ndef scale(s: pd.Series) -> pd.Series: return s[0:3]",
         "Copyright (c) 2022 Example Labs, (ii) ownership of fifty percent (50%) or more",
         "buy@@@ now### cheap*** deals&&& here!!! 100%%% free",
+        "on day 3 they looked at at least one room at the inn",
     ]
     found = find_personal_data(documents(spark, enumerate(texts)), model)
     assert found.where("size(spans) > 0").collect() == []
@@ -98,6 +131,7 @@ def test_masking_in_short_and_very_long_texts(spark, model):
         ("write to ida [at] example [dot] org today", "write to <email> today"),
         ("😀 call (202) 555-0147, or a@example.org", "😀 call <phone>, or <email>"),
         ("host 1.2.3.4@example.org is down", "host <email> is down"),
+        (f"set API_KEY={'qWeRtZuI' * 9} to log in", "set API_KEY=<secret> to log in"),
         ("version 2.10.3 of 2021-03-14 costs $1,200",) * 2,
         ("and 123-45-6789 with " * 3000, "and <id_number> with " * 3000),
         (None, None),
