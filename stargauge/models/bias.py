@@ -133,20 +133,20 @@ class BiasModel:
         """Write the model to a new folder."""
         write_tables(folder, items=self.item_model.items, users=self.users)
 
-    def attach(self, rows: DataFrame, census: KeyCensus | None = None) -> DataFrame:
+    def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``n_i``, ``item_mean``, ``n_u`` and ``b_u``; they are null for unfitted ids."""
-        census = census or KeyCensus(rows)
+        census = KeyCensus(rows)
         rows = lookup(rows, self.item_model.items, "item_id", census=census)
         return lookup(rows, self.users, "user_id", census=census)
 
-    def predict(self, rows: DataFrame, census: KeyCensus | None = None) -> DataFrame:
+    def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction = mu + b_i + b_u``."""
         prediction = bias_prediction().alias("prediction")
-        return self.attach(rows, census).select(*rows.columns, prediction)
+        return self.attach(rows).select(*rows.columns, prediction)
 
-    def residuals(self, ratings: DataFrame, census: KeyCensus | None = None) -> DataFrame:
+    def residuals(self, ratings: DataFrame) -> DataFrame:
         """The complete rows with the ``residual`` that the model leaves; unfitted effects are 0."""
-        attached = self.attach(ratings.where(is_complete()), census)
+        attached = self.attach(ratings.where(is_complete()))
         residual = F.expr("rating - coalesce(item_mean, mu) - coalesce(b_u, 0) AS residual")
         return self.item_model.with_mu(attached).select(*ratings.columns, residual)
 

@@ -112,9 +112,9 @@ class GenreModel:
             f"taste.residual_sum / (taste.n + {float(lam)}D) AS effect",
         )
 
-    def attach(self, rows: DataFrame, census: KeyCensus | None = None) -> DataFrame:
+    def attach(self, rows: DataFrame) -> DataFrame:
         """Add the columns of item and user, and the user's ``evidence`` on the item's genres."""
-        census = census or KeyCensus(rows)
+        census = KeyCensus(rows)
         rows = lookup(rows, self.items, "item_id", census=census)
         return with_evidence(lookup(rows, self.users, "user_id", census=census))
 
@@ -123,12 +123,10 @@ class GenreModel:
         attached = self.attach(rows.where(is_complete()))
         return attached.where("item_mean IS NOT NULL AND b_u IS NOT NULL")
 
-    def predict(
-        self, rows: DataFrame, lam: float = 1.0, census: KeyCensus | None = None
-    ) -> DataFrame:
+    def predict(self, rows: DataFrame, lam: float = 1.0) -> DataFrame:
         """Add ``prediction = mu + b_i + b_u + b_g``. Only the genre effects are shrunk."""
         prediction = genre_prediction(lam).alias("prediction")
-        return self.attach(rows, census).select(*rows.columns, prediction)
+        return self.attach(rows).select(*rows.columns, prediction)
 
     def predict_with_fallback(self, rows: DataFrame, lam: float = 1.0) -> DataFrame:
         """Like :meth:`predict`, but unfitted effects are 0 and ``is_cold`` marks such rows."""

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.lookup import KeyCensus, lookup
+from stargauge.operators.lookup import lookup
 
 # The genres that the standard report asks about.
 HEADLINE_GENRES = ("Drama", "Comedy", "Thriller", "Romance")
 
 
-def enrich(rows: DataFrame, movies: DataFrame, census: KeyCensus | None = None) -> DataFrame:
+def enrich(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Attach ``title`` and ``genres`` to every row; both are null for an unlisted item."""
-    return lookup(rows, movies.select("item_id", "title", "genres"), "item_id", census=census)
+    return lookup(rows, movies.select("item_id", "title", "genres"), "item_id")
 
 
 def count_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from posixpath import join
 from threading import Lock
 
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stargauge.session import is_local
+from stargauge.sources.folders import exists
+from stargauge.sources.scratch import materialize, scratch_scope
+from stargauge.sources.tables import small_table
 from stargauge.sources.versioned import VersionedTable
 
 # State grows with the feed, so it belongs on disk, and a batch should upload only its changes.
@@ -29,6 +33,7 @@ class Sink(ABC):
         self._spark = stream.sparkSession
         self._stream = stream
         self._checkpoint_path = join(folder, "checkpoint")
+        self._metadata_path = join(self._checkpoint_path, "metadata")
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Poll at an interval such as ``"1 minute"``; without one, stop when nothing is left."""
@@ -37,6 +42,11 @@ class Sink(ABC):
         with _starting, _state_defaults(self._spark):
             return writer.trigger(**trigger).start()
 
+    @cached_property
+    def _stream_id(self) -> str:
+        """The id that the stream got at its first start. It lasts as long as the checkpoint."""
+        return self._spark.read.json(self._metadata_path, "id string").first()["id"]
+
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
         """The writer, lacking only its checkpoint and its trigger."""
@@ -85,10 +95,49 @@ class UpsertSink(TableSink):
         return writer.foreachBatch(lambda changes, _: self._table.upsert(changes))
 
 
+class MergeSink(TableSink):
+    """Writes ``changes(batch, stored_rows)`` to a table once per batch; without a key, appends.
+
+    This is the sink for joins with large tables. A stream's own plan is fixed at its start, but
+    ``changes`` gets each batch as a stored table and plans for it: a small batch filters the other
+    side instead of shuffling it, and a key is salted in the very batch in which it turns hot.
+    A new checkpoint reads its source from the start, and therefore fills a new table.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        folder: str,
+        changes: Callable[[DataFrame, DataFrame], DataFrame],
+        schema: str,
+        key: Sequence[str] = (),
+    ):
+        super().__init__(stream, folder)
+        self._changes, self._schema, self._key = changes, schema, key
+
+    def read(self) -> DataFrame:
+        has_started = exists(self._spark, self._metadata_path)
+        return self._table().read() if has_started else small_table(self._spark, [], self._schema)
+
+    def _table(self) -> VersionedTable:
+        path = join(self._table_path, self._stream_id)
+        return VersionedTable(self._spark, path, self._schema, self._key)
+
+    def _writer(self) -> DataStreamWriter:
+        def merge(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self._spark):
+                # A repeated batch must be read too, or the stream's state would not advance.
+                rows, table = materialize(batch), self._table()
+                if table.version <= number:
+                    table.upsert(self._changes(rows, table.read()))
+
+        return self._stream.writeStream.foreachBatch(merge)
+
+
 class BatchSink(Sink):
     """Hands each batch, its number and the stream's id to a function, which must ignore repeats.
 
-    The id lasts as long as the checkpoint. A new checkpoint is a new stream, counting from 0.
+    A new checkpoint is a new stream, with a new id, counting from 0.
     """
 
     def __init__(
@@ -98,11 +147,8 @@ class BatchSink(Sink):
         self._apply = apply
 
     def _writer(self) -> DataStreamWriter:
-        def apply(batch: DataFrame, number: int) -> None:
-            metadata = self._spark.read.json(join(self._checkpoint_path, "metadata"), "id string")
-            self._apply(batch, number, metadata.first()["id"])
-
-        return self._stream.writeStream.foreachBatch(apply)
+        writer = self._stream.writeStream
+        return writer.foreachBatch(lambda rows, number: self._apply(rows, number, self._stream_id))
 
 
 def catch_up(*sinks: Sink) -> None:
