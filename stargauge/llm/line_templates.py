@@ -7,6 +7,7 @@ level is an aggregation over all lines, so the result does not depend on their o
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,31 +110,33 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = F.regexp_extract_all(masked.otherwise(F.col("text")), F.lit(r"\S+"), 0)
     lines = lines.withColumn("tokens", tokens).withColumn("n_tokens", F.size("tokens"))
 
-    def field_hash(_: Column, index: Column) -> Column:
-        start = _field_start(index, tree)
-        return F.hash(F.slice("tokens", start + 1, _field_start(index + 1, tree) - start))
-
-    return lines.select(
+    # Spelled out: inside a lambda, each slice would run interpreted and copy all the tokens.
+    starts = [_field_start(F.lit(index), tree) for index in range(tree.max_fields + 1)]
+    hashes = [F.hash(F.slice("tokens", start + 1, end - start)) for start, end in pairwise(starts)]
+    # This one lambda keeps the projection out of whole-stage code, where it would be a single
+    # method too long for the JVM to compile.
+    leading = F.transform(
+        F.array_repeat(F.lit(0), tree.leading_tokens), lambda _, index: F.get("tokens", index)
+    )
+    n_trailing = F.greatest(F.col("n_tokens") - tree.leading_tokens, F.lit(0))
+    return _with_field_width(lines, tree).select(
         "doc_key",
         "line",
         "n_tokens",
         "n_masked",
-        F.xxhash64("n_tokens", F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
-        F.transform(F.array_repeat(F.lit(0), _field_count(tree)), field_hash).alias("fields"),
+        F.xxhash64("n_tokens", leading).alias("leaf"),
+        F.slice(F.array(*hashes), 1, n_trailing).alias("fields"),
     )
 
 
-def _trailing_tokens(tree: TemplateTree) -> Column:
-    return F.greatest(F.col("n_tokens") - tree.leading_tokens, F.lit(0))
-
-
-def _field_count(tree: TemplateTree) -> Column:
-    return F.least(_trailing_tokens(tree), F.lit(tree.max_fields))
+def _with_field_width(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Add the mean number of tokens in a field, with a margin against rounding down too far."""
+    n_covered = F.greatest(F.col("n_tokens") - tree.leading_tokens, F.lit(tree.max_fields))
+    return lines.withColumn("field_width", (n_covered + 0.5 / tree.max_fields) / tree.max_fields)
 
 
 def _field_start(index: Column, tree: TemplateTree) -> Column:
-    passed = index.cast("long") * _trailing_tokens(tree) / _field_count(tree)
-    return tree.leading_tokens + passed.cast("int")
+    return tree.leading_tokens + (index * F.col("field_width")).cast("int")
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -149,7 +152,7 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     width = _field_start(F.col("field") + 1, tree) - _field_start(F.col("field"), tree)
     generalised = (
-        lookup(cells, constants, cell, "left_semi")
+        _with_field_width(lookup(cells, constants, cell, "left_semi"), tree)
         .groupBy("variant", "n_tokens", "n_masked")
         .agg(F.bit_xor(F.xxhash64(*cell)).alias("template"), F.sum(width).alias("width"))
     )
