@@ -8,6 +8,8 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from stargauge.llm.arrays import owners, run_offsets, stable_sort
 
@@ -78,9 +80,9 @@ class SemiMarkovCrf(NamedTuple):
         return by_weight, by_transition
 
     def _rows(self, lattice: Lattice) -> np.ndarray:
-        rows = np.searchsorted(self.vocabulary, lattice.features)
-        is_listed = np.append(self.vocabulary, 0)[rows] == lattice.features
-        return np.where(is_listed, rows, len(self.vocabulary) + np.arange(rows.shape[1]))
+        listed = pc.index_in(lattice.features.ravel(), pa.array(self.vocabulary, pa.int64()))
+        rows = listed.fill_null(-1).to_numpy().reshape(lattice.features.shape)
+        return np.where(rows >= 0, rows, len(self.vocabulary) + np.arange(rows.shape[1]))
 
     def _scores(self, lattice: Lattice, rows: np.ndarray) -> np.ndarray:
         """The score of each segment, by last token, number of tokens before that, and label."""

@@ -14,7 +14,7 @@ from stargauge.llm.arrays import owners
 from stargauge.llm.crf import Lattice, Segments, SemiMarkovCrf
 from stargauge.llm.frames import unwrap, wrap
 from stargauge.llm.pii_examples import LABELLED_SPANS
-from stargauge.llm.pii_features import TRIGGERS, candidates, stretches
+from stargauge.llm.pii_features import candidates, stretches
 from stargauge.llm.pii_patterns import KINDS, Span, base_spans, in_order
 from stargauge.llm.texts import as_bytes, portions
 from stargauge.sources.scratch import Scratch
@@ -54,15 +54,12 @@ def fit_span_model(
     return _as_model(vocabulary, parameters)
 
 
-def find_personal_data(
-    docs: DataFrame, model: SemiMarkovCrf, triggers: str = TRIGGERS
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SemiMarkovCrf) -> DataFrame:
     """Add ``base_spans``, found by patterns, and ``spans``, those together with the model's.
 
-    A span is ``kind, start, end`` in code points. The whole text is searched for ``triggers``, a
-    regular expression, and the model decodes the surroundings of every one. It adds only spans
-    that overlap no base span. Null and empty texts have no spans. Every row is judged alone, so
-    ids and repeated rows do not matter, and nothing shuffles.
+    A span is ``kind, start, end`` in code points. The model decodes every token of every text, and
+    adds only spans that overlap no base span. Null and empty texts have no spans. Every row is
+    judged alone, so ids and repeated rows do not matter, and nothing shuffles.
 
     Texts of any length are taken whole, and an empty table gives an empty one. Other columns pass
     through, unless a result has their name.
@@ -73,7 +70,7 @@ def find_personal_data(
         base, everything = [], []
         for part in portions(column, _PORTION_BYTES):
             texts = [text.decode(errors="replace") for text in as_bytes(column[part])]
-            for text, learned in zip(texts, _model_spans(texts, model, triggers)):
+            for text, learned in zip(texts, _model_spans(texts, model)):
                 base.append(base_spans(text))
                 everything.append(_added(base[-1], learned))
         lists = [pa.array(spans, _SPAN_TYPE) for spans in (base, everything)]
@@ -102,11 +99,13 @@ def masked(text: Column | str = "text", spans: Column | str = "spans") -> Column
     return mask_all(text, spans)
 
 
-def _model_spans(texts: list[str], model: SemiMarkovCrf, triggers: str) -> list[list[Span]]:
-    places = [(row, part) for row, text in enumerate(texts) for part in stretches(text, triggers)]
+def _model_spans(texts: list[str], model: SemiMarkovCrf) -> list[list[Span]]:
+    places = [(row, part) for row, text in enumerate(texts) for part in stretches(text)]
     places = [(row, part) for row, part in places if texts[row][part.start : part.end].strip()]
+    # A lattice takes as many steps as its longest excerpt, so those of like length go together.
+    places.sort(key=lambda place: place[1].end - place[1].start)
     excerpts = [texts[row][part.start : part.end] for row, part in places]
-    spans = [[] for _ in texts]
+    found = []
     for some in portions(pa.array(excerpts, pa.large_string()), _LATTICE_BYTES):
         lattice, starts, ends = candidates(excerpts[some])
         best = np.stack(model.decode(lattice), axis=1)
@@ -114,8 +113,12 @@ def _model_spans(texts: list[str], model: SemiMarkovCrf, triggers: str) -> list[
         for first, last, label in best[best[:, 2] > 0]:
             row, part = places[excerpt_of[first]]
             start, end = part.start + int(starts[first]), part.start + int(ends[last])
-            if start in part.core and (not spans[row] or spans[row][-1].end <= start):
-                spans[row].append(Span(KINDS[label - 1], start, end))
+            if start in part.core:
+                found.append((row, start, end, KINDS[label - 1]))
+    spans = [[] for _ in texts]
+    for row, start, end, kind in sorted(found):
+        if not spans[row] or spans[row][-1].end <= start:
+            spans[row].append(Span(kind, start, end))
     return spans
 
 

@@ -20,6 +20,7 @@ FORMS = {
         "«{word}(|.{word}|##) [at] {word}( [dot] |.)(com|org|net|de|io)»",
         "«{word}(|.{word}|##)( (at) |(at)|[at]){word}( (dot) |(dot)|[dot]|.)(com|org|net|de|io)»",
         "«{word}(| dot {word}|.{word}|##) at {word} dot (com|org|net|de|io)»",
+        "«{word}(| DOT {word}|.{word}|##) AT {word} DOT (com|org|net|de|io)»",
     ],
     "ip": [
         "«{octet}.{octet}.{octet}.{octet}»",
@@ -65,6 +66,7 @@ DECOYS = [
     "({Word} {Word}|{Word} {Word} {Word}|{WORD} {WORD}|{WORD}{WORD}{WORD}{WORD}|## {Word} {Word})",
     "(Copyright|(c)|in) (19|20)## {Word}(| {Word})",
     "{word} at (at|{word}|{word} at|{word} {word} at) {word}",
+    "{stutter}",
     "(the|a|your|my) (name|password|token|secret|key|dot)(| is| of|,|. {Word})",
 ]
 # The pieces of code, tables and other text that is not prose.
@@ -102,6 +104,7 @@ class _Writer:
             "Word": lambda: self._word().capitalize(),
             "WORD": lambda: self._word().upper(),
             "sign": lambda: random.choice(punctuation + '()()..,"\n') * random.choice([1, 1, 1, 3]),
+            "stutter": self._stutter,
             "octet": lambda: str(random.randrange(256)),
             "hex4": lambda: self._characters(digits + "abcdef", 4),
             "hex": lambda: self._characters(digits + "abcdef", random.randint(12, 48)),
@@ -144,6 +147,11 @@ class _Writer:
     def _word(self) -> str:
         return self._characters(ascii_lowercase, self._random.randint(2, 9))
 
+    def _stutter(self) -> str:
+        """One word many times over, often one that spells out a sign of an email address."""
+        word = self._random.choice(["at", "dot", self._random.choice(self._words)])
+        return " ".join([word] * self._random.randint(3, 20))
+
     def _characters(self, alphabet: str, count: int) -> str:
         return "".join(self._random.choices(alphabet, k=count))
 

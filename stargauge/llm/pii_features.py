@@ -1,4 +1,4 @@
-"""Where personal data may stand in a text, and the features of its candidate segments."""
+"""The stretches in which a text is decoded, and the features of its candidate segments."""
 
 import re
 from collections.abc import Iterator, Sequence
@@ -12,17 +12,11 @@ from stargauge.llm.crf import Lattice
 from stargauge.llm.pii_patterns import luhn_remainder
 
 MAX_ENTITY_TOKENS = 16
-# Signs of personal data: a digit, a spelled or real @, a title, or a word that announces a value.
-TRIGGERS = (
-    r"[0-9@]+|\[at\]|\(at\)| dot |AKIA|ghp_|Mr|Ms|Dr|Prof|Dear|Herr|Frau|Mme|Sr"
-    r"|[Nn]ame|[Pp]assw|[Ss]ecret|[Tt]oken|[Kk]ey|NAME|PASSW|SECRET|TOKEN|KEY"
-)
 
 _TOKEN = re.compile(r"\w+|\S|\n")
 _REST_OF_WORD = re.compile(r"\w*")
 _AFTER_WORD_CHARACTER = re.compile(r"(?<=\w)")
 _MAX_ENTITY_GAPS = 6
-_CONTEXT_CHARS = 48
 _STRETCH_CHARS = 4000
 _OVERLAP_CHARS = 400
 _MULTIPLIER = 0x100000001B3
@@ -44,24 +38,16 @@ class Candidates(NamedTuple):
     ends: np.ndarray
 
 
-def stretches(text: str, triggers: str) -> Iterator[Stretch]:
-    """The surroundings of all triggers. Long ones are cut into pieces that overlap.
+def stretches(text: str) -> Iterator[Stretch]:
+    """The whole text. A long one comes in pieces that overlap, which bounds the memory needed.
 
     No cut falls inside a word, so a long secret is never judged, or masked, by a part of it.
     """
-    regions = []
-    for trigger in re.finditer(triggers, text):
-        start, end = trigger.start() - _CONTEXT_CHARS, trigger.end() + _CONTEXT_CHARS
-        if not regions or start > regions[-1][1]:
-            regions.append([_word_start(text, max(start, 0)), _word_end(text, end)])
-        elif end > regions[-1][1]:
-            regions[-1][1] = _word_end(text, end)
-    for start, end in regions:
-        core = range(start, start)
-        while core.stop < end:
-            core = range(core.stop, _word_end(text, min(core.stop + _STRETCH_CHARS, end)))
-            first = _word_start(text, max(core.start - _OVERLAP_CHARS, start))
-            yield Stretch(first, _word_end(text, min(core.stop + _OVERLAP_CHARS, end)), core)
+    core = range(0)
+    while core.stop < len(text):
+        core = range(core.stop, _word_end(text, core.stop + _STRETCH_CHARS))
+        first = _word_start(text, max(core.start - _OVERLAP_CHARS, 0))
+        yield Stretch(first, _word_end(text, core.stop + _OVERLAP_CHARS), core)
 
 
 def _word_start(text: str, place: int) -> int:

@@ -11,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stargauge.llm import jobs
+from stargauge.llm.arrays import owners
 from stargauge.llm.crf import Lattice, Segments, SemiMarkovCrf
 from stargauge.llm.pii import find_personal_data, fit_span_model, masked
 from stargauge.llm.pii_examples import invent_examples
-from stargauge.llm.pii_features import TRIGGERS, stretches
-from stargauge.llm.pii_patterns import base_spans
+from stargauge.llm.pii_features import candidates, stretches
+from stargauge.llm.pii_patterns import KINDS, base_spans
 from tests.llm.samples import documents, prose, read_rows
 
 PATTERNS = {
@@ -56,33 +57,43 @@ def test_linear_matching_equals_the_plain_patterns(text):
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.sampled_from([" ", "7", "key", "é" * 45, "x" * 5000, "a1 " * 900, "-" * 60])))
-def test_stretches_cover_every_trigger_once_and_cut_no_word(parts):
+def test_stretches_cover_every_character_once_and_cut_no_word(parts):
     text = "".join(parts)
-    found = list(stretches(text, TRIGGERS))
+    found = list(stretches(text))
     covered = [place for stretch in found for place in stretch.core]
-    assert covered == sorted(set(covered))
-    assert {trigger.start() for trigger in re.finditer(TRIGGERS, text)} <= set(covered)
+    assert covered == list(range(len(text)))
     for start, end, core in found:
         assert start <= core.start < core.stop <= end
         for edge in (start, core.start, core.stop, end):
             assert not re.fullmatch(r"\w\w", text[max(edge - 1, 0) : edge + 1])
 
 
-def test_triggers_lose_no_entity_that_decoding_everything_finds(spark, model):
+def test_no_entity_is_lost_that_decoding_a_text_in_one_piece_finds(spark, model):
     unseen = invent_examples(documents(spark, [(1, prose(9, 100))]), 500, seed=2)
-    padding = prose(3, 20) + " "
-    padded = unseen.selectExpr(f"concat('{padding}', text, ' {padding}') AS text", "spans AS truth")
-
-    def right_spans(triggers: str) -> set[tuple]:
-        return {
-            (row.text, start)
-            for row in find_personal_data(padded, model, triggers).collect()
-            for kind, start, end in row.truth
-            if (kind, start + len(padding), end + len(padding)) in row.spans
-        }
-
-    everywhere = right_spans("(?s).+")
-    assert len(everywhere) > 400 and everywhere <= right_spans(TRIGGERS)
+    texts = [f"{prose(3, 20)} {row.text} {prose(3, 20)} " for row in unseen.collect()]
+    texts.append("".join(texts[:100]))
+    lattice, starts, ends = candidates(texts)
+    text_of = owners(lattice.offsets)
+    entities = [segment for segment in zip(*model.decode(lattice)) if segment[2]]
+    rows = sorted(find_personal_data(documents(spark, enumerate(texts)), model).collect())
+    assert len(entities) > 400
+    for first, last, label in entities:
+        row, start, end = rows[text_of[first]], starts[first], ends[last]
+        is_taken = any(span.start < end and start < span.end for span in row.base_spans)
+        assert is_taken or (KINDS[label - 1], start, end) in row.spans
+
+
+def test_cue_words_count_in_any_case(spark, model):
+    # The names and the address are made up for the test.
+    pairs = [
+        ("ask dr. Ida Quill about it", "ask dr. <name> about it"),
+        ("ask DR. Ida Quill about it", "ask DR. <name> about it"),
+        ("dear John Smith", "dear <name>"),
+        ("write to ida AT example DOT org today", "write to <email> today"),
+    ]
+    docs = documents(spark, [(i, text) for i, (text, _) in enumerate(pairs)])
+    found = find_personal_data(docs, model).select("doc_id", masked()).collect()
+    assert [text for _, text in sorted(found)] == [wanted for _, wanted in pairs]
 
 
 def test_report_keeps_all_base_spans(spark, corpus):
