@@ -7,9 +7,8 @@ level is an aggregation over all lines, so the result does not depend on their o
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.frames import doc_key, text_or_empty, unwrap, workspace, wrap
@@ -26,7 +25,6 @@ class TemplateTree:
 
     - ``min_docs``: a template recurs if that many different ``doc_id`` have it.
     - ``leading_tokens``: the levels of the tree below the token count.
-    - ``max_fields``: a field is one token, or in longer lines one of this many equal runs.
     - ``constant_share``: a field's value is constant if that share of the leaf's lines has it,
       and at least ``min_docs`` lines. This keeps common words from turning prose into templates.
     - ``min_similarity`` and ``min_constants``: the share and the number of tokens that a template
@@ -35,7 +33,6 @@ class TemplateTree:
 
     min_docs: int = 5
     leading_tokens: int = 2
-    max_fields: int = 16
     constant_share: float = 0.2
     min_similarity: float = 0.5
     min_constants: int = 4
@@ -96,7 +93,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that has a token, with the hashes of its ``leaf`` and of its ``fields``."""
+    """Each line that has a token, with the hashes of its ``leaf`` and its further tokens."""
     lines = docs.select(doc_key(), "text").select(
         "doc_key", F.posexplode_outer(F.split(text_or_empty(), "\n")).alias("line", "text")
     )
@@ -110,35 +107,18 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     tokens = F.regexp_extract_all(masked.otherwise(F.col("text")), F.lit(r"\S+"), 0)
     lines = lines.withColumn("tokens", tokens).withColumn("n_tokens", F.size("tokens"))
 
-    # Spelled out: inside a lambda, each slice would run interpreted and copy all the tokens.
-    starts = [_field_start(F.lit(index), tree) for index in range(tree.max_fields + 1)]
-    hashes = [F.hash(F.slice("tokens", start + 1, end - start)) for start, end in pairwise(starts)]
-    # This one lambda keeps the projection out of whole-stage code, where it would be a single
-    # method too long for the JVM to compile.
-    leading = F.transform(
-        F.array_repeat(F.lit(0), tree.leading_tokens), lambda _, index: F.get("tokens", index)
-    )
-    n_trailing = F.greatest(F.col("n_tokens") - tree.leading_tokens, F.lit(0))
-    return _with_field_width(lines, tree).select(
+    leading = F.slice("tokens", 1, tree.leading_tokens)
+    trailing = F.slice("tokens", tree.leading_tokens + 1, F.col("n_tokens"))
+    return lines.select(
         "doc_key",
         "line",
         "n_tokens",
         "n_masked",
         F.xxhash64("n_tokens", leading).alias("leaf"),
-        F.slice(F.array(*hashes), 1, n_trailing).alias("fields"),
+        F.transform(trailing, lambda token: F.hash(token)).alias("fields"),
     )
 
 
-def _with_field_width(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Add the mean number of tokens in a field, with a margin against rounding down too far."""
-    n_covered = F.greatest(F.col("n_tokens") - tree.leading_tokens, F.lit(tree.max_fields))
-    return lines.withColumn("field_width", (n_covered + 0.5 / tree.max_fields) / tree.max_fields)
-
-
-def _field_start(index: Column, tree: TemplateTree) -> Column:
-    return tree.leading_tokens + (index * F.col("field_width")).cast("int")
-
-
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each ``variant`` of a line that keeps enough constant tokens."""
     variants = lines.groupBy("leaf", "leaf_size", "variant", "n_tokens", "fields").agg(
@@ -150,11 +130,10 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     support = cells.groupBy(*cell, "leaf_size").agg(F.sum("n_lines").alias("support"))
     constants = support.where(F.col("support") >= needed).select(cell)
 
-    width = _field_start(F.col("field") + 1, tree) - _field_start(F.col("field"), tree)
     generalised = (
-        _with_field_width(lookup(cells, constants, cell, "left_semi"), tree)
+        lookup(cells, constants, cell, "left_semi")
         .groupBy("variant", "n_tokens", "n_masked")
-        .agg(F.bit_xor(F.xxhash64(*cell)).alias("template"), F.sum(width).alias("width"))
+        .agg(F.bit_xor(F.xxhash64(*cell)).alias("template"), F.count("*").alias("width"))
     )
     n_constants = tree.leading_tokens + F.col("width") - F.col("n_masked")
     enough = F.greatest(F.col("n_tokens") * tree.min_similarity, F.lit(tree.min_constants))
