@@ -1,9 +1,12 @@
 """Dropping boilerplate lines by their templates, with a fixed-depth parse tree (He et al., 2017).
 
 A line descends by its token count and its leading tokens to a leaf. Tokens with a digit are
-variable from the start. The rest of the line is compared with the other lines of the leaf, field
-by field, and a field whose value is rare there is variable too. What stays is the template. Each
-level is an aggregation over all lines, so the result does not depend on their order.
+variable from the start. The rest of the line is compared with the other lines of its cluster, token
+by token, and a field whose value is rare there is variable too. What stays is the template.
+
+The first cluster is the whole leaf. A line that gets no recurring template there is compared again
+with just the lines that share one of its rare values, and so on, so other lines cannot crowd a
+template out. Each step is an aggregation, so the result does not depend on the order of the lines.
 """
 
 from dataclasses import dataclass
@@ -12,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.frames import doc_key, text_or_empty, unwrap, workspace, wrap
-from stargauge.operators.lookup import lookup
-from stargauge.sources.scratch import materialize
+from stargauge.operators.lookup import KeyCensus, lookup
+from stargauge.sources.scratch import Scratch, materialize
 
 _WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
@@ -25,8 +28,8 @@ class TemplateTree:
 
     - ``min_docs``: a template recurs if that many different ``doc_id`` have it.
     - ``leading_tokens``: the levels of the tree below the token count.
-    - ``constant_share``: a field's value is constant if that share of the leaf's lines has it,
-      and at least ``min_docs`` lines. This keeps common words from turning prose into templates.
+    - ``constant_share``: a field's value is constant if that share of the cluster's lines has it,
+      and at least ``min_docs`` lines. The lines with a rarer value can form a cluster of their own.
     - ``min_similarity`` and ``min_constants``: the share and the number of tokens that a template
       must keep. A line that would keep fewer matches only lines like itself.
     """
@@ -76,20 +79,16 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
         lines = scratch.keep(_parsed_lines(docs, tree))
         leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_size"))
         leaves = scratch.keep(leaves.where(F.col("leaf_size") >= tree.min_docs))
-        lines = lookup(lines, leaves, "leaf", "inner")
+        lines = lookup(lines, leaves, "leaf", "left_semi")
         lines = scratch.keep(lines.withColumn("variant", F.xxhash64("leaf", "fields")))
 
-        templates = scratch.keep(_templates(lines, tree))
-        places = lookup(lines.select("doc_key", "line", "variant"), templates, "variant")
-        places = scratch.keep(
-            places.selectExpr("doc_key", "line", "coalesce(template, variant) AS template")
-        )
-        spread = places.groupBy("template").agg(
-            F.count_distinct("doc_key.doc_id").alias("n_docs"),
-            F.min("doc_key.doc_id").alias("first_doc_id"),
-        )
-        recurring = scratch.keep(spread.where(F.col("n_docs") >= tree.min_docs))
-        return materialize(lookup(places, recurring, "template", "inner"))
+        places = lines.select("doc_key", "line", "variant")
+        templates = _templates(scratch.keep(_variants(lines, tree)), places, tree, scratch)
+        verbatim = _recurring(places.withColumn("template", F.col("variant")), tree)
+        verbatim = scratch.keep(verbatim.withColumn("variant", F.col("template")))
+        verbatim = verbatim.join(templates, "variant", "left_anti")
+        recurring = scratch.keep(templates.unionByName(verbatim))
+        return materialize(lookup(places, recurring, "variant", "inner").drop("variant"))
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -119,22 +118,91 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each ``variant`` of a line that keeps enough constant tokens."""
-    variants = lines.groupBy("leaf", "leaf_size", "variant", "n_tokens", "fields").agg(
+def _variants(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The different lines, each with the number of fields that a template of it must keep."""
+    variants = lines.groupBy("leaf", "variant", "n_tokens", "fields").agg(
         F.count("*").alias("n_lines"), F.max("n_masked").alias("n_masked")
     )
-    cell = ["leaf", "field", "value"]
-    cells = variants.select("*", F.posexplode("fields").alias("field", "value")).drop("fields")
-    needed = F.greatest(F.col("leaf_size") * tree.constant_share, F.lit(tree.min_docs))
-    support = cells.groupBy(*cell, "leaf_size").agg(F.sum("n_lines").alias("support"))
-    constants = support.where(F.col("support") >= needed).select(cell)
-
-    generalised = (
-        lookup(cells, constants, cell, "left_semi")
-        .groupBy("variant", "n_tokens", "n_masked")
-        .agg(F.bit_xor(F.xxhash64(*cell)).alias("template"), F.count("*").alias("width"))
+    enough = F.greatest(F.ceil(F.col("n_tokens") * tree.min_similarity), F.lit(tree.min_constants))
+    needed = F.greatest(enough - tree.leading_tokens + F.col("n_masked"), F.lit(1))
+    variants = variants.select("leaf", "variant", "fields", "n_lines", needed.alias("needed"))
+    return variants.where(F.size("fields") >= F.col("needed"))
+
+
+def _templates(
+    variants: DataFrame, places: DataFrame, tree: TemplateTree, scratch: Scratch
+) -> DataFrame:
+    """``variant, template, n_docs, first_doc_id``, from the first level at which a template recurs.
+
+    A cluster has less than ``constant_share`` of its parent's lines, so the levels are few.
+    """
+    members, matched = variants.withColumn("cluster", F.col("leaf")), None
+    census = KeyCensus(places)
+    while True:
+        compared = scratch.keep(_compared(members, tree, scratch))
+        proposed = compared.select("variant", "template").dropna().distinct()
+        recurring = _recurring(lookup(places, proposed, "variant", "inner", census=census), tree)
+        found = (
+            lookup(proposed, scratch.keep(recurring), "template", "inner")
+            .groupBy("variant")
+            .agg(F.min(F.struct("first_doc_id", "template", "n_docs")).alias("best"))
+            .select("variant", "best.template", "best.n_docs", "best.first_doc_id")
+        )
+        if matched is not None:
+            found = matched.unionByName(found.join(matched, "variant", "left_anti"))
+        matched = scratch.keep(found)
+
+        # A matched line opens no cluster, but still counts in those that other lines open.
+        below = compared.select("variant", F.explode("subclusters").alias("cluster"))
+        opened = below.join(matched, "variant", "left_anti").select("cluster").distinct()
+        opened = scratch.keep(opened)
+        if opened.isEmpty():
+            return matched
+        below = lookup(below, opened, "cluster", "left_semi")
+        members = scratch.keep(below.join(variants, "variant"))
+
+
+def _compared(members: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
+    """Per cluster and ``variant``, its ``template`` there or null, and its ``subclusters``.
+
+    A template that the cluster hides has a rarest value, and all its lines have that value. It must
+    leave room for the template's other fields, so only the rarest values of a line need following.
+    """
+    cells = members.select("*", F.posexplode("fields").alias("field", "value"))
+    cell = F.xxhash64("leaf", "field", "value").alias("cell")
+    cells = cells.select("cluster", "variant", "n_lines", "needed", cell)
+    sizes = scratch.keep(members.groupBy("cluster").agg(F.sum("n_lines").alias("size")))
+    # Named after its lines, so that values that always stand together open one cluster.
+    support = cells.groupBy("cluster", "cell").agg(
+        F.sum("n_lines").alias("support"), F.bit_xor("variant").alias("subcluster")
+    )
+    support = scratch.keep(support.where(F.col("support") >= tree.min_docs))
+    is_constant = F.col("support") >= F.col("size") * min(tree.constant_share, 1)
+    support = lookup(support, sizes, "cluster").withColumn("is_constant", is_constant)
+
+    rare = F.when(~F.col("is_constant"), F.struct("support", "subcluster"))
+    compared = (
+        lookup(cells, scratch.keep(support.drop("size")), ["cluster", "cell"], "inner")
+        .groupBy("cluster", "variant", "needed")
+        .agg(
+            (F.count("*") - F.col("needed")).cast("int").alias("n_spare"),
+            F.count_if("is_constant").alias("n_constants"),
+            F.bit_xor(F.when(F.col("is_constant"), F.col("cell"))).alias("template"),
+            F.sort_array(F.collect_list(rare)).alias("rare"),
+        )
+    )
+    rarest = F.array_distinct(F.slice("rare.subcluster", 1, F.col("n_spare") + 1))
+    return compared.where("n_spare >= 0").select(
+        "variant",
+        F.expr("if(n_constants >= needed, template, NULL) AS template"),
+        # The copies of one line need no cluster to be found equal.
+        F.array_except(rarest, F.array("variant")).alias("subclusters"),
+    )
+
+
+def _recurring(places: DataFrame, tree: TemplateTree) -> DataFrame:
+    spread = places.groupBy("template").agg(
+        F.count_distinct("doc_key.doc_id").alias("n_docs"),
+        F.min("doc_key.doc_id").alias("first_doc_id"),
     )
-    n_constants = tree.leading_tokens + F.col("width") - F.col("n_masked")
-    enough = F.greatest(F.col("n_tokens") * tree.min_similarity, F.lit(tree.min_constants))
-    return generalised.where(n_constants >= enough).select("variant", "template")
+    return spread.where(F.col("n_docs") >= tree.min_docs)

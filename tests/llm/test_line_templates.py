@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from stargauge.llm import jobs
 from stargauge.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm.samples import documents, prose, read_rows, tally
@@ -17,21 +19,39 @@ def parse(line: str) -> tuple[tuple, tuple, int]:
     return (len(tokens), *tokens[:2]), fields, tokens.count("<*>")
 
 
-def plain_version(docs: list[tuple]) -> Counter:
-    lines = [(i, line) for i, text in docs for line in (text or "").split("\n")]
-    leaves, templates, holders = defaultdict(list), {}, defaultdict(set)
-    for _, line in lines:
-        leaves[parse(line)[0]].append(parse(line)[1])
+def plain_holders(lines: list[tuple]) -> dict[tuple, set]:
+    """For each parsed line, the ids that have its template. Every rare value opens a cluster."""
+    ids, leaves, matched = defaultdict(set), defaultdict(list), {}
     for doc_id, line in lines:
-        leaf, fields, n_masked = parse(line)
-        needed = max(5, 0.2 * len(leaves[leaf]))
-        fixed = [f * (sum(o[i] == f for o in leaves[leaf]) >= needed) for i, f in enumerate(fields)]
-        is_similar = 2 + sum(map(len, fixed)) - n_masked >= max(4, leaf[0] / 2)
-        templates[line] = leaf, tuple(fixed) if is_similar else fields
-        holders[templates[line]] |= {doc_id} - {None} if leaf[0] else set()
+        ids[line] |= {doc_id} - {None} if line[0][0] else set()
+        leaves[line[0]].append(line)
+    clusters = list(leaves.values())
+    while clusters:
+        templates, below = defaultdict(set), set()
+        for cluster in clusters:
+            having = defaultdict(list)
+            for line in cluster:
+                for cell in enumerate(line[1]):
+                    having[cell].append(line)
+            needed = max(5, 0.2 * len(cluster))
+            below |= {tuple(some) for some in having.values() if 5 <= len(some) < needed}
+            for leaf, fields, n_masked in cluster:
+                fixed = tuple(cell for cell in enumerate(fields) if len(having[cell]) >= needed)
+                if 2 + len(fixed) - n_masked >= max(4, leaf[0] / 2):
+                    templates[leaf, fixed].add((leaf, fields, n_masked))
+        spread = [(set().union(*map(ids.get, some)), some) for some in templates.values()]
+        for holders, some in sorted(spread, key=lambda pair: min(pair[0], default=0)):
+            if len(holders) >= 5:
+                matched = dict.fromkeys(some, holders) | matched
+        clusters = [some for some in below if not matched.keys() >= set(some)]
+    return ids | matched
+
+
+def plain_version(docs: list[tuple]) -> Counter:
+    holders = plain_holders([(i, parse(x)) for i, text in docs for x in (text or "").split("\n")])
     result = Counter()
     for doc_id, text in docs:
-        own = [] if text is None else [(x, holders[templates[x]]) for x in text.split("\n")]
+        own = [] if text is None else [(x, holders[parse(x)]) for x in text.split("\n")]
         kept = [line for line, ids in own if len(ids) < 5 or doc_id == min(ids)]
         result[doc_id, text and "\n".join(kept), len(own), len(own) - len(kept)] += 1
     return result
@@ -86,3 +106,33 @@ def test_scattered_variable_words_do_not_hide_a_long_template(spark):
 
     found = recurring_lines(documents(spark, [(i, line(i)) for i in range(6)]))
     assert tally(found, "n_docs", "first_doc_id") == {(6, 0): 6}
+
+
+@pytest.mark.parametrize("is_hot", [True, False])
+def test_template_is_found_in_a_leaf_full_of_a_hot_line_or_of_prose(spark, is_hot):
+    lines = [f"Posted by {prose(i, 1)} in the forum today" for i in range(6)]
+    lines += [f"Posted by {prose(100 if is_hot else 100 + i, 5)}" for i in range(200)]
+    found = recurring_lines(documents(spark, enumerate(lines)))
+    expected = Counter({(6, 0): 6, (200, 6): 200 * is_hot})
+    assert tally(found, "n_docs", "first_doc_id") == expected
+
+
+def test_equally_common_templates_with_the_same_names_share_a_leaf(spark):
+    docs = [
+        (10 * kind + i, f"2024-01-{i} 12:0{i} {prose(i, 1)} {prose(100 + kind, 6)}")
+        for kind in range(12)
+        for i in range(6)
+    ]
+    found = recurring_lines(documents(spark, docs))
+    assert tally(found, "n_docs", "first_doc_id") == {(6, 10 * kind): 6 for kind in range(12)}
+
+
+def test_template_is_found_among_prose_that_has_each_of_its_words(spark):
+    lines = [f"Posted by {prose(i, 1)} in the forum today" for i in range(5)]
+    for i in range(400):
+        words = f"Posted by {prose(100 + i, 5)}".split()
+        if i < 160:
+            words[3 + i % 4] = lines[0].split()[3 + i % 4]
+        lines.append(" ".join(words))
+    found = recurring_lines(documents(spark, enumerate(lines)))
+    assert tally(found, "doc_key.doc_id") == {(i,): 1 for i in range(5)}
