@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 from stargauge.llm.arrays import offsets_of, owners, run_heads, run_offsets
 from stargauge.llm.frames import text_or_empty, unwrap, workspace, wrap
 from stargauge.llm.texts import SPANS, as_bytes, portions, span_lists, split_words
-from stargauge.llm.window_blocks import BLOCKS, Exchange, Windows, unpack
+from stargauge.llm.window_blocks import BLOCKS, Windows, by_group, pack, unpack
 from stargauge.operators.lookup import lookup
 from stargauge.sources.scratch import Scratch, materialize
 
@@ -56,7 +56,6 @@ class Doubling:
 
     seed_words: int = 4
     group_bytes: int = 4 << 20
-    fan_out: int = Exchange.fan_out
 
 
 def remove_repeated_passages(
@@ -77,8 +76,8 @@ def remove_repeated_passages(
     """
     rows = _with_variants(docs)
     with workspace(docs.sparkSession), ExitStack() as storage:
-        *_, (length, repeats, exchange) = _levels(rows, window_words, doubling, storage)
-        spans = materialize(_spans(repeats, exchange, length, _SEEN_EARLIER))
+        *_, (length, repeats, groups) = _levels(rows, window_words, doubling, storage)
+        spans = materialize(_spans(repeats, groups, length, _SEEN_EARLIER))
 
     marked = lookup(rows, spans, ["doc_id", "variant"])
     marked = marked.withColumn("removed_spans", F.coalesce("spans", F.array()))
@@ -105,8 +104,8 @@ def repeats_by_length(docs: DataFrame, doubling: Doubling = Doubling()) -> DataF
     """
     found = []
     with workspace(docs.sparkSession), ExitStack() as storage:
-        for length, repeats, exchange in _levels(_with_variants(docs), inf, doubling, storage):
-            spans = materialize(_spans(repeats, exchange, length, _REPEATED))
+        for length, repeats, groups in _levels(_with_variants(docs), inf, doubling, storage):
+            spans = materialize(_spans(repeats, groups, length, _REPEATED))
             found.append(spans.select("doc_id", F.lit(length).alias("window_words"), "spans"))
     return reduce(DataFrame.unionByName, found)
 
@@ -121,7 +120,7 @@ def _with_variants(docs: DataFrame) -> DataFrame:
 
 def _levels(
     rows: DataFrame, max_words: float, doubling: Doubling, storage: ExitStack
-) -> Iterator[tuple[int, DataFrame, Exchange]]:
+) -> Iterator[tuple[int, DataFrame, int]]:
     """Each length in turn, with its repeated windows on their way to their documents.
 
     ``storage`` holds the table of the latest level, which is freed once the next is written.
@@ -131,23 +130,23 @@ def _levels(
     texts = rows.select("doc_id", "variant", "row.text").dropna()
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    exchange = Exchange(max(ceil(n_bytes / doubling.group_bytes), cores), doubling.fan_out)
+    groups = max(ceil(n_bytes / doubling.group_bytes), cores)
 
     length = min(doubling.seed_words, max_words)
     texts = texts.where("variant = 0").unionByName(texts.where("variant != 0").distinct())
-    candidates = _seeds(texts, exchange, length)
+    candidates = _seeds(texts, groups, length)
     while True:
         with storage.pop_all():
             scratch = storage.enter_context(Scratch(rows.sparkSession))
-            repeats = scratch.keep(_repeated(candidates, exchange))
-        yield length, repeats, exchange
+            repeats = scratch.keep(_repeated(candidates, groups))
+        yield length, repeats, groups
         if length == max_words or repeats.isEmpty():
             return
         shift = min(length, max_words - length)
-        candidates, length = _extended(repeats, exchange, shift), length + shift
+        candidates, length = _extended(repeats, groups, shift), length + shift
 
 
-def _seeds(texts: DataFrame, exchange: Exchange, length: int) -> DataFrame:
+def _seeds(texts: DataFrame, groups: int, length: int) -> DataFrame:
     def windows_of(batch: pa.RecordBatch) -> pa.Table:
         words = split_words(batch["text"])
         hashes = np.fromiter(map(xxh64_intdigest, as_bytes(words.vocabulary)), np.uint64)
@@ -159,7 +158,7 @@ def _seeds(texts: DataFrame, exchange: Exchange, length: int) -> DataFrame:
         row = row.take(starts)
         doc_id, variant = (batch[name].to_numpy().take(row) for name in ("doc_id", "variant"))
         position, state = starts - words.offsets.take(row), np.full_like(starts, _SINGLE)
-        return _to_rivals(Windows(names, doc_id, variant, position, state), lots, exchange)
+        return _to_rivals(Windows(names, doc_id, variant, position, state), lots, groups)
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,19 +169,19 @@ def _seeds(texts: DataFrame, exchange: Exchange, length: int) -> DataFrame:
     return texts.sortWithinPartitions("doc_id", "variant").mapInArrow(seed, BLOCKS)
 
 
-def _repeated(candidates: DataFrame, exchange: Exchange) -> DataFrame:
+def _repeated(candidates: DataFrame, groups: int) -> DataFrame:
     """Compare the candidates, and send those that repeat to the group of their document."""
 
     def compare(blocks: pa.Table) -> pa.Table:
         windows = unpack(blocks)
         _mark_repeats(windows)
         windows = _in_text_order(windows.take(np.flatnonzero(windows.state)))
-        return exchange.send(windows, _combine(windows.doc_id, windows.variant)[1])
+        return pack(windows, _combine(windows.doc_id, windows.variant)[1] % groups)
 
-    return exchange.deliver(candidates).applyInArrow(compare, BLOCKS)
+    return by_group(candidates, groups).applyInArrow(compare, BLOCKS)
 
 
-def _extended(repeats: DataFrame, exchange: Exchange, shift: int) -> DataFrame:
+def _extended(repeats: DataFrame, groups: int, shift: int) -> DataFrame:
     """The windows that are ``shift`` words longer and consist of repeated windows only."""
 
     def extend(blocks: pa.Table) -> pa.Table:
@@ -192,12 +191,12 @@ def _extended(repeats: DataFrame, exchange: Exchange, shift: int) -> DataFrame:
         starts = np.flatnonzero(run[:-shift] == run[shift:])
         names, lots = _combine(short.name.take(starts), short.name.take(starts + shift))
         long = short.take(starts)._replace(name=names, state=np.full_like(starts, _SINGLE))
-        return _to_rivals(long, lots, exchange)
+        return _to_rivals(long, lots, groups)
 
-    return exchange.deliver(repeats).applyInArrow(extend, BLOCKS)
+    return by_group(repeats, groups).applyInArrow(extend, BLOCKS)
 
 
-def _spans(repeats: DataFrame, exchange: Exchange, length: int, min_state: int) -> DataFrame:
+def _spans(repeats: DataFrame, groups: int, length: int, min_state: int) -> DataFrame:
     """Per text, the union of its windows that have reached ``min_state``."""
 
     def unite(blocks: pa.Table) -> pa.Table:
@@ -213,10 +212,10 @@ def _spans(repeats: DataFrame, exchange: Exchange, length: int, min_state: int)
         return pa.table({"doc_id": texts.doc_id, "variant": texts.variant, "spans": spans})
 
     schema = f"doc_id bigint, variant bigint, spans {SPANS}"
-    return exchange.deliver(repeats).applyInArrow(unite, schema)
+    return by_group(repeats, groups).applyInArrow(unite, schema)
 
 
-def _to_rivals(windows: Windows, lots: np.ndarray, exchange: Exchange) -> pa.Table:
+def _to_rivals(windows: Windows, lots: np.ndarray, groups: int) -> pa.Table:
     """Send windows, given in text order, to the groups where equal windows meet.
 
     Of equal windows at hand only the first goes there. The others are known to repeat already,
@@ -224,7 +223,7 @@ def _to_rivals(windows: Windows, lots: np.ndarray, exchange: Exchange) -> pa.Tab
     """
     followers = _mark_repeats(windows)
     lots[followers] = _combine(windows.doc_id[followers], windows.position[followers])[1]
-    return exchange.send(windows, lots)
+    return pack(windows, lots % groups)
 
 
 def _mark_repeats(windows: Windows) -> np.ndarray:

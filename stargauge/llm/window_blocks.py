@@ -1,24 +1,22 @@
-"""Shuffling word windows in blocks, at about ten bytes each instead of a Spark row each."""
+"""Shuffling word windows in blocks: rows of array columns, instead of a Spark row per window."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from stargauge.llm.arrays import run_offsets, stable_sort
-from stargauge.llm.texts import portions
 from stargauge.session import shuffle_partitions
 
-BLOCKS = "route bigint, names binary, details binary"
+BLOCKS = (
+    "group int, name array<bigint>, doc_id array<bigint>, variant array<bigint>,"
+    " position array<int>, state array<tinyint>"
+)
 
-_PORTION_BYTES = 8 << 20
+_ELEMENT_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int8())
 
 
 class Windows(NamedTuple):
@@ -35,95 +33,26 @@ class Windows(NamedTuple):
         return Windows(*(column.take(places) for column in self))
 
 
-@dataclass(frozen=True)
-class Exchange:
-    """Deals windows into ``groups`` groups.
+def pack(windows: Windows, groups: np.ndarray) -> pa.Table:
+    """One block for each group, given the group of each window."""
+    groups, order = stable_sort(groups)
+    bounds = run_offsets(groups).astype(np.int32)
+    lists = [
+        pa.ListArray.from_arrays(bounds, pa.array(column, kind))
+        for column, kind in zip(windows.take(order), _ELEMENT_TYPES)
+    ]
+    numbers = pa.array(groups[bounds[:-1]], pa.int32())
+    return pa.table([numbers, *lists], ["group", *Windows._fields])
 
-    A task splits its windows into at most ``fan_out`` blocks, which keeps the blocks large. More
-    groups than that are reached in several shuffles, one per digit of the group's number.
-    """
 
-    groups: int
-    fan_out: int = 8192
-
-    def send(self, windows: Windows, lots: np.ndarray) -> pa.Table:
-        """Blocks that take the windows with equal ``lots`` to the same group."""
-        return _to_blocks(windows, 0, lots % self.groups, self._strides()[0])
-
-    def deliver(self, blocks: DataFrame) -> GroupedData:
-        """Bring sent blocks together by group, to be opened with :func:`unpack`."""
-        strides, content = self._strides(), F.xxhash64("names", "details")
-        for wide, narrow in zip(strides, strides[1:]):
-            spread = blocks.repartition("route", F.pmod(content, F.lit(wide)))
-            # In a fixed order, so that a task that runs again builds the same blocks.
-            ordered = spread.sortWithinPartitions("route", content)
-            blocks = ordered.mapInArrow(partial(_forward, wide=wide, narrow=narrow), BLOCKS)
-        # The groups are equally large, so they are dealt out in turn rather than by a hash.
-        tasks = min(self.groups, shuffle_partitions(blocks.sparkSession))
-        dealt = blocks.withColumn("turn", (F.col("route") % tasks).cast("int"))
-        return dealt.repartitionById(tasks, "turn").groupBy("turn", "route")
-
-    def _strides(self) -> list[int]:
-        """For each shuffle, the number of groups that share a route."""
-        strides = [1]
-        while strides[0] * self.fan_out < self.groups:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+def by_group(blocks: DataFrame, groups: int) -> GroupedData:
+    """Bring blocks together in one shuffle, to be opened with :func:`unpack`."""
+    # The groups are equally large, so they are dealt out in turn rather than by a hash.
+    tasks = min(groups, shuffle_partitions(blocks.sparkSession))
+    return blocks.repartitionById(tasks, "group").groupBy("group")
 
 
 def unpack(blocks: pa.Table) -> Windows:
     """The windows in some blocks."""
-    return _from_blocks(blocks)[0]
-
-
-def _forward(batches: Iterator[pa.RecordBatch], wide: int, narrow: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bounds = run_offsets(batch["route"].to_numpy())
-        for blocks in (batch[start:end] for start, end in zip(bounds, bounds[1:])):
-            for part in portions(blocks["names"], _PORTION_BYTES):
-                windows, remainders = _from_blocks(blocks[part])
-                first_route = blocks["route"][0].as_py() * (wide // narrow)
-                yield from _to_blocks(windows, first_route, remainders, narrow).to_batches()
-
-
-def _to_blocks(windows: Windows, first_route: int, groups: np.ndarray, stride: int) -> pa.Table:
-    """Names are stored as they are. The other columns lose their minimum and their unused high
-    bytes, and each remaining byte is stored as its change from the window before, compressed.
-    """
-    routes, order = stable_sort(groups // stride)
-    bounds = run_offsets(routes)
-    names = windows.name.take(order)
-    layout, planes = [], []
-    for column in (*windows[1:], groups % stride):
-        base = column.min() if len(column) else 0
-        rest = (column - base).view(np.uint64)
-        width = (int(rest.max(initial=0)).bit_length() + 7) // 8
-        layout += [base, width]
-        planes += [(rest >> 8 * byte).astype(np.uint8).take(order) for byte in range(width)]
-    header = np.array(layout, np.int64).tobytes()
-    planes = np.array(planes, np.uint8).reshape(len(planes), len(order))
-    parts = [slice(start, end) for start, end in zip(bounds, bounds[1:])]
-    changes = (np.diff(planes[:, part], prepend=np.uint8(0)).tobytes() for part in parts)
-    compress = zstandard.ZstdCompressor(1).compress
-    return pa.table(
-        {
-            "route": first_route + routes[bounds[:-1]],
-            "names": pa.array([names[part].tobytes() for part in parts], pa.binary()),
-            "details": pa.array([compress(header + change) for change in changes], pa.binary()),
-        }
-    )
-
-
-def _from_blocks(blocks: pa.Table | pa.RecordBatch) -> tuple[Windows, np.ndarray]:
-    """The windows, and for each the number of its group among those of its route."""
-    names = [np.frombuffer(block, np.int64) for block in blocks["names"].to_pylist()]
-    columns = np.empty((len(Windows._fields), sum(map(len, names))), np.int64)
-    decompress, end = zstandard.ZstdDecompressor().decompress, 0
-    for size, details in zip(map(len, names), map(decompress, blocks["details"].to_pylist())):
-        layout = np.frombuffer(details, np.int64, 2 * len(columns))
-        changes = np.frombuffer(details, np.uint8, offset=layout.nbytes).reshape(-1, size)
-        planes = iter(changes.cumsum(axis=1, dtype=np.uint8).astype(np.int64))
-        for column, (base, width) in zip(columns[:, end : end + size], layout.reshape(-1, 2)):
-            column[:] = base + sum(next(planes) << 8 * byte for byte in range(width))
-        end += size
-    return Windows(np.concatenate(names), *columns[:-1]), columns[-1]
+    columns = (pc.list_flatten(blocks[name]).to_numpy() for name in Windows._fields)
+    return Windows(*(column.astype(np.int64) for column in columns))
