@@ -61,6 +61,7 @@ def lookup(
     *,
     null_safe: bool = False,
     census: KeyCensus | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` without sending all rows of a hot key to one task.
 
@@ -69,21 +70,22 @@ def lookup(
     are salted, and only the table rows of those keys are repeated per salt.
 
     The result has the columns of ``rows``, then the other columns of ``table``. With
-    ``null_safe``, a null key matches a null key.
+    ``null_safe``, a null key matches a null key. Spark judges a stored table by its compressed
+    size, so turn ``may_broadcast`` off for one that takes far more room in memory.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(table):
+    if may_broadcast and is_small(table):
         return _join(rows, table, keys, how, null_safe)
-    if not rows.isStreaming and is_small(rows):
+    if may_broadcast and not rows.isStreaming and is_small(rows):
         wanted = _join(table, rows.select(keys).distinct(), keys, "left_semi", null_safe)
         return _join(rows, wanted, keys, how, null_safe)
     salts = (census or KeyCensus(rows)).salts(keys)
-    if not salts:
-        return _join(rows, table, keys, how, null_safe)
-    salted = _salt_rows(rows, keys, salts), _salt_table(table, rows.select(keys).schema, salts)
-    return _join(*salted, [*keys, "_salt"], how, null_safe)
+    if salts:
+        table = _salt_table(table, rows.select(keys).schema, salts)
+        rows, keys = _salt_rows(rows, keys, salts), [*keys, "_salt"]
+    return _join(rows, table if may_broadcast else table.hint("merge"), keys, how, null_safe)
 
 
 class RepeatedLookups:
