@@ -54,3 +54,18 @@ def union_of_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np
     """Merge the spans that touch or overlap. Starts and ends must both ascend."""
     gaps = starts[1:] > ends[:-1]
     return np.append(starts[:1], starts[1:][gaps]), np.append(ends[:-1][gaps], ends[-1:])
+
+
+def ranges_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, all in one array."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit numbers: the finisher of SplitMix64."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values

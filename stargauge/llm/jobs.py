@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.llm import warc
+from stargauge.llm.collocations import best_per_language, mine_collocations
+from stargauge.llm.context_mixing import fit_byte_model, score_bytes
 from stargauge.llm.decontamination import flag_contamination
 from stargauge.llm.frames import read_table, text_or_empty
 from stargauge.llm.line_templates import drop_recurring_lines
@@ -18,6 +20,7 @@ from stargauge.llm.sharding import ShardTree, assign_shards
 from stargauge.llm.simhash import near_duplicate_groups
 from stargauge.llm.substrings import remove_repeated_passages
 from stargauge.llm.token_store import read_documents, write_token_store
+from stargauge.llm.word_model import count_words, score_words
 from stargauge.sources.scratch import fresh_folder
 
 
@@ -135,5 +138,28 @@ def shard_documents(spark: SparkSession, data_dir: str, *, n_shards: int = 24) -
     return assign_shards(summaries, tree).withColumn("grown_shard", grown.shard_of("doc_id"))
 
 
+def top_collocations(spark: SparkSession, data_dir: str, *, per_lang: int = 2000) -> DataFrame:
+    """List each language's phrases whose words stand together most often beyond chance."""
+    return best_per_language(mine_collocations(read_table(spark, data_dir, "documents")), per_lang)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a word and a byte model from six sevenths of the documents, and score them all."""
+    held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
+    docs = _documents(spark, data_dir).withColumn("held_out", held_out)
+    train = docs.where("NOT held_out")
+    scored = score_words(score_bytes(docs, fit_byte_model(train)), count_words(train))
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

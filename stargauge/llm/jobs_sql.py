@@ -102,3 +102,49 @@ SELECT
     sha256(coalesce(text, '')) AS kept_sha256
 FROM docs LEFT JOIN kept USING (doc_id)
 """
+
+_FOLDED_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT
+        coalesce(lang, 'und') AS lang,
+        unnest(regexp_split_to_array({_FOLDED_TEXT}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest(range(1, 6)) AS width
+    FROM pieces
+), occurrences AS (
+    SELECT lang, width, unnest([
+        array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)
+    ]) AS phrase
+    FROM split
+), totals AS (
+    SELECT lang, count(*) AS n FROM occurrences WHERE width = 1 GROUP BY lang
+), frequent AS (
+    SELECT lang, width, phrase, count(*) AS a FROM occurrences GROUP BY ALL HAVING a >= 100
+), cuts AS (
+    SELECT lang, phrase, a, split(phrase, ' ') AS words, unnest(range(1, width)) AS k
+    FROM frequent own
+    WHERE NOT EXISTS (
+        FROM frequent longer
+        WHERE longer.lang = own.lang AND longer.width > own.width AND longer.a >= own.a
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+    )
+), weakest AS (
+    SELECT
+        cuts.lang, cuts.phrase, cuts.a, head.a AS l, rest.a AS r, n,
+        (1000 * cuts.a::HUGEINT * n // (head.a::HUGEINT * rest.a))::BIGINT AS score
+    FROM cuts
+    JOIN totals USING (lang)
+    JOIN frequent head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN frequent rest
+        ON rest.lang = cuts.lang AND rest.phrase = array_to_string(words[k + 1 :], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT
+    lang,
+    row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stargauge.llm.arrays import offsets_of
+from stargauge.llm.arrays import offsets_of, ranges_of, scramble
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -29,6 +30,38 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), offsets)
 
 
+def is_visible(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is something other than ASCII white space."""
+    return (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+
+
+def locate_runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where the runs of true values start and end, and which run is the first of each text."""
+    before, after = np.append(False, inside), np.append(inside, False)
+    edges = before != after
+    edges[offsets] = True
+    starts = np.flatnonzero(edges & after)
+    return starts, np.flatnonzero(edges & before), np.searchsorted(starts, offsets)
+
+
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes, which are read eight at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+    def hashed(places: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        left = stops - places
+        values = eights[places] & _FIRST_BYTES.take(left, mode="clip")
+        return scramble(scramble(values) + left.view(np.uint64))
+
+    hashes = hashed(starts, ends)
+    long = np.flatnonzero(ends - starts > 8)
+    further = (ends[long] - starts[long] - 1) // 8
+    places = np.repeat(starts[long], further) + 8 * ranges_of(np.ones_like(long), further)
+    tails = hashed(places, np.repeat(ends[long], further))
+    hashes[long] += np.add.reduceat(tails, offsets_of(further)[:-1])
+    return hashes
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 form of each text; empty for null."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -51,7 +84,12 @@ def binary_runs(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A column of type ``SPANS`` with one list per run."""
     spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), spans)
+    return lists_of(spans, offsets)
+
+
+def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    """A list column with one list per run of the values."""
+    return pa.ListArray.from_arrays(np.asarray(offsets, np.int32), values)
 
 
 def portions(texts: pa.Array, max_bytes: int) -> Iterator[slice]:

@@ -17,6 +17,8 @@ JOBS = [
     jobs.strip_boilerplate,
     jobs.repeated_passages,
     jobs.shard_documents,
+    jobs.top_collocations,
+    jobs.language_model_scores,
     corpus_pipeline.run,
 ]
 

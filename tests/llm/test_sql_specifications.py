@@ -7,7 +7,9 @@ from stargauge.llm import jobs, jobs_sql
 from tests.helpers import in_order, rows_of
 
 
-@pytest.mark.parametrize("name", ["archive_pages", "benchmark_overlap", "repeated_passages"])
+@pytest.mark.parametrize(
+    "name", ["archive_pages", "benchmark_overlap", "repeated_passages", "top_collocations"]
+)
 def test_job_equals_its_specification(spark, medium_dir, name):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark", "pages"):
