@@ -85,6 +85,15 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How much the action writes to shuffles, by the counter of a local session's executor."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = counter.getCount()
+    action()
+    return counter.getCount() - before
+
+
 def assert_recovers(spark: SparkSession, job: Callable[[], DataFrame]) -> None:
     """The job gives the same rows undisturbed, and with a part of its shuffles lost."""
     expected = rows_of(job())
