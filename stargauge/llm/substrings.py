@@ -1,61 +1,52 @@
 """Repeated passages, found by level-wise doubling (Karp, Miller and Rosenberg, 1972).
 
 A window can repeat only if the shorter windows in it do. Short seed windows are compared across
-the corpus first. Those that repeat, and no others, are joined into windows of twice the length,
-whose names are made from the names of their halves, and are compared again. The texts are not
-read between levels.
+the corpus first. Those that repeat, and no others, are extended to twice the length and compared
+again, until the wanted length is reached or no candidate survives.
 
-Windows count as equal if their 64-bit names are equal and an independent hash sends them to the
-same group. Groups have a bounded size, so the chance of a false match stays near 1e-13 per window
-however large the corpus is.
+A level first counts the names of its windows alone, combined before the shuffle, and then looks
+the windows up among the repeated names, with hot names salted. A window is a row of a few numbers,
+so the cost per word is the same for a corpus of any size. Words are removed only where windows
+agree in a 64-bit name and in a second hash of 32 bits.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil, inf
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from stargauge.llm.arrays import offsets_of, owners, run_heads, run_offsets
-from stargauge.llm.frames import text_or_empty, unwrap, workspace, wrap
-from stargauge.llm.texts import SPANS, as_bytes, portions, span_lists, split_words
-from stargauge.llm.window_blocks import BLOCKS, Windows, by_group, pack, unpack
-from stargauge.operators.lookup import lookup
+from stargauge.llm.arrays import run_heads
+from stargauge.llm.frames import small_batches, unwrap, workspace, wrap
+from stargauge.llm.word_windows import CUT, HashedWords, cut_windows, named_windows
+from stargauge.operators.lookup import KeyCensus, lookup
 from stargauge.sources.scratch import Scratch, materialize
 
-# What is known of a window: nothing yet, that it occurs again, or that it does so in a document
-# with a smaller id.
-_SINGLE, _REPEATED, _SEEN_EARLIER = range(3)
-_PORTION_BYTES = 3 << 20
-# The odd multipliers of XXH64.
-_PRIMES = np.array(
-    [
-        0x9E3779B185EBCA87,
-        0xC2B2AE3D27D4EB4F,
-        0x165667B19E3779F9,
-        0x85EBCA77C2B2AE63,
-        0x27D4EB2F165667C5,
-    ],
-    np.uint64,
-)
+_TEXT = ["doc_id", "variant"]
 
 
 @dataclass(frozen=True)
 class Doubling:
     """How the search is laid out. None of this changes what is removed.
 
-    The first level has windows of ``seed_words`` words; raise it where most of those repeat. One
-    task compares the windows of about ``group_bytes`` of text at a time.
+    The first level has windows of ``seed_words`` words; raise it where most of those repeat. Each
+    level works through the names in ``turns`` ranges, and its shuffles need the disk space of one.
     """
 
     seed_words: int = 4
-    group_bytes: int = 4 << 20
+    turns: int = 2
+
+    def __post_init__(self) -> None:
+        if min(self.seed_words, self.turns) < 1:
+            raise ValueError(f"seed_words and turns must be positive in {self}")
+
+    def lengths(self) -> Iterator[int]:
+        """The words of a window at each level."""
+        return (self.seed_words << level for level in count())
 
 
 def remove_repeated_passages(
@@ -64,8 +55,7 @@ def remove_repeated_passages(
     """Cut from ``text`` each word in a window that also occurs under a smaller ``doc_id``.
 
     Adds ``n_words`` (before the cut), ``n_removed`` and ``removed_spans`` in word positions. Words
-    are separated by ASCII white space, and each takes the white space after it along. Doubling
-    ends at ``window_words``, where the two halves overlap, or when no candidate survives.
+    are separated by ASCII white space, and each takes the white space after it along.
 
     A null text stays null, and a text shorter than a window stays whole. Rows that share an id
     are each judged against smaller ids only, so repeated rows get equal results. A row without an
@@ -74,25 +64,14 @@ def remove_repeated_passages(
     Texts of any length are taken whole, and an empty table gives an empty one. Other columns pass
     through, unless a result has their name.
     """
+    if window_words < 1:
+        raise ValueError("a window must have at least one word")
     rows = _with_variants(docs)
-    with workspace(docs.sparkSession), ExitStack() as storage:
-        *_, (length, repeats, groups) = _levels(rows, window_words, doubling, storage)
-        spans = materialize(_spans(repeats, groups, length, _SEEN_EARLIER))
-
-    marked = lookup(rows, spans, ["doc_id", "variant"])
-    marked = marked.withColumn("removed_spans", F.coalesce("spans", F.array()))
-    words = F.regexp_extract_all("row.text", F.lit(r"\s*+\S++\s*+"), 0)
-    marked = marked.withColumn("words", F.when(F.col("spans").isNotNull(), words))
-    gaps = (
-        "zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(size(words))),"
-        " (first, stop) -> concat_ws('', slice(words, int(first) + 1, int(stop - first))))"
-    )
-    results = {
-        "text": F.expr(f"if(spans IS NULL, row.text, concat_ws('', {gaps}))"),
-        "n_words": F.regexp_count(text_or_empty("row.text"), F.lit(r"\S+")).cast("long"),
-        "n_removed": F.expr("aggregate(removed_spans, 0L, (n, span) -> n + span.end - span.start)"),
-    }
-    return unwrap(marked.withColumns(results), *results, "removed_spans")
+    with workspace(docs.sparkSession) as scratch:
+        starts = _seen_earlier(_texts(rows), window_words, doubling, scratch)
+    marked = lookup(rows, starts, _TEXT, may_broadcast=False)
+    cut = marked.select("row", _cutter(window_words)("row.text", "starts").alias("cut"))
+    return unwrap(cut.select("row", "cut.*"), *CUT)
 
 
 def repeats_by_length(docs: DataFrame, doubling: Doubling = Doubling()) -> DataFrame:
@@ -102,12 +81,87 @@ def repeats_by_length(docs: DataFrame, doubling: Doubling = Doubling()) -> DataF
     that occur again, in itself or elsewhere. Repeated rows count once, rows without an id not at
     all.
     """
+
+    def with_repeated_halves(words: HashedWords, halves: np.ndarray) -> np.ndarray:
+        windows = words.windows(length)
+        if length == doubling.seed_words:
+            return windows
+        windows = windows[words.is_among(windows, halves)]
+        return windows[words.is_among(windows + length // 2, halves)]
+
     found = []
-    with workspace(docs.sparkSession), ExitStack() as storage:
-        for length, repeats, groups in _levels(_with_variants(docs), inf, doubling, storage):
-            spans = materialize(_spans(repeats, groups, length, _REPEATED))
-            found.append(spans.select("doc_id", F.lit(length).alias("window_words"), "spans"))
-    return reduce(DataFrame.unionByName, found)
+    texts = candidates = _texts(_with_variants(docs))
+    with workspace(docs.sparkSession) as scratch:
+        for length in doubling.lengths():
+            windows = named_windows(candidates, length, with_repeated_halves)
+            survivors = _survivors(windows.drop("check"), _repeated, doubling, scratch.keep)
+            candidates = _with_starts(texts, survivors)
+            spans = _cutter(length)("text", "starts")["removed_spans"].alias("spans")
+            level = candidates.select("doc_id", F.lit(length).alias("window_words"), spans)
+            found.append(materialize(level))
+            if survivors.isEmpty():
+                return reduce(DataFrame.unionByName, found)
+
+
+def _seen_earlier(texts: DataFrame, size: int, doubling: Doubling, scratch: Scratch) -> DataFrame:
+    """Per text, the ``starts`` of the windows of ``size`` words that a smaller id has too.
+
+    Each window takes one seed, by its words alone, from those that leave room to double (Schleimer
+    et al., 2003). Equal windows take the same seed, and neighbours mostly share theirs, so most
+    short windows never leave their task. The last level extends a seed to the windows that took it.
+    """
+    lengths = list(takewhile(size.__gt__, doubling.lengths()))
+
+    def seeds_of(words: HashedWords) -> np.ndarray:
+        return words.seeds(lengths[0], size - lengths[-1] + 1).take(words.windows(size))
+
+    def all_seeds(words: HashedWords, _) -> np.ndarray:
+        seeds = seeds_of(words)
+        return seeds[run_heads(seeds)]
+
+    def around(words: HashedWords, seeds: np.ndarray) -> np.ndarray:
+        windows = words.windows(size)
+        return windows[words.is_among(seeds_of(words), seeds)] if lengths else windows
+
+    candidates, choose = texts, all_seeds
+    for length in lengths:
+        windows = named_windows(candidates, length, choose).drop("check")
+        survivors = _survivors(windows, _repeated, doubling, scratch.keep)
+        if survivors.isEmpty():
+            return materialize(survivors)
+        candidates, choose = _with_starts(texts, survivors), lambda _, seeds: seeds
+    return _survivors(named_windows(candidates, size, around), _later, doubling, materialize)
+
+
+def _survivors(
+    windows: DataFrame, select: Callable, doubling: Doubling, keep: Callable
+) -> DataFrame:
+    """Per text, the ``starts`` of the windows that ``select`` keeps, one range of names at a time."""
+    spark, turns = windows.sparkSession, []
+    with Scratch(spark) as scratch:
+        with small_batches(spark):
+            windows = scratch.keep(windows)
+        census = KeyCensus(windows)
+        for turn in range(doubling.turns):
+            with Scratch(spark) as names:
+                some = windows.where(F.pmod("name", F.lit(doubling.turns)) == turn)
+                by_text = select(some, names, census).repartition(*_TEXT).groupBy(_TEXT)
+                turns.append(scratch.keep(by_text.agg(F.collect_list("start").alias("starts"))))
+        starts = F.flatten(F.collect_list("starts")).alias("starts")
+        return keep(reduce(DataFrame.union, turns).groupBy(_TEXT).agg(starts))
+
+
+def _repeated(windows: DataFrame, scratch: Scratch, census: KeyCensus) -> DataFrame:
+    names = scratch.keep(windows.groupBy("name").count().where("count > 1").select("name"))
+    return lookup(windows, names, "name", "left_semi", census=census, may_broadcast=False)
+
+
+def _later(windows: DataFrame, scratch: Scratch, census: KeyCensus) -> DataFrame:
+    key = ["name", "check"]
+    ids = windows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    shared = scratch.keep(ids.where("first < last").drop("last"))
+    found = lookup(windows, shared, key, "inner", census=census, may_broadcast=False)
+    return found.where("doc_id > first")
 
 
 def _with_variants(docs: DataFrame) -> DataFrame:
@@ -118,137 +172,20 @@ def _with_variants(docs: DataFrame) -> DataFrame:
     return rows.selectExpr("row", "doc_id", "if(count > 1, xxhash64(row.text) | 1, 0) AS variant")
 
 
-def _levels(
-    rows: DataFrame, max_words: float, doubling: Doubling, storage: ExitStack
-) -> Iterator[tuple[int, DataFrame, int]]:
-    """Each length in turn, with its repeated windows on their way to their documents.
-
-    ``storage`` holds the table of the latest level, which is freed once the next is written.
-    """
-    if min(max_words, doubling.seed_words) < 1:
-        raise ValueError("a window must have at least one word")
-    texts = rows.select("doc_id", "variant", "row.text").dropna()
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    groups = max(ceil(n_bytes / doubling.group_bytes), cores)
-
-    length = min(doubling.seed_words, max_words)
+def _texts(rows: DataFrame) -> DataFrame:
+    """Each text of each id once, without any ``starts`` yet."""
+    texts = rows.select(*_TEXT, "row.text").dropna()
     texts = texts.where("variant = 0").unionByName(texts.where("variant != 0").distinct())
-    candidates = _seeds(texts, groups, length)
-    while True:
-        with storage.pop_all():
-            scratch = storage.enter_context(Scratch(rows.sparkSession))
-            repeats = scratch.keep(_repeated(candidates, groups))
-        yield length, repeats, groups
-        if length == max_words or repeats.isEmpty():
-            return
-        shift = min(length, max_words - length)
-        candidates, length = _extended(repeats, groups, shift), length + shift
-
-
-def _seeds(texts: DataFrame, groups: int, length: int) -> DataFrame:
-    def windows_of(batch: pa.RecordBatch) -> pa.Table:
-        words = split_words(batch["text"])
-        hashes = np.fromiter(map(xxh64_intdigest, as_bytes(words.vocabulary)), np.uint64)
-        hashes, row = hashes.take(words.ids), owners(words.offsets)
-        starts = np.flatnonzero(np.arange(len(row)) + length <= words.offsets[1:].take(row))
-        names = np.zeros(len(starts), np.int64)
-        for word in range(length):
-            names, lots = _combine(names, hashes[word:].take(starts))
-        row = row.take(starts)
-        doc_id, variant = (batch[name].to_numpy().take(row) for name in ("doc_id", "variant"))
-        position, state = starts - words.offsets.take(row), np.full_like(starts, _SINGLE)
-        return _to_rivals(Windows(names, doc_id, variant, position, state), lots, groups)
-
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch["text"], _PORTION_BYTES):
-                yield from windows_of(batch[part]).to_batches()
-
-    # In a fixed order, so that a task that runs again sends each window the same way.
-    return texts.sortWithinPartitions("doc_id", "variant").mapInArrow(seed, BLOCKS)
-
-
-def _repeated(candidates: DataFrame, groups: int) -> DataFrame:
-    """Compare the candidates, and send those that repeat to the group of their document."""
-
-    def compare(blocks: pa.Table) -> pa.Table:
-        windows = unpack(blocks)
-        _mark_repeats(windows)
-        windows = _in_text_order(windows.take(np.flatnonzero(windows.state)))
-        return pack(windows, _combine(windows.doc_id, windows.variant)[1] % groups)
-
-    return by_group(candidates, groups).applyInArrow(compare, BLOCKS)
-
-
-def _extended(repeats: DataFrame, groups: int, shift: int) -> DataFrame:
-    """The windows that are ``shift`` words longer and consist of repeated windows only."""
-
-    def extend(blocks: pa.Table) -> pa.Table:
-        short = _in_text_order(unpack(blocks))
-        drift = short.position - np.arange(len(short.position))
-        run = np.cumsum(run_heads(short.doc_id, short.variant, drift))
-        starts = np.flatnonzero(run[:-shift] == run[shift:])
-        names, lots = _combine(short.name.take(starts), short.name.take(starts + shift))
-        long = short.take(starts)._replace(name=names, state=np.full_like(starts, _SINGLE))
-        return _to_rivals(long, lots, groups)
-
-    return by_group(repeats, groups).applyInArrow(extend, BLOCKS)
-
-
-def _spans(repeats: DataFrame, groups: int, length: int, min_state: int) -> DataFrame:
-    """Per text, the union of its windows that have reached ``min_state``."""
-
-    def unite(blocks: pa.Table) -> pa.Table:
-        windows = unpack(blocks)
-        # Equal windows of one text learn the verdict on the one that stood for them.
-        _mark_repeats(windows)
-        found = _in_text_order(windows.take(np.flatnonzero(windows.state >= min_state)))
-        gaps = np.cumsum(np.diff(found.position, prepend=0) > length)
-        bounds = run_offsets(found.doc_id, found.variant, gaps)
-        firsts, ends = found.take(bounds[:-1]), found.position[bounds[1:] - 1] + length
-        by_text = run_offsets(firsts.doc_id, firsts.variant)
-        texts, spans = firsts.take(by_text[:-1]), span_lists(firsts.position, ends, by_text)
-        return pa.table({"doc_id": texts.doc_id, "variant": texts.variant, "spans": spans})
-
-    schema = f"doc_id bigint, variant bigint, spans {SPANS}"
-    return by_group(repeats, groups).applyInArrow(unite, schema)
-
-
-def _to_rivals(windows: Windows, lots: np.ndarray, groups: int) -> pa.Table:
-    """Send windows, given in text order, to the groups where equal windows meet.
-
-    Of equal windows at hand only the first goes there. The others are known to repeat already,
-    and travel by their place, so that a passage in a third of all texts swamps no group.
-    """
-    followers = _mark_repeats(windows)
-    lots[followers] = _combine(windows.doc_id[followers], windows.position[followers])[1]
-    return pack(windows, lots % groups)
-
-
-def _mark_repeats(windows: Windows) -> np.ndarray:
-    """Raise the ``state`` of windows that share a name. Returns all but the first of each name."""
-    order = np.argsort(windows.name)
-    sizes = np.diff(run_offsets(windows.name.take(order)))
-    shared, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-
-    def over_name(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return np.repeat(combine.reduceat(values, offsets_of(sizes)[:-1]), sizes)
+    return texts.withColumn("starts", F.lit(None).cast("array<int>"))
 
-    is_later = windows.doc_id[shared] > over_name(np.minimum, windows.doc_id[shared])
-    is_later |= over_name(np.logical_or, ~is_later & (windows.state[shared] == _SEEN_EARLIER))
-    windows.state[shared] = np.where(is_later, _SEEN_EARLIER, _REPEATED)
-    return shared[shared > over_name(np.minimum, shared)]
 
+def _with_starts(texts: DataFrame, survivors: DataFrame) -> DataFrame:
+    return texts.drop("starts").join(survivors.hint("merge"), _TEXT)
 
-def _in_text_order(windows: Windows) -> Windows:
-    return windows.take(np.lexsort((windows.position, windows.variant, windows.doc_id)))
 
+def _cutter(length: int) -> Callable:
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in CUT.items()))
+    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        return cut_windows(texts, starts, length)
 
-def _combine(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes of each pair: a 64-bit name, and a 32-bit lot that picks a group."""
-    left, right = left.view(np.uint64), right.view(np.uint64)
-    name = left * _PRIMES[0] + right * _PRIMES[1]
-    name = (name ^ name >> 32) * _PRIMES[2]
-    lot = (left * _PRIMES[3] + right * _PRIMES[4]) >> 32
-    return (name ^ name >> 29).view(np.int64), lot.view(np.int64)
+    return cut

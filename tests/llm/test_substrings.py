@@ -5,12 +5,14 @@ from collections import Counter
 from hashlib import sha256
 from random import Random
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stargauge.llm import jobs
+from stargauge.llm import jobs, substrings
 from stargauge.llm.substrings import Doubling, remove_repeated_passages, repeats_by_length
-from stargauge.llm.window_blocks import BLOCKS, Windows, by_group, pack, unpack
+from stargauge.operators.lookup import KeyCensus
+from stargauge.sources.scratch import Scratch, materialize
+from tests.helpers import SEVERAL_TASKS_PER_STAGE, settings, shuffled_bytes
 from tests.llm.samples import documents, prose, read_rows, tally
 
 
@@ -37,7 +39,7 @@ def test_report_matches_brute_force(spark, corpus):
 
 @pytest.mark.parametrize(
     "size, doubling",
-    [(13, Doubling(1)), (11, Doubling(6, group_bytes=1000)), (1, Doubling())],
+    [(13, Doubling(1)), (11, Doubling(6, turns=3)), (1, Doubling())],
 )
 def test_any_window_and_layout_on_a_tiny_vocabulary(spark, without_broadcast, size, doubling):
     random = Random(size)
@@ -66,12 +68,24 @@ def test_doubling_goes_on_until_no_candidate_survives(spark):
     }
 
 
-def test_windows_reach_any_number_of_groups_as_plain_arrays_in_one_shuffle(spark, capsys):
-    windows = Windows(*np.arange(15).reshape(5, 3))
-    blocks = spark.createDataFrame(pack(windows, np.array([99_999, 7, 99_999])), BLOCKS)
-    moved = by_group(blocks, 100_000).applyInArrow(lambda group: group, BLOCKS)
-    moved.explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
-    arrived = moved.toArrow().sort_by("group")
-    assert arrived["doc_id"].to_pylist() == [[4], [3, 5]]
-    assert np.array_equal(unpack(arrived), windows.take([1, 0, 2]))
+def test_the_bytes_shuffled_per_word_stay_level_as_corpus_and_partitions_grow(spark):
+    def per_word(n_docs: int, partitions: int) -> float:
+        rows = [(i, f"{prose(i, 400)} {prose(-1, 20)}") for i in range(2, n_docs)]
+        docs = materialize(documents(spark, rows))
+        many = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
+        with settings(spark, many):
+            moved = shuffled_bytes(spark, lambda: remove_repeated_passages(docs, 13, Doubling(4, 1)))
+        return moved / (420 * n_docs)
+
+    small, large = per_word(250, 2), per_word(2000, 16)
+    assert large < 1.15 * small < 20
+
+
+def test_a_window_in_every_document_swamps_no_task(spark):
+    name = "if(id % 3 = 0, 7, id DIV 2) AS name"
+    windows = spark.range(0, 90_000, numPartitions=8).selectExpr("id AS doc_id", name, "0 AS check")
+    changes = {**SEVERAL_TASKS_PER_STAGE, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with Scratch(spark) as scratch, settings(spark, changes):
+        later = substrings._later(windows, scratch, KeyCensus(windows))
+        loads = later.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("name") == 7)).collect()
+    assert max(load for _, load in loads) < sum(load for _, load in loads) / 3
