@@ -4,22 +4,27 @@ A line descends by its token count and its leading tokens to a leaf. Tokens with
 variable from the start. The rest of the line is compared with the other lines of its cluster, token
 by token, and a field whose value is rare there is variable too. What stays is the template.
 
-The first cluster is the whole leaf. A line that gets no recurring template there is compared again
-with just the lines that share one of its rare values, and so on, so other lines cannot crowd a
-template out. Each step is an aggregation, so the result does not depend on the order of the lines.
+The first cluster is the whole leaf. So that other lines cannot crowd a template out, a line that
+gets none there descends by one of its fields into a single smaller cluster, to a fixed depth. The
+clusters of a level do not overlap, so the work grows linearly with the lines. Each step is an
+aggregation, so the result does not depend on their order.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.frames import doc_key, text_or_empty, unwrap, workspace, wrap
-from stargauge.operators.lookup import KeyCensus, lookup
+from stargauge.operators.lookup import lookup
 from stargauge.sources.scratch import Scratch, materialize
 
 _WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# Up to this many leaf hashes, a few megabytes, are broadcast. No other table ever is.
+_MAX_BROADCAST_LEAVES = 200_000
+_shuffled_lookup = partial(lookup, may_broadcast=False)
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,8 @@ class TemplateTree:
     - ``min_docs``: a template recurs if that many different ``doc_id`` have it.
     - ``leading_tokens``: the levels of the tree below the token count.
     - ``constant_share``: a field's value is constant if that share of the cluster's lines has it,
-      and at least ``min_docs`` lines. The lines with a rarer value can form a cluster of their own.
+      and at least ``min_docs`` lines.
+    - ``splits``: the levels of clusters below a leaf.
     - ``min_similarity`` and ``min_constants``: the share and the number of tokens that a template
       must keep. A line that would keep fewer matches only lines like itself.
     """
@@ -39,6 +45,7 @@ class TemplateTree:
     constant_share: float = 0.2
     min_similarity: float = 0.5
     min_constants: int = 4
+    splits: int = 2
 
 
 def drop_recurring_lines(
@@ -58,7 +65,7 @@ def drop_recurring_lines(
     if keep_first:
         recurring = recurring.where("NOT doc_key.doc_id <=> first_doc_id")
     drops = materialize(recurring.groupBy("doc_key").agg(F.collect_set("line").alias("drops")))
-    marked = lookup(wrap(docs, doc_key()), drops, "doc_key")
+    marked = _shuffled_lookup(wrap(docs, doc_key()), drops, "doc_key")
     marked = marked.withColumn("lines", F.split("row.text", "\n"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), drops), i -> lines[i])"
     results = {
@@ -77,18 +84,21 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     """
     with workspace(docs.sparkSession) as scratch:
         lines = scratch.keep(_parsed_lines(docs, tree))
-        leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_size"))
-        leaves = scratch.keep(leaves.where(F.col("leaf_size") >= tree.min_docs))
-        lines = lookup(lines, leaves, "leaf", "left_semi")
+        leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_docs)
+        leaves = scratch.keep(leaves.select("leaf"))
+        if leaves.count() <= _MAX_BROADCAST_LEAVES:
+            lines = lines.join(F.broadcast(leaves), "leaf", "left_semi")
+        else:
+            lines = _shuffled_lookup(lines, leaves, "leaf", "left_semi")
         lines = scratch.keep(lines.withColumn("variant", F.xxhash64("leaf", "fields")))
 
-        places = lines.select("doc_key", "line", "variant")
-        templates = _templates(scratch.keep(_variants(lines, tree)), places, tree, scratch)
-        verbatim = _recurring(places.withColumn("template", F.col("variant")), tree)
-        verbatim = scratch.keep(verbatim.withColumn("variant", F.col("template")))
-        verbatim = verbatim.join(templates, "variant", "left_anti")
-        recurring = scratch.keep(templates.unionByName(verbatim))
-        return materialize(lookup(places, recurring, "variant", "inner").drop("variant"))
+        templates = _templates(_variants(lines, tree), tree, scratch)
+        places = _shuffled_lookup(lines.select("doc_key", "line", "variant"), templates, "variant")
+        # A line without a template matches only lines like itself.
+        template = F.coalesce("template", "variant").alias("template")
+        places = scratch.keep(places.select("doc_key", "line", template))
+        recurring = scratch.keep(_recurring(places, tree))
+        return materialize(_shuffled_lookup(places, recurring, "template", "inner"))
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -119,84 +129,55 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _variants(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The different lines, each with the number of fields that a template of it must keep."""
+    """The different lines, with their ``cells`` (field and value) and how many are ``needed``."""
     variants = lines.groupBy("leaf", "variant", "n_tokens", "fields").agg(
         F.count("*").alias("n_lines"), F.max("n_masked").alias("n_masked")
     )
     enough = F.greatest(F.ceil(F.col("n_tokens") * tree.min_similarity), F.lit(tree.min_constants))
     needed = F.greatest(enough - tree.leading_tokens + F.col("n_masked"), F.lit(1))
-    variants = variants.select("leaf", "variant", "fields", "n_lines", needed.alias("needed"))
-    return variants.where(F.size("fields") >= F.col("needed"))
-
+    cells = F.expr("transform(fields, (value, field) -> shiftleft(field + 1L, 32) + value) AS cells")
+    return variants.where(F.size("fields") >= needed).select(
+        "variant", "leaf", "n_lines", needed.cast("int").alias("needed"), cells
+    )
 
-def _templates(
-    variants: DataFrame, places: DataFrame, tree: TemplateTree, scratch: Scratch
-) -> DataFrame:
-    """``variant, template, n_docs, first_doc_id``, from the first level at which a template recurs.
 
-    A cluster has less than ``constant_share`` of its parent's lines, so the levels are few.
-    """
-    members, matched = variants.withColumn("cluster", F.col("leaf")), None
-    census = KeyCensus(places)
-    while True:
+def _templates(variants: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
+    """``variant, template`` from the first level at which the line keeps enough fields."""
+    members, found = scratch.keep(variants).withColumn("cluster", F.col("leaf")), []
+    for _ in range(1 + tree.splits):
         compared = scratch.keep(_compared(members, tree, scratch))
-        proposed = compared.select("variant", "template").dropna().distinct()
-        recurring = _recurring(lookup(places, proposed, "variant", "inner", census=census), tree)
-        found = (
-            lookup(proposed, scratch.keep(recurring), "template", "inner")
-            .groupBy("variant")
-            .agg(F.min(F.struct("first_doc_id", "template", "n_docs")).alias("best"))
-            .select("variant", "best.template", "best.n_docs", "best.first_doc_id")
-        )
-        if matched is not None:
-            found = matched.unionByName(found.join(matched, "variant", "left_anti"))
-        matched = scratch.keep(found)
-
-        # A matched line opens no cluster, but still counts in those that other lines open.
-        below = compared.select("variant", F.explode("subclusters").alias("cluster"))
-        opened = below.join(matched, "variant", "left_anti").select("cluster").distinct()
-        opened = scratch.keep(opened)
-        if opened.isEmpty():
-            return matched
-        below = lookup(below, opened, "cluster", "left_semi")
-        members = scratch.keep(below.join(variants, "variant"))
+        found.append(compared.select("variant", "template").dropna())
+        members = compared.where("template IS NULL").drop("template")
+        if members.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
 
 
 def _compared(members: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
-    """Per cluster and ``variant``, its ``template`` there or null, and its ``subclusters``.
+    """The members that could have a template, with their ``template`` or their next ``cluster``.
 
-    A template that the cluster hides has a rarest value, and all its lines have that value. It must
-    leave room for the template's other fields, so only the rarest values of a line need following.
+    A hidden template has no more lines than the last of the line's ``needed`` commonest values.
+    Variable values are mostly commoner or rarer than that, so the line descends by the first field
+    whose value is just as common, and the other lines of its template do the same.
     """
-    cells = members.select("*", F.posexplode("fields").alias("field", "value"))
-    cell = F.xxhash64("leaf", "field", "value").alias("cell")
-    cells = cells.select("cluster", "variant", "n_lines", "needed", cell)
-    sizes = scratch.keep(members.groupBy("cluster").agg(F.sum("n_lines").alias("size")))
-    # Named after its lines, so that values that always stand together open one cluster.
-    support = cells.groupBy("cluster", "cell").agg(
-        F.sum("n_lines").alias("support"), F.bit_xor("variant").alias("subcluster")
-    )
+    # Every line has cell 0, so its support is the size of the cluster.
+    cells = members.selectExpr("* EXCEPT (cells)", "explode(array_append(cells, 0L)) AS cell")
+    support = cells.groupBy("cluster", "cell").agg(F.sum("n_lines").alias("support"))
     support = scratch.keep(support.where(F.col("support") >= tree.min_docs))
-    is_constant = F.col("support") >= F.col("size") * min(tree.constant_share, 1)
-    support = lookup(support, sizes, "cluster").withColumn("is_constant", is_constant)
-
-    rare = F.when(~F.col("is_constant"), F.struct("support", "subcluster"))
-    compared = (
-        lookup(cells, scratch.keep(support.drop("size")), ["cluster", "cell"], "inner")
-        .groupBy("cluster", "variant", "needed")
-        .agg(
-            (F.count("*") - F.col("needed")).cast("int").alias("n_spare"),
-            F.count_if("is_constant").alias("n_constants"),
-            F.bit_xor(F.when(F.col("is_constant"), F.col("cell"))).alias("template"),
-            F.sort_array(F.collect_list(rare)).alias("rare"),
-        )
+    ranked = (
+        _shuffled_lookup(cells, support, ["cluster", "cell"], "inner")
+        .groupBy("variant", "leaf", "n_lines", "needed", "cluster")
+        .agg(F.expr("sort_array(collect_list(struct(support, cell)), false) AS ranked"))
+        .where("size(ranked) > needed")
     )
-    rarest = F.array_distinct(F.slice("rare.subcluster", 1, F.col("n_spare") + 1))
-    return compared.where("n_spare >= 0").select(
-        "variant",
-        F.expr("if(n_constants >= needed, template, NULL) AS template"),
-        # The copies of one line need no cluster to be found equal.
-        F.array_except(rarest, F.array("variant")).alias("subclusters"),
+    is_constant = f"c.support >= ranked[0].support * {min(tree.constant_share, 1)}D"
+    ranked = ranked.withColumn("constants", F.expr(f"filter(ranked, c -> {is_constant}).cell"))
+    return ranked.selectExpr(
+        "* EXCEPT (cluster, ranked, constants)",
+        "array_remove(ranked.cell, 0L) AS cells",
+        "if(size(constants) > needed, xxhash64(leaf, sort_array(constants)), NULL) AS template",
+        "xxhash64(cluster, array_min(filter(ranked, c -> c.support = ranked[needed].support).cell))"
+        " AS cluster",
     )
 
 

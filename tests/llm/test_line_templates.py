@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter, defaultdict
+from math import ceil
+from random import Random
 
 import pytest
 
-from stargauge.llm import jobs
+from stargauge.llm import jobs, line_templates
 from stargauge.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_lines
 from tests.llm.samples import documents, prose, read_rows, tally
 
@@ -19,32 +21,41 @@ def parse(line: str) -> tuple[tuple, tuple, int]:
     return (len(tokens), *tokens[:2]), fields, tokens.count("<*>")
 
 
+def plain_templates(cluster: list[tuple], splits: int) -> dict[tuple, tuple]:
+    """The template of each parsed line that gets one in the cluster or below it."""
+    having = Counter(cell for _, fields, _ in cluster for cell in enumerate(fields))
+    templates, children = {}, defaultdict(list)
+    for line in cluster:
+        leaf, fields, n_masked = line
+        needed = max(4, ceil(leaf[0] / 2)) - 2 + n_masked
+        cells = [cell for cell in enumerate(fields) if having[cell] >= 5]
+        fixed = tuple(cell for cell in cells if having[cell] >= 0.2 * len(cluster))
+        if len(fixed) >= needed:
+            templates[line] = leaf, fixed
+        elif len(cells) >= needed and splits:
+            level = sorted(map(having.get, cells))[-needed]
+            children[min(cell for cell in cells if having[cell] == level)].append(line)
+    for child in children.values():
+        templates |= plain_templates(child, splits - 1)
+    return templates
+
+
 def plain_holders(lines: list[tuple]) -> dict[tuple, set]:
-    """For each parsed line, the ids that have its template. Every rare value opens a cluster."""
-    ids, leaves, matched = defaultdict(set), defaultdict(list), {}
-    for doc_id, line in lines:
-        ids[line] |= {doc_id} - {None} if line[0][0] else set()
+    """For each parsed line, the ids that have its template."""
+    leaves, templates, ids = defaultdict(list), {}, defaultdict(set)
+    for _, line in lines:
         leaves[line[0]].append(line)
-    clusters = list(leaves.values())
-    while clusters:
-        templates, below = defaultdict(set), set()
-        for cluster in clusters:
-            having = defaultdict(list)
-            for line in cluster:
-                for cell in enumerate(line[1]):
-                    having[cell].append(line)
-            needed = max(5, 0.2 * len(cluster))
-            below |= {tuple(some) for some in having.values() if 5 <= len(some) < needed}
-            for leaf, fields, n_masked in cluster:
-                fixed = tuple(cell for cell in enumerate(fields) if len(having[cell]) >= needed)
-                if 2 + len(fixed) - n_masked >= max(4, leaf[0] / 2):
-                    templates[leaf, fixed].add((leaf, fields, n_masked))
-        spread = [(set().union(*map(ids.get, some)), some) for some in templates.values()]
-        for holders, some in sorted(spread, key=lambda pair: min(pair[0], default=0)):
-            if len(holders) >= 5:
-                matched = dict.fromkeys(some, holders) | matched
-        clusters = [some for some in below if not matched.keys() >= set(some)]
-    return ids | matched
+    for leaf in leaves.values():
+        templates |= plain_templates(leaf, 2)
+    for doc_id, line in lines:
+        ids[templates.get(line, line)] |= {doc_id} - {None} if line[0][0] else set()
+    return {line: ids[templates.get(line, line)] for _, line in lines}
+
+
+def table_rows(seed: int, n_rows: int, width: int, n_values: int = 8) -> list[str]:
+    """Lines of a table whose fields are drawn from a few values."""
+    random, values = Random(seed), "red green blue black white pink grey brown".split()[:n_values]
+    return [" ".join(["row", "of", *random.choices(values, k=width)]) for _ in range(n_rows)]
 
 
 def plain_version(docs: list[tuple]) -> Counter:
@@ -136,3 +147,29 @@ def test_template_is_found_among_prose_that_has_each_of_its_words(spark):
         lines.append(" ".join(words))
     found = recurring_lines(documents(spark, enumerate(lines)))
     assert tally(found, "doc_key.doc_id") == {(i,): 1 for i in range(5)}
+
+
+def test_the_rows_of_a_table_share_no_template(spark):
+    docs = documents(spark, enumerate(table_rows(1, 300, 14) + table_rows(1, 500, 30)))
+    assert recurring_lines(docs).isEmpty()
+
+
+def test_random_tables_match_the_plain_version_without_any_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(line_templates, "_MAX_BROADCAST_LEAVES", 0)
+    shapes = [(900, 3, 8), (700, 4, 7), (800, 6, 6), (300, 9, 5), (1500, 12, 6), (200, 20, 2)]
+    docs = list(enumerate(row for shape in shapes for row in table_rows(2, *shape)))
+    expected = plain_version(docs)
+    assert {row[-1] for row in expected} == {0, 1}
+    assert tally(drop_recurring_lines(documents(spark, docs))) == expected
+
+
+def test_a_line_is_in_one_cluster_per_level(spark, monkeypatch):
+    memberships, compared = [], line_templates._compared
+
+    def record(members, *arguments):
+        memberships.append(members.count())
+        return compared(members, *arguments)
+
+    monkeypatch.setattr(line_templates, "_compared", record)
+    assert recurring_lines(documents(spark, enumerate(table_rows(3, 5000, 30)))).isEmpty()
+    assert len(memberships) == 3 and max(memberships) == 5000
