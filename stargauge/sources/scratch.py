@@ -56,7 +56,11 @@ class Scratch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as a scan of the written table."""
-        return write_table(rows, join(self._folder, uuid4().hex))
+        return write_table(rows, self.new_path())
+
+    def new_path(self) -> str:
+        """An unused place in the folder."""
+        return join(self._folder, uuid4().hex)
 
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from stargauge.models.cell_blocks import Limits
 from stargauge.models.factors import ResidualMatrix
 from stargauge.models.least_squares import FactorSettings
 from stargauge.operators.lookup import lookup
@@ -26,4 +27,4 @@ def test_a_salted_lookup_recovers(spark, without_broadcast):
 def test_a_factor_fit_with_hot_ids_recovers(spark):
     train = table(spark, "ratings", samples.planted_ratings(n_users=60, n_items=4))
     matrix, one_pass = ResidualMatrix.of(train), FactorSettings(2, passes=1)
-    assert_recovers(spark, lambda: matrix.factorize(one_pass, block_cells=60).parameters())
+    assert_recovers(spark, lambda: matrix.factorize(one_pass, Limits(60, vector_values=100)).parameters())
