@@ -1,20 +1,33 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, 2004).
 
 A labelling cuts a token sequence into segments. Label 0 marks a single token outside any entity.
-The dynamic programs advance through many sequences side by side, one position at a time.
+The dynamic programs over a full lattice advance through many sequences side by side, one position
+at a time. If label 0 and its transitions score zero, :meth:`SemiMarkovCrf.best_entities` finds the
+same labelling from just the few segments that score above their :meth:`SemiMarkovCrf.hurdles`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from heapq import heappop, heappush
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from stargauge.llm.arrays import owners, run_offsets, stable_sort
 
 _IMPOSSIBLE = -1e9
 _NEGLIGIBLE = 1e-4
+_COLUMN_BITS = 6
+
+
+def feature_columns(hashes: Sequence[np.ndarray], first_column: int) -> np.ndarray:
+    """The hashes as features, one row per column of a lattice. Each feature tells its column."""
+    features = np.stack(hashes)
+    features <<= _COLUMN_BITS
+    features |= np.arange(first_column, first_column + len(hashes))[:, None]
+    return features
 
 
 class Lattice(NamedTuple):
@@ -38,7 +51,8 @@ class Segments(NamedTuple):
     label: np.ndarray
 
 
-class SemiMarkovCrf(NamedTuple):
+@dataclass(frozen=True)
+class SemiMarkovCrf:
     """A row of ``weights`` per feature of the sorted ``vocabulary``, with a column per label.
 
     Further rows, one per column of the lattice's features, serve the values that are not listed.
@@ -51,7 +65,7 @@ class SemiMarkovCrf(NamedTuple):
 
     def decode(self, lattice: Lattice) -> Segments:
         """The best segmentation of every sequence, boundaries and labels chosen together."""
-        scores = self._scores(lattice, self._rows(lattice))
+        scores = self._scores(lattice, self._rows(lattice.features))
         entering, ending = self._forward(lattice, scores, np.max)
         begins, last = lattice.offsets[:-1], lattice.offsets[1:] - 1
         label, found = ending[last].argmax(axis=1), []
@@ -65,11 +79,64 @@ class SemiMarkovCrf(NamedTuple):
         found = np.hstack(found)
         return Segments(*found[:, np.argsort(found[0])])
 
-    def gradients(self, lattice: Lattice, truth: Segments) -> tuple[np.ndarray, np.ndarray]:
-        """The slopes of the negative log-likelihood of ``truth``, by weights and transitions."""
-        rows = self._rows(lattice)
-        surplus, by_transition = self._expectations(lattice, self._scores(lattice, rows))
-        surplus[truth.last, truth.last - truth.first, truth.label] -= 1
+    def score(self, features: np.ndarray) -> np.ndarray:
+        """By segment and label, the sum of the weights of some :func:`feature_columns`."""
+        total = np.zeros((features.shape[1], len(self.transitions)), self.weights.dtype)
+        for column in features:
+            total += self.weights.take(self._rows(column, column[:1] % 2**_COLUMN_BITS), axis=0)
+        return total
+
+    def columns(self) -> np.ndarray:
+        """The column that each row of the weights serves."""
+        unlisted = np.arange(len(self.weights) - len(self.vocabulary))
+        return np.append(self.vocabulary % 2**_COLUMN_BITS, unlisted)
+
+    def ceiling(self, columns: range) -> np.ndarray:
+        """By label, the most that any features in these columns can add to a score."""
+        column_of = self.columns()
+        return sum(self.weights[column_of == column].max(axis=0) for column in columns)
+
+    def hurdles(self) -> np.ndarray:
+        """By label, the score below which an entity loses to no entity, whatever stands beside it."""
+        return -self.transitions.max(axis=0) - self.transitions.max(axis=1)
+
+    def best_entities(self, entities: Segments, scores: np.ndarray) -> list[int]:
+        """Which of some entities, ascending by first token, the best labelling of one sequence has."""
+        moves, paths = self.transitions.tolist(), []
+        # A path is its score and the number of its last entity.
+        settled, running, adjacent, position = (0.0, -1), [], [], -1
+        for number, (first, last, label) in enumerate(zip(*(each.tolist() for each in entities))):
+            if first > position:
+                settled = max([settled, *(path for path, _ in adjacent)], key=itemgetter(0))
+                adjacent, position = [], first
+            while running and running[0][0] < first:
+                end, path, before = heappop(running)
+                if end == first - 1:
+                    adjacent.append((path, before))
+                else:
+                    settled = max(settled, path, key=itemgetter(0))
+            touching = ((value + moves[before][label], n) for (value, n), before in adjacent)
+            value, previous = max([settled, *touching], key=itemgetter(0))
+            heappush(running, (last, (value + float(scores[number]), number), label))
+            paths.append(previous)
+        ends = [settled, *(path for path, _ in adjacent), *(path for _, path, _ in running)]
+        chosen = [max(ends, key=itemgetter(0))[1]]
+        while chosen[-1] >= 0:
+            chosen.append(paths[chosen[-1]])
+        return chosen[-2::-1]
+
+    def gradients(
+        self, lattice: Lattice, truth: Segments, margin: float = 0.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The slopes of the negative log-likelihood of ``truth``, by weights and transitions.
+
+        True entities must win by ``margin``, which makes a miss cost more than a false alarm.
+        """
+        rows = self._rows(lattice.features)
+        scores, true = self._scores(lattice, rows), (truth.last, truth.last - truth.first, truth.label)
+        scores[true] -= margin * (truth.label > 0)
+        surplus, by_transition = self._expectations(lattice, scores)
+        surplus[true] -= 1
         follows = np.flatnonzero(~np.isin(truth.first, lattice.offsets))
         np.subtract.at(by_transition, (truth.label[follows - 1], truth.label[follows]), 1)
 
@@ -79,10 +146,22 @@ class SemiMarkovCrf(NamedTuple):
         np.add.at(by_weight, (rows[candidate], label[:, None]), surplus[candidate, label, None])
         return by_weight, by_transition
 
-    def _rows(self, lattice: Lattice) -> np.ndarray:
-        listed = pc.index_in(lattice.features.ravel(), pa.array(self.vocabulary, pa.int64()))
-        rows = listed.fill_null(-1).to_numpy().reshape(lattice.features.shape)
-        return np.where(rows >= 0, rows, len(self.vocabulary) + np.arange(rows.shape[1]))
+    def _rows(self, features: np.ndarray, columns: np.ndarray | None = None) -> np.ndarray:
+        listed, guesses = self._index
+        rows = guesses.take(_slots(features, len(guesses)))
+        unsure = np.nonzero(rows < 0)
+        rows[unsure] = np.searchsorted(self.vocabulary, features[unsure])
+        columns = np.arange(rows.shape[1]) if columns is None else columns
+        return np.where(listed.take(rows) == features, rows, len(self.vocabulary) + columns)
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray]:
+        """The vocabulary with a spare row, and the only row in each hash slot; -1 for several."""
+        guesses = np.full(8 << len(self.vocabulary).bit_length(), len(self.vocabulary), np.int32)
+        slots = _slots(self.vocabulary, len(guesses))
+        guesses[slots] = np.arange(len(slots))
+        guesses[slots[guesses[slots] != np.arange(len(slots))]] = -1
+        return np.append(self.vocabulary, -1), guesses
 
     def _scores(self, lattice: Lattice, rows: np.ndarray) -> np.ndarray:
         """The score of each segment, by last token, number of tokens before that, and label."""
@@ -126,6 +205,10 @@ class SemiMarkovCrf(NamedTuple):
         return segments, transitions
 
 
+def _slots(features: np.ndarray, n_slots: int) -> np.ndarray:
+    return (features * 0x5851F42D4C957F2D >> 65 - n_slots.bit_length()) & n_slots - 1
+
+
 def _by_position(lattice: Lattice) -> list[np.ndarray]:
     """The first tokens of all sequences, then the second ones, and so on."""
     positions = np.arange(lattice.offsets[-1]) - lattice.offsets[owners(lattice.offsets)]

@@ -1,8 +1,7 @@
 """Finding and masking personal data with fixed patterns and a semi-Markov CRF."""
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 from math import ceil
 
 import numpy as np
@@ -10,31 +9,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.arrays import owners
 from stargauge.llm.crf import Lattice, Segments, SemiMarkovCrf
 from stargauge.llm.frames import unwrap, wrap
 from stargauge.llm.pii_examples import LABELLED_SPANS
-from stargauge.llm.pii_features import candidates, stretches
+from stargauge.llm.pii_features import MAX_ENTITY_TOKENS, N_CLOSING, N_OPENING, N_WHOLE, Tokens
 from stargauge.llm.pii_patterns import KINDS, Span, base_spans, in_order
 from stargauge.llm.texts import as_bytes, portions
 from stargauge.sources.scratch import Scratch
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 256 << 10
+_TOKENS_AT_ONCE = 1 << 16
 _LATTICE_BYTES = 40_000
 _STEP_BYTES = 1500
-_LEARNING_RATE = 0.5
+_LEARNING_RATE = 1.0
+_MARGIN = 2.0
+# No feature has this value.
+_UNKNOWN = -2
+# A feature of one entity says as much as one of this many other tokens.
+_ENTITY_EVIDENCE = 12
+_BOUNDARY_COLUMNS = N_OPENING + N_CLOSING
+_WHOLE_COLUMNS = range(_BOUNDARY_COLUMNS, _BOUNDARY_COLUMNS + N_WHOLE)
+# A feature of a whole segment may speak against an entity freely, but only this much for it. The
+# boundaries alone then prove of most segments that they are none.
+_MAX_WHOLE_WEIGHT = 0.5
+# Far above the rounding error of a score.
+_SCORE_SLACK = 0.01
 _SPAN_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
 def fit_span_model(
-    examples: DataFrame, epochs: int = 3, max_features: int = 30_000, shard_examples: int = 1500
+    examples: DataFrame, epochs: int = 4, shard_examples: int = 3000
 ) -> SemiMarkovCrf:
     """Maximise the likelihood of ``text, spans`` rows by parameter mixing (McDonald et al., 2010).
 
     Examples should be short, such as sentences. In each epoch, every shard of about
-    ``shard_examples`` improves the model by AdaGrad, and the results are averaged. The model
-    lists the ``max_features`` commonest features of true segments. That bounds its size, and lets
-    it learn to distrust all others at once. Blank texts are skipped.
+    ``shard_examples`` improves the model by AdaGrad, and the changes are averaged. The model
+    lists every feature that recurs in entities or is common elsewhere, and learns one weight per
+    kind of feature for all others. Its size follows the examples. Blank texts are skipped.
     """
     with Scratch(examples.sparkSession) as scratch:
         examples = examples.where(F.col("text").rlike(r"\w")).select("text", "spans")
@@ -43,23 +54,24 @@ def fit_span_model(
         dealt = examples.withColumns({"lot": lot, "shard": F.pmod(lot, F.lit(n_shards))})
         shards = scratch.keep(dealt).repartitionById(n_shards, F.col("shard").cast("int"))
 
-        vocabulary = _commonest_features(shards, max_features)
-        n_rows = len(vocabulary) + candidates(["."]).lattice.features.shape[1]
-        n_labels = 1 + len(KINDS)
-        parameters = np.zeros((n_rows + n_labels, n_labels), np.float32)
-        for _ in range(epochs):
-            changes = _changes(shards.sortWithinPartitions("lot"), vocabulary, parameters)
-            sums = changes.groupBy("index").agg(F.sum("change").alias("change")).toArrow()
-            parameters.flat[sums["index"].to_numpy()] += sums["change"].to_numpy() / n_shards
-    return _as_model(vocabulary, parameters)
+        vocabulary = _recurring_features(shards)
+        n_rows, n_labels = len(vocabulary) + _WHOLE_COLUMNS.stop, 1 + len(KINDS)
+        # The parameters, and beside them the sums of their squared slopes.
+        state = np.zeros((2, n_rows + n_labels, n_labels), np.float32)
+        for rate in np.linspace(_LEARNING_RATE, 0, epochs, endpoint=False):
+            changes = _changes(shards.sortWithinPartitions("lot"), vocabulary, state, rate)
+            index, *means = changes.groupBy("index").avg("weight", "squares").toArrow().columns
+            state.reshape(2, -1)[:, index.to_numpy()] += np.array(means)
+    return _as_model(vocabulary, state[0].copy())
 
 
 def find_personal_data(docs: DataFrame, model: SemiMarkovCrf) -> DataFrame:
     """Add ``base_spans``, found by patterns, and ``spans``, those together with the model's.
 
-    A span is ``kind, start, end`` in code points. The model decodes every token of every text, and
-    adds only spans that overlap no base span. Null and empty texts have no spans. Every row is
-    judged alone, so ids and repeated rows do not matter, and nothing shuffles.
+    A span is ``kind, start, end`` in code points. The model's are the entities of the best
+    labelling of the whole text, except those that base spans cover already; so spans may overlap.
+    Null and empty texts have no spans. Every row is judged alone, so ids and repeated rows do not
+    matter, and nothing shuffles.
 
     Texts of any length are taken whole, and an empty table gives an empty one. Other columns pass
     through, unless a result has their name.
@@ -70,7 +82,7 @@ def find_personal_data(docs: DataFrame, model: SemiMarkovCrf) -> DataFrame:
         base, everything = [], []
         for part in portions(column, _PORTION_BYTES):
             texts = [text.decode(errors="replace") for text in as_bytes(column[part])]
-            for text, learned in zip(texts, _model_spans(texts, model)):
+            for text, learned in zip(texts, model_spans(texts, model)):
                 base.append(base_spans(text))
                 everything.append(_added(base[-1], learned))
         lists = [pa.array(spans, _SPAN_TYPE) for spans in (base, everything)]
@@ -99,34 +111,56 @@ def masked(text: Column | str = "text", spans: Column | str = "spans") -> Column
     return mask_all(text, spans)
 
 
-def _model_spans(texts: list[str], model: SemiMarkovCrf) -> list[list[Span]]:
-    places = [(row, part) for row, text in enumerate(texts) for part in stretches(text)]
-    places = [(row, part) for row, part in places if texts[row][part.start : part.end].strip()]
-    # A lattice takes as many steps as its longest excerpt, so those of like length go together.
-    places.sort(key=lambda place: place[1].end - place[1].start)
-    excerpts = [texts[row][part.start : part.end] for row, part in places]
-    found = []
-    for some in portions(pa.array(excerpts, pa.large_string()), _LATTICE_BYTES):
-        lattice, starts, ends = candidates(excerpts[some])
-        best = np.stack(model.decode(lattice), axis=1)
-        excerpt_of = some.start + owners(lattice.offsets)
-        for first, last, label in best[best[:, 2] > 0]:
-            row, part = places[excerpt_of[first]]
-            start, end = part.start + int(starts[first]), part.start + int(ends[last])
-            if start in part.core:
-                found.append((row, start, end, KINDS[label - 1]))
-    spans = [[] for _ in texts]
-    for row, start, end, kind in sorted(found):
-        if not spans[row] or spans[row][-1].end <= start:
-            spans[row].append(Span(kind, start, end))
+def model_spans(texts: list[str], model: SemiMarkovCrf) -> list[list[Span]]:
+    """The entities in the best labelling of each text.
+
+    Segments are scored a run of tokens at a time, and only those that could win are kept. One
+    dynamic program then chooses among them, so the runs have no effect on the result.
+    """
+    tokens, spans = Tokens(texts), [[] for _ in texts]
+    runs = np.array_split(np.arange(len(tokens)), 1 + len(tokens) // _TOKENS_AT_ONCE)
+    if len(tokens):
+        found = (_possible_entities(tokens, run, model) for run in runs)
+        first, last, label, scores = map(np.concatenate, zip(*found))
+        order, apart = np.argsort(first, kind="stable"), tokens.text_of[first]
+        entities = Segments((first + apart)[order], (last + apart)[order], label[order])
+        for n in order[model.best_entities(entities, scores[order])]:
+            start, end = int(tokens.starts[first[n]]), int(tokens.ends[last[n]])
+            spans[apart[n]].append(Span(KINDS[label[n] - 1], start, end))
     return spans
 
 
+def _possible_entities(tokens: Tokens, run: np.ndarray, model: SemiMarkovCrf) -> tuple:
+    """``first, last, label, score`` of the entities that end in a run and clear their hurdle.
+
+    No segment scores more than its closing, the best opening within reach, and the ceiling of the
+    features of whole segments. Only where that is enough are segments described as a whole.
+    """
+    hurdles = np.append(np.inf, model.hurdles()[1:] - _SCORE_SLACK).astype(np.float32)
+    before = np.arange(max(run[0] - MAX_ENTITY_TOKENS, 0), run[-1] + 1)
+    best, reach = model.score(tokens.opening(before)), 1
+    while reach < MAX_ENTITY_TOKENS:
+        best[reach:], reach = np.maximum(best[reach:], best[:-reach]), 2 * reach
+    bounds = best[-len(run) :] + model.score(tokens.closing(run))
+    hopeful = np.unique(np.nonzero(bounds > hurdles - model.ceiling(_WHOLE_COLUMNS))[0])
+
+    found = []
+    for some in np.array_split(run[hopeful], 1 + len(hopeful) * MAX_ENTITY_TOKENS // _TOKENS_AT_ONCE):
+        first, last = tokens.segments(some)
+        scores = model.score(tokens.features(first, last))
+        segment, label = np.nonzero(scores > hurdles)
+        found.append((first[segment], last[segment], label, scores[segment, label]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _added(base: list[Span], learned: list[Span]) -> list[Span]:
-    starts = [span.start for span in base]
-    reach = list(accumulate((span.end for span in base), max, initial=0))
-    clear = [span for span in learned if reach[bisect_left(starts, span.end)] <= span.start]
-    return in_order(base + clear)
+    starts, ends = [-1], [-1]
+    for span in base:
+        if span.start > ends[-1]:
+            starts.append(span.start)
+            ends.append(span.end)
+        ends[-1] = max(ends[-1], span.end)
+    return in_order(base + [s for s in learned if s.end > ends[bisect_right(starts, s.start) - 1]])
 
 
 def _as_model(vocabulary: np.ndarray, parameters: np.ndarray) -> SemiMarkovCrf:
@@ -134,42 +168,73 @@ def _as_model(vocabulary: np.ndarray, parameters: np.ndarray) -> SemiMarkovCrf:
     return SemiMarkovCrf(vocabulary, *np.split(parameters, [-parameters.shape[1]]))
 
 
-def _commonest_features(examples: DataFrame, limit: int) -> np.ndarray:
+def _recurring_features(examples: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in portions(batch["text"], _LATTICE_BYTES):
                 lattice, truth = _labelled_lattice(batch[some])
-                true_last = np.full(lattice.offsets[-1], -1)
-                true_last[truth.first] = truth.last
-                features = lattice.features[true_last[lattice.first] == lattice.last]
-                yield pa.record_batch(list(np.unique_counts(features)), ["feature", "n"])
+                yield pa.record_batch(list(_evidence(lattice, truth)), ["feature", "n"])
+
+    counts = examples.mapInArrow(count, "feature bigint, n double")
+    totals = counts.groupBy("feature").agg(F.sum("n").alias("n"))
+    return np.sort(totals.where(F.col("n") > _ENTITY_EVIDENCE).toArrow()["feature"])
 
-    counts = examples.mapInArrow(count, "feature bigint, n bigint")
-    totals = counts.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1")
-    return np.sort(totals.orderBy(F.desc("n"), "feature").limit(limit).toArrow()["feature"])
 
+def _evidence(lattice: Lattice, truth: Segments) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the true segments, and how much speaks for listing each."""
+    true_last, worth = np.full((2, lattice.offsets[-1]), -1)
+    true_last[truth.first], worth[truth.first] = truth.last, np.where(truth.label, _ENTITY_EVIDENCE, 1)
+    is_true = true_last[lattice.first] == lattice.last
+    features, places = np.unique(lattice.features[is_true].ravel(), return_inverse=True)
+    return features, np.bincount(places, worth[lattice.first[is_true]].repeat(_WHOLE_COLUMNS.stop))
 
-def _changes(shards: DataFrame, vocabulary: np.ndarray, start: np.ndarray) -> DataFrame:
+
+def _changes(
+    shards: DataFrame, vocabulary: np.ndarray, start: np.ndarray, rate: float
+) -> DataFrame:
     """By how much one pass over each partition moves the parameters."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, squares = start.copy(), np.full_like(start, 0.1)
-        model = _as_model(vocabulary, parameters)
-        for batch in batches:
-            for some in portions(batch["text"], _STEP_BYTES):
-                slope = np.vstack(model.gradients(*_labelled_lattice(batch[some])))
-                squares += slope**2
-                parameters -= _LEARNING_RATE * slope / np.sqrt(squares)
-        change = (parameters - start).ravel().astype(float)
-        yield pa.record_batch({"index": np.flatnonzero(change), "change": change[change != 0]})
+        changes = (_improved(start, vocabulary, batches, rate) - start).reshape(2, -1).astype(float)
+        index = np.flatnonzero(changes[0])
+        yield pa.record_batch([index, *changes[:, index]], ["index", "weight", "squares"])
 
-    return shards.mapInArrow(learn, "index bigint, change double")
+    return shards.mapInArrow(learn, "index bigint, weight double, squares double")
+
+
+def _improved(
+    start: np.ndarray, vocabulary: np.ndarray, batches: Iterator[pa.RecordBatch], rate: float
+) -> np.ndarray:
+    """One pass of AdaGrad. Tokens outside entities and unknown boundaries keep a score of zero.
+
+    Every other step hides either the features of whole segments or those of their boundaries, so
+    that both learn to tell plain text from entities on their own.
+    """
+    parameters, squares = state = start.copy()
+    model = _as_model(vocabulary, parameters)
+    limits = np.where(np.isin(model.columns(), _WHOLE_COLUMNS), _MAX_WHOLE_WEIGHT, np.inf)
+    limits = np.append(limits, np.full(len(model.transitions), _MAX_WHOLE_WEIGHT))
+    steps = (batch[some] for batch in batches for some in portions(batch["text"], _STEP_BYTES))
+    for number, examples in enumerate(steps):
+        lattice, truth = _labelled_lattice(examples)
+        if number % 4 == 1:
+            lattice = lattice._replace(features=lattice.features[:, :_BOUNDARY_COLUMNS])
+        elif number % 4 == 3:
+            lattice.features[:, :_BOUNDARY_COLUMNS] = _UNKNOWN
+        slopes = np.vstack(model.gradients(lattice, truth, _MARGIN))
+        slopes[:, 0] = slopes[len(model.weights)] = slopes[len(vocabulary) :][:_BOUNDARY_COLUMNS] = 0
+        rows, labels = np.divmod(np.flatnonzero(slopes != 0), slopes.shape[1])
+        squares[rows, labels] += slopes[rows, labels] ** 2
+        step = rate * slopes[rows, labels] / np.sqrt(squares[rows, labels] + 0.1)
+        parameters[rows, labels] = np.minimum(parameters[rows, labels] - step, limits[rows])
+    return state
 
 
 def _labelled_lattice(examples: pa.RecordBatch) -> tuple[Lattice, Segments]:
     """A labelled span that is no candidate segment cannot be learned, and counts as outside."""
-    lattice, starts, ends = candidates(examples["text"].to_pylist())
-    text_of = owners(lattice.offsets)[lattice.first]
+    split = Tokens(examples["text"].to_pylist())
+    lattice, starts, ends = split.lattice(), split.starts, split.ends
+    text_of = split.text_of[lattice.first]
     last, label = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for row, spans in enumerate(examples["spans"].to_pylist()):
         for span in spans or []:

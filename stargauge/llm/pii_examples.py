@@ -1,6 +1,7 @@
 """Training text for a corpus without labelled spans: invented values among the corpus's words."""
 
 import re
+from functools import partial
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.pii_patterns import Span, luhn_remainder
+from stargauge.llm.pii_words import WORD_LISTS
 from stargauge.sources.tables import small_table
 
 LABELLED_SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 # How each kind is written. The entity stands in «», # is a digit, (a|b) is a choice, and a name
-# in braces is filled in by `_Writer`.
+# in braces is one of `PARTS` or is filled in by `_Writer`.
 FORMS = {
     "email": [
         "«{word}(|.{word}|.##|_{word}|##|+{word})@(|{word}.|{word}#.){word}.(com|org|net|de|io)»",
@@ -24,31 +26,83 @@ FORMS = {
     ],
     "ip": [
         "«{octet}.{octet}.{octet}.{octet}»",
-        "«2001:0db8:{hex4}:{hex4}:{hex4}:{hex4}:{hex4}:{hex4}»",
+        "«(2001:0db8|{hex4}:{group}):{group}:{group}:{group}:{group}:{group}:{group}»",
+        "«(fe80|2001:db8|fd##|{hex4}:{group}|{hex4}:{group}:{group})::{groups}{group}»",
     ],
     "card": ["(|card |card: )«{card}»"],
     "phone": [
         "«+(#|##) (###) ###-####»",
-        "«+(#|##)( ### ### ####|-###-###-####| ## #### ####|##########)»",
-        "(|call |phone: |tel. )«(###) ###-####»",
-        "(|call |phone: |tel. )«(###-###-####|###.###.####)»",
-        "(call|phone:|tel.|mobile) «(### ### ####|0### #######|0# ## ## ## ##|##########)»",
+        "«+(#|##)( ### ### ####|-###-###-####| ## #### ####|##########| # ## ## ## ##)»",
+        "(|{phone_cue} )«((###) ###-####|(###)###-####|(0#) #### ####|(0##) #### ####)»",
+        "(|{phone_cue} )«(###-###-####|###.###.####|1-###-###-####|0# ## ## ## ##)»",
+        "{phone_cue} «(### ### ####|0### #######|0#### ######|0## #### ####|##########|###-####)»",
+        "{phone_cue} «(0##/#######|0###-#######|0## ########|0### ### ###|### ### ###)»",
     ],
     "id_number": [
-        "(|SSN |SSN: )«###-##-####»",
-        "(|IBAN |IBAN: )«(DE|FR|ES)##(##################| #### #### #### #### ##)»",
+        "(|{id_cue} )«###-##-####»",
+        "(|IBAN |IBAN: )«(DE|FR|ES|AT|CH)##(##################| #### #### #### ####(| ##| ####))»",
+        "(|IBAN |IBAN: )«(GB|NL|IE)##( {AA}{AA} #### ####(| ####) ##|{AA}{AA}##########(|####))»",
+        "{id_cue} «(#########|###########|{A}########|{A}#######|{AA}######{A}|{AA}#######)»",
+        "{id_cue} «(### ## ####|##-#######|########{A}|{AA} ## ## ## {A}|{A}###-####-####)»",
     ],
     "secret": [
-        "(password|passwd|secret|token|api_key)(=|: | = )«({hex}|{key}|{letters}|{Word}##)»",
-        '(password|secret|token|api_key)(=|: | = )"«({hex}|{key}|{letters})»"',
+        "{secret_cue}(=|: | = )«({hex}|{key}|{letters}|{Word}##)»",
+        "{secret_cue}(=|: | = )(\"«{token}»\"|'«{token}»')",
+        '"{secret_cue}": "«{token}»"',
+        "({secret_cue}(| is| was| to)|Bearer) «({token}|{Word}##(|##)|{word}#(|##)|{Word}#{Word})»",
         "«(AKIA{upper16}|AKIA{upper16}|ghp_{key}|ghp_{letters})»",
+        "«(sk-{key}|sk_live_{key}|xoxb-##########-{key}|AIza{key}|hf_{letters}|glpat-{key})»",
     ],
     "name": [
-        "(Mr.|Mrs.|Ms.|Dr.|Prof.|Mr|Dr|Herr|Frau|Mme|Sr.|Sra.) «{Word}(| {Word}| {Word})»",
-        "(Dear|my name is|My name is|Name:) «{Word} {Word}»",
+        "({Title}|{Title}.|{Title}(|.)|{title}.) «({Word}|{name}|{name})»",
+        "(Dear|Hello|Hi|Hello,|(my|her|his) name is|I am|I'm|named|called|signed|Attn) «{name}»",
+        "(Name|Contact|Author|From|To|Cc|Attn|Patient|Customer|Owner|Applicant|Signed): «{name}»",
+        "(Regards|Best regards|Sincerely|Yours (truly|faithfully)|Thanks|Cheers|Best wishes),"
+        "(\n|\n\n| )«{name}»",
+        "(written|signed|prepared|reviewed|posted|sent|submitted|Photo) by «{name}»",
+        "(|with |and |to |by |from |ask )«{known_name}»",
+        "«{known_name}»",
+    ],
+    "address": [
+        *["(||at |to |Address: )«{street}»"] * 2,
+        "(|at |to |Address: )«{street}(|, (Apt|Suite|Unit) {house}), {town}»",
+        "(|at |to |Adresse: )«{compound_street} {house}(|, (#####|####) {Word})»",
+        "(|at |to )«(#|##|###)(|,) (rue|avenue|boulevard|place) (|de |de la |des |du ){Word}"
+        "(| {Word})(|, ##### {Word})»",
+        "(|at |to )«(Calle|Avenida|Via|Rua|Plaza) (|de ){Word}(|,) {house}(|, ##### {Word})»",
+        "«(PO|P.O.) Box ##(|#|##)(|, {town})»",
+    ],
+    "birth_date": [
+        "(born|born:|born on|born on the|born in {Word} on) «{date}»",
+        "(b.|geboren am|né le|née le|nacido el|nacida el) «{date}»",
+        "(DOB|birthdate|birthday)(:|| is) «{date}»",
+        "(date of birth|birth date)(:|| is) «{date}»",
     ],
-    "address": ["«(#|##|###|####) {Word}(| {Word}) (Street|Avenue|Road|Lane|Drive|St|Ave|Rd)»"],
-    "birth_date": ["(born|born on|DOB:|date of birth:) «(19##-0#-1#|0#/1#/19##|1#.0#.19##)»"],
+}
+# Parts that several forms share.
+PARTS = {
+    "AA": "{A}{A}",
+    "groups": "(||{group}:|{group}:{group}:|{group}:{group}:{group}:)",
+    "token": "({hex}|{key}|{letters})",
+    "phone_cue": "((call|ring|text|reach)(| me| us| her| him)(| at| on)|dial"
+    "|(phone|tel|telephone|mobile|cell|fax|phone number|Telefon)(:|.|| is))",
+    "id_cue": "(SSN|social security|passport|tax ID|ID|licence|license|insurance|account|identity)"
+    "(| number| number| no.)(|:| is)",
+    "secret_cue": "(password|passwd|pwd|passphrase|secret|token|key|api_key|apikey|API key"
+    "|access_token|auth_token|secret_key|client_secret|DB_PASSWORD|private_key)",
+    "surname": "({Word}|{Word}|{Family}|{Family}|({A}. {Word}|{Word}-{Word}|O'{Word}|Mc{Word}))",
+    "known_name": "({Given} {surname}|{Given} {surname}|{Word} {Family})",
+    "name": "({Word} {Word}|{Word} {surname}|{known_name})",
+    "house": "(#|##|##|###|####|#(|#|##)({A}|a|b))",
+    "street": "{house} (||||North |West |South |East )({Word}|{Word}|{Word} {Word}|#th|##nd)"
+    " {Street}",
+    "compound_street": "({Word}(straße|straße|strasse|weg|gasse|platz|allee|str.|straat|gracht)"
+    "|{Word} (Straße|Allee))",
+    "town": "{Word}(|| {Word})(|, {AA} #####| {AA} #####| {A}(|{A})# #{AA})",
+    "day": "(#|1#|2#)",
+    "year": "(19##|20##)",
+    "date": "({year}-0#-1#|(0#|#)/(1#|#)/({year}|{year}|##)|(1#|#).(0#|#).{year}|1#-0#-{year}"
+    "|{day}(||th|st|nd|rd|.|th of) {Month} {year}|{Month} {day}(||th|st|nd|rd)(,|,|) {year})",
 }
 # Text that resembles personal data and is none.
 DECOYS = [
@@ -67,10 +121,19 @@ DECOYS = [
     "(Copyright|(c)|in) (19|20)## {Word}(| {Word})",
     "{word} at (at|{word}|{word} at|{word} {word} at) {word}",
     "{stutter}",
+    "({A}{Word}|{Word}{Word}|{word}{Word}|{stutter})",
+    "(|on |since |until |updated |published on |founded on |Date: |due ){date}",
+    "(the|in|of|from|at|by|with) {Word}(| {Word}| {Word} {Word})",
+    *["(|\n|. ){Plain}(| {Plain}| {Plain}| {Plain} {Plain})(||.)"] * 3,
+    "(|at |to |in ){house} {Word}(| {Word})",
+    "(Contact|From|To|Thanks|Hello|Name|Dear)(:|,|) {word} {word}",
+    "(model|flight|room|code|SKU) ({AA}####|{A}##|{A}###-##)",
+    "({word}::{word}|{word}:{word}|#:##|#:#)",
     "(the|a|your|my) (name|password|token|secret|key|dot)(| is| of|,|. {Word})",
 ]
 # The pieces of code, tables and other text that is not prose.
 CLUTTER = "({word}|{word}|{Word}|{WORD}|{word}_{word}|#|##|###|####|##{word}|{sign}|{sign}|{sign})"
+_KINDS_BY_VARIETY = [kind for kind, forms in FORMS.items() for _ in range(len(forms) + 2)]
 _COMMON_WORDS = (
     "the of and to in a is that it was for on are as with at be this from or by we you please"
     " contact me here more today write see about our new"
@@ -78,7 +141,7 @@ _COMMON_WORDS = (
 
 
 def invent_examples(
-    docs: DataFrame, n_examples: int = 6000, sample_docs: int = 200, seed: int = 0
+    docs: DataFrame, n_examples: int = 16_000, sample_docs: int = 200, seed: int = 0
 ) -> DataFrame:
     """``text, spans`` rows, each with a few invented entities and decoys among plain words.
 
@@ -103,6 +166,11 @@ class _Writer:
             "word": self._word,
             "Word": lambda: self._word().capitalize(),
             "WORD": lambda: self._word().upper(),
+            "Plain": lambda: random.choice([random.choice(words), self._word()]).capitalize(),
+            "A": lambda: random.choice(ascii_uppercase),
+            **{name: partial(random.choice, listed) for name, listed in WORD_LISTS.items()},
+            "title": lambda: random.choice(["mr", "mrs", "ms", "dr"]),
+            "group": lambda: self._characters(digits + "abcdef", random.choice([1, 2, 3, 4, 4, 4])),
             "sign": lambda: random.choice(punctuation + '()()..,"\n') * random.choice([1, 1, 1, 3]),
             "stutter": self._stutter,
             "octet": lambda: str(random.randrange(256)),
@@ -116,30 +184,39 @@ class _Writer:
         }
 
     def example(self) -> tuple[str, list[Span]]:
-        text, spans = self._prose(0), []
+        text, spans = self._prose(), []
+        text = self._random.choice([text, text[:1].upper() + text[1:]])
         for _ in range(self._random.randint(1, 2)):
-            kind = self._random.choice(list(FORMS)) if self._random.random() < 0.6 else None
+            kind = self._random.choice(_KINDS_BY_VARIETY) if self._random.random() < 0.6 else None
             phrase = self._fill(self._random.choice(FORMS.get(kind, DECOYS)))
             if kind:
                 start, end = phrase.index("«"), phrase.index("»") - 1
                 spans.append(Span(kind, len(text) + start, len(text) + end))
             ending = self._random.choice([" ", " ", " ", ", ", ". ", ".\n", "\n"])
-            text += re.sub("[«»]", "", phrase) + ending + self._prose(kind == "name")
+            text += re.sub("[«»]", "", phrase) + ending + self._prose()
         if self._random.random() < 0.4:
             text += self._fill(f"{CLUTTER}( |{{sign}}|{{sign}} )" * self._random.randint(1, 10))
         return text, spans
 
     def _fill(self, form: str) -> str:
         def choose(choice: re.Match) -> str:
-            return self._random.choice(choice[1].split("|")) if "|" in choice[1] else choice[0]
+            """Brackets without a choice are meant as they stand, and are set aside meanwhile."""
+            options = choice[1].split("|")
+            return self._random.choice(options) if options[1:] else f"⟨{choice[1]}⟩"
+
+        def fill(name: re.Match) -> str:
+            return self._fill(PARTS[name[1]]) if name[1] in PARTS else self._fillers[name[1]]()
 
-        form = re.sub(r"\(((?:[^()]|\(\w+\))*)\)", choose, form)
+        while "(" in form:
+            form = re.sub(r"\(([^()]*)\)", choose, form)
         form = re.sub("#", lambda _: self._random.choice(digits), form)
-        return re.sub(r"\{(\w+)\}", lambda name: self._fillers[name[1]](), form)
+        return re.sub(r"\{(\w+)\}", fill, form.replace("⟨", "(").replace("⟩", ")"))
 
-    def _prose(self, min_words: int) -> str:
+    def _prose(self) -> str:
+        """A few plain words. Half are unknown, so that no entity needs a familiar neighbour."""
         text = ""
-        for word in self._random.choices(self._words, k=self._random.randint(min_words, 4)):
+        for word in self._random.choices(self._words, k=self._random.randint(0, 4)):
+            word = self._random.choice([word, self._word()])
             text += word.capitalize() if text.endswith((". ", "\n")) else word
             text += self._random.choices([" ", ", ", ". ", ".\n"], [14, 2, 3, 1])[0]
         return text
@@ -150,6 +227,7 @@ class _Writer:
     def _stutter(self) -> str:
         """One word many times over, often one that spells out a sign of an email address."""
         word = self._random.choice(["at", "dot", self._random.choice(self._words)])
+        word = self._random.choice([word, word, word.capitalize()])
         return " ".join([word] * self._random.randint(3, 20))
 
     def _characters(self, alphabet: str, count: int) -> str:

@@ -1,155 +1,226 @@
-"""The stretches in which a text is decoded, and the features of its candidate segments."""
+"""The tokens of texts, and the features of the segments that could be personal data.
 
-import re
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
-from zlib import crc32
+A segment is described by how it opens, by how it closes, and as a whole. The first two depend on
+one token and its neighbours, so they are computed once per token and not once per segment.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 
-from stargauge.llm.arrays import offsets_of, owners
-from stargauge.llm.crf import Lattice
+from stargauge.llm.arrays import offsets_of, owners, ranges_of
+from stargauge.llm.crf import Lattice, feature_columns
 from stargauge.llm.pii_patterns import luhn_remainder
+from stargauge.llm.pii_words import WORD_LISTS
+from stargauge.llm.texts import hash_runs
 
 MAX_ENTITY_TOKENS = 16
+N_OPENING, N_CLOSING, N_WHOLE = 13, 8, 8
 
-_TOKEN = re.compile(r"\w+|\S|\n")
-_REST_OF_WORD = re.compile(r"\w*")
-_AFTER_WORD_CHARACTER = re.compile(r"(?<=\w)")
-_MAX_ENTITY_GAPS = 6
-_STRETCH_CHARS = 4000
-_OVERLAP_CHARS = 400
-_MULTIPLIER = 0x100000001B3
-
-
-class Stretch(NamedTuple):
-    """A part of a text to decode, which answers for the entities that start in ``core``."""
-
-    start: int
-    end: int
-    core: range
-
+_MAX_ENTITY_GAPS = 8
+# Blank places between two texts, so that no feature looks from one into the other.
+_MARGIN = 4
+# A longer token is known by its beginning, as keys with a fixed prefix are.
+_LONG_TOKEN, _PREFIX = 20, 4
+_SPACE, _LETTER, _SIGN = range(3)
+# Where a character adds to the packed counts of its token.
+_DIGIT, _UPPER, _NOT_HEX = 0, 21, 42
 
-class Candidates(NamedTuple):
-    """A lattice, and where each of its tokens starts and ends in its own text."""
 
-    lattice: Lattice
-    starts: np.ndarray
-    ends: np.ndarray
+class Tokens:
+    """The words, signs and line feeds of some texts, numbered through.
 
-
-def stretches(text: str) -> Iterator[Stretch]:
-    """The whole text. A long one comes in pieces that overlap, which bounds the memory needed.
-
-    No cut falls inside a word, so a long secret is never judged, or masked, by a part of it.
+    ``starts`` and ``ends`` count the code points of a token's own text.
     """
-    core = range(0)
-    while core.stop < len(text):
-        core = range(core.stop, _word_end(text, core.stop + _STRETCH_CHARS))
-        first = _word_start(text, max(core.start - _OVERLAP_CHARS, 0))
-        yield Stretch(first, _word_end(text, core.stop + _OVERLAP_CHARS), core)
-
-
-def _word_start(text: str, place: int) -> int:
-    while _AFTER_WORD_CHARACTER.match(text, place):
-        place -= 1
-    return place
-
-
-def _word_end(text: str, place: int) -> int:
-    return _REST_OF_WORD.match(text, min(place, len(text))).end()
-
-
-def candidates(texts: Sequence[str]) -> Candidates:
-    """All segments that could be an entity, described as a whole. No text may be blank."""
-    found = [list(_TOKEN.finditer(text)) for text in texts]
-    offsets = offsets_of([len(tokens) for tokens in found])
-    text_of = owners(offsets)
-    described = {token: _describe(token) for token in {m[0] for tokens in found for m in tokens}}
-    table = [(*token.span(), *described[token[0]]) for tokens in found for token in tokens]
-    starts, ends, word, shape, size, digits, is_word, is_large, is_at, is_dot = np.array(table).T
-    gap = (starts != np.roll(ends, 1)).astype(np.int64)
-
-    last, extent = np.divmod(np.arange(len(starts) * MAX_ENTITY_TOKENS), MAX_ENTITY_TOKENS)
-    first = last - extent
-    may_open = (is_word == 1) | np.isin(word, [crc32(b"+"), crc32(b"(")])
-    is_whole = may_open.take(first, mode="clip") & (is_word[last] == 1)
-    possible = (first >= offsets[text_of[last]]) & ((extent == 0) | is_whole)
-    first, last = first[possible], last[possible]
-
-    def total(values: np.ndarray) -> np.ndarray:
-        before = offsets_of(values)
-        return before[last + 1] - before[first]
-
-    def beside(values: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        inside = (tokens >= offsets[text_of[last]]) & (tokens < offsets[text_of[last] + 1])
-        return np.where(inside, values.take(tokens, mode="clip"), -1)
-
-    compact = total(gap) - gap[first] <= _MAX_ENTITY_GAPS
-    first, last = first[compact], last[compact]
-    extent, n_gaps, n_digits = last - first, total(gap) - gap[first], total(digits)
-    is_number = n_digits == total((ends - starts) * is_word)
-
-    outlines = [shape]
-    for _ in range(1, MAX_ENTITY_TOKENS):
-        outlines.append(_hash(np.roll(outlines[-1], 1), gap, shape))
-    outline = np.array(outlines)[extent, last]
-    passes_luhn = np.full(len(first), -1)
-    for i in np.flatnonzero(is_number & (n_digits >= 13) & (n_digits <= 19)):
-        number = texts[text_of[last[i]]][starts[first[i]] : ends[last[i]]]
-        passes_luhn[i] = luhn_remainder(number) == 0
-    # For each token, the nearest word before it.
-    earlier = np.append(-1, np.maximum.accumulate(np.where(is_word, np.arange(len(word)), -1)))
-    cue, outer_cue = beside(word, earlier[first]), beside(word, earlier[earlier[first].clip(0)])
-
-    features = [
-        (outline,),
-        (outline, cue),
-        (outline, total(is_large) > 0),
-        (extent, n_gaps),
-        (shape[first], shape[last], extent > 0),
-        (shape[last], size[last], extent > 0),
-        (is_number, n_digits.clip(0, 24)),
-        (passes_luhn,),
-        (total(is_at), total(is_dot), n_gaps),
-        (word[first],),
-        (word[last], shape[first]),
-        (cue,),
-        (outer_cue, cue),
-        (cue, beside(word, first - 1)),
-        (beside(shape, first - 1), gap[first]),
-        (beside(shape, last + 1), beside(gap, last + 1), beside(gap, last + 2) == 0),
-        (beside(word, last + 1), beside(word, last + 2) * (beside(is_word, last + 1) == 0)),
-    ]
-    hashed = [_hash(np.full(len(first), n + 1), *parts) for n, parts in enumerate(features)]
-    return Candidates(Lattice(offsets, first, last, np.stack(hashed, axis=1)), starts, ends)
-
-
-def _describe(token: str) -> tuple[int, ...]:
-    """Word, shape, size class, digits, and whether it is a word, above 255, an "at", a "dot"."""
-    digits = len(re.findall("[0-9]", token))
-    is_number, is_word = digits == len(token), token[0].isalnum() or token[0] == "_"
-    if is_number:
-        shape = "9" * min(digits, 20)
-    elif not is_word:
-        shape = token
-    else:
-        case = "AA" if token.isupper() and len(token) > 1 else "Aa" if token[0].isupper() else "aa"
-        shape = case + "9" * (digits > 0)
-    word = shape if is_number else token[:4] if len(token) >= 20 else token.lower()
-    return (
-        crc32(word.encode()),
-        crc32(shape.encode()),
-        min(len(token) // 4, 12),
-        digits,
-        is_word,
-        is_number and (digits > 3 or int(token) > 255),
-        word in ("@", "at"),
-        word in (".", "dot"),
-    )
+
+    def __init__(self, texts: Sequence[str]):
+        self._text = " ".join([*texts, ""])
+        points = np.frombuffer(self._text.encode("utf-32-le"), np.uint32).astype(np.intp)
+        kind, folded, counts = (table.take(points) for table in _character_tables(points))
+        continues = (kind[1:] == _LETTER) & (kind[:-1] == _LETTER)
+        starts = np.flatnonzero((kind != _SPACE) & ~np.append(False, continues))
+        ends = np.flatnonzero((kind != _SPACE) & ~np.append(continues, False)) + 1
+
+        text_starts = offsets_of([len(text) + 1 for text in texts])
+        self.offsets = np.searchsorted(starts, text_starts)
+        self.text_of = owners(self.offsets)
+        self._shift = text_starts.take(self.text_of)
+        self.starts, self.ends = starts - self._shift, ends - self._shift
+        self._places = np.arange(len(starts)) + _MARGIN * (self.text_of + 1)
+
+        def spread(values: np.ndarray, blank: int = 0) -> np.ndarray:
+            by_place = np.full(len(starts) + _MARGIN * (len(texts) + 1), blank, values.dtype)
+            by_place[self._places] = values
+            return by_place
+
+        sizes, is_word, sums = ends - starts, kind.take(starts) == _LETTER, offsets_of(counts)
+        sums = sums.take(ends) - sums.take(starts)
+        digits, uppers, not_hex = (sums >> shift & 2**21 - 1 for shift in (_DIGIT, _UPPER, _NOT_HEX))
+        is_number, is_capital = digits == sizes, counts.take(starts) >> _UPPER & 1
+        case = np.where(uppers > is_capital, 2 + (uppers + digits == sizes), is_capital)
+        shape = np.where(is_number, 20 + digits.clip(0, 20), 1 + case)
+        shape += ((digits > 0) & ~is_number) * (4 + 4 * (not_hex == 0))
+        shape = np.where(is_word, shape, 100 + points.take(starts))
+        word = hash_runs(folded, starts, np.where(sizes < _LONG_TOKEN, ends, starts + _PREFIX))
+        capitalised = np.flatnonzero(case == 1)
+        for number, listed in enumerate(_LISTED_WORDS):
+            shape[capitalised[np.isin(word.view(np.int64)[capitalised], listed)]] = 50 + number
+
+        self._word = spread(np.where(is_number, shape, word.view(np.int64)))
+        self._shape, self._is_word = spread(shape), spread(is_word, blank=True)
+        self._sizes, self._digits = spread(sizes * is_word), spread(digits)
+        self._gap = spread(starts != np.roll(ends, 1), blank=True)
+        self._outline = self._shape * 2 + self._gap
+        endings = _hash(*(folded.take(ends - back, mode="clip") for back in (1, 2, 3)))
+        self._ending = spread(endings * (is_capital & (sizes > 5)))
+        places = np.arange(len(self._word))
+        self._word_before = np.append(0, np.maximum.accumulate(places * self._is_word)[:-1])
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def segments(self, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last tokens of all candidate segments that end at the given tokens."""
+        last, extent = last.repeat(MAX_ENTITY_TOKENS), np.tile(range(MAX_ENTITY_TOKENS), len(last))
+        in_text = last - extent >= self.offsets[self.text_of[last]]
+        first, last = (last - extent)[in_text], last[in_text]
+        head, tail = self._places[first], self._places[last]
+        may_open = self._is_word[head] | np.isin(self._shape[head], [100 + ord(c) for c in "+("])
+        is_whole = (first == last) | may_open & self._is_word[tail]
+        first, last, head, tail = (each[is_whole] for each in (first, last, head, tail))
+        is_compact = _totals(head, tail, self._gap)[0] - self._gap[head] <= _MAX_ENTITY_GAPS
+        return first[is_compact], last[is_compact]
+
+    def lattice(self) -> Lattice:
+        """Every candidate segment with all its features. No text may be without a token."""
+        first, last = self.segments(np.arange(len(self)))
+        return Lattice(self.offsets, first, last, self.features(first, last).T)
+
+    def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A row per kind of feature, and a column per segment."""
+        return np.vstack([self.opening(first), self.closing(last), self._whole(first, last)])
+
+    def opening(self, tokens: np.ndarray) -> np.ndarray:
+        """The features of all segments that begin with these tokens."""
+        here = self._places.take(tokens)
+        word, shape, outline = (_beside(x, here) for x in (self._word, self._shape, self._outline))
+        nearest = self._word_before.take(here)
+        further = self._word_before.take(nearest)
+        cue, outer_cue = self._word.take(nearest), self._word.take(further)
+        own, ahead = shape(0), _hash(shape(0), outline(1), outline(2))
+        features = [
+            (word(0), own),
+            (own, self._size_class(here)),
+            (self._ending.take(here),),
+            (cue,),
+            (cue, own),
+            (cue, word(-1)),
+            (outer_cue, cue),
+            (outer_cue, own),
+            (self._word.take(self._word_before.take(further)),),
+            (shape(-1), outline(0)),
+            (ahead,),
+            (ahead, outline(3), outline(4)),
+            (np.where(self._is_word.take(here + 1), word(1), word(2)), own),
+        ]
+        return feature_columns([_hash(*parts) for parts in features], 0)
+
+    def closing(self, tokens: np.ndarray) -> np.ndarray:
+        """The features of all segments that end with these tokens."""
+        here = self._places.take(tokens)
+        word, shape, outline = (_beside(x, here) for x in (self._word, self._shape, self._outline))
+        own, behind = shape(0), _hash(outline(0), outline(-1))
+        features = [
+            (word(0), own),
+            (own, self._size_class(here)),
+            (behind, shape(-2)),
+            (behind, outline(-2), outline(-3), shape(-4)),
+            (self._word.take(self._word_before.take(here)), own),
+            (own, outline(1)),
+            (outline(1), self._gap.take(here + 2)),
+            (np.where(self._is_word.take(here + 1), word(1), _hash(word(1), shape(2), shape(3))),),
+        ]
+        return feature_columns([_hash(*parts) for parts in features], N_OPENING)
+
+    def _whole(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        head, tail, extent = self._places[first], self._places[last], last - first
+        n_gaps, n_digits, size = _totals(head, tail, self._gap, self._digits, self._sizes)
+        n_gaps, is_number = n_gaps - self._gap[head], n_digits == size
+        inside, bounds = ranges_of(head, extent + 1), offsets_of(extent + 1)
+        n_at, n_dot = (
+            np.diff(offsets_of(np.isin(self._word[inside], _hashes_of(*words)))[bounds])
+            for words in ((b"@", b"at"), (b".", b"dot"))
+        )
+        outline = self._shape[head]
+        for step in range(1, extent.max(initial=0) + 1):
+            longer = _hash(outline, self._outline.take(head + step, mode="clip"))
+            outline = np.where(step <= extent, longer, outline)
+
+        check = np.zeros(len(first), np.int64)
+        for i in np.flatnonzero(is_number & ((n_digits >= 13) & (n_digits <= 19) | (n_dot == 3))):
+            shift = self._shift[first[i]]
+            check[i] = _check(self._text[shift + self.starts[first[i]] : shift + self.ends[last[i]]])
+        features = [
+            (outline,),
+            (outline, self._word[self._word_before[head]]),
+            (extent, n_gaps),
+            (self._shape[head], self._shape[tail], extent > 0),
+            (is_number, n_digits.clip(0, 24)),
+            (size // 4, n_gaps > 0, n_digits > 0),
+            (check,),
+            (n_at, n_dot, n_gaps),
+        ]
+        return feature_columns([_hash(*parts) for parts in features], N_OPENING + N_CLOSING)
+
+    def _size_class(self, places: np.ndarray) -> np.ndarray:
+        return np.minimum(self._sizes.take(places) >> 2, 12)
+
+
+def _character_tables(points: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each code point that occurs: its kind, one byte for its lower case, and its counts."""
+    present = np.flatnonzero(np.bincount(points, minlength=1))
+    kind, folded, counts = (np.zeros(points.max(initial=0) + 1, t) for t in ("u1", "u1", "i8"))
+    for point in present.tolist():
+        char, lower = chr(point), ord(chr(point).lower()[0])
+        if char.isalnum() or char == "_":
+            kind[point] = _LETTER
+        elif char == "\n" or not char.isspace():
+            kind[point] = _SIGN
+        folded[point] = lower if lower < 128 else 128 + lower % 128
+        is_digit, is_hex = char in "0123456789", char in "0123456789abcdefABCDEF"
+        counts[point] = is_digit << _DIGIT | char.isupper() << _UPPER | (not is_hex) << _NOT_HEX
+    return kind, folded, counts
+
+
+def _check(number: str) -> int:
+    """Whether a dotted number could be a network address, or a long one a card number."""
+    parts = number.split(".")
+    if len(parts) == 4:
+        return 1 + all(part.isdigit() and len(part) <= 3 and int(part) <= 255 for part in parts)
+    return 3 + (luhn_remainder(number) == 0)
+
+
+def _beside(values: np.ndarray, places: np.ndarray):
+    return lambda step: values.take(places + step)
+
+
+def _totals(heads: np.ndarray, tails: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    inside, bounds = ranges_of(heads, tails - heads + 1), offsets_of(tails - heads + 1)
+    return [np.diff(offsets_of(column.take(inside))[bounds]) for column in columns]
+
+
+def _hashes_of(*words: bytes) -> np.ndarray:
+    bounds = offsets_of([len(word) for word in words])
+    return hash_runs(np.frombuffer(b"".join(words), np.uint8), bounds[:-1], bounds[1:]).view("i8")
 
 
 def _hash(value: np.ndarray, *parts: np.ndarray) -> np.ndarray:
+    value = value.astype(np.int64, copy=False)
     for part in parts:
-        value = (value ^ value >> 29) * _MULTIPLIER + part
+        value = value * 0x5851F42D4C957F2D + part
     return value
+
+
+_LISTED_WORDS = [
+    _hashes_of(*(word.lower().encode("latin-1") for word in words)) for words in WORD_LISTS.values()
+]

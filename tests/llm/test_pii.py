@@ -10,13 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stargauge.llm import jobs
-from stargauge.llm.arrays import owners
+from stargauge.llm import jobs, pii
 from stargauge.llm.crf import Lattice, Segments, SemiMarkovCrf
-from stargauge.llm.pii import find_personal_data, fit_span_model, masked
+from stargauge.llm.pii import find_personal_data, fit_span_model, masked, model_spans
 from stargauge.llm.pii_examples import invent_examples
-from stargauge.llm.pii_features import candidates, stretches
+from stargauge.llm.pii_features import Tokens
 from stargauge.llm.pii_patterns import KINDS, base_spans
+from tests.llm.pii_sentences import SENTENCES, labelled
 from tests.llm.samples import documents, prose, read_rows
 
 PATTERNS = {
@@ -56,31 +56,49 @@ def test_linear_matching_equals_the_plain_patterns(text):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from([" ", "7", "key", "é" * 45, "x" * 5000, "a1 " * 900, "-" * 60])))
-def test_stretches_cover_every_character_once_and_cut_no_word(parts):
-    text = "".join(parts)
-    found = list(stretches(text))
-    covered = [place for stretch in found for place in stretch.core]
-    assert covered == list(range(len(text)))
-    for start, end, core in found:
-        assert start <= core.start < core.stop <= end
-        for edge in (start, core.start, core.stop, end):
-            assert not re.fullmatch(r"\w\w", text[max(edge - 1, 0) : edge + 1])
-
-
-def test_no_entity_is_lost_that_decoding_a_text_in_one_piece_finds(spark, model):
+@given(st.lists(st.text(" \n\t7aZ_é٣-😀\x00"), min_size=1))
+def test_tokens_are_words_signs_and_line_feeds(texts):
+    tokens = Tokens(texts)
+    expected = [(n, *m.span()) for n, text in enumerate(texts) for m in re.finditer(r"\w+|\S|\n", text)]
+    assert list(zip(tokens.text_of, tokens.starts, tokens.ends)) == expected
+
+
+@pytest.mark.parametrize("tokens_at_once", [97, 1 << 16])
+def test_pruning_gives_the_entities_of_a_full_decode_and_no_others(
+    spark, model, monkeypatch, tokens_at_once
+):
     unseen = invent_examples(documents(spark, [(1, prose(9, 100))]), 500, seed=2)
     texts = [f"{prose(3, 20)} {row.text} {prose(3, 20)} " for row in unseen.collect()]
-    texts.append("".join(texts[:100]))
-    lattice, starts, ends = candidates(texts)
-    text_of = owners(lattice.offsets)
-    entities = [segment for segment in zip(*model.decode(lattice)) if segment[2]]
-    rows = sorted(find_personal_data(documents(spark, enumerate(texts)), model).collect())
-    assert len(entities) > 400
-    for first, last, label in entities:
-        row, start, end = rows[text_of[first]], starts[first], ends[last]
-        is_taken = any(span.start < end and start < span.end for span in row.base_spans)
-        assert is_taken or (KINDS[label - 1], start, end) in row.spans
+    texts += ["".join(texts[:100]), *(labelled(line)[0] for _, line in SENTENCES)]
+    tokens, expected = Tokens(texts), [[] for _ in texts]
+    for first, last, label in zip(*model.decode(tokens.lattice())):
+        span = KINDS[label - 1], tokens.starts[first], tokens.ends[last]
+        expected[tokens.text_of[first]] += [span] * bool(label)
+    monkeypatch.setattr(pii, "_TOKENS_AT_ONCE", tokens_at_once)
+    assert sum(map(len, expected)) > 400 and model_spans(texts, model) == expected
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_choosing_among_few_entities_equals_decoding_the_lattice(seed):
+    random = np.random.default_rng(seed)
+    first, last = np.array([(a, b) for a in range(30) for b in range(a, min(a + 3, 30))]).T
+    weights, moves = random.normal(-1, 2, (len(first) + 1, 3)), random.normal(0, 2, (3, 3))
+    weights[:, 0] = moves[0] = moves[:, 0] = 0
+    crf = SemiMarkovCrf(np.arange(len(first)), weights, moves)
+    full = crf.decode(Lattice(np.array([0, 30]), first, last, crf.vocabulary[:, None]))
+    segment, label = np.nonzero(weights[:-1, 1:] > crf.hurdles()[1:])
+    few = Segments(first[segment], last[segment], label + 1)
+    chosen = crf.best_entities(few, weights[segment, label + 1])
+    assert np.array(few).T[chosen].tolist() == np.array(full).T[full.label > 0].tolist()
+
+
+def test_recall_on_sentences_written_by_hand(model):
+    texts, places = zip(*(labelled(line) for _, line in SENTENCES))
+    found = Counter()
+    for (kind, _), text, place, spans in zip(SENTENCES, texts, places, model_spans(texts, model)):
+        found[kind] += (kind, *place) in spans + base_spans(text)
+    recall = {kind: found[kind] / n for kind, n in Counter(kind for kind, _ in SENTENCES).items()}
+    assert len(recall) == len(KINDS) and min(recall.values()) >= 0.9, recall
 
 
 def test_cue_words_count_in_any_case(spark, model):
@@ -143,6 +161,7 @@ def test_masking_in_short_and_very_long_texts(spark, model):
         ("😀 call (202) 555-0147, or a@example.org", "😀 call <phone>, or <email>"),
         ("host 1.2.3.4@example.org is down", "host <email> is down"),
         (f"set API_KEY={'qWeRtZuI' * 9} to log in", "set API_KEY=<secret> to log in"),
+        ("set api_key=Zx9q4111111111111111AbCdEfGh now", "set api_key=<secret> now"),
         ("version 2.10.3 of 2021-03-14 costs $1,200",) * 2,
         ("and 123-45-6789 with " * 3000, "and <id_number> with " * 3000),
         (None, None),
