@@ -126,8 +126,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, data_dir: str, *, n_shards: int = 24) -> DataFrame:
     """Place each document on a shard by its id, and show where it would lie with one more."""
-    tree = ShardTree.regular(n_shards)
-    grown = tree.extended(ShardTree.regular(n_shards + 1).shards[-1])
+    tree, grown = ShardTree.regular(n_shards), ShardTree.regular(n_shards + 1)
     text = text_or_empty().cast("binary")
     summaries = _documents(spark, data_dir).select(
         "doc_id",

@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 from stargauge.llm.frames import unwrap, wrap
 from stargauge.operators.ordering import number_rows
 
-_LEVELS = ("region", "rack", "shard")
-_CHILDREN = "array<array<struct<label: string, weight: double, node: int>>>"
+_CHILDREN = "array<array<struct<label: string, weight: double, node: int, is_full: boolean>>>"
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,16 @@ class ShardTree:
     at a rate of its weight, and the earliest wins (the straws of Weil et al., 2006). Shares follow
     the weights. A child's draw does not depend on its siblings, so a change of weight moves rows
     only into or out of the subtrees whose weights changed.
+
+    ``vacancies`` are places for future shards. They weigh and draw like shards but take no rows, so
+    filling one changes no draw, and moves rows only into itself. In a region that has some, a
+    shard's time is the region's plus what its rack and it lag behind their earliest siblings. As
+    exponential times have no memory, shares still follow the weights.
     """
 
     shards: Sequence[Shard]
     seed: int = 0
+    vacancies: Sequence[Shard] = ()
 
     def __post_init__(self) -> None:
         weights = [shard.weight for shard in self.shards]
@@ -48,9 +54,14 @@ class ShardTree:
 
     @classmethod
     def regular(cls, n_shards: int, racks: int = 3, rack_size: int = 4) -> "ShardTree":
-        """Equal shards from 0 that fill one rack after another, ``racks`` to a region."""
-        places = (divmod(number // rack_size, racks) for number in range(n_shards))
-        return cls([Shard(n, f"region-{a}", f"rack-{b}") for n, (a, b) in enumerate(places)])
+        """Equal shards from 0 that fill one rack after another, ``racks`` to a region.
+
+        The rest of the last region is vacant, so one more shard takes rows only into itself.
+        """
+        n_places = ceil(n_shards / (racks * rack_size)) * racks * rack_size
+        places = (divmod(number // rack_size, racks) for number in range(n_places))
+        shards = [Shard(n, f"region-{a}", f"rack-{b}") for n, (a, b) in enumerate(places)]
+        return cls(shards[:n_shards], vacancies=shards[n_shards:])
 
     def extended(self, *shards: Shard) -> "ShardTree":
         """Add shards, in any racks, so that rows move into the new shards and nowhere else.
@@ -70,26 +81,51 @@ class ShardTree:
             time = -F.log((bits + 0.5) / 2.0**52) / child["weight"]
             return F.struct(time.alias("time"), child["node"].alias("node"))
 
-        children, node = F.from_json(F.lit(json.dumps(self._children())), _CHILDREN), F.lit(0)
-        for _ in _LEVELS:
-            node = F.array_min(F.transform(F.get(children, node), draw))["node"]
-        return node
+        def earliest(siblings: Column) -> Column:
+            return F.array_min(F.transform(siblings, draw))
+
+        def below(parent: Column) -> Column:
+            return F.get(children, parent["node"])
+
+        def winner(parent: Column) -> Column:
+            return parent.withField("node", earliest(below(parent))["node"])
+
+        def lagging(parent: Column, some: Column) -> Column:
+            def lag(child: Column) -> Column:
+                return child["time"] - earliest(below(parent))["time"]
+
+            drawn = F.transform(some, draw)
+            return F.transform(drawn, lambda c: c.withField("time", parent["time"] + lag(c)))
+
+        def full(nodes: Column, wanted: bool = True) -> Column:
+            return F.filter(nodes, lambda child: child["is_full"] == wanted)
+
+        children = F.from_json(F.lit(json.dumps(self._children())), _CHILDREN)
+        finalists = F.array_compact(F.array(earliest(full(children[0]))))
+        finalists = F.transform(F.transform(finalists, winner), winner)
+        if self.vacancies:
+            regions = F.transform(full(children[0], False), draw)
+            racks = F.flatten(F.transform(regions, lambda region: lagging(region, below(region))))
+            shards = F.flatten(F.transform(racks, lambda rack: lagging(rack, full(below(rack)))))
+            finalists = F.concat(finalists, shards)
+        return F.array_min(finalists)["node"]
 
     def _children(self) -> list[list[dict]]:
         """The children of every inner node, the root first. A leaf's ``node`` is its number."""
-        weights = defaultdict(lambda: defaultdict(float))
-        for shard in self.shards:
+        weights, with_room = defaultdict(lambda: defaultdict(float)), set()
+        for place, shard in enumerate([*self.shards, *self.vacancies]):
             path = ((shard.region, shard.generation), shard.rack, shard.number)
             for depth in range(len(path) if shard.weight else 0):
                 weights[path[:depth]][path[: depth + 1]] += shard.weight
+                if place >= len(self.shards):
+                    with_room.add(path[: depth + 1])
         numbers = {path: number for number, path in enumerate(weights)}
-        return [
-            [
-                {"label": json.dumps(path), "weight": weight, "node": numbers.get(path, path[-1])}
-                for path, weight in children.items()
-            ]
-            for children in weights.values()
-        ]
+
+        def describe(path: tuple, weight: float) -> dict:
+            node, is_full = numbers.get(path, path[-1]), path not in with_room
+            return {"label": json.dumps(path), "weight": weight, "node": node, "is_full": is_full}
+
+        return [[describe(*child) for child in children.items()] for children in weights.values()]
 
 
 def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id") -> DataFrame:

@@ -1,14 +1,19 @@
 """Shares follow the weights, and changes move as few rows as they promise."""
 
+import json
 from collections import Counter
 from dataclasses import replace
+from functools import cache
+from itertools import pairwise
+from math import log
 from zlib import crc32
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from stargauge.llm import jobs
 from stargauge.llm.sharding import Shard, ShardTree
-from tests.llm.samples import read_rows
+from tests.llm.samples import read_rows, tally
 
 N_KEYS = 48_000
 
@@ -57,3 +62,44 @@ def test_a_shard_without_weight_is_drained(spark):
     assert moves(spark, tree, tree) == {(9, 9): N_KEYS}
     with pytest.raises(ValueError):
         ShardTree(tree.shards[:1])
+
+
+@cache
+def plain_draw(key: int, first: int, size: int) -> float:
+    """The time of the region (12 shards), rack (4) or shard that begins with shard ``first``."""
+    path = [[f"region-{first // 12}", 0], f"rack-{first % 12 // 4}", first][: {12: 1, 4: 2, 1: 3}[size]]
+    digest = 42
+    for part in (bytes(4), json.dumps(path).encode(), key.to_bytes(8, "little", signed=True)):
+        digest = xxh64_intdigest(part, digest)
+    return -log(((digest >> 12) + 0.5) / 2**52) / size
+
+
+def plain_shard(key: int, n_shards: int) -> int:
+    def time(shard: int) -> float:
+        total = plain_draw(key, shard // 12 * 12, 12)
+        for outer, size in ((12, 4), (4, 1)):
+            first = shard // outer * outer
+            siblings = [plain_draw(key, other, size) for other in range(first, first + outer, size)]
+            total += plain_draw(key, shard // size * size, size) - min(siblings)
+        return total
+
+    return min(range(n_shards), key=time)
+
+
+def test_every_count_matches_a_plain_descent_and_grows_only_into_the_new_shard(spark):
+    counts = range(1, 42)
+    shards = [ShardTree.regular(n).shard_of("id").alias(str(n)) for n in counts]
+    for key, *found in spark.range(-100, 100, numPartitions=1).select("id", *shards).collect():
+        assert found == [plain_shard(key, n) for n in counts]
+        assert all(after in (before, n) for n, (before, after) in zip(counts, pairwise(found)))
+
+
+@pytest.mark.parametrize("n_shards", [5, 25, 31])
+def test_shares_are_equal_in_a_partly_filled_region(spark, n_shards):
+    sizes = spark.range(N_KEYS).groupBy(ShardTree.regular(n_shards).shard_of("id")).count()
+    assert dict(sizes.collect()) == pytest.approx(dict.fromkeys(range(n_shards), N_KEYS / n_shards), 0.1)
+
+
+def test_the_grown_shard_is_that_of_the_job_with_one_more(spark, medium_dir):
+    before, after = (jobs.shard_documents(spark, medium_dir, n_shards=n) for n in (25, 26))
+    assert tally(before, "doc_id", "grown_shard") == tally(after, "doc_id", "shard")
