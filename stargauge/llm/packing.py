@@ -13,13 +13,11 @@ from stargauge.llm.arrays import offsets_of, owners
 from stargauge.llm.frames import small_batches, unwrap, wrap
 from stargauge.llm.texts import binary_runs, portions
 from stargauge.llm.tokenizer import Encoder, read_tokenizer
-from stargauge.operators.lookup import lookup
+from stargauge.operators.ordering import number_rows
 from stargauge.sources.scratch import materialize
 
 _PORTION_BYTES = 4 << 20
 _SEQUENCES_PER_GROUP = 2**32
-# Up to this many pieces with the same id, number and length stay in one group.
-_MAX_ALIKE = 32
 
 
 @dataclass(frozen=True)
@@ -79,31 +77,29 @@ def pack_pieces(
 ) -> DataFrame:
     """Add the ``sequence_id`` of each ``doc_id, piece, length`` row and its ``offset`` there.
 
-    A hash deals the pieces into groups of about ``group_size``, which mixes lengths and spreads
-    copies of a text, and each group is packed from its lengths alone. Repeated rows are all placed.
-    A flood of them, as under one id or none, is dealt by row number instead, so it swells no group.
-    A piece that fits no empty sequence is an error.
+    The pieces are dealt in turn, in the order of their hashes, into groups of up to ``group_size``,
+    and each group is packed from its lengths alone. That mixes lengths and spreads copies, however
+    many there are, and the places do not depend on how the rows are stored. Repeated rows are all
+    placed. A piece with a null length gets no place; one that fits no empty sequence is an error.
 
     An empty table gives an empty one. Other columns pass through, unless a result has their name.
     """
-    lot = F.xxhash64("doc_id", "piece", "length").alias("lot")
-    key = F.monotonically_increasing_id().alias("key")
+    hashable = [pieces[place] for place, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind]
+    lot, key = F.xxhash64(*hashable).alias("lot"), F.monotonically_increasing_id().alias("key")
     with small_batches(pieces.sparkSession):
         stored = materialize(wrap(pieces, "length", lot, key))
-    groups = max(1, ceil(stored.count() / group_size))
-    floods = materialize(stored.groupBy("lot").count().where(F.col("count") > _MAX_ALIKE))
-    group = F.expr(f"pmod(if(count IS NULL, lot, xxhash64(key)), {groups})")
-    dealt = lookup(stored.drop("row"), floods, "lot").withColumn("group", group).drop("count")
+    ordered, size = number_rows(stored.drop("row").dropna(), ["lot"])
+    dealt = ordered.withColumn("group", F.col("position") % max(1, ceil(size / group_size)))
 
     def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), ("lot", "ascending"), ("key", "ascending")])
+        rows = rows.sort_by([("length", "descending"), ("position", "ascending")])
         sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
         ids = rows["group"].to_numpy() * _SEQUENCES_PER_GROUP + sequences
         return pa.table({"key": rows["key"], "sequence_id": ids, "offset": offsets})
 
     schema = "key bigint, sequence_id bigint, offset bigint"
     places = dealt.groupBy("group").applyInArrow(pack, schema)
-    return unwrap(stored.join(places, "key"), "sequence_id", "offset")
+    return unwrap(stored.join(places, "key", "left"), "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import accumulate
 from math import ceil
 from random import Random
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stargauge.llm import jobs
@@ -23,11 +25,11 @@ from stargauge.llm.packing import (
     cut_into_pieces,
     pack_pieces,
 )
-from stargauge.llm.token_store import read_range, write_token_store
+from stargauge.llm.token_store import read_documents, read_range, write_token_store
 from stargauge.llm.tokenizer import Encoder, read_tokenizer
 from stargauge.sources.tables import small_table
 from tests import helpers
-from tests.llm.samples import documents, prose, read_rows
+from tests.llm.samples import documents, prose, read_rows, with_clashing_columns
 
 TOKENIZER = Tokenizer.from_str(read_tokenizer())
 ENCODER = Encoder(read_tokenizer())
@@ -90,6 +92,53 @@ def test_weights_decide_between_sequences_with_room():
         best_fit(lengths, Capacity(10, attention=80))
 
 
+def plain_best_fit(lengths: list[int], capacity: Capacity) -> list[tuple[int, int]]:
+    def shares_left(pieces: list[int]) -> list[Fraction]:
+        used = sum(pieces), len(pieces), sum(length**2 for length in pieces)
+        return [1 - Fraction(some, int(limit)) for some, limit in zip(used, capacity.limits())]
+
+    sequences, places = [], []
+    for length in lengths:
+        left = [shares_left([*pieces, length]) for pieces in sequences]
+        norms = {
+            number: sum(weight * share**2 for weight, share in zip(capacity.weights, shares))
+            for number, shares in enumerate(left)
+            if min(shares) >= 0
+        }
+        chosen = min(norms, key=norms.get, default=len(sequences))
+        sequences += [[]] * (chosen == len(sequences))
+        places.append((chosen, sum(sequences[chosen])))
+        sequences[chosen].append(length)
+    return places
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.integers(1, 11)), st.tuples(*[st.integers(0, 3)] * 3))
+def test_each_piece_goes_to_the_sequence_with_the_least_room_left(lengths, weights):
+    capacity = Capacity(16, 4, 128, weights)
+    assert list(zip(*best_fit(np.array(lengths), capacity))) == plain_best_fit(lengths, capacity)
+
+
+def test_places_do_not_depend_on_the_layout_and_a_null_length_gets_none(spark):
+    rows = [(i, 0, 1 + i % 90, "own") for i in range(300)] + [(1, 0, None, "none")]
+    rows += [(None, 0, 30, f"copy {i % 7}") for i in range(200)]
+
+    def places(rows: list[tuple], partitions: int) -> Counter:
+        pieces = small_table(spark, rows, "doc_id bigint, piece int, length bigint, note string")
+        return Counter(pack_pieces(pieces.repartition(partitions), Capacity(100), 64).collect())
+
+    found = places(rows, 1)
+    assert found == places(rows[::-1], 5) and (1, 0, None, "none", None, None) in found
+
+
+def test_extra_columns_do_not_disturb_the_store(spark, tmp_path):
+    docs = with_clashing_columns(documents(spark, [(2, "a b"), (1, None)]))
+    extra = {name: F.lit(name) for name in ("ids", "n_tokens", "part", "shard", "origin")}
+    write_token_store(docs.withColumns(extra), str(tmp_path), 2)
+    stored = sorted(read_documents(spark, str(tmp_path)).select("doc_id", "ids").collect())
+    assert stored == [(1, ids_of(None, 2).tobytes()), (2, ids_of("a b", 2).tobytes())]
+
+
 def test_groups_and_floods_of_one_row_share_no_sequence(spark):
     random = Random(0)
     rows = [(i, 0, random.randint(1, 100)) for i in range(900)] + [(None, 0, 50)] * 12_000
