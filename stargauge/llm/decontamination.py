@@ -11,9 +11,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.llm.bloom import possibly_among
 from stargauge.llm.frames import doc_key, text_or_empty, unwrap, workspace, wrap
 from stargauge.operators.lookup import lookup
-from stargauge.sources.scratch import materialize
+from stargauge.sources.scratch import Scratch, materialize
 
 # Letters and digits of ASCII, and every character beyond it. Java tests characters that are listed
 # one by one with a single lookup, and ranges with a slow chain of calls.
@@ -29,7 +30,8 @@ class Matching:
     A window is ``window_words`` consecutive words of an item, or the whole of a shorter item. It
     occurs where a document has ``min_percent`` of its shingles of ``shingle_words`` words in
     their places; 100 asks for the very same words. An index of up to ``broadcast_bytes`` is
-    broadcast, and a larger one is joined by a shuffle, with the same result.
+    broadcast. A larger one gives the same result by a shuffle, which only the shingles and texts
+    that pass a Bloom filter take part in.
     """
 
     window_words: int = 10
@@ -99,16 +101,27 @@ def find_occurrences(
         is_small = index_bytes <= matching.broadcast_bytes
 
         shingles = _corpus_shingles(corpus, widths or [matching.shingle_words])
-        prefixes = scratch.keep(_prefixes(windows, shingles, is_small))
+        prefixes = scratch.keep(_prefixes(windows, shingles, is_small, scratch))
         if is_small:
             candidates = _in_bounds(shingles.join(F.broadcast(prefixes), "shingle"))
         else:
-            matches = lookup(shingles.drop("words"), prefixes, "shingle", "inner")
-            candidates = _in_bounds(matches).join(corpus.dropDuplicates(["doc_key"]), "doc_key")
+            candidates = _shuffled_candidates(docs, shingles.drop("words"), prefixes, scratch)
         verified = candidates.where(_contains_window(matching))
         return materialize(verified.select("doc_key", "start", "window").distinct())
 
 
+def _shuffled_candidates(
+    docs: DataFrame, shingles: DataFrame, prefixes: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The matches of rare shingles, with the words of only those documents that have one."""
+    likely = scratch.keep(possibly_among(shingles, F.col("shingle"), prefixes, scratch))
+    matches = lookup(likely, prefixes, "shingle", "inner", may_broadcast=False)
+    matches = scratch.keep(_in_bounds(matches))
+    texts = possibly_among(docs.select(doc_key(), "text"), F.xxhash64("doc_key"), matches, scratch)
+    words = texts.distinct().select("doc_key", _words().alias("words"))
+    return matches.join(words.hint("merge"), "doc_key")
+
+
 def _words() -> Column:
     lower = F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(lower, F.lit(_WORD), 0)
@@ -148,13 +161,17 @@ def _corpus_shingles(corpus: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, is_small: bool) -> DataFrame:
+def _prefixes(
+    windows: DataFrame, corpus_shingles: DataFrame, is_small: bool, scratch: Scratch
+) -> DataFrame:
     """The ``n_prefix`` shingles of each window that are rarest in the corpus, if they occur."""
     members = windows.selectExpr("*", "explode(sequence(0, n_shingles - 1)) AS offset")
     members = members.withColumn("shingle", F.expr("xxhash64(slice(window, offset + 1, width))"))
     if is_small:
         wanted = F.broadcast(members.select("shingle").distinct())
         corpus_shingles = corpus_shingles.join(wanted, "shingle", "left_semi")
+    else:
+        corpus_shingles = possibly_among(corpus_shingles, F.col("shingle"), members, scratch)
     rarity = "row_number() OVER (PARTITION BY window ORDER BY count NULLS FIRST, offset) AS rarity"
     return (
         members.join(corpus_shingles.groupBy("shingle").count(), "shingle", "left")

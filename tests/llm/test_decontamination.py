@@ -9,7 +9,10 @@ import pytest
 
 from stargauge.llm import jobs
 from stargauge.llm.decontamination import Matching, find_occurrences
+from stargauge.llm.frames import read_table
 from stargauge.sources.tables import small_table
+from tests.conftest import given_tables
+from tests.helpers import shuffled_bytes
 from tests.llm.samples import documents, read_rows, tally
 
 
@@ -61,3 +64,12 @@ def test_partial_containment_and_shuffled_join(spark, without_broadcast, percent
     matching = Matching(6, 2, percent, broadcast_bytes)
     found = find_occurrences(documents(spark, docs), benchmark, matching).collect()
     assert sorted((r.doc_key.doc_id, r.start, tuple(r.window)) for r in found) == sorted(expected)
+
+
+def test_a_large_benchmark_shuffles_little_of_the_corpus(spark, without_broadcast):
+    folder = given_tables("sf0.1")
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    found, shuffled = [], Matching(broadcast_bytes=0)
+    size = shuffled_bytes(spark, lambda: found.append(find_occurrences(docs, benchmark, shuffled)))
+    assert size < 0.5 * sum(len(text.encode()) for _, text in read_rows(folder))
+    assert sorted(found[0].collect()) == sorted(find_occurrences(docs, benchmark).collect()) != []
