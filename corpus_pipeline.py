@@ -14,7 +14,7 @@ from stargauge.llm.decontamination import drop_contaminated
 from stargauge.llm.frames import read_table, unwrap, wrap
 from stargauge.llm.line_templates import drop_recurring_lines
 from stargauge.llm.packing import cut_into_pieces, pack_pieces
-from stargauge.llm.repetition import assess_quality
+from stargauge.llm.repetition import QualityRules, assess_quality
 from stargauge.llm.simhash import drop_near_duplicates
 from stargauge.sources.folders import write_once
 from stargauge.sources.scratch import fresh_folder, scratch_scope
@@ -29,14 +29,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and the documents that had no others. ``n_chars`` follows the text.
+    """Drop recurring lines, and the documents that this leaves too short for the quality rules.
 
-    The smallest id with a line keeps it. Null and empty texts stay as they are, and repeated rows
-    are all kept or all dropped.
+    The smallest id with a line keeps it, and ``n_chars`` follows the text. Texts that lose nothing,
+    as null and empty ones, stay as they are. Repeated rows are all kept or all dropped.
     """
     without_text = F.col("row").withField("text", F.lit(""))
     stripped = drop_recurring_lines(wrap(docs, "doc_id", "text").withColumn("row", without_text))
-    kept = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    is_long_enough = F.col("text").rlike(rf"^(?:\s*+\S++){{{QualityRules().min_words}}}")
+    kept = stripped.where((F.col("n_dropped") == 0) | is_long_enough)
     kept = kept.withColumn("n_chars", F.length("text").cast("long"))
     return unwrap(kept, *(name for name in docs.columns if name in ("text", "n_chars")))
 
