@@ -1,13 +1,15 @@
 """A language model of bytes, which mixes the bit predictions of several hashed contexts.
 
 A text is its UTF-8 bytes, with A-Z in lower case, and an end byte. Each byte has several contexts:
-the last few bytes, and the word so far. Training counts over the whole corpus which half bytes
-follow each hashed context, and so how often each bit was 0 and 1. Scoring reads one logit per
-context and bit from those counts, and mixes them online (see :mod:`stargauge.llm.mixer`).
+the last few bytes, and the word so far. It is spelled in one to three nibbles, the commonest bytes
+in one, which saves over a third of the decisions. Training counts over the whole corpus which
+nibbles follow each hashed context, and so how often each bit was 0 and 1. Scoring reads one logit
+per context and bit from those counts, and mixes them online (see :mod:`stargauge.llm.mixer`).
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import astuple, dataclass
+from functools import cached_property
 from math import isqrt, log10
 
 import numpy as np
@@ -27,23 +29,31 @@ END = 0xFF
 # What is added to the count of both values of a bit.
 SMOOTHING = 0.4
 _COUNTS = "part int, cells array<int>, counts array<bigint>"
-# A slot of the table has a cell for each half byte, and the cells are summed in parts.
+# A slot of the table has a cell for each nibble, and the cells are summed in parts.
 _PART_CELLS = 1 << 16
 _MIN_SLOT_BITS = 15
 _TASKS_PER_SUM = 512
 _COUNTING_BYTES, _SCORING_BYTES = 64 << 10, 256 << 10
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+# A complete prefix code for the 256 bytes, from the commonest to the rarest.
+SPELLINGS = [
+    f"{code:x}" for codes in (range(0xE), range(0xE0, 0xF2), range(0xF20, 0x1000)) for code in codes
+]
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """The last ``orders`` bytes and the word so far, hashed into ``2**slot_bits`` shared slots."""
+    """The last ``orders`` bytes and the word so far, hashed into ``2**slot_bits`` shared slots.
+
+    ``ranks`` gives each byte its place in ``SPELLINGS``.
+    """
 
     orders: Sequence[int]
     slot_bits: int
+    ranks: Sequence[int]
 
     def of(self, texts: pa.Array) -> tuple[Iterator[np.ndarray], np.ndarray, np.ndarray]:
-        """Per context, the cells of all high and low half bytes; the gates; the texts' offsets."""
+        """Per context, the cells of all nibbles; their gates; and where each text's begin."""
         data, offsets = flat_bytes(pc.ascii_lower(texts))
         return self.of_bytes(np.insert(data, offsets[1:], END), offsets + np.arange(len(offsets)))
 
@@ -65,10 +75,22 @@ class Contexts:
             sums = np.cumsum(_mixed(last + in_word), dtype=np.uint32)
             yield sums - sums[word_starts].repeat(sizes)
 
-        halves = np.stack([data >> 4, data & 15]).astype(np.uint32)
-        known = np.stack([np.zeros_like(halves[0]), (halves[0] + 1) * _MULTIPLIERS[1]])
-        cells = (_mixed(each + known) >> (32 - self.slot_bits) << 4 | halves for each in hashes())
-        return cells, np.minimum((in_word + 1) // 2, N_GATES - 1).astype(np.uint8), offsets
+        prefixes = self._prefixes.take(data, axis=0).ravel()
+        spelled = np.flatnonzero(prefixes >= 0)
+        byte, prefixes = spelled >> 2, prefixes.take(spelled).astype(np.uint32)
+        nibble, known = prefixes & 15, (prefixes >> 4) * _MULTIPLIERS[1]
+        shift = 32 - self.slot_bits
+        cells = (_mixed(each.take(byte) + known) >> shift << 4 | nibble for each in hashes())
+        by_place = (in_word > 0).view(np.uint8) + (in_word > 2)
+        gates = by_place.take(byte) | (prefixes > 15) * np.uint8(N_GATES - 1)
+        return cells, gates, np.searchsorted(byte, offsets)
+
+    @cached_property
+    def _prefixes(self) -> np.ndarray:
+        """For each byte, the beginnings of its spelling as numbers, filled up to four with -1."""
+        spellings = (SPELLINGS[rank] for rank in self.ranks)
+        rows = [[int(s[: n + 1], 16) if s[n:] else -1 for n in range(4)] for s in spellings]
+        return np.array(rows, np.int16)
 
 
 @dataclass(frozen=True)
@@ -86,8 +108,8 @@ class ByteModel:
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        row = list(self.contexts.orders), self.contexts.slot_bits
-        contexts = small_table(self.counts.sparkSession, [row], "orders array<int>, slot_bits int")
+        schema = "orders array<int>, slot_bits int, ranks array<int>"
+        contexts = small_table(self.counts.sparkSession, [astuple(self.contexts)], schema)
         write_tables(folder, contexts=contexts, counts=self.counts)
 
     def logits(self) -> np.ndarray:
@@ -107,7 +129,7 @@ class ByteModel:
 
 
 def fit_byte_model(
-    docs: DataFrame, orders: Sequence[int] = (1, 2, 3, 5), max_slot_bits: int = 21
+    docs: DataFrame, orders: Sequence[int] = (1, 3, 5), max_slot_bits: int = 21
 ) -> ByteModel:
     """Count every byte of every text. The counts do not depend on the order or layout of the rows.
 
@@ -117,9 +139,11 @@ def fit_byte_model(
     rows the model takes every bit for a coin toss.
     """
     texts = docs.select("text")
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slot_bits = max(min((32 * isqrt(n_bytes)).bit_length(), max_slot_bits), _MIN_SLOT_BITS)
-    contexts = Contexts(tuple(orders), slot_bits)
+    frequencies = _byte_frequencies(texts)
+    wanted_bits = (32 * isqrt(frequencies.sum())).bit_length()
+    slot_bits = max(min(wanted_bits, max_slot_bits), _MIN_SLOT_BITS)
+    ranks = np.argsort(np.argsort(-frequencies, kind="stable"))
+    contexts = Contexts(sorted(set(orders)), slot_bits, ranks.tolist())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n_counted = np.zeros(16 << slot_bits, np.uint32), 0
@@ -157,10 +181,10 @@ def score_bytes(docs: DataFrame, model: ByteModel) -> DataFrame:
 
     def bits_of(texts: pa.Array) -> np.ndarray:
         cells, gates, offsets = contexts.of(texts)
-        logits = np.zeros((len(set(contexts.orders)) + 1, len(gates) + 1, 2), np.uint32)
-        for row, (high, low) in zip(logits, cells, strict=True):
-            row[:-1, 0], row[:-1, 1] = table.value.take(high), table.value.take(low)
-        return code_lengths(logits.view(np.uint64)[..., 0], gates, offsets)
+        logits = np.zeros((len(contexts.orders) + 1, len(gates) + 1), np.uint32)
+        for row, own in zip(logits, cells, strict=True):
+            table.value.take(own, out=row[:-1], mode="clip")
+        return code_lengths(logits, gates, offsets)
 
     @F.arrow_udf("double")
     def bits(texts: pa.Array) -> pa.Array:
@@ -172,6 +196,20 @@ def score_bytes(docs: DataFrame, model: ByteModel) -> DataFrame:
     return unwrap(coded.withColumns(results), *results)
 
 
+def _byte_frequencies(texts: DataFrame) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(256, np.int64)
+        for batch in batches:
+            for part in portions(batch["text"], _SCORING_BYTES):
+                data, _ = flat_bytes(pc.ascii_lower(batch["text"][part]))
+                counts += np.bincount(data, minlength=256)
+        yield pa.record_batch({"byte": np.arange(256), "count": counts})
+
+    totals = texts.mapInArrow(count, "byte bigint, count bigint").groupBy("byte").sum("count")
+    found = dict(totals.collect())
+    return np.array([found.get(byte, 0) for byte in range(256)])
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * _MULTIPLIERS[0]
     values ^= values >> 15
@@ -191,7 +229,7 @@ def _sparse(counts: np.ndarray, first_part: int) -> pa.RecordBatch:
     return pa.record_batch(parts).filter(np.diff(bounds) > 0)
 
 
-def _dense(batches) -> np.ndarray:
+def _dense(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """The sum of some rows of one part."""
     total = np.zeros(_PART_CELLS, np.int64)
     for batch in batches:
@@ -200,7 +238,7 @@ def _dense(batches) -> np.ndarray:
 
 
 def _bit_logits(counts: np.ndarray) -> np.ndarray:
-    """Per cell and bit, the odds of the cell's bit among the half bytes that agree before it."""
+    """Per cell and bit, the odds of the cell's bit among the nibbles that agree before it."""
     logits = []
     for width in (8, 4, 2, 1):
         logs = np.log(counts.reshape(-1, 2, width).sum(axis=2) + SMOOTHING)

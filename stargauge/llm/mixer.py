@@ -13,20 +13,21 @@ N_GATES = 4
 LOGIT_STEP = 1 / 12
 
 FIRST_WEIGHT_SUM = 1.15
-MIXER_RATE, REFINER_RATE = 0.06, 0.03
+MIXER_RATE, REFINER_RATE = 0.06, 0.02
 # AdaGrad starts as if it had seen this much squared slope, which damps the first updates.
 FIRST_SQUARES = 8.0
-CONFIDENCE_LEVELS = 8
 MAX_LOGIT = 16
-# The bytes that are mixed at once, so that their numbers stay in the processor's cache.
-_BYTES_AT_ONCE = 3000
+# From this logit on, the refiner takes a prediction for fully confident.
+SURE_LOGIT = 4
+# The nibbles that are mixed at once, so that their numbers stay in the processor's cache.
+_NIBBLES_AT_ONCE = 6000
 
 
 def steps(length: int) -> Iterator[range]:
-    """The runs of bytes after each of which the weights learn: short at first, then longer."""
+    """The runs of nibbles after each of which the weights learn: short at first, then longer."""
     done = 0
     while done < length:
-        run = range(done, done + min(max(done // 3, 32), 2048))
+        run = range(done, done + min(max(done // 3, 64), 3000))
         yield run
         done = run.stop
 
@@ -34,19 +35,20 @@ def steps(length: int) -> Iterator[range]:
 def code_lengths(logits: np.ndarray, gates: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The bits that each text costs.
 
-    ``logits`` has a row per predictor and, for each byte, eight signed bytes in one integer: the
+    ``logits`` has a row per predictor and, for each nibble, four signed bytes in one integer: the
     logits of the bits that really follow. One more column of zeros ends it.
 
-    The byte's gate and the bit's place choose the weights by which the logits are added. The sum
-    is then refined by a factor that depends on its size, which corrects over- and underconfidence.
+    The nibble's gate and the bit's place choose the weights by which the logits are added. The sum
+    is then refined by a factor between one for unsure and one for sure predictions, which corrects
+    over- and underconfidence.
     """
     order = np.argsort(-np.diff(offsets), kind="stable")
     starts, lengths = offsets[order], np.diff(offsets)[order]
-    weights = _first((len(logits), len(order), N_GATES, 8), FIRST_WEIGHT_SUM / len(logits))
-    factors = _first((len(order), CONFIDENCE_LEVELS), 1.0)
+    weights = _first((len(logits), len(order), N_GATES, 4), FIRST_WEIGHT_SUM / len(logits))
+    factors = _first((len(order), 2), 1.0)
     bits = np.zeros(len(order))
     for run in steps(lengths.max(initial=0)):
-        n_active, at_once = np.count_nonzero(lengths > run.start), _BYTES_AT_ONCE // len(run)
+        n_active, at_once = np.count_nonzero(lengths > run.start), _NIBBLES_AT_ONCE // len(run)
         ahead = np.arange(run.start, run.stop)
         for first in range(0, n_active, at_once):
             texts = slice(first, min(first + at_once, n_active))
@@ -56,26 +58,26 @@ def code_lengths(logits: np.ndarray, gates: np.ndarray, offsets: np.ndarray) ->
             gate = gates.take(places, mode="clip")
             costs = _mix(inputs, gate, weights[:, :, texts], factors[:, texts])
             # A bit about which nothing is known costs exactly one, and teaches nothing.
-            bits[order[texts]] += costs - 8 * is_padding.sum(axis=1)
+            bits[order[texts]] += costs - 4 * is_padding.sum(axis=1)
     return bits
 
 
 def _mix(inputs: np.ndarray, gate: np.ndarray, weights: np.ndarray, factors: np.ndarray):
-    """Code one run of bytes of some texts, and then let their weights and factors learn from it."""
+    """Code one run of nibbles of some texts, and then let their weights and factors learn from it."""
     lanes = np.arange(len(gate))[:, None]
-    sets = (weights[0] * np.float32(LOGIT_STEP)).reshape(len(inputs), -1, 8)
-    terms = sets.take(lanes * N_GATES + gate, axis=1)
-    terms *= inputs
-    mixed = terms.sum(axis=0).reshape(len(gate), -1)
-
-    levels = np.minimum(np.abs(mixed), CONFIDENCE_LEVELS - 1).astype(np.intp)
-    levels += lanes * CONFIDENCE_LEVELS
-    odds_against = np.exp(np.minimum(-mixed * factors[0].take(levels), MAX_LOGIT))
+    sets = (weights[0] * np.float32(LOGIT_STEP)).reshape(len(inputs), -1, 4)
+    chosen = sets.take(lanes * N_GATES + gate, axis=1)
+    chosen *= inputs
+    mixed = chosen.sum(axis=0).reshape(len(gate), -1)
+
+    sure = mixed * np.abs(mixed * (1 / SURE_LOGIT)).clip(0, 1)
+    unsure = mixed - sure
+    against = unsure * -factors[0, :, :1] - sure * factors[0, :, 1:]
+    odds_against = np.exp(against.clip(-MAX_LOGIT, MAX_LOGIT))
     one_in = odds_against + 1
     errors = odds_against / one_in
 
-    by_level = np.bincount(levels.ravel(), (errors * mixed).ravel(), factors[0].size)
-    _learn(factors, by_level.reshape(len(gate), -1).astype(np.float32), REFINER_RATE)
+    _learn(factors, np.array([np.vecdot(errors, unsure), np.vecdot(errors, sure)]).T, REFINER_RATE)
     inputs *= errors.reshape(inputs.shape[1:])
     by_gate = (gate[:, None] == np.arange(N_GATES)[:, None]).astype(np.float32) @ inputs
     _learn(weights, by_gate * np.float32(LOGIT_STEP), MIXER_RATE)

@@ -11,7 +11,14 @@ import numpy as np
 import pytest
 
 from stargauge.llm import jobs, mixer
-from stargauge.llm.context_mixing import END, SMOOTHING, ByteModel, fit_byte_model, score_bytes
+from stargauge.llm.context_mixing import (
+    END,
+    SMOOTHING,
+    SPELLINGS,
+    ByteModel,
+    fit_byte_model,
+    score_bytes,
+)
 from stargauge.llm.word_model import count_words, score_words
 from tests.helpers import assert_rows
 from tests.llm.samples import documents, prose, read_rows
@@ -31,35 +38,38 @@ def plain_word_scores(docs: list[tuple], train: list[tuple]) -> list[tuple]:
     return rows
 
 
-def bits_in_context(text: str) -> list[tuple]:
-    """Per bit: its gate, its place in the byte, its value, and its contexts without hashing."""
+def bits_in_context(text: str, ranks: list[int]) -> list[tuple]:
+    """Per bit: its gate, its place in the nibble, its value, and its contexts without hashing."""
     data, bits = text.encode().lower() + bytes([END]), []
     for place, byte in enumerate(data):
         word = re.search(rb"\S*\Z", data[:place])[0]
         contexts = [*((n, data[max(place - n, 0) : place]) for n in (1, 2)), ("word", word)]
-        for bit in range(8):
-            known = [(context, bit, byte >> 8 - bit) for context in contexts]
-            bits.append((min((len(word) + 1) // 2, 3), bit, byte >> 7 - bit & 1, known))
+        code = "".join(f"{int(digit, 16):04b}" for digit in SPELLINGS[ranks[byte]])
+        for bit, value in enumerate(code):
+            gate = 3 if bit >= 4 else (len(word) > 0) + (len(word) > 2)
+            bits.append((gate, bit % 4, int(value), [(context, code[:bit]) for context in contexts]))
     return bits
 
 
-def plain_code_length(text: str, train: list[str]) -> float:
+def plain_code_length(text: str, train: list[str], ranks: list[int]) -> float:
     """Predict one bit after another, always as the probability of a 1."""
-    counts = Counter((c, value) for t in train for *_, value, own in bits_in_context(t) for c in own)
-    weights, factors = np.full((4, 8, 3), mixer.FIRST_WEIGHT_SUM / 3), np.ones(8)
+    seen_bits = [bit for each in train for bit in bits_in_context(each, ranks)]
+    counts = Counter((context, value) for *_, value, own in seen_bits for context in own)
+    weights, factors = np.full((4, 4, 3), mixer.FIRST_WEIGHT_SUM / 3), np.ones(2)
     squares = [np.full_like(each, mixer.FIRST_SQUARES) for each in (weights, factors)]
-    bits, total = bits_in_context(text), 0.0
-    for run in mixer.steps(len(bits) // 8):
+    bits, total = bits_in_context(text, ranks), 0.0
+    for run in mixer.steps(len(bits) // 4):
         slopes = [np.zeros_like(weights), np.zeros_like(factors)]
-        for gate, bit, value, contexts in bits[8 * run.start : 8 * run.stop]:
+        for gate, bit, value, contexts in bits[4 * run.start : 4 * run.stop]:
             odds = [(counts[c, 1] + SMOOTHING) / (counts[c, 0] + SMOOTHING) for c in contexts]
             logits = np.rint(np.log(odds) / mixer.LOGIT_STEP) * mixer.LOGIT_STEP
             mixed = weights[gate, bit] @ logits
-            level = min(int(abs(mixed)), 7)
-            one = 1 / (1 + exp(-mixed * factors[level]))
+            sureness = min(abs(mixed) / mixer.SURE_LOGIT, 1)
+            shares = np.array([1 - sureness, sureness]) * mixed
+            one = 1 / (1 + exp(-factors @ shares))
             total -= log2(one if value else 1 - one)
             slopes[0][gate, bit] += (value - one) * logits
-            slopes[1][level] += (value - one) * mixed
+            slopes[1] += (value - one) * shares
         rates = mixer.MIXER_RATE, mixer.REFINER_RATE
         for values, slope, seen, rate in zip((weights, factors), slopes, squares, rates):
             seen += slope**2
@@ -88,7 +98,7 @@ def test_mixing_equals_a_coder_that_takes_one_bit_at_a_time(spark, tmp_path):
     fit_byte_model(documents(spark, enumerate(train)), (1, 2)).save(f"{tmp_path}/model")
     model = ByteModel.load(spark, f"{tmp_path}/model")
     for row in score_bytes(documents(spark, enumerate(texts)).coalesce(1), model).collect():
-        bits = plain_code_length(row.text, train)
+        bits = plain_code_length(row.text, train, model.contexts.ranks)
         assert row.score == pytest.approx(-bits * log10(2), rel=1e-4)
         assert row.bits_per_byte == pytest.approx(bits / (len(row.text.encode()) + 1), rel=1e-4)
 
@@ -98,10 +108,8 @@ def test_the_probabilities_of_all_next_bytes_sum_to_one(spark):
     table, past = model.logits(), prose(2, 30).encode()
 
     def cost(data: bytes) -> float:
-        cells, gates, _ = model.contexts.of_bytes(np.frombuffer(data, np.uint8), [0, len(data)])
-        halves = np.pad([table[each].T for each in cells], [(0, 0), (0, 1), (0, 0)])
-        logits = halves.view(np.uint64)[..., 0]
-        return mixer.code_lengths(logits, gates, np.array([0, len(data)]))[0]
+        cells, *rest = model.contexts.of_bytes(np.frombuffer(data, np.uint8), [0, len(data)])
+        return mixer.code_lengths(np.pad(table[list(cells)], [(0, 0), (0, 1)]), *rest)[0]
 
     shares = [2 ** (cost(past) - cost(past + bytes([byte]))) for byte in range(256)]
     assert sum(shares) == pytest.approx(1, abs=1e-3)
