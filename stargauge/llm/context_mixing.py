@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.llm.frames import text_or_empty, unwrap, workspace, wrap
+from stargauge.llm.frames import small_batches, text_or_empty, unwrap, workspace, wrap
 from stargauge.llm.mixer import LOGIT_STEP, N_GATES, code_lengths
 from stargauge.llm.texts import flat_bytes, is_visible, lists_of, portions
 from stargauge.sources.scratch import materialize
@@ -151,19 +151,19 @@ def fit_byte_model(
             for part in portions(batch["text"], _COUNTING_BYTES):
                 for cells in contexts.of(batch["text"][part])[0]:
                     if n_counted + cells.size >= 2**32:
-                        yield _sparse(counts, 0)
+                        yield from _sparse(counts, 0)
                         counts[:] = n_counted = 0
                     np.add.at(counts, cells.ravel().astype(np.intp), np.uint32(1))
                     n_counted += cells.size
-        yield _sparse(counts, 0)
+        yield from _sparse(counts, 0)
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _sparse(_dense(batches), key[0].as_py())
+        yield from _sparse(_dense(batches), key[0].as_py())
 
     neighbours = F.expr(f"spark_partition_id() DIV {_TASKS_PER_SUM}")
     counted = texts.mapInArrow(count, _COUNTS).withColumn("neighbours", neighbours)
     partial = counted.groupBy("part", "neighbours").applyInArrow(add, _COUNTS)
-    with workspace(docs.sparkSession):
+    with workspace(docs.sparkSession), small_batches(docs.sparkSession):
         return ByteModel(contexts, materialize(partial.groupBy("part").applyInArrow(add, _COUNTS)))
 
 
@@ -200,13 +200,12 @@ def _byte_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(256, np.int64)
         for batch in batches:
-            for part in portions(batch["text"], _SCORING_BYTES):
-                data, _ = flat_bytes(pc.ascii_lower(batch["text"][part]))
-                counts += np.bincount(data, minlength=256)
+            counts += np.bincount(flat_bytes(pc.ascii_lower(batch["text"]))[0], minlength=256)
         yield pa.record_batch({"byte": np.arange(256), "count": counts})
 
     totals = texts.mapInArrow(count, "byte bigint, count bigint").groupBy("byte").sum("count")
-    found = dict(totals.collect())
+    with small_batches(texts.sparkSession):
+        found = dict(totals.collect())
     return np.array([found.get(byte, 0) for byte in range(256)])
 
 
@@ -217,16 +216,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _sparse(counts: np.ndarray, first_part: int) -> pa.RecordBatch:
+def _sparse(counts: np.ndarray, first_part: int) -> Iterator[pa.RecordBatch]:
     """A row for each part that has a count."""
-    cells = np.flatnonzero(counts > 0)
-    bounds = np.searchsorted(cells, np.arange(0, len(counts) + 1, _PART_CELLS))
-    parts = {
-        "part": np.arange(first_part, first_part + len(bounds) - 1, dtype=np.int32),
-        "cells": lists_of((cells % _PART_CELLS).astype(np.int32), bounds),
-        "counts": lists_of(counts[cells].astype(np.int64), bounds),
-    }
-    return pa.record_batch(parts).filter(np.diff(bounds) > 0)
+    for part, own in enumerate(counts.reshape(-1, _PART_CELLS), start=first_part):
+        cells = np.flatnonzero(own > 0).astype(np.int32)
+        if len(cells):
+            lists = (lists_of(each, [0, len(cells)]) for each in (cells, own[cells].astype(np.int64)))
+            yield pa.record_batch([np.array([part], np.int32), *lists], ["part", "cells", "counts"])
 
 
 def _dense(batches: Iterable[pa.RecordBatch]) -> np.ndarray:

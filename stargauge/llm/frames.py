@@ -53,9 +53,9 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
         yield scratch
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager:
+def small_batches(spark: SparkSession, n_bytes: int = 2 << 20) -> AbstractContextManager:
     """Hand Python a few megabytes at a time in a block. Each batch is held in several copies."""
-    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(n_bytes))
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from stargauge.llm import warc
 from stargauge.llm.collocations import best_per_language, mine_collocations
 from stargauge.llm.context_mixing import fit_byte_model, score_bytes
 from stargauge.llm.decontamination import flag_contamination
-from stargauge.llm.frames import read_table, text_or_empty
+from stargauge.llm.frames import read_table, small_batches, text_or_empty
 from stargauge.llm.line_templates import drop_recurring_lines
 from stargauge.llm.packing import cut_into_pieces, pack_pieces
 from stargauge.llm.pii import find_personal_data, fit_span_model
@@ -21,7 +21,7 @@ from stargauge.llm.simhash import near_duplicate_groups
 from stargauge.llm.substrings import remove_repeated_passages
 from stargauge.llm.token_store import read_documents, write_token_store
 from stargauge.llm.word_model import count_words, score_words
-from stargauge.sources.scratch import fresh_folder
+from stargauge.sources.scratch import fresh_folder, materialize
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -148,16 +148,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).withColumn("held_out", held_out)
     train = docs.where("NOT held_out")
     scored = score_words(score_bytes(docs, fit_byte_model(train)), count_words(train))
-    return scored.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        "train_tokens",
-        "base_score",
-        "score",
-        "bits_per_byte",
-    )
+    base = "n_tokens", "n_known", "train_tokens", "base_score"
+    with small_batches(spark):
+        return materialize(scored.select("doc_id", "held_out", *base, "score", "bits_per_byte"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

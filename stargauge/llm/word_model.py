@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import offsets_of, run_sums
-from stargauge.llm.frames import doc_key, unwrap, workspace, wrap
-from stargauge.llm.texts import lists_of, portions, split_words
+from stargauge.llm.frames import doc_key, small_batches, unwrap, workspace, wrap
+from stargauge.llm.texts import lists_of, split_words
 from stargauge.operators.lookup import lookup
 from stargauge.sources.scratch import materialize
 
 # The end of a text, which no word can equal.
 END = " "
-_PORTION_BYTES = 16 << 20
+# A task adds up its counts whenever it holds this many.
+_PENDING_COUNTS = 500_000
 # Logarithms are added as whole multiples of this, so that their order cannot change the sum.
 _LOG_STEP = 2.0**-32
 
@@ -28,15 +29,23 @@ _LOG_STEP = 2.0**-32
 def count_words(docs: DataFrame) -> DataFrame:
     """A stored table of every ``word`` and its ``count``. Each row has an end, even a null text."""
 
+    def added(pending: list[pa.Table]) -> list[pa.RecordBatch]:
+        sums = pa.concat_tables(pending).group_by("word", False).aggregate([("count", "sum")])
+        return sums.rename_columns(["word", "count"]).to_batches()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
         for batch in batches:
-            yield pa.record_batch({"word": [END], "count": [len(batch)]})
-            for part in portions(batch["text"], _PORTION_BYTES):
-                words = split_words(pc.ascii_lower(batch["text"][part]))
-                yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.ids)})
+            words = split_words(pc.ascii_lower(batch["text"]))
+            pending.append(pa.table({"word": [END], "count": [len(batch)]}))
+            pending.append(pa.table({"word": words.vocabulary, "count": np.bincount(words.ids)}))
+            if sum(map(len, pending)) > _PENDING_COUNTS:
+                yield from added(pending)
+                pending = []
+        yield from added(pending) if pending else []
 
     counts = docs.select("text").mapInArrow(count, "word string, count bigint")
-    with workspace(docs.sparkSession):
+    with workspace(docs.sparkSession), small_batches(docs.sparkSession):
         return materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
 
 
@@ -57,7 +66,8 @@ def score_words(docs: DataFrame, counts: DataFrame, common_words: int = 200_000)
     commonest = counts.where("octet_length(word) <= 64").orderBy(F.desc("count"), "word")
     common = commonest.limit(common_words).toArrow()
     with workspace(docs.sparkSession) as scratch:
-        split = scratch.keep(_split_by_rarity(docs, common))
+        with small_batches(docs.sparkSession):
+            split = scratch.keep(_split_by_rarity(docs, common))
         rare = split.select("serial", F.explode("rare_words").alias("word"))
         log_count = F.expr(f"bigint(rint(log10(count + 1) / {_LOG_STEP}D))")
         found = (
@@ -85,25 +95,23 @@ def score_words(docs: DataFrame, counts: DataFrame, common_words: int = 200_000)
 def _split_by_rarity(docs: DataFrame, common: pa.Table) -> DataFrame:
     """Per row, what its common words add to the score, and the ``rare_words`` still to look up."""
     logs = np.rint(np.log10(np.append(common["count"], 0) + 1) / _LOG_STEP).astype(np.int64)
-    known = docs.sparkSession.sparkContext.broadcast((common["word"].combine_chunks(), logs))
+    vocabulary = common["word"].combine_chunks()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, log_counts = known.value
         for batch in batches:
-            for part in portions(batch["text"], _PORTION_BYTES):
-                words = split_words(pc.ascii_lower(batch["text"][part]))
-                places = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()
-                is_rare = (places < 0).take(words.ids)
-                by_text = offsets_of(is_rare)[words.offsets]
-                yield pa.record_batch(
-                    {
-                        "doc_key": batch["doc_key"][part],
-                        "n_words": np.diff(words.offsets),
-                        "n_common": np.diff(words.offsets - by_text),
-                        "common_logs": run_sums(log_counts[places].take(words.ids), words.offsets),
-                        "rare_words": lists_of(words.vocabulary.take(words.ids[is_rare]), by_text),
-                    }
-                )
+            words = split_words(pc.ascii_lower(batch["text"]))
+            places = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()
+            is_rare = (places < 0).take(words.ids)
+            by_text = offsets_of(is_rare)[words.offsets]
+            yield pa.record_batch(
+                {
+                    "doc_key": batch["doc_key"],
+                    "n_words": np.diff(words.offsets),
+                    "n_common": np.diff(words.offsets - by_text),
+                    "common_logs": run_sums(logs[places].take(words.ids), words.offsets),
+                    "rare_words": lists_of(words.vocabulary.take(words.ids[is_rare]), by_text),
+                }
+            )
 
     texts = docs.select(doc_key(), "text")
     schema = (

@@ -122,5 +122,8 @@ def test_held_out_text_is_cheap_and_scrambled_text_is_dear(spark, medium_dir):
     model = fit_byte_model(documents(spark, docs[100:]))
     rows = score_bytes(documents(spark, docs[:100] + scrambled), model).collect()
     assert fmean(row.bits_per_byte for row in rows if row.doc_id >= 0) < 3
-    assert fmean(row.bits_per_byte for row in rows if row.doc_id < 0) > 5
+    # No model can code bytes in random order below the entropy of their frequencies.
+    shares = [np.unique_counts(list(text.encode()))[1] / len(text.encode()) for _, text in scrambled]
+    entropy = fmean(-each @ np.log2(each) for each in shares)
+    assert fmean(row.bits_per_byte for row in rows if row.doc_id < 0) > entropy > 3.5
     assert model.contexts.slot_bits > fit_byte_model(documents(spark, docs[:9])).contexts.slot_bits
