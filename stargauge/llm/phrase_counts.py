@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from stargauge.llm.arrays import owners, run_heads
 from stargauge.llm.automata import AUTOMATON, Automaton, Entries, alphabet, sorted_order, union
-from stargauge.llm.frames import workspace
-from stargauge.llm.texts import binary_runs, flat_bytes, is_visible, locate_runs, portions
+from stargauge.llm.frames import small_batches, workspace
+from stargauge.llm.texts import binary_runs, flat_bytes, is_visible, locate_runs
 from stargauge.operators.ordering import number_rows
 from stargauge.session import shuffle_partitions
 from stargauge.sources.scratch import materialize
@@ -50,7 +50,7 @@ class Ranges:
     into at most ``fan_out`` pieces at a time, and united in between, so pieces never get tiny.
     """
 
-    shard_bytes: int = 8 << 20
+    shard_bytes: int = 6 << 20
     range_bytes: int = 3 << 20
     max_ranges: int = 1 << 18
     turns: int = 3
@@ -73,10 +73,10 @@ class PhraseCounts:
         cls, texts: DataFrame, max_words: int, min_count: int, ranges: Ranges = Ranges()
     ) -> "PhraseCounts":
         """Count in ``lang, text`` rows without nulls, and keep what occurs ``min_count`` times."""
-        starts, counted = _range_starts(texts, ranges), []
+        spark, starts, counted = texts.sparkSession, _range_starts(texts, ranges), []
         per_turn = ceil(len(starts) / ranges.turns)
         for first in range(0, len(starts), per_turn):
-            with workspace(texts.sparkSession):
+            with workspace(spark), small_batches(spark, ranges.shard_bytes):
                 limits = starts[first : first + per_turn + 1]
                 own = min(per_turn, len(starts) - first)
                 automata = _count(texts, limits, own, max_words, min_count, ranges)
@@ -187,10 +187,9 @@ def _count(
         strides.append(ceil(strides[-1] / ranges.fan_out))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in portions(batch["text"], ranges.shard_bytes):
-                entries = _sorted_phrases(batch[shard], max_words, limits[0], *limits[n_ranges:])
-                yield from cut(entries, 0, n_ranges, strides[0])
+        for shard in batches:
+            entries = _sorted_phrases(shard, max_words, limits[0], *limits[n_ranges:])
+            yield from cut(entries, 0, n_ranges, strides[0])
 
     pieces = texts.mapInArrow(build, _PIECES).withColumn("source", F.spark_partition_id())
     for stride, next_stride in pairwise([*strides, None]):
