@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from stargauge.evaluation import errors, shrinkage
 from stargauge.evaluation.intervals import rmse_interval
+from stargauge.evaluation.scoreboard import Scoreboard
 from stargauge.functions.metrics import rmse
 from stargauge.functions.ratings import is_complete
 from stargauge.models import recommend
 from stargauge.models.bias import BiasModel, ItemModel, MeanModel, alternate_effects
+from stargauge.models.neighbours import NeighbourModel, NeighbourSettings
 from stargauge.operators.ordering import top_with_ties
+from stargauge.sources.scratch import fresh_folder, materialize
 from stargauge.sources.tables import Tables
+from stargauge.workflows.leaderboard import NEIGHBOURS
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +71,22 @@ def predict_item_user_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return BiasModel.fit(tables["ratings"]).predict(tables.pairs("test_ratings"))
 
 
+def predict_item_neighbours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+) -> DataFrame:
+    """Predict the test ratings from the bias model plus the user's ratings of similar items.
+
+    Stores the predictions that can be scored, and their RMSE beside those of other methods in
+    ``output_dir``. The ``settings`` are ``n_neighbours``, ``shrinkage`` and ``damping``.
+    """
+    tables = Tables(spark, data_dir)
+    model = NeighbourModel.fit(tables["ratings"], NeighbourSettings(**settings))
+    predictions = materialize(model.predict(tables["test_ratings"].drop("ts")))
+    board = Scoreboard(spark, output_dir or fresh_folder(spark, "predict_item_neighbours"))
+    board.record({NEIGHBOURS: predictions.dropna(subset=["rating", "prediction"])})
+    return predictions.drop("rating")
+
+
 def best_and_worst_items(
     spark: SparkSession, data_dir: str, *, k: int = 10, lam: float = 1.0
 ) -> DataFrame:

@@ -51,6 +51,35 @@ PREDICT_REGULARIZED_ITEM_BIAS = _predictions("mu + b_i_shrunk")
 
 PREDICT_ITEM_USER_BIAS = _predictions("mu + b_i + b_u")
 
+PREDICT_ITEM_NEIGHBOURS = f"""
+WITH {_FIT},
+cells AS (SELECT user_id, item_id, avg(residual) AS r FROM residuals GROUP BY ALL),
+weights AS (
+    SELECT x.item_id, y.item_id AS other,
+           (count(*) - 1) / (count(*) + 99) * sum(x.r * y.r)
+               / sqrt(sum(x.r * x.r) * sum(y.r * y.r)) AS w
+    FROM cells x JOIN cells y ON x.user_id = y.user_id AND x.item_id != y.item_id
+    GROUP BY ALL HAVING least(sum(x.r * x.r), sum(y.r * y.r)) >= 1e-9
+),
+neighbours AS (
+    SELECT row_id, w, r
+    FROM test_ratings asked
+    JOIN cells own ON own.user_id = asked.user_id
+    JOIN weights ON weights.item_id = asked.item_id AND other = own.item_id
+    WHERE round(w, 9) > 0
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY round(w, 9) DESC, other) <= 20
+),
+lifts AS (
+    SELECT row_id, count(*) AS n, sum(w * r) / (sum(w) + 0.1) AS lift FROM neighbours GROUP BY ALL
+)
+SELECT row_id, user_id, item_id, mu + b_i + b_u AS baseline,
+       coalesce(n, 0)::INTEGER AS n_neighbours, baseline + coalesce(lift, 0) AS prediction
+FROM test_ratings
+LEFT JOIN item_fit USING (item_id)
+LEFT JOIN user_fit USING (user_id)
+LEFT JOIN lifts USING (row_id)
+"""
+
 BEST_AND_WORST_ITEMS = f"""
 WITH {_FIT},
 scores AS (

@@ -1,4 +1,4 @@
-"""Turning raw rating and movie files into typed tables.
+"""Turning raw rating and movie files into typed tables, and those into clean ones.
 
 ``rating_lines`` and ``movie_lines`` archive text files line by line. The jobs that read files
 first restore them under ``<output_dir>/raw``.
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stargauge.functions.lines import movie_fields, replace_delimiter
 from stargauge.operators import parsing
 from stargauge.operators.catalog import enrich
+from stargauge.operators.cleaning import with_status
 from stargauge.operators.splitting import Split
-from stargauge.sources.scratch import fresh_folder
-from stargauge.sources.tables import Tables, write_table
+from stargauge.sources.scratch import fresh_folder, materialize, scratch_scope
+from stargauge.sources.tables import Tables, write_table, write_tables
 from stargauge.sources.text import read_lines, restore_files, restore_inputs, write_lines
 from stargauge.workflows.loading import load_files
 
@@ -63,3 +64,21 @@ def load_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = No
     paths = restore_inputs(Tables(spark, data_dir), output_dir)
     loaded = load_files(spark, *paths, output_dir)
     return Split(loaded.dev, loaded.validation).labelled("dev", "validation")
+
+
+def clean_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_ratings: int = 5
+) -> DataFrame:
+    """Set aside incomplete, off-scale and superseded ratings, and thinly rated users and items.
+
+    Writes the ``kept`` ratings, the ``quarantine`` with each row's status, and ``status_counts``.
+    """
+    with scratch_scope(spark):
+        rows = materialize(with_status(Tables(spark, data_dir)["ratings"], min_ratings))
+        kept, quarantine, _ = write_tables(
+            output_dir or fresh_folder(spark, "clean_ratings"),
+            kept=rows.where("status = 'kept'").drop("status"),
+            quarantine=rows.where("status != 'kept'"),
+            status_counts=rows.groupBy("status").count(),
+        )
+    return kept.selectExpr("*", "'kept' AS status").union(quarantine)
