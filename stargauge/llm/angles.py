@@ -83,7 +83,7 @@ class Group:
     def _best(
         self, seeker: dict, vector: np.ndarray, angles: np.ndarray, same_label: bool, k: int
     ) -> list[list[tuple]]:
-        """Pages are opened best first. A window with ``k`` rows shrinks to the scores above them."""
+        """Open the pages best first. A window with ``k`` rows shrinks to the scores above them."""
         lows, highs = (np.array(seeker[name], np.int64)[:, None] for name in ("lows", "highs"))
         best = [[] for _ in lows]
 

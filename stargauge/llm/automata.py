@@ -84,7 +84,7 @@ class Automaton(NamedTuple):
 
     @classmethod
     def build(cls, entries: Entries) -> "Automaton":
-        """Each entry follows the arcs of the entry before it as far as they agree, and adds the rest."""
+        """Each entry follows the arcs of the one before as far as they agree, and adds the rest."""
         lengths = (entries.paths >= 0).sum(axis=0, dtype=np.int16)
         has_left, arc, layers = np.zeros(len(lengths), bool), np.zeros(len(lengths), np.int64), []
         for depth, labels in enumerate(entries.paths, start=1):
@@ -116,15 +116,16 @@ class Automaton(NamedTuple):
             states, paths = self.targets[arcs], np.vstack([paths[:, source], self.labels[arcs]])
             is_counted = self.weights[arcs] > 0
             found.append((paths[:, is_counted], self.weights[arcs[is_counted]]))
-        filled = (np.pad(p, [(0, len(found) - len(p)), (0, 0)], constant_values=-1) for p, _ in found)
-        paths, counts = np.hstack(list(filled)), np.concatenate([counts for _, counts in found])
+        depth, counts = len(found), np.concatenate([counts for _, counts in found])
+        filled = [np.pad(p, [(0, depth - len(p)), (0, 0)], constant_values=-1) for p, _ in found]
+        paths = np.hstack(filled)
         order = sorted_order(paths)
         return Entries(self.symbols, paths[:, order], counts[order])
 
     def compose(self, other: "Automaton") -> "Automaton":
         """The sequences that both automata hold, with the product of their weights."""
-        same_word = pc.index_in(self.symbols, other.symbols).fill_null(len(other.symbols)).to_numpy()
         n_labels = len(other.symbols) + 1
+        same_word = pc.index_in(self.symbols, other.symbols).fill_null(n_labels - 1).to_numpy()
         keys = np.append(owners(offsets_of(other.fan_outs)) * n_labels + other.labels, 2**62)
         own, theirs, layers = self._start(), other._start(), []
         while len(own):
@@ -199,7 +200,7 @@ def sorted_order(paths: np.ndarray) -> np.ndarray:
 
 
 def _minimal(symbols: pa.Array, layers: Sequence[_Layer]) -> Automaton:
-    """From the deepest layer up, register each state by its arcs, and merge those that are equal."""
+    """From the deepest layer up, register each state by its arcs, and merge equal ones."""
     fan_outs, arcs, n_states = [np.zeros(1, np.int64)], [], 1
     entered = states = np.zeros(0, np.int64)
     for layer in reversed(layers):

@@ -63,7 +63,7 @@ def mine_collocations(
 
 
 def best_per_language(collocations: DataFrame, count: int) -> DataFrame:
-    """Each language's first phrases by ``score``, then by ``a``, then in byte order, with a ``rank``.
+    """Each language's first phrases by ``score``, ``a`` and byte order, with their ``rank``.
 
     Shares of a language choose their best first, so no task sorts all of its phrases.
     """

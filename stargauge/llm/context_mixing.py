@@ -62,7 +62,7 @@ class Contexts:
         previous = np.insert(data[:-1], 0, END)
         word_starts = np.flatnonzero(~is_visible(previous) | (previous == END))
         sizes = np.diff(word_starts, append=len(data))
-        in_word = np.arange(len(data), dtype=np.uint32) - word_starts.astype(np.uint32).repeat(sizes)
+        in_word = (np.arange(len(data)) - word_starts.repeat(sizes)).astype(np.uint32)
 
         def hashes() -> Iterator[np.ndarray]:
             last = _mixed(previous + _MULTIPLIERS[1])
@@ -134,8 +134,8 @@ def fit_byte_model(
     """Count every byte of every text. The counts do not depend on the order or layout of the rows.
 
     The table grows with the square root of the corpus, as vocabularies do. Every scoring task holds
-    it, at 64 bytes a slot, so it stops at ``2**max_slot_bits`` slots; contexts then share slots more
-    often, but none is left out. A null text is empty, repeated rows all count, and without any
+    it, at 64 bytes a slot, so it stops at ``2**max_slot_bits`` slots; contexts then share slots
+    more often, but none is left out. A null text is empty, repeated rows all count, and without any
     rows the model takes every bit for a coin toss.
     """
     texts = docs.select("text")
@@ -221,7 +221,7 @@ def _sparse(counts: np.ndarray, first_part: int) -> Iterator[pa.RecordBatch]:
     for part, own in enumerate(counts.reshape(-1, _PART_CELLS), start=first_part):
         cells = np.flatnonzero(own > 0).astype(np.int32)
         if len(cells):
-            lists = (lists_of(each, [0, len(cells)]) for each in (cells, own[cells].astype(np.int64)))
+            lists = (lists_of(x, [0, len(cells)]) for x in (cells, own[cells].astype(np.int64)))
             yield pa.record_batch([np.array([part], np.int32), *lists], ["part", "cells", "counts"])
 
 

@@ -97,11 +97,11 @@ class SemiMarkovCrf:
         return sum(self.weights[column_of == column].max(axis=0) for column in columns)
 
     def hurdles(self) -> np.ndarray:
-        """By label, the score below which an entity loses to no entity, whatever stands beside it."""
+        """By label, the score below which an entity loses to none, whatever stands beside it."""
         return -self.transitions.max(axis=0) - self.transitions.max(axis=1)
 
     def best_entities(self, entities: Segments, scores: np.ndarray) -> list[int]:
-        """Which of some entities, ascending by first token, the best labelling of one sequence has."""
+        """Which of some entities, ascending by first token, the best labelling has."""
         moves, paths = self.transitions.tolist(), []
         # A path is its score and the number of its last entity.
         settled, running, adjacent, position = (0.0, -1), [], [], -1
@@ -133,7 +133,8 @@ class SemiMarkovCrf:
         True entities must win by ``margin``, which makes a miss cost more than a false alarm.
         """
         rows = self._rows(lattice.features)
-        scores, true = self._scores(lattice, rows), (truth.last, truth.last - truth.first, truth.label)
+        scores = self._scores(lattice, rows)
+        true = truth.last, truth.last - truth.first, truth.label
         scores[true] -= margin * (truth.label > 0)
         surplus, by_transition = self._expectations(lattice, scores)
         surplus[true] -= 1

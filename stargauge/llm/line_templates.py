@@ -135,7 +135,7 @@ def _variants(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     enough = F.greatest(F.ceil(F.col("n_tokens") * tree.min_similarity), F.lit(tree.min_constants))
     needed = F.greatest(enough - tree.leading_tokens + F.col("n_masked"), F.lit(1))
-    cells = F.expr("transform(fields, (value, field) -> shiftleft(field + 1L, 32) + value) AS cells")
+    cells = F.expr("transform(fields, (value, i) -> shiftleft(i + 1L, 32) + value) AS cells")
     return variants.where(F.size("fields") >= needed).select(
         "variant", "leaf", "n_lines", needed.cast("int").alias("needed"), cells
     )

@@ -63,7 +63,7 @@ def code_lengths(logits: np.ndarray, gates: np.ndarray, offsets: np.ndarray) ->
 
 
 def _mix(inputs: np.ndarray, gate: np.ndarray, weights: np.ndarray, factors: np.ndarray):
-    """Code one run of nibbles of some texts, and then let their weights and factors learn from it."""
+    """Code one run of nibbles of some texts, and let their weights and factors learn from it."""
     lanes = np.arange(len(gate))[:, None]
     sets = (weights[0] * np.float32(LOGIT_STEP)).reshape(len(inputs), -1, 4)
     chosen = sets.take(lanes * N_GATES + gate, axis=1)

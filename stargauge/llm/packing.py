@@ -84,7 +84,7 @@ def pack_pieces(
 
     An empty table gives an empty one. Other columns pass through, unless a result has their name.
     """
-    hashable = [pieces[place] for place, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind]
+    hashable = [pieces[n] for n, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind]
     lot, key = F.xxhash64(*hashable).alias("lot"), F.monotonically_increasing_id().alias("key")
     with small_batches(pieces.sparkSession):
         stored = materialize(wrap(pieces, "length", lot, key))

@@ -9,7 +9,7 @@ very common word or pair spread over many tasks.
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
@@ -215,12 +215,13 @@ def _sorted_phrases(
     def beginning(limit: list[bytes]) -> int:
         """The least key of a language and a first word that are not below those of the limit."""
         lang, word = [*limit, b"", b""][:2]
-        lang_place, word_place = (bisect_left(symbols, x, key=pa.BinaryScalar.as_py) for x in (lang, word))
-        is_here = symbols[lang_place : lang_place + 1].to_pylist() == [lang]
-        return lang_place * len(symbols) + word_place * is_here
+        place = partial(bisect_left, symbols, key=pa.BinaryScalar.as_py)
+        is_here = symbols.slice(place(lang), 1).to_pylist() == [lang]
+        return place(lang) * len(symbols) + place(word) * is_here
 
     keys = langs.astype(np.int64) * len(symbols) + labels[: len(words)]
-    firsts = np.flatnonzero((keys >= beginning(low)) & (keys <= (beginning(high) if high else 2**62)))
+    last_key = beginning(high) if high else len(symbols) ** 2
+    firsts = np.flatnonzero((keys >= beginning(low)) & (keys <= last_key))
     longest, goes_on = [langs.take(firsts), labels.take(firsts)], np.ones(len(firsts), bool)
     for step in range(1, max_words):
         goes_on &= ~opens_piece[step:].take(firsts)

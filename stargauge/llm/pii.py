@@ -144,8 +144,8 @@ def _possible_entities(tokens: Tokens, run: np.ndarray, model: SemiMarkovCrf) ->
     bounds = best[-len(run) :] + model.score(tokens.closing(run))
     hopeful = np.unique(np.nonzero(bounds > hurdles - model.ceiling(_WHOLE_COLUMNS))[0])
 
-    found = []
-    for some in np.array_split(run[hopeful], 1 + len(hopeful) * MAX_ENTITY_TOKENS // _TOKENS_AT_ONCE):
+    found, n_segments = [], len(hopeful) * MAX_ENTITY_TOKENS
+    for some in np.array_split(run[hopeful], 1 + n_segments // _TOKENS_AT_ONCE):
         first, last = tokens.segments(some)
         scores = model.score(tokens.features(first, last))
         segment, label = np.nonzero(scores > hurdles)
@@ -183,7 +183,8 @@ def _recurring_features(examples: DataFrame) -> np.ndarray:
 def _evidence(lattice: Lattice, truth: Segments) -> tuple[np.ndarray, np.ndarray]:
     """The features of the true segments, and how much speaks for listing each."""
     true_last, worth = np.full((2, lattice.offsets[-1]), -1)
-    true_last[truth.first], worth[truth.first] = truth.last, np.where(truth.label, _ENTITY_EVIDENCE, 1)
+    true_last[truth.first] = truth.last
+    worth[truth.first] = np.where(truth.label, _ENTITY_EVIDENCE, 1)
     is_true = true_last[lattice.first] == lattice.last
     features, places = np.unique(lattice.features[is_true].ravel(), return_inverse=True)
     return features, np.bincount(places, worth[lattice.first[is_true]].repeat(_WHOLE_COLUMNS.stop))
@@ -222,7 +223,8 @@ def _improved(
         elif number % 4 == 3:
             lattice.features[:, :_BOUNDARY_COLUMNS] = _UNKNOWN
         slopes = np.vstack(model.gradients(lattice, truth, _MARGIN))
-        slopes[:, 0] = slopes[len(model.weights)] = slopes[len(vocabulary) :][:_BOUNDARY_COLUMNS] = 0
+        slopes[:, 0] = slopes[len(model.weights)] = 0
+        slopes[len(vocabulary) : len(vocabulary) + _BOUNDARY_COLUMNS] = 0
         rows, labels = np.divmod(np.flatnonzero(slopes != 0), slopes.shape[1])
         squares[rows, labels] += slopes[rows, labels] ** 2
         step = rate * slopes[rows, labels] / np.sqrt(squares[rows, labels] + 0.1)

@@ -55,7 +55,7 @@ class Tokens:
 
         sizes, is_word, sums = ends - starts, kind.take(starts) == _LETTER, offsets_of(counts)
         sums = sums.take(ends) - sums.take(starts)
-        digits, uppers, not_hex = (sums >> shift & 2**21 - 1 for shift in (_DIGIT, _UPPER, _NOT_HEX))
+        digits, uppers, not_hex = (sums >> n & 2**_UPPER - 1 for n in (_DIGIT, _UPPER, _NOT_HEX))
         is_number, is_capital = digits == sizes, counts.take(starts) >> _UPPER & 1
         case = np.where(uppers > is_capital, 2 + (uppers + digits == sizes), is_capital)
         shape = np.where(is_number, 20 + digits.clip(0, 20), 1 + case)
@@ -158,8 +158,8 @@ class Tokens:
 
         check = np.zeros(len(first), np.int64)
         for i in np.flatnonzero(is_number & ((n_digits >= 13) & (n_digits <= 19) | (n_dot == 3))):
-            shift = self._shift[first[i]]
-            check[i] = _check(self._text[shift + self.starts[first[i]] : shift + self.ends[last[i]]])
+            start, end = self._shift[first[i]] + [self.starts[first[i]], self.ends[last[i]]]
+            check[i] = _check(self._text[start:end])
         features = [
             (outline,),
             (outline, self._word[self._word_before[head]]),

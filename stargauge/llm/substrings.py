@@ -136,7 +136,7 @@ def _seen_earlier(texts: DataFrame, size: int, doubling: Doubling, scratch: Scra
 def _survivors(
     windows: DataFrame, select: Callable, doubling: Doubling, keep: Callable
 ) -> DataFrame:
-    """Per text, the ``starts`` of the windows that ``select`` keeps, one range of names at a time."""
+    """Per text, the ``starts`` of the windows that ``select`` keeps, by ranges of names."""
     spark, turns = windows.sparkSession, []
     with Scratch(spark) as scratch:
         with small_batches(spark):

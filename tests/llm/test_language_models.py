@@ -47,7 +47,7 @@ def bits_in_context(text: str, ranks: list[int]) -> list[tuple]:
         code = "".join(f"{int(digit, 16):04b}" for digit in SPELLINGS[ranks[byte]])
         for bit, value in enumerate(code):
             gate = 3 if bit >= 4 else (len(word) > 0) + (len(word) > 2)
-            bits.append((gate, bit % 4, int(value), [(context, code[:bit]) for context in contexts]))
+            bits.append((gate, bit % 4, int(value), [(each, code[:bit]) for each in contexts]))
     return bits
 
 
@@ -123,7 +123,8 @@ def test_held_out_text_is_cheap_and_scrambled_text_is_dear(spark, medium_dir):
     rows = score_bytes(documents(spark, docs[:100] + scrambled), model).collect()
     assert fmean(row.bits_per_byte for row in rows if row.doc_id >= 0) < 3
     # No model can code bytes in random order below the entropy of their frequencies.
-    shares = [np.unique_counts(list(text.encode()))[1] / len(text.encode()) for _, text in scrambled]
+    counts = (np.unique_counts(list(text.encode())).counts for _, text in scrambled)
+    shares = [each / each.sum() for each in counts]
     entropy = fmean(-each @ np.log2(each) for each in shares)
     assert fmean(row.bits_per_byte for row in rows if row.doc_id < 0) > entropy > 3.5
     assert model.contexts.slot_bits > fit_byte_model(documents(spark, docs[:9])).contexts.slot_bits

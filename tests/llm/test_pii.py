@@ -58,8 +58,8 @@ def test_linear_matching_equals_the_plain_patterns(text):
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text(" \n\t7aZ_é٣-😀\x00"), min_size=1))
 def test_tokens_are_words_signs_and_line_feeds(texts):
-    tokens = Tokens(texts)
-    expected = [(n, *m.span()) for n, text in enumerate(texts) for m in re.finditer(r"\w+|\S|\n", text)]
+    tokens, pattern = Tokens(texts), re.compile(r"\w+|\S|\n")
+    expected = [(n, *m.span()) for n, text in enumerate(texts) for m in pattern.finditer(text)]
     assert list(zip(tokens.text_of, tokens.starts, tokens.ends)) == expected
 
 

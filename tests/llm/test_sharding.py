@@ -67,8 +67,8 @@ def test_a_shard_without_weight_is_drained(spark):
 @cache
 def plain_draw(key: int, first: int, size: int) -> float:
     """The time of the region (12 shards), rack (4) or shard that begins with shard ``first``."""
-    path = [[f"region-{first // 12}", 0], f"rack-{first % 12 // 4}", first][: {12: 1, 4: 2, 1: 3}[size]]
-    digest = 42
+    path = [[f"region-{first // 12}", 0], f"rack-{first % 12 // 4}", first]
+    path, digest = path[: {12: 1, 4: 2, 1: 3}[size]], 42
     for part in (bytes(4), json.dumps(path).encode(), key.to_bytes(8, "little", signed=True)):
         digest = xxh64_intdigest(part, digest)
     return -log(((digest >> 12) + 0.5) / 2**52) / size
@@ -97,7 +97,8 @@ def test_every_count_matches_a_plain_descent_and_grows_only_into_the_new_shard(s
 @pytest.mark.parametrize("n_shards", [5, 25, 31])
 def test_shares_are_equal_in_a_partly_filled_region(spark, n_shards):
     sizes = spark.range(N_KEYS).groupBy(ShardTree.regular(n_shards).shard_of("id")).count()
-    assert dict(sizes.collect()) == pytest.approx(dict.fromkeys(range(n_shards), N_KEYS / n_shards), 0.1)
+    even = dict.fromkeys(range(n_shards), N_KEYS / n_shards)
+    assert dict(sizes.collect()) == pytest.approx(even, rel=0.1)
 
 
 def test_the_grown_shard_is_that_of_the_job_with_one_more(spark, medium_dir):

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 from random import Random
 
@@ -72,10 +73,10 @@ def test_the_bytes_shuffled_per_word_stay_level_as_corpus_and_partitions_grow(sp
     def per_word(n_docs: int, partitions: int) -> float:
         rows = [(i, f"{prose(i, 400)} {prose(-1, 20)}") for i in range(2, n_docs)]
         docs = materialize(documents(spark, rows))
-        many = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
+        many = {**SEVERAL_TASKS_PER_STAGE, "spark.sql.shuffle.partitions": str(partitions)}
         with settings(spark, many):
-            moved = shuffled_bytes(spark, lambda: remove_repeated_passages(docs, 13, Doubling(4, 1)))
-        return moved / (420 * n_docs)
+            search = partial(remove_repeated_passages, docs, doubling=Doubling(turns=1))
+            return shuffled_bytes(spark, search) / (420 * n_docs)
 
     small, large = per_word(250, 2), per_word(2000, 16)
     assert large < 1.15 * small < 20
