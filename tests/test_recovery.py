@@ -27,4 +27,5 @@ def test_a_salted_lookup_recovers(spark, without_broadcast):
 def test_a_factor_fit_with_hot_ids_recovers(spark):
     train = table(spark, "ratings", samples.planted_ratings(n_users=60, n_items=4))
     matrix, one_pass = ResidualMatrix.of(train), FactorSettings(2, passes=1)
-    assert_recovers(spark, lambda: matrix.factorize(one_pass, Limits(60, vector_values=100)).parameters())
+    limits = Limits(block_cells=60, vector_values=100)
+    assert_recovers(spark, lambda: matrix.factorize(one_pass, limits).parameters())
