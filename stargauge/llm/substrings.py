@@ -143,23 +143,22 @@ def _survivors(
             windows = scratch.keep(windows)
         census = KeyCensus(windows)
         for turn in range(doubling.turns):
-            with Scratch(spark) as names:
-                some = windows.where(F.pmod("name", F.lit(doubling.turns)) == turn)
-                by_text = select(some, names, census).repartition(*_TEXT).groupBy(_TEXT)
-                turns.append(scratch.keep(by_text.agg(F.collect_list("start").alias("starts"))))
+            some = windows.where(F.pmod("name", F.lit(doubling.turns)) == turn)
+            by_text = select(some, census).repartition(*_TEXT).groupBy(_TEXT)
+            turns.append(scratch.keep(by_text.agg(F.collect_list("start").alias("starts"))))
         starts = F.flatten(F.collect_list("starts")).alias("starts")
         return keep(reduce(DataFrame.union, turns).groupBy(_TEXT).agg(starts))
 
 
-def _repeated(windows: DataFrame, scratch: Scratch, census: KeyCensus) -> DataFrame:
-    names = scratch.keep(windows.groupBy("name").count().where("count > 1").select("name"))
+def _repeated(windows: DataFrame, census: KeyCensus) -> DataFrame:
+    names = windows.groupBy("name").count().where("count > 1").select("name")
     return lookup(windows, names, "name", "left_semi", census=census, may_broadcast=False)
 
 
-def _later(windows: DataFrame, scratch: Scratch, census: KeyCensus) -> DataFrame:
+def _later(windows: DataFrame, census: KeyCensus) -> DataFrame:
     key = ["name", "check"]
     ids = windows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = scratch.keep(ids.where("first < last").drop("last"))
+    shared = ids.where("first < last").drop("last")
     found = lookup(windows, shared, key, "inner", census=census, may_broadcast=False)
     return found.where("doc_id > first")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stargauge.llm import jobs, substrings
 from stargauge.llm.substrings import Doubling, remove_repeated_passages, repeats_by_length
 from stargauge.operators.lookup import KeyCensus
-from stargauge.sources.scratch import Scratch, materialize
+from stargauge.sources.scratch import materialize
 from tests.helpers import SEVERAL_TASKS_PER_STAGE, settings, shuffled_bytes
 from tests.llm.samples import documents, prose, read_rows, tally
 
@@ -86,7 +86,7 @@ def test_a_window_in_every_document_swamps_no_task(spark):
     name = "if(id % 3 = 0, 7, id DIV 2) AS name"
     windows = spark.range(0, 90_000, numPartitions=8).selectExpr("id AS doc_id", name, "0 AS check")
     changes = {**SEVERAL_TASKS_PER_STAGE, "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with Scratch(spark) as scratch, settings(spark, changes):
-        later = substrings._later(windows, scratch, KeyCensus(windows))
+    with settings(spark, changes):
+        later = substrings._later(windows, KeyCensus(windows))
         loads = later.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("name") == 7)).collect()
     assert max(load for _, load in loads) < sum(load for _, load in loads) / 3
