@@ -16,7 +16,7 @@ from stargauge.llm.pii import find_personal_data, fit_span_model, masked, model_
 from stargauge.llm.pii_examples import invent_examples
 from stargauge.llm.pii_features import Tokens
 from stargauge.llm.pii_patterns import KINDS, base_spans
-from tests.llm.pii_sentences import SENTENCES, labelled
+from tests.llm.pii_sentences import SENTENCES, UNSEEN_SENTENCES, labelled
 from tests.llm.samples import documents, prose, read_rows
 
 PATTERNS = {
@@ -92,13 +92,18 @@ def test_choosing_among_few_entities_equals_decoding_the_lattice(seed):
     assert np.array(few).T[chosen].tolist() == np.array(full).T[full.label > 0].tolist()
 
 
-def test_recall_on_sentences_written_by_hand(model):
-    texts, places = zip(*(labelled(line) for _, line in SENTENCES))
+def recall_by_kind(sentences: list[tuple[str, str]], model: SemiMarkovCrf) -> dict[str, float]:
+    texts, places = zip(*(labelled(line) for _, line in sentences))
     found = Counter()
-    for (kind, _), text, place, spans in zip(SENTENCES, texts, places, model_spans(texts, model)):
+    for (kind, _), text, place, spans in zip(sentences, texts, places, model_spans(texts, model)):
         found[kind] += (kind, *place) in spans + base_spans(text)
-    recall = {kind: found[kind] / n for kind, n in Counter(kind for kind, _ in SENTENCES).items()}
+    return {kind: found[kind] / n for kind, n in Counter(kind for kind, _ in sentences).items()}
+
+
+def test_recall_on_sentences_written_by_hand(model):
+    recall, unseen = recall_by_kind(SENTENCES, model), recall_by_kind(UNSEEN_SENTENCES, model)
     assert len(recall) == len(KINDS) and min(recall.values()) >= 0.9, recall
+    assert sum(unseen.values()) >= 0.9 * len(KINDS), unseen
 
 
 def test_cue_words_count_in_any_case(spark, model):
