@@ -118,7 +118,7 @@ def _shuffled_candidates(
     matches = lookup(likely, prefixes, "shingle", "inner", may_broadcast=False)
     matches = scratch.keep(_in_bounds(matches))
     texts = possibly_among(docs.select(doc_key(), "text"), F.xxhash64("doc_key"), matches, scratch)
-    words = texts.distinct().select("doc_key", _words().alias("words"))
+    words = texts.dropDuplicates(["doc_key"]).select("doc_key", _words().alias("words"))
     return matches.join(words.hint("merge"), "doc_key")
 
 
