@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations come back to more distinct stages than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Short Python tasks would otherwise wait for delayed TCP acknowledgements.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
