@@ -84,10 +84,10 @@ def pack_pieces(
 
     An empty table gives an empty one. Other columns pass through, unless a result has their name.
     """
-    hashable = [pieces[n] for n, (_, kind) in enumerate(pieces.dtypes) if "map<" not in kind]
+    hashable = [F.col("row")[name] for name, kind in pieces.dtypes if "map<" not in kind]
     lot, key = F.xxhash64(*hashable).alias("lot"), F.monotonically_increasing_id().alias("key")
     with small_batches(pieces.sparkSession):
-        stored = materialize(wrap(pieces, "length", lot, key))
+        stored = materialize(wrap(pieces, "length").select("*", lot, key))
     ordered, size = number_rows(stored.drop("row").dropna(), ["lot"])
     dealt = ordered.withColumn("group", F.col("position") % max(1, ceil(size / group_size)))
 
