@@ -9,7 +9,6 @@ per context and bit from those counts, and mixes them online (see :mod:`stargaug
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import cached_property
 from math import isqrt, log10
 
 import numpy as np
@@ -41,7 +40,7 @@ SPELLINGS = [
 ]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Contexts:
     """The last ``orders`` bytes and the word so far, hashed into ``2**slot_bits`` shared slots.
 
@@ -52,6 +51,12 @@ class Contexts:
     slot_bits: int
     ranks: Sequence[int]
 
+    def __post_init__(self) -> None:
+        # For each byte, the beginnings of its spelling as numbers, filled up to four with -1.
+        spellings = (SPELLINGS[rank] for rank in self.ranks)
+        rows = [[int(s[: n + 1], 16) if s[n:] else -1 for n in range(4)] for s in spellings]
+        self._prefixes = np.array(rows, np.int16)
+
     def of(self, texts: pa.Array) -> tuple[Iterator[np.ndarray], np.ndarray, np.ndarray]:
         """Per context, the cells of all nibbles; their gates; and where each text's begin."""
         data, offsets = flat_bytes(pc.ascii_lower(texts))
@@ -85,13 +90,6 @@ class Contexts:
         gates = by_place.take(byte) | (prefixes > 15) * np.uint8(N_GATES - 1)
         return cells, gates, np.searchsorted(byte, offsets)
 
-    @cached_property
-    def _prefixes(self) -> np.ndarray:
-        """For each byte, the beginnings of its spelling as numbers, filled up to four with -1."""
-        spellings = (SPELLINGS[rank] for rank in self.ranks)
-        rows = [[int(s[: n + 1], 16) if s[n:] else -1 for n in range(4)] for s in spellings]
-        return np.array(rows, np.int16)
-
 
 @dataclass(frozen=True)
 class ByteModel:
@@ -129,7 +127,7 @@ class ByteModel:
 
 
 def fit_byte_model(
-    docs: DataFrame, orders: Sequence[int] = (1, 3, 5), max_slot_bits: int = 21
+    docs: DataFrame, orders: Sequence[int] = (1, 3, 5), max_slot_bits: int = 20
 ) -> ByteModel:
     """Count every byte of every text. The counts do not depend on the order or layout of the rows.
 

@@ -8,7 +8,6 @@ same labelling from just the few segments that score above their :meth:`SemiMark
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from heapq import heappop, heappush
 from operator import itemgetter
 from typing import NamedTuple
@@ -51,7 +50,7 @@ class Segments(NamedTuple):
     label: np.ndarray
 
 
-@dataclass(frozen=True)
+@dataclass
 class SemiMarkovCrf:
     """A row of ``weights`` per feature of the sorted ``vocabulary``, with a column per label.
 
@@ -63,6 +62,9 @@ class SemiMarkovCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
+    def __post_init__(self) -> None:
+        self._index = _indexed(self.vocabulary)
+
     def decode(self, lattice: Lattice) -> Segments:
         """The best segmentation of every sequence, boundaries and labels chosen together."""
         scores = self._scores(lattice, self._rows(lattice.features))
@@ -155,15 +157,6 @@ class SemiMarkovCrf:
         columns = np.arange(rows.shape[1]) if columns is None else columns
         return np.where(listed.take(rows) == features, rows, len(self.vocabulary) + columns)
 
-    @cached_property
-    def _index(self) -> tuple[np.ndarray, np.ndarray]:
-        """The vocabulary with a spare row, and the only row in each hash slot; -1 for several."""
-        guesses = np.full(8 << len(self.vocabulary).bit_length(), len(self.vocabulary), np.int32)
-        slots = _slots(self.vocabulary, len(guesses))
-        guesses[slots] = np.arange(len(slots))
-        guesses[slots[guesses[slots] != np.arange(len(slots))]] = -1
-        return np.append(self.vocabulary, -1), guesses
-
     def _scores(self, lattice: Lattice, rows: np.ndarray) -> np.ndarray:
         """The score of each segment, by last token, number of tokens before that, and label."""
         extent = lattice.last - lattice.first
@@ -206,6 +199,15 @@ class SemiMarkovCrf:
         return segments, transitions
 
 
+def _indexed(vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vocabulary with a spare row, and the only row in each hash slot; -1 for several."""
+    guesses = np.full(8 << len(vocabulary).bit_length(), len(vocabulary), np.int32)
+    slots = _slots(vocabulary, len(guesses))
+    guesses[slots] = np.arange(len(slots))
+    guesses[slots[guesses[slots] != np.arange(len(slots))]] = -1
+    return np.append(vocabulary, -1), guesses
+
+
 def _slots(features: np.ndarray, n_slots: int) -> np.ndarray:
     return (features * 0x5851F42D4C957F2D >> 65 - n_slots.bit_length()) & n_slots - 1
 

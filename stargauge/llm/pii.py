@@ -44,8 +44,8 @@ def fit_span_model(
 
     Examples should be short, such as sentences. In each epoch, every shard of about
     ``shard_examples`` improves the model by AdaGrad, and the changes are averaged. The model
-    lists every feature that recurs in entities or is common elsewhere, and learns one weight per
-    kind of feature for all others. Its size follows the examples. Blank texts are skipped.
+    lists every feature that recurs in entities or is common elsewhere, so its size follows the
+    examples. Blank texts are skipped.
     """
     with Scratch(examples.sparkSession) as scratch:
         examples = examples.where(F.col("text").rlike(r"\w")).select("text", "spans")
