@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.frames import text_or_empty
-from stargauge.llm.phrase_counts import WORD, PhraseCounts, Ranges
+from stargauge.llm.phrase_counts import PhraseCounts, Ranges
+from stargauge.llm.phrase_sieve import WORD
 from stargauge.operators.lookup import lookup
 from stargauge.session import shuffle_partitions
 from stargauge.sources.scratch import materialize

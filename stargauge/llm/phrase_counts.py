@@ -3,7 +3,8 @@
 A phrase is a sequence of its language and its words. Each shard of text sorts its phrases and
 builds an automaton for every range of that order. The automata of a range then meet in one task,
 which unites them and sums their weights. Ranges may end anywhere, so the phrases that begin with a
-very common word or pair spread over many tasks.
+very common word or pair spread over many tasks. Phrases that a first scan proves rare (see
+:mod:`stargauge.llm.phrase_sieve`) enter no automaton.
 """
 
 from bisect import bisect_left, bisect_right
@@ -16,28 +17,25 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.arrays import owners, run_heads
+from stargauge.llm.arrays import run_heads
 from stargauge.llm.automata import AUTOMATON, Automaton, Entries, alphabet, sorted_order, union
 from stargauge.llm.frames import small_batches, workspace
-from stargauge.llm.texts import binary_runs, flat_bytes, is_visible, locate_runs
+from stargauge.llm.phrase_sieve import WORD, Shard, Sieve, hashed
 from stargauge.operators.ordering import number_rows
 from stargauge.session import shuffle_partitions
 from stargauge.sources.scratch import materialize
 
-# No phrase runs across one of these.
-_BREAKS = ".,;:!?\n\v\f\r"
-WORD = f"[^ \t{_BREAKS}]+"
-_FOLDING = bytes.maketrans(
-    (ascii_uppercase + _BREAKS).encode(), (ascii_lowercase + "\n" * len(_BREAKS)).encode()
-)
 _PIECES = f"span int, {AUTOMATON}"
 _COUNTS = "phrase array<binary>, count bigint"
 # The limits of the ranges are chosen among excerpts of the texts.
 _EXCERPTS_PER_RANGE = 24
 _EXCERPT_BYTES = 64
+# Single words and pairs take about this share of the room, however few longer phrases remain.
+_MIN_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -48,6 +46,7 @@ class Ranges:
     task gets the limits of the ranges, so there are at most ``max_ranges``. They are counted in
     ``turns``, each of which reads the texts and needs its share of the disk space. Automata are cut
     into at most ``fan_out`` pieces at a time, and united in between, so pieces never get tiny.
+    The more phrases are ruled out beforehand, the fewer ranges and turns are needed.
     """
 
     shard_bytes: int = 6 << 20
@@ -73,14 +72,21 @@ class PhraseCounts:
         cls, texts: DataFrame, max_words: int, min_count: int, ranges: Ranges = Ranges()
     ) -> "PhraseCounts":
         """Count in ``lang, text`` rows without nulls, and keep what occurs ``min_count`` times."""
-        spark, starts, counted = texts.sparkSession, _range_starts(texts, ranges), []
-        per_turn = ceil(len(starts) / ranges.turns)
+        spark, counted = texts.sparkSession, []
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        with workspace(spark), small_batches(spark, ranges.shard_bytes):
+            sieve = Sieve.of(texts, n_bytes, min_count)
+        share, shared = max(sieve.share, _MIN_SHARE), spark.sparkContext.broadcast(sieve)
+        n_ranges = min(ceil(share * n_bytes / ranges.range_bytes), ranges.max_ranges)
+        starts = _range_starts(texts, n_bytes, n_ranges)
+        per_turn = ceil(len(starts) / ceil(share * ranges.turns))
         for first in range(0, len(starts), per_turn):
             with workspace(spark), small_batches(spark, ranges.shard_bytes):
                 limits = starts[first : first + per_turn + 1]
                 own = min(per_turn, len(starts) - first)
-                automata = _count(texts, limits, own, max_words, min_count, ranges)
+                automata = _count(texts, shared, limits, own, max_words, min_count, ranges)
                 counted.append(materialize(automata.withColumn("span", F.col("span") + first)))
+        shared.unpersist()
         return cls(reduce(DataFrame.union, counted), starts)
 
     def phrases(self) -> DataFrame:
@@ -118,10 +124,8 @@ def _counts_in(automaton: Automaton) -> pa.RecordBatch:
     return pa.record_batch({"phrase": entries.sequences(), "count": entries.counts})
 
 
-def _range_starts(texts: DataFrame, ranges: Ranges) -> list[list[bytes]]:
+def _range_starts(texts: DataFrame, n_bytes: int, n_ranges: int) -> list[list[bytes]]:
     """Evenly spaced sequences among excerpts that are taken at a fixed step through all texts."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_ranges = min(ceil(n_bytes / ranges.range_bytes), ranges.max_ranges)
     if n_ranges < 2:
         return [[]]
     step = ceil(n_bytes / n_ranges / _EXCERPTS_PER_RANGE)
@@ -144,6 +148,7 @@ def _range_starts(texts: DataFrame, ranges: Ranges) -> list[list[bytes]]:
 
 def _count(
     texts: DataFrame,
+    sieve: Broadcast,
     limits: Sequence[list[bytes]],
     n_ranges: int,
     max_words: int,
@@ -187,8 +192,8 @@ def _count(
         strides.append(ceil(strides[-1] / ranges.fan_out))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in batches:
-            entries = _sorted_phrases(shard, max_words, limits[0], *limits[n_ranges:])
+        for shard in map(Shard.of, batches):
+            entries = _sorted_phrases(shard, sieve.value, max_words, limits[0], *limits[n_ranges:])
             yield from cut(entries, 0, n_ranges, strides[0])
 
     pieces = texts.mapInArrow(build, _PIECES).withColumn("source", F.spark_partition_id())
@@ -198,19 +203,12 @@ def _count(
 
 
 def _sorted_phrases(
-    shard: pa.RecordBatch, max_words: int, low: list[bytes], high: list[bytes] | None = None
+    shard: Shard, sieve: Sieve, max_words: int, low: list[bytes], high: list[bytes] | None = None
 ) -> Entries:
     """The counted phrases of a shard whose first words could place them from low to high."""
-    data, offsets = flat_bytes(shard["text"])
-    data = np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8)
-    in_word = is_visible(data)
-    starts, ends, by_text = locate_runs(in_word, offsets)
-    words = binary_runs(data[in_word], np.append(0, np.cumsum(ends - starts)))
-    symbols, labels = alphabet(pa.concat_arrays([words, shard["lang"].cast(words.type)]))
-    langs = labels[len(words) :].take(owners(by_text))
-    opens_piece = np.zeros(len(words) + max_words, bool)
-    opens_piece[by_text] = True
-    opens_piece[np.searchsorted(starts, np.flatnonzero(data == ord("\n")))] = True
+    symbols, labels = alphabet(shard.words)
+    langs = labels.take(shard.langs)
+    reach = sieve.reach(shard, hashed(symbols).take(labels), max_words)
 
     def beginning(limit: list[bytes]) -> int:
         """The least key of a language and a first word that are not below those of the limit."""
@@ -219,13 +217,12 @@ def _sorted_phrases(
         is_here = symbols.slice(place(lang), 1).to_pylist() == [lang]
         return place(lang) * len(symbols) + place(word) * is_here
 
-    keys = langs.astype(np.int64) * len(symbols) + labels[: len(words)]
+    keys = langs.astype(np.int64) * len(symbols) + labels[: len(langs)]
     last_key = beginning(high) if high else len(symbols) ** 2
     firsts = np.flatnonzero((keys >= beginning(low)) & (keys <= last_key))
-    longest, goes_on = [langs.take(firsts), labels.take(firsts)], np.ones(len(firsts), bool)
+    longest, reach = [langs.take(firsts), labels.take(firsts)], reach.take(firsts)
     for step in range(1, max_words):
-        goes_on &= ~opens_piece[step:].take(firsts)
-        longest.append(np.where(goes_on, labels.take(firsts + step, mode="clip"), -1))
+        longest.append(np.where(step < reach, labels.take(firsts + step, mode="clip"), -1))
     longest = np.array(longest)
     return _with_prefixes(symbols, longest.take(sorted_order(longest), axis=1))
 

@@ -15,6 +15,7 @@ from stargauge.llm.automata import Automaton, Entries, union
 from stargauge.llm.collocations import Candidates, best_per_language, cut_score, mine_collocations
 from stargauge.llm.phrase_counts import PhraseCounts, Ranges
 from stargauge.sources.tables import small_table
+from tests.helpers import shuffled_bytes
 from tests.llm.samples import odd_documents, prose, tally, with_clashing_columns
 
 WORDS = st.sampled_from([b"", b"a", b"ab", b"b", b"\xff"])
@@ -114,6 +115,18 @@ def test_the_phrases_after_a_very_common_pair_spread_over_ranges(spark):
     assert max(after_pair) < sum(after_pair) / 3
 
 
+def test_rare_phrases_are_not_shuffled(spark):
+    random, words = Random(0), [f"word{number}" for number in range(3000)]
+    docs = [("en", " ".join(random.choices(words, k=300)) + " so it ends well") for _ in range(400)]
+    texts, rows = small_table(spark, docs, "lang string, text string").coalesce(2), []
+    moved = shuffled_bytes(
+        spark, lambda: rows.extend(PhraseCounts.of(texts, 5, 20).phrases().collect())
+    )
+    found = {tuple(word.decode() for word in row[0]): row[1] for row in rows}
+    assert found == {phrase: n for phrase, n in plain_counts(docs, 5).items() if n >= 20}
+    assert moved < sum(len(text) for _, text in docs) / 2
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 10**13 + 7, 3 * 10**13 + 1, 7 * 10**13 + 3, 21 * 10**13 + 1
     cut = small_table(spark, [(a, left, right, n)], "a bigint, l bigint, r bigint, n bigint")
