@@ -7,10 +7,9 @@ from posixpath import join
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.session import freeing_shuffles, setting
 from stargauge.sources.scratch import Scratch
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
@@ -49,20 +48,10 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     Otherwise those files stay until the next garbage collection, and a job of several steps
     needs the disk space of all of them at once.
     """
-    with _setting(spark, _SHUFFLE_CLEANUP, "true"), Scratch(spark) as scratch:
+    with freeing_shuffles(spark), Scratch(spark) as scratch:
         yield scratch
 
 
 def small_batches(spark: SparkSession, n_bytes: int = 2 << 20) -> AbstractContextManager:
     """Hand Python a few megabytes at a time in a block. Each batch is held in several copies."""
-    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(n_bytes))
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(n_bytes))
