@@ -6,6 +6,7 @@ import pytest
 
 from stargauge.models.bias import item_means
 from stargauge.operators.catalog import item_counts
+from stargauge.operators.genres import count_user_combinations, count_user_genres
 from stargauge.operators.histograms import activity_counts, log_histograms
 from stargauge.operators.lookup import RepeatedLookups, lookup
 from stargauge.sources.scratch import Scratch, materialize
@@ -78,3 +79,28 @@ def test_titles_join_the_ratings_only_after_the_split(tables, monkeypatch):
     assert "title" in split_joined(tables["ratings"], tables["movies"], 0.1, 1).test.columns
     with_ratings = [columns for columns in stored if "rating" in columns]
     assert with_ratings and not any(columns & {"title", "genres"} for columns in with_ratings)
+
+
+def assert_dealt_before_counting(plan: str) -> None:
+    """The last shuffle deals plain rows out by user; no task counts all that it happens to read."""
+    shuffle, below = plan.split("Exchange hashpartitioning(", 1)[1].split("\n", 1)
+    assert shuffle.startswith("user_id") and "REPARTITION_BY_NUM" in shuffle
+    assert "partial_count" not in below
+
+
+@pytest.fixture
+def taste_plans(monkeypatch, executed_plan) -> list[str]:
+    plans, keep = [], Scratch.keep
+
+    def record(scratch, rows):
+        if "tastes" in rows.columns:
+            plans.append(executed_plan(rows))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", record)
+    return plans
+
+
+@pytest.mark.parametrize("count", [count_user_combinations, count_user_genres])
+def test_genres_are_counted_in_tasks_of_bounded_size(tables, executed_plan, count):
+    assert_dealt_before_counting(executed_plan(count(tables["ratings"], tables["movies"])))
