@@ -5,6 +5,7 @@ import re
 import pytest
 
 from stargauge.models.bias import item_means
+from stargauge.models.genre import GenreModel
 from stargauge.operators.catalog import item_counts
 from stargauge.operators.genres import count_user_combinations, count_user_genres
 from stargauge.operators.histograms import activity_counts, log_histograms
@@ -104,3 +105,8 @@ def taste_plans(monkeypatch, executed_plan) -> list[str]:
 @pytest.mark.parametrize("count", [count_user_combinations, count_user_genres])
 def test_genres_are_counted_in_tasks_of_bounded_size(tables, executed_plan, count):
     assert_dealt_before_counting(executed_plan(count(tables["ratings"], tables["movies"])))
+
+
+def test_tastes_are_fitted_in_tasks_of_bounded_size(tables, taste_plans):
+    GenreModel.fit(tables["ratings"], tables["movies"])
+    assert_dealt_before_counting(*taste_plans)
