@@ -7,7 +7,7 @@ from stargauge.functions.metrics import rmse
 from stargauge.functions.ratings import is_complete
 from stargauge.models.genre import fit_users, with_evidence
 from stargauge.operators.genres import item_genres
-from stargauge.operators.lookup import KeyCensus, lookup
+from stargauge.operators.lookup import KeyCensus, lookup, summarize_by
 from stargauge.sources.scratch import materialize
 from stargauge.sources.tables import small_table
 from stargauge.workflows.leaderboard import closed_forms
@@ -36,14 +36,25 @@ def backtest(
     items = materialize(_with_yearly_means(items, [row["year"] for row in years.collect()]))
 
     census = KeyCensus(rows)
-    known = lookup(rows, items, "item_id", census=census)
     active = materialize(rows.groupBy("user_id").agg(F.collect_set("year").alias("active")))
-    lessons = lookup(known, active, "user_id", census=census).withColumn(
-        "year", F.expr("explode(filter(active, later -> later > year))")
+    later = F.expr("filter(active, later -> later > year) AS later")
+    dated = lookup(rows, active, "user_id", census=census).select(*rows.columns[:3], later)
+    lessons = lookup(dated.where("size(later) > 0"), items, "item_id", census=census).selectExpr(
+        "user_id",
+        "rating",
+        "genre_list",
+        "later",
+        "transform(later, year -> before[year].total / before[year].n) AS means",
     )
-    users = materialize(fit_users(_as_of_year(lessons), ["user_id", "year"]))
 
-    scored = lookup(_as_of_year(known), users, ["user_id", "year"], "inner", census=census)
+    # A rating teaches every later year of its user, and is repeated for them after the shuffle.
+    def fit(some: DataFrame) -> DataFrame:
+        yearly = some.selectExpr("*", "inline(arrays_zip(later, means)) AS (year, item_mean)")
+        return fit_users(yearly, ["user_id", "year"])
+
+    users = materialize(summarize_by(lessons, "user_id", fit, census))
+    known = _as_of_year(lookup(rows, items, "item_id", census=census))
+    scored = lookup(known, users, ["user_id", "year"], "inner", census=census)
     scored = with_evidence(scored.where("n_i > 0")).join(F.broadcast(years), "year")
     formulas = closed_forms(item_lam, genre_lam)
     errors = F.array(*map(rmse, formulas.values())).alias("errors")
