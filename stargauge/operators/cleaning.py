@@ -1,6 +1,8 @@
 """Deciding which ratings are fit for modelling, with a reason for every row that is not."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions.ratings import is_complete, is_on_scale
@@ -9,6 +11,7 @@ from stargauge.sources.scratch import Scratch, materialize
 from stargauge.sources.tables import RATING_COLUMNS
 
 _SIDES = ("user", "item")
+_PAIR = ["user_id", "item_id"]
 # An id with this many times the rows it needs is unlikely to be reached by a chain of removals.
 _SAFE_MULTIPLE = 3
 
@@ -23,17 +26,37 @@ def with_status(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
     - ``sparse``: the row is not in the :func:`dense_core` of those that now remain.
     - ``kept``: all others. Cleaning them again keeps them all.
     """
-    flaw = F.when(~is_complete(), "incomplete").when(~is_on_scale(), "off_scale").alias("flaw")
-    serial = F.monotonically_increasing_id().alias("serial")
-    rows = materialize(ratings.select(*RATING_COLUMNS, flaw, serial))
-    newest = F.max(F.struct("ts", "rating", "serial"))["serial"].alias("serial")
-    current = materialize(rows.where("flaw IS NULL").groupBy("user_id", "item_id").agg(newest))
-    kept = dense_core(current, min_ratings).selectExpr("serial", "'kept' AS kept")
-    return (
-        rows.join(current.selectExpr("serial", "'sparse' AS remains"), "serial", "left")
-        .join(kept, "serial", "left")
-        .selectExpr(*RATING_COLUMNS, "coalesce(flaw, kept, remains, 'superseded') AS status")
-    )
+    flaw = F.when(~is_complete(), "incomplete").when(~is_on_scale(), "off_scale")
+    rows = ratings.select(*RATING_COLUMNS)
+    with Scratch(ratings.sparkSession) as scratch:
+        ranked = scratch.keep(_with_is_newest(rows.where(flaw.isNull()), scratch))
+        kept, sparse = _peel(ranked.where("is_newest").drop("is_newest"), min_ratings, scratch)
+        parts = [
+            rows.withColumn("status", flaw).dropna(subset="status"),
+            ranked.where("NOT is_newest").selectExpr(*RATING_COLUMNS, "'superseded'"),
+            sparse.selectExpr("*", "'sparse'"),
+            kept.selectExpr("*", "'kept'"),
+        ]
+        return materialize(reduce(DataFrame.union, parts))
+
+
+def _with_is_newest(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Mark one row per pair. Of a pair with very many rows, each input task first chooses one."""
+
+    def marked(some: DataFrame, *keys: str) -> DataFrame:
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc("ts"), F.desc("rating"))
+        is_newest = (F.row_number().over(newest_first) == 1).alias("is_newest")
+        return some.repartition(census.n_tasks, *keys).select(*RATING_COLUMNS, is_newest)
+
+    census = KeyCensus(rows)
+    hot = list(census.salts(_PAIR))
+    if not hot:
+        return marked(rows, *_PAIR)
+    is_hot = F.xxhash64(*_PAIR).isin(hot)
+    crowd = rows.where(is_hot).withColumn("origin", F.spark_partition_id())
+    crowd = scratch.keep(marked(crowd, *_PAIR, "origin"))
+    finalists = rows.where(~is_hot).union(crowd.where("is_newest").drop("is_newest"))
+    return marked(finalists, *_PAIR).union(crowd.where("NOT is_newest"))
 
 
 def dense_core(pairs: DataFrame, min_rows: int) -> DataFrame:
@@ -44,20 +67,31 @@ def dense_core(pairs: DataFrame, min_rows: int) -> DataFrame:
     whole table counted again.
     """
     with Scratch(pairs.sparkSession) as scratch:
-        while True:
-            counts = _counts(pairs, "user_id", "item_id")
-            at_risk = scratch.keep(counts.where(F.col("count") < _SAFE_MULTIPLE * min_rows))
-            thin = at_risk.where(F.col("count") < min_rows)
-            if thin.isEmpty():
-                return materialize(pairs)
-            marked, census = pairs, KeyCensus(pairs)
-            for side in _SIDES:
-                ids = _ids(at_risk, side).withColumn(f"{side}_at_risk", F.col(f"{side}_id"))
-                marked = lookup(marked, ids, f"{side}_id", census=census)
-            marked = scratch.keep(_without(marked, thin, census))
-            is_safe = F.expr("user_at_risk IS NULL AND item_at_risk IS NULL")
-            fringe = _settled(marked.where(~is_safe), min_rows, scratch)
-            pairs = marked.where(is_safe).union(fringe).select(pairs.columns)
+        return materialize(_peel(pairs, min_rows, scratch)[0])
+
+
+def _peel(pairs: DataFrame, min_rows: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The :func:`dense_core` and all other rows."""
+    removed = pairs.limit(0)
+    while True:
+        counts = _counts(pairs, "user_id", "item_id")
+        at_risk = scratch.keep(counts.where(F.col("count") < _SAFE_MULTIPLE * min_rows))
+        if at_risk.where(F.col("count") < min_rows).isEmpty():
+            return pairs, removed
+        marked, census = pairs, KeyCensus(pairs)
+        for number, side in enumerate(_SIDES):
+            ids = at_risk.where(F.col("side") == number)
+            ids = ids.selectExpr(f"id AS {side}_id", f"count < {min_rows} AS {side}_is_thin")
+            marked = lookup(marked, ids, f"{side}_id", census=census)
+        marked = scratch.keep(marked)
+        is_safe = F.expr("user_is_thin IS NULL AND item_is_thin IS NULL")
+        is_thin = F.expr("(user_is_thin OR item_is_thin) IS TRUE")
+        ends = (f"nvl2({side}_is_thin, {side}_id, NULL) AS {side}_at_risk" for side in _SIDES)
+        fringe = marked.where(~is_safe & ~is_thin).selectExpr("*", *ends)
+        settled = _settled(fringe, min_rows, scratch).select(pairs.columns)
+        lost = fringe.select(pairs.columns).exceptAll(settled)
+        removed = removed.union(marked.where(is_thin).select(pairs.columns)).union(lost)
+        pairs = marked.where(is_safe).select(pairs.columns).union(settled)
 
 
 def _settled(fringe: DataFrame, min_rows: int, scratch: Scratch) -> DataFrame:

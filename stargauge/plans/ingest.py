@@ -13,7 +13,7 @@ from stargauge.operators import parsing
 from stargauge.operators.catalog import enrich
 from stargauge.operators.cleaning import with_status
 from stargauge.operators.splitting import Split
-from stargauge.sources.scratch import fresh_folder, materialize, scratch_scope
+from stargauge.sources.scratch import fresh_folder, scratch_scope
 from stargauge.sources.tables import Tables, write_table, write_tables
 from stargauge.sources.text import read_lines, restore_files, restore_inputs, write_lines
 from stargauge.workflows.loading import load_files
@@ -74,7 +74,7 @@ def clean_ratings(
     Writes the ``kept`` ratings, the ``quarantine`` with each row's status, and ``status_counts``.
     """
     with scratch_scope(spark):
-        rows = materialize(with_status(Tables(spark, data_dir)["ratings"], min_ratings))
+        rows = with_status(Tables(spark, data_dir)["ratings"], min_ratings)
         kept, quarantine, _ = write_tables(
             output_dir or fresh_folder(spark, "clean_ratings"),
             kept=rows.where("status = 'kept'").drop("status"),

@@ -7,8 +7,8 @@ import pytest
 
 from stargauge.operators.cleaning import dense_core, with_status
 from stargauge.plans import ingest
-from stargauge.sources.tables import small_table
-from tests.helpers import rows_of
+from stargauge.sources.tables import Tables, small_table
+from tests.helpers import rows_of, shuffled_bytes, table
 
 
 def plain_core(rows: list[tuple], min_rows: int) -> list[tuple]:
@@ -52,3 +52,17 @@ def test_removals_spread_along_a_chain_and_through_a_popular_item(spark, without
     pairs = small_table(spark, ring + chain + star, "user_id bigint, item_id bigint")
     assert plain_core(ring + chain + star, 2) == ring
     assert rows_of(dense_core(pairs, 2)) == sorted(ring)
+
+
+def test_one_row_remains_of_a_pair_with_very_many(spark, without_broadcast):
+    rows = [(user, item, 3.0, None) for user in range(5) for item in range(5)]
+    rows += [(0, 0, 1.0 + n % 3, n % 7) for n in range(6000)]
+    found = with_status(table(spark, "ratings", rows).repartition(4))
+    assert Counter(rows_of(found)) == plain_version(rows)
+
+
+def test_clean_rows_are_shuffled_only_once(spark, medium_dir, without_broadcast):
+    cleaned = with_status(Tables(spark, medium_dir)["ratings"], 1)
+    rows = cleaned.where("status = 'kept'").drop("status")
+    once = shuffled_bytes(spark, rows.repartition(7, "ts").collect)
+    assert shuffled_bytes(spark, lambda: with_status(rows, 1).collect()) < 1.5 * once
