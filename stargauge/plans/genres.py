@@ -14,7 +14,7 @@ from stargauge.operators.genres import (
     item_genres,
     summarize_genres,
 )
-from stargauge.operators.lookup import lookup
+from stargauge.operators.lookup import KeyCensus, lookup
 from stargauge.operators.ordering import top_with_ties
 from stargauge.plans.profile import item_catalog
 from stargauge.sources.scratch import fresh_folder, materialize
@@ -88,7 +88,8 @@ def user_genre_counts(
     tables = Tables(spark, data_dir)
     vocabulary = Vocabulary.of(item_genres(item_catalog(spark, data_dir)))
     counts = count_user_genres(tables["ratings"], tables["movies"])
-    _, wide = write_tables(output_dir, vocabulary=vocabulary.table, wide=vocabulary.to_wide(counts))
+    wide = vocabulary.to_wide(counts, min_tasks=KeyCensus(tables["ratings"]).n_tasks)
+    _, wide = write_tables(output_dir, vocabulary=vocabulary.table, wide=wide)
     return vocabulary.to_long(wide)
 
 

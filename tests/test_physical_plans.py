@@ -10,10 +10,12 @@ from stargauge.operators.catalog import item_counts
 from stargauge.operators.genres import count_user_combinations, count_user_genres
 from stargauge.operators.histograms import activity_counts, log_histograms
 from stargauge.operators.lookup import RepeatedLookups, lookup
+from stargauge.plans.genres import user_genre_counts
 from stargauge.sources.scratch import Scratch, materialize
 from stargauge.sources.tables import Tables
 from stargauge.workflows.backtest import backtest
 from stargauge.workflows.loading import split_joined
+from tests import samples
 from tests.helpers import rows_of, settings
 
 
@@ -116,3 +118,11 @@ def test_tastes_are_fitted_in_tasks_of_bounded_size(tables, taste_plans):
 def test_a_replay_repeats_ratings_per_year_only_after_the_shuffle(tables, taste_plans):
     backtest(tables["ratings"], tables["movies"])
     assert_dealt_before_counting(*taste_plans)
+
+
+def test_the_tasks_of_the_wide_table_grow_with_the_ratings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stargauge.operators.lookup._ROWS_PER_TASK", 50)
+    rows = {"ratings": [(user, 1, 3.0, 0) for user in range(1000)], "movies": [(1, "", "a|b")]}
+    counts = user_genre_counts(spark, samples.write_folder(tmp_path / "data", rows), str(tmp_path))
+    assert set(rows_of(counts)) == {(user, genre, 1) for user in range(1000) for genre in "ab"}
+    assert len(list(tmp_path.glob("wide/*.parquet"))) >= 20
