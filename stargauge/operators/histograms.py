@@ -1,7 +1,7 @@
 """Log-scale histograms of how unevenly ratings are spread."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from stargauge.functions.genres import genre_list
 from stargauge.functions.ratings import has_ids
 from stargauge.operators.catalog import count_by, item_counts
 from stargauge.operators.genres import count_user_combinations
+from stargauge.operators.lookup import KeyCensus
 from stargauge.sources.scratch import materialize
 
 # Keeps a count that lies exactly on an edge out of the bin below it.
@@ -49,14 +50,18 @@ def activity_counts(ratings: DataFrame, movies: DataFrame) -> dict[str, DataFram
     """The five collections of counts that show how much evidence each kind of effect has."""
     rows = ratings.where(has_ids())
     items = materialize(item_counts(rows, movies).select("genres", "n"))
-    user_combinations = count_user_combinations(rows, movies)
+    per_user = partial(count_user_combinations, rows, movies, census=KeyCensus(rows))
     total = F.sum("n").alias("n")
-    # A plain explode would push a filter into the scan, and then not share its shuffle.
-    user_genres = user_combinations.withColumn("genre", F.explode_outer(genre_list())).dropna()
+
+    def by_genre(counts: DataFrame) -> DataFrame:
+        # A plain explode would push a filter into the scan, and then not share its shuffle.
+        genres = counts.withColumn("genre", F.explode_outer(genre_list())).dropna()
+        return genres.groupBy("user_id", "genre").agg(total)
+
     return {
         "item": items,
-        "user": user_combinations.groupBy("user_id").agg(total),
+        "user": per_user(lambda counts: counts.groupBy("user_id").agg(total)),
         "combination": count_by(items, "genres"),
-        "user_combination": user_combinations,
-        "user_genre": user_genres.groupBy("user_id", "genre").agg(total),
+        "user_combination": per_user(),
+        "user_genre": per_user(by_genre),
     }

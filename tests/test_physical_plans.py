@@ -126,3 +126,15 @@ def test_the_tasks_of_the_wide_table_grow_with_the_ratings(spark, tmp_path, monk
     counts = user_genre_counts(spark, samples.write_folder(tmp_path / "data", rows), str(tmp_path))
     assert set(rows_of(counts)) == {(user, genre, 1) for user in range(1000) for genre in "ab"}
     assert len(list(tmp_path.glob("wide/*.parquet"))) >= 20
+
+
+def test_a_hot_user_does_not_have_all_counts_shuffled_again(
+    spark, without_broadcast, executed_plan
+):
+    ratings = spark.range(9000).selectExpr("if(id % 2 = 0, 0, id) AS user_id", "id % 3 AS item_id")
+    movies = spark.range(3).selectExpr("id AS item_id", "'' AS title", "concat('a|', id) AS genres")
+    charts = activity_counts(materialize(ratings).selectExpr("*", "3D rating", "0L ts"), movies)
+    for name, total in (("user", 9000), ("user_genre", 18_000)):
+        above_union, _ = executed_plan(charts[name]).split("Union")
+        assert "Exchange" not in above_union
+        assert sum(row.n for row in charts[name].collect()) == total
