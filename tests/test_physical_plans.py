@@ -128,6 +128,15 @@ def test_the_tasks_of_the_wide_table_grow_with_the_ratings(spark, tmp_path, monk
     assert len(list(tmp_path.glob("wide/*.parquet"))) >= 20
 
 
+def test_tastes_are_sorted_in_more_tasks_for_more_users(spark, without_broadcast, monkeypatch):
+    monkeypatch.setattr("stargauge.models.genre._USERS_PER_TASK", 5, raising=False)
+    ratings = spark.range(400).selectExpr("id AS user_id", "1L AS item_id", "id % 5 + 1D AS rating")
+    model = GenreModel.fit(ratings, spark.sql("SELECT 1L AS item_id, 'a|b' AS genres"))
+    predicted = model.predict(ratings.where("user_id < 10"))
+    assert predicted.rdd.getNumPartitions() >= 80
+    assert rows_of(predicted) == [(user, 1, user % 5 + 1, user % 5 + 1) for user in range(10)]
+
+
 def test_a_hot_user_does_not_have_all_counts_shuffled_again(
     spark, without_broadcast, executed_plan
 ):
