backtest_models: find hot keys in the counts at hand

Symptom: A backtest scanned the ratings eight times.
Evidence: Four of the scans only sampled hot items, users and user-years and counted the rows, although the job already groups the ratings by item and by user. They made up 24 of the 50.7 million rows read for 6 million ratings.
Fix: The item and user tables also keep their row counts, and the new KeyCensus.use_counts takes hot keys and task counts from those. Hot keys are salted as before, now by exact counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2227 -> 2110 s, shuffle 8.87 -> 8.91 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.70 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 10663 -> 9885 s, shuffle 59.00 -> 59.27 GB, spill 0.00 -> 0.00 GB, read 27.86 -> 16.20 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2006 -> 1979 s, shuffle 7.48 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -55,6 +55,20 @@ class KeyCensus:
         """How many tasks of bounded size the rows fill, by the sample that :meth:`salts` takes."""
         return self._sample(tuple(keys))[0]
 
+    def use_counts(self, keys: Sequence[str], counts: DataFrame, n_rows: int) -> None:
+        """Take the census of ``keys`` from counts that are at hand, instead of scanning the rows.
+
+        ``counts`` holds each key once, with its rows ``n`` or a bound on them, out of ``n_rows``.
+        """
+        spark, n_tasks = self._rows.sparkSession, max(1, ceil(n_rows / _ROWS_PER_TASK))
+        self.n_tasks = max(spark.sparkContext.defaultParallelism, n_tasks)
+        if is_small(self._rows):
+            return
+        piece = max(1, n_rows / (_PIECES_PER_PARTITION * max(n_tasks, shuffle_partitions(spark))))
+        hot = counts.where(F.col("n") > int(max(piece, _MIN_SIGHTINGS / _CENSUS_FRACTION)))
+        salts = hot.select(F.xxhash64(*keys), F.ceil(F.col("n") / piece))
+        self._measured[tuple(keys)] = n_tasks, dict(salts.collect())
+
     def _sample(self, keys: tuple[str, ...]) -> tuple[int, dict[int, int]]:
         if keys not in self._measured:
             self._measured[keys] = (1, {}) if is_small(self._rows) else self._measure(keys)

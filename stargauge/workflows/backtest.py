@@ -31,12 +31,15 @@ def backtest(
     sums = F.count("*").alias("n"), F.sum("rating").alias("total")
     item_years = materialize(rows.groupBy("item_id", "year").agg(*sums))
     years = _earlier_totals(item_years)
-    past = F.collect_list(F.struct("year", "n", "total")).alias("past")
-    items = item_years.groupBy("item_id").agg(past).join(item_genres(movies), "item_id", "left")
-    items = materialize(_with_yearly_means(items, [row["year"] for row in years.collect()]))
+    sizes = dict(years.select("year", "n_rows").collect())
+    past = F.collect_list(F.struct("year", "n", "total")).alias("past"), F.sum("n").alias("n")
+    items = item_years.groupBy("item_id").agg(*past).join(item_genres(movies), "item_id", "left")
+    items = materialize(_with_yearly_means(items, list(sizes)))
+    activity = F.collect_set("year").alias("active"), F.count("*").alias("n")
+    active = materialize(rows.groupBy("user_id").agg(*activity))
 
-    census = KeyCensus(rows)
-    active = materialize(rows.groupBy("user_id").agg(F.collect_set("year").alias("active")))
+    census = _census(rows, items, active, sum(sizes.values()))
+    items, active = items.drop("n"), active.drop("n")
     later = F.expr("filter(active, later -> later > year) AS later")
     dated = lookup(rows, active, "user_id", census=census).select(*rows.columns[:3], later)
     lessons = lookup(dated.where("size(later) > 0"), items, "item_id", census=census).selectExpr(
@@ -67,6 +70,16 @@ def backtest(
     )
 
 
+def _census(rows: DataFrame, items: DataFrame, active: DataFrame, n_rows: int) -> KeyCensus:
+    """The hot keys of ``rows``, read off the counts ``n`` per item and user."""
+    census = KeyCensus(rows)
+    census.use_counts(["item_id"], items, n_rows)
+    census.use_counts(["user_id"], active, n_rows)
+    # All of a user's ratings bound those of any one year.
+    census.use_counts(["user_id", "year"], active.withColumn("year", F.explode("active")), n_rows)
+    return census
+
+
 def _earlier_totals(item_years: DataFrame) -> DataFrame:
     """Per year, at most 130: its ``n_rows``, and ``n_train`` and ``mu`` of all years before."""
     years, n_train, total = [], 0, 0.0
@@ -85,7 +98,7 @@ def _with_yearly_means(items: DataFrame, years: list[int]) -> DataFrame:
     )
     by_year = f"map_from_arrays(years, transform(years, y -> {before})) AS before"
     dated = items.withColumn("years", F.lit(years).cast("array<int>"))
-    return dated.selectExpr("item_id", "genre_list", by_year)
+    return dated.selectExpr("item_id", "n", "genre_list", by_year)
 
 
 def _as_of_year(rows: DataFrame) -> DataFrame:

@@ -94,6 +94,15 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return counter.getCount() - before
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action reads from files, by the counter of a local session's executor."""
+    sources = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    counter = sources.head().metricRegistry().counter("recordsRead")
+    before = counter.getCount()
+    action()
+    return counter.getCount() - before
+
+
 def assert_recovers(spark: SparkSession, job: Callable[[], DataFrame]) -> None:
     """The job gives the same rows undisturbed, and with a part of its shuffles lost."""
     expected = rows_of(job())
