@@ -3,20 +3,22 @@
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stargauge.evaluation.errors import score
+from stargauge.evaluation.errors import out_of_fold_predictions, score
 from stargauge.evaluation.intervals import rmse_interval
 from stargauge.evaluation.scoreboard import Scoreboard
 from stargauge.evaluation.shrinkage import LAMBDA_GRID, best_lambda, genre_curve
 from stargauge.models.genre import GenreModel
+from stargauge.operators.splitting import assign_folds
 from stargauge.plans import bias_model, comparison, splits
 from stargauge.session import concurrently
-from stargauge.sources.tables import small_table
+from stargauge.sources.tables import Tables, small_table
 from stargauge.workflows.leaderboard import compare_predictors
 from tests import brute_force, samples
-from tests.helpers import assert_rows, rows_of, table
+from tests.helpers import assert_rows, in_order, rows_of, rows_read, settings, table
 
 
 def predictions(spark, *pairs):
@@ -64,6 +66,26 @@ def test_out_of_fold_predictions_equal_five_separate_fits(spark, request, folder
         np.testing.assert_allclose(own.prediction, expected, atol=1e-9)
 
 
+@pytest.mark.parametrize(("broadcast_limit", "scans"), [("-1", 7), ("50k", 6)])
+def test_cross_validation_does_not_scan_for_hot_keys(spark, tmp_path, broadcast_limit, scans):
+    complete = [(n % 97 * min(n % 5, 1), n % 31 * (n % 3), n % 9 / 2, n) for n in range(40_000)]
+    complete += [(1, 1, 3.0, None)] * 3 + [(500, 1, 2.0, 0), (1, 500, 2.0, 0)]
+    incomplete = [(None, 1, 3.0, 1), (1, None, 3.0, 1), (1, 1, None, 1)]
+    data_dir = samples.write_folder(tmp_path, {"ratings": complete + incomplete})
+    ratings, found = Tables(spark, data_dir)["ratings"], []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        read = rows_read(spark, lambda: found.extend(out_of_fold_predictions(ratings).collect()))
+
+    folded = assign_folds(table(spark, "ratings", complete))
+    assert in_order(row[:-1] for row in found) == rows_of(folded)
+    rows = pd.DataFrame(found, columns=[*folded.columns, "prediction"])
+    assert rows.prediction.isna().sum() == 2
+    for fold, own in rows.groupby("fold"):
+        expected = brute_force.predict_bias(rows[rows.fold != fold], own)
+        np.testing.assert_allclose(own.prediction, expected, atol=1e-9)
+    assert read // len(complete) <= scans
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_interval_is_close_to_that_of_many_more_resamples(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
