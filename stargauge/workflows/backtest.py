backtest_models: work out item means once per year

Symptom: An item's mean was divided out again for every rating and later year, and each rating's later years were listed twice.
Evidence: The plan held the list of later years in both a filter and a projection, and two map lookups per mean. These two stages took 29.8 CPU seconds on 6 million ratings.
Fix: The item table keeps each year's finished mean and count. Ratings of a user's last year are dropped by a plain comparison before the list is made.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2227 -> 2110 s, shuffle 8.87 -> 8.91 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.70 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 10663 -> 9885 s, shuffle 59.00 -> 59.27 GB, spill 0.00 -> 0.00 GB, read 27.86 -> 16.20 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2006 -> 1979 s, shuffle 7.48 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -41,13 +41,10 @@ def backtest(
     census = _census(rows, items, active, sum(sizes.values()))
     items, active = items.drop("n"), active.drop("n")
     later = F.expr("filter(active, later -> later > year) AS later")
-    dated = lookup(rows, active, "user_id", census=census).select(*rows.columns[:3], later)
-    lessons = lookup(dated.where("size(later) > 0"), items, "item_id", census=census).selectExpr(
-        "user_id",
-        "rating",
-        "genre_list",
-        "later",
-        "transform(later, year -> before[year].total / before[year].n) AS means",
+    dated = lookup(rows, active, "user_id", census=census).where("year < array_max(active)")
+    dated = dated.select(*rows.columns[:3], later)
+    lessons = lookup(dated, items, "item_id", census=census).selectExpr(
+        "user_id", "rating", "genre_list", "later", "transform(later, y -> mean_before[y]) AS means"
     )
 
     # A rating teaches every later year of its user, and is repeated for them after the shuffle.
@@ -91,19 +88,24 @@ def _earlier_totals(item_years: DataFrame) -> DataFrame:
 
 
 def _with_yearly_means(items: DataFrame, years: list[int]) -> DataFrame:
-    """Replace each item's ``past`` by a map from year to the count and sum ``before`` it."""
+    """Replace each item's ``past`` by maps from year to ``n_before`` and ``mean_before`` it."""
     before = (
         "aggregate(filter(past, p -> p.year < y), (0L AS n, 0D AS total),"
         " (sum, p) -> (sum.n + p.n AS n, sum.total + p.total AS total))"
     )
-    by_year = f"map_from_arrays(years, transform(years, y -> {before})) AS before"
     dated = items.withColumn("years", F.lit(years).cast("array<int>"))
-    return dated.selectExpr("item_id", "n", "genre_list", by_year)
+    return dated.withColumn("sums", F.expr(f"transform(years, y -> {before})")).selectExpr(
+        "item_id",
+        "n",
+        "genre_list",
+        "map_from_arrays(years, sums.n) AS n_before",
+        "map_from_arrays(years, transform(sums, s -> try_divide(s.total, s.n))) AS mean_before",
+    )
 
 
 def _as_of_year(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
-        "* EXCEPT (before)",
-        "before[year].n AS n_i",
-        "try_divide(before[year].total, before[year].n) AS item_mean",
+        "* EXCEPT (n_before, mean_before)",
+        "n_before[year] AS n_i",
+        "mean_before[year] AS item_mean",
     )
